@@ -1,0 +1,84 @@
+"""Strict JSON parsing and typing on top of Spark's VARIANT type."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Field metadata that names the JSON key of a column whose own name had to differ from it.
+RECORD_KEY = "record_key"
+
+
+def parse_whole_json(text: Column) -> Column:
+    """Parse text as the first element of a marked array; :func:`whole_value` takes it out again.
+
+    Spark's parser stops after one value and ignores what follows. Only if the text is exactly one value
+    does the parser go on to the mark, which is the text's own hash and so cannot be part of it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _mark(text), F.lit("]")))
+
+
+def whole_value(marked: Column, text: Column) -> Column:
+    """The value parsed by :func:`parse_whole_json`, or null if ``text`` held anything else as well."""
+    return F.when(
+        F.try_variant_get(marked, "$[1]", "string") == _mark(text),
+        F.try_variant_get(marked, "$[0]", "variant"),
+    )
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def key_of(field: T.StructField) -> str:
+    """The case-sensitive JSON key that fills a field."""
+    return field.metadata.get(RECORD_KEY, field.name)
+
+
+def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
+    """One column per field of ``schema``, each taken from a JSON object by :func:`typed_value`."""
+    return [
+        typed_value(_member(record, key_of(field)), field.dataType).alias(field.name, metadata=field.metadata)
+        for field in schema
+    ]
+
+
+def typed_value(value: Column, data_type: T.DataType) -> Column:
+    """A variant as ``data_type`` if it is of that JSON kind, else null: ``"5"`` is no number and 5 no string.
+
+    A mismatch inside an array or object blanks only that element or field.
+    """
+    kind = F.schema_of_variant(value)
+    match data_type:
+        case T.VariantType():
+            return F.when(~F.is_variant_null(value), value)
+        case T.StructType():
+            return F.when(_members(value).isNotNull(), F.struct(*typed_fields(value, data_type)))
+        case T.MapType():
+            return F.transform_values(_members(value), lambda _, item: typed_value(item, data_type.valueType))
+        case T.ArrayType():
+            items = value.try_cast("array<variant>")
+            return F.transform(items, lambda item: typed_value(item, data_type.elementType))
+        case T.BooleanType():
+            matches = kind == "BOOLEAN"
+        case T.IntegralType():
+            matches = kind == "BIGINT"
+        case T.NumericType():
+            matches = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        case _:
+            matches = kind == "STRING"
+    return F.when(matches, value.try_cast(data_type))
+
+
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
+
+
+def _member(value: Column, key: str) -> Column:
+    # A path looks a key up without unpacking the object, but cannot spell every key.
+    if re.fullmatch(r"\w+", key):
+        return F.try_variant_get(value, f"$.{key}", "variant")
+    return F.try_element_at(_members(value), F.lit(key))

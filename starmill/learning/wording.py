@@ -1,54 +1,116 @@
-"""Learning from a review's wording whether it rejects the product."""
+"""Learning from a review's wording whether it rejects the product.
+
+The model is naive Bayes on words and word pairs, which catch negations. It needs only counts, so it trains
+in one pass and does not depend on the order of the rows, and hashing fixes its size whatever the vocabulary.
+Naive Bayes is overconfident, so a second pass fits the curve that turns its score into a probability.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.ratings import is_on_scale, is_rejection
+from starmill.functions.terms import TERMS, hashed_terms, term_score
 from starmill.learning import DEFAULT_CUTOFF
 
-# Terms are hashed into a fixed number of weights, so the model does not grow with the vocabulary.
-HASHED_TERMS = 2**17
-REGULARIZATION = 0.02
-MAX_ITERATIONS = 20
+# A term's rejection rate is drawn toward the overall rate as if by this many further reviews.
+PRIOR_REVIEWS = 10
+
+# A rating contradicts its text if the wording gave that outcome less than this chance.
+CONTRADICTION_CHANCE = 0.05
+
+_BINS_PER_UNIT = 50
 
-# Words, and the marks that end a sentence, so that no pair of words spans two sentences.
-_TOKEN = r"[\p{L}\p{M}\p{N}']+|[.!?]"
+# The rows of the weight matrix: 0 and 1 leave out one example of that outcome, and this one leaves out none.
+_UNSEEN = 2
 
 
-def with_wording_features(reviews: DataFrame) -> DataFrame:
-    """Add ``features``: the words of the whole headline and body, and their pairs, which catch negations."""
-    text = F.concat_ws(" . ", *(F.coalesce(name, F.lit("")) for name in ("review_headline", "review_body")))
-    words = reviews.withColumn("_words", F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0))
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
-    # Presence rather than counts keeps a very long review from outweighing thousands of ordinary ones.
-    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="_terms", outputCol="features")
-    hashed = hashing.transform(paired.withColumn("_terms", F.concat("_words", "_pairs")))
-    return hashed.drop("_words", "_pairs", "_terms")
+@dataclass(frozen=True)
+class WordingModel:
+    """Term weights, and the logistic curve from their score to a probability."""
 
+    weights: Broadcast[np.ndarray]
+    intercept: float
+    slope: float
 
-def score_wording(training: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add to ``reviews`` the ``probability`` of a rejection, learned from the rated rows of ``training``.
+    def probability(self, trained_on: bool = False) -> Column:
+        """The chance that a review rejects. A review that was ``trained_on`` is scored as if it had not been."""
+        score = _score(self.weights, trained_on)
+        return 1 / (1 + F.exp(-self.intercept - self.slope * score))
 
-    If ``training`` shows only one outcome, every review gets the smoothed base rate.
-    """
-    rejected = is_rejection(F.col("star_rating"))
-    known, rejections = training.agg(F.count("*"), F.count_if(rejected)).first()
-    if rejections in (0, known):
-        return reviews.withColumn("probability", F.lit((rejections + 1) / (known + 2)))
-    examples = with_wording_features(training).select("features", rejected.cast("double").alias("label"))
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(examples)
-    scored = model.transform(with_wording_features(reviews))
-    return scored.select(*reviews.columns, vector_to_array("probability")[1].alias("probability"))
+
+def train_wording_model(examples: DataFrame) -> WordingModel:
+    """Learn from reviews with a valid rating."""
+    weights = examples.sparkSession.sparkContext.broadcast(_term_weights(examples))
+    scored = examples.select(F.floor(_score(weights, trained_on=True) * _BINS_PER_UNIT).alias("bin"), "star_rating")
+    bins, reviews, rejections = _tally(scored, "bin")
+    return WordingModel(weights, *_fit_curve((bins + 0.5) / _BINS_PER_UNIT, reviews, rejections))
 
 
 def predict_rejection_from_text(reviews: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Train on the valid ratings before ``cutoff`` and score all other rows: later, undated or not rated."""
+    """Train on the valid ratings before ``cutoff``, and give all other rows their ``probability``."""
     is_example = F.coalesce(is_on_scale(F.col("star_rating")) & (F.col("review_date") < cutoff), F.lit(False))
-    return score_wording(reviews.where(is_example), reviews.where(~is_example))
+    model = train_wording_model(reviews.where(is_example))
+    return reviews.where(~is_example).withColumn("probability", model.probability())
+
+
+def contradicting_ratings(reviews: DataFrame, max_chance: float = CONTRADICTION_CHANCE) -> DataFrame:
+    """The rated reviews whose wording, judged by all the others, says the opposite of their stars."""
+    rated = reviews.where(is_on_scale(F.col("star_rating")))
+    scored = rated.withColumn("probability", train_wording_model(rated).probability(trained_on=True))
+    chance = F.when(_rejects(), F.col("probability")).otherwise(1 - F.col("probability"))
+    return scored.where(chance < max_chance)
+
+
+def _text() -> Column:
+    return F.concat_ws(" . ", *(F.coalesce(name, F.lit("")) for name in ("review_headline", "review_body")))
+
+
+def _rejects() -> Column:
+    return is_rejection(F.col("star_rating"))
+
+
+def _score(weights: Broadcast[np.ndarray], trained_on: bool) -> Column:
+    return term_score(_text(), weights, _rejects().cast("int") if trained_on else F.lit(_UNSEEN))
+
+
+def _tally(rows: DataFrame, by: str) -> list[np.ndarray]:
+    """The sorted values of a column with a bounded range, and the reviews and rejections that have each."""
+    counts = rows.groupBy(by).agg(F.count("*"), F.count_if(_rejects())).toArrow().sort_by(by)
+    return [column.to_numpy() for column in counts.columns]
+
+
+def _term_weights(examples: DataFrame) -> np.ndarray:
+    """How far each term moves the log odds of a rejection."""
+    # Every review also gets the extra term TERMS, whose counts are therefore the totals.
+    occurrences = examples.select(F.explode(F.array_append(hashed_terms(_text()), TERMS)).alias("term"), "star_rating")
+    reviews, rejections = np.zeros((2, TERMS + 1))
+    terms, reviews_with_term, rejections_with_term = _tally(occurrences, "term")
+    reviews[terms], rejections[terms] = reviews_with_term, rejections_with_term
+    base_rate = (rejections[TERMS] + 1) / (reviews[TERMS] + 2)
+
+    def log_odds_ratio(rejecting: np.ndarray, others: np.ndarray) -> np.ndarray:
+        rejecting, others = np.maximum(rejecting, 0) / base_rate, np.maximum(others, 0) / (1 - base_rate)
+        return np.log((rejecting + PRIOR_REVIEWS) / (others + PRIOR_REVIEWS))
+
+    others = reviews - rejections
+    counts = ((rejections, others - 1), (rejections - 1, others), (rejections, others))
+    return np.stack([log_odds_ratio(*pair) for pair in counts]).astype(np.float32)
+
+
+def _fit_curve(scores: np.ndarray, reviews: np.ndarray, rejections: np.ndarray) -> tuple[float, float]:
+    """Platt scaling: intercept and slope of a logistic regression, kept finite by a small penalty."""
+    design, penalty, fitted = np.stack([np.ones_like(scores), scores]), 0.1, np.zeros(2)
+    for _ in range(100):
+        chance = (1 + np.tanh(fitted @ design / 2)) / 2
+        gradient = design @ (rejections - reviews * chance) - penalty * fitted
+        curvature = (design * reviews * chance * (1 - chance)) @ design.T + penalty * np.eye(2)
+        change = np.linalg.solve(curvature, gradient)
+        fitted += change / max(1.0, np.abs(change).max())
+    return float(fitted[0]), float(fitted[1])

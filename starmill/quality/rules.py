@@ -88,6 +88,15 @@ def monthly_rules() -> dict[str, Column]:
     return {"month_partitions": too_early | ~F.col("review_month").between(1, 12)}
 
 
+def reviewer_rules() -> dict[str, Column]:
+    """The rules of the reviewer mart: a real key with ratings, equal counts, and a mean within the scale."""
+    return {
+        "reviewer_keys": F.col("reviewerID").isNull() | (F.col("total_reviews_written") <= 0),
+        "count_names": F.col("total_reviews_written") != F.col("total_reviews_by_reviewer"),
+        "rating_bounds": ~is_on_scale(F.col("avg_rating_given")),
+    }
+
+
 def check_silver_contract(silver: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Count the Silver rows that break each rule, by default those of :func:`silver_rules`."""
     return count_violations(silver, rules or silver_rules()).drop("checked_rows")

@@ -33,6 +33,11 @@ def check_schema(table: DataFrame, expected: T.StructType) -> DataFrame:
     return report.withColumns({"status": status, "passed": status == "ok"})
 
 
+def has_columns(table: DataFrame, expected: T.StructType) -> bool:
+    """Whether no expected column is missing or mistyped."""
+    return {(field.name, field.dataType.simpleString()) for field in expected} <= set(table.dtypes)
+
+
 def _text_rows(table: DataFrame, names: Sequence[str], rows: Sequence[Sequence[str | None]]) -> DataFrame:
     columns = {name: pa.array([row[i] for row in rows], pa.string()) for i, name in enumerate(names)}
     return table.sparkSession.createDataFrame(pa.table(columns))

@@ -12,6 +12,7 @@ from starmill import schemas
 from starmill.sources import filesystem
 from starmill.sources.lines import read_lines
 from starmill.sources.parquet import COMPRESSION, scan_parquet
+from starmill.sources.tsv import scan_tsv
 
 log = logging.getLogger(__name__)
 
@@ -24,33 +25,36 @@ class LoadAlreadyLandedError(Exception):
         super().__init__(f"loads already landed: {self.load_ids}")
 
 
+def _load_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def landed_loads(spark: SparkSession, store: str) -> list[int]:
     """The numbers of the loads in a store, from its folder names."""
-    return sorted(int(folder.rpartition("=")[2]) for folder in filesystem.glob(spark, f"{store}/load_id=*"))
+    return sorted(map(_load_of, filesystem.glob(spark, f"{store}/load_id=*")))
 
 
 def land_loads(rows: DataFrame, store: str, skip_landed: bool = False) -> list[int]:
     """Store each ``load_id`` of ``rows`` unchanged in a folder of its own, and return the numbers landed.
 
-    An offer that includes a landed load is refused as a whole, unless ``skip_landed`` asks for the others
-    to go ahead. All loads are written by one job to a hidden folder and then renamed into place in order,
-    so that readers and streams see a load either whole or not at all.
+    An offer that includes a landed load is refused as a whole, unless ``skip_landed`` lets the others go on.
     """
+    is_landed = F.col("load_id").isin(landed_loads(rows.sparkSession, store))
+    if skip_landed:
+        return _store_loads(rows.where(~is_landed), store)
+    if repeated := rows.where(is_landed).select("load_id").distinct().collect():
+        raise LoadAlreadyLandedError(row.load_id for row in repeated)
+    return _store_loads(rows, store)
+
+
+def _store_loads(rows: DataFrame, store: str) -> list[int]:
+    """Write to a hidden folder and rename each load into place, so that it appears whole or not at all."""
     spark = rows.sparkSession
-    filesystem.make_folder(spark, store)
-    offered = {row.load_id for row in rows.select("load_id").distinct().collect()}
-    if None in offered:
-        raise ValueError("every row needs a load_id")
-    repeated = offered.intersection(landed_loads(spark, store))
-    if repeated and not skip_landed:
-        raise LoadAlreadyLandedError(repeated)
-    new = sorted(offered - repeated)
-    if new:
-        with filesystem.temporary_folder(spark, store, "_landing") as landing:
-            writer = rows.where(F.col("load_id").isin(new)).write.partitionBy("load_id")
-            writer.parquet(f"{landing.path}/loads", compression=COMPRESSION)
-            for load_id in new:
-                landing.publish(f"loads/load_id={load_id}", f"{store}/load_id={load_id}")
+    with filesystem.temporary_folder(spark, store, "_landing") as landing:
+        rows.write.partitionBy("load_id").parquet(f"{landing.path}/loads", compression=COMPRESSION)
+        new = landed_loads(spark, f"{landing.path}/loads")
+        for load_id in new:
+            landing.publish(f"loads/load_id={load_id}", f"{store}/load_id={load_id}")
     log.info("landed loads %s in %s", new, store)
     return new
 
@@ -66,13 +70,29 @@ def land_raw(
         lines = read_lines(spark, source, numbered=False)
         if "load_id" not in lines.columns:
             raise ValueError(f"{source} does not name its loads; give a load_id")
-    elif load_id not in landed_loads(spark, store):
-        lines = read_lines(spark, source).withColumn("load_id", F.lit(load_id).cast("long"))
-    elif skip_landed:
-        return []
-    else:
+        return land_loads(lines.select(*schemas.BRONZE_LINES.names), store, skip_landed)
+    if load_id in landed_loads(spark, store):
+        if skip_landed:
+            return []
         raise LoadAlreadyLandedError([load_id])
-    return land_loads(lines.select(*schemas.BRONZE_LINES.names), store, skip_landed)
+    lines = read_lines(spark, source).withColumn("load_id", F.lit(load_id).cast("long"))
+    return _store_loads(lines.select(*schemas.BRONZE_LINES.names), store)
+
+
+def land_fields(spark: SparkSession, source: str, store: str, load_id: int) -> None:
+    """Land tab-separated files as one load of untyped fields, the form that streams and refreshes read."""
+    if load_id in landed_loads(spark, store):
+        raise LoadAlreadyLandedError([load_id])
+    delivery = {"load_id": F.lit(load_id).cast("long"), "landed_at": F.current_timestamp()}
+    _store_loads(scan_tsv(spark, source).withColumns(delivery), store)
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Loads of untyped fields: a whole store, one ``load_id=`` folder of it, or a table of such rows."""
+    store, _, folder = path.rstrip("/").rpartition("/")
+    if folder.startswith("load_id="):
+        return read_loads(spark, store).where(F.col("load_id") == _load_of(folder))
+    return scan_parquet(spark, path, schemas.BRONZE_LOADS)
 
 
 def read_landed_lines(spark: SparkSession, store: str) -> DataFrame:

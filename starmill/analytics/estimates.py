@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import add_calendar, canonical_keys
@@ -21,6 +21,9 @@ QUANTILE_ACCURACY = 10_000
 # A product is popular if it holds one in this many ratings.
 POPULAR_ONE_IN = 1_000
 
+_TRACKED_PER_POPULAR = 10
+_MERGE_GROUPS = 512
+
 
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
@@ -89,21 +92,23 @@ def approx_reviewer_quantiles(reviewers: DataFrame, percentiles: Sequence[int] =
 
 
 def approx_popular_products(reviews: DataFrame, one_in: int = POPULAR_ONE_IN) -> DataFrame:
-    """The products that hold at least one in ``one_in`` of all ratings, without counting every product.
+    """The products that hold at least one in ``one_in`` of all ratings, from one scan and no shuffle of ids.
 
-    A first scan keeps a frequent-items summary of at most ``2 * one_in`` candidates, which cannot miss a
-    popular product. A second scan counts only the candidates, which removes the false ones.
+    A frequent-items sketch never counts too low, so no popular product is missed, and at this size it counts
+    too high by less than a third of the threshold. The tasks' sketches are merged in two steps, so that no
+    single task has to take them all.
     """
+    tracked, leaders = F.lit(_TRACKED_PER_POPULAR * one_in), F.lit(2 * one_in)
     rated = canonical_keys(reviews).where(F.col("asin").isNotNull() & F.col("star_rating").isNotNull())
-    candidates = rated.freqItems(["asin"], support=1 / (2 * one_in)).select(
-        F.explode("asin_freqItems").alias("candidate")
+    parts = rated.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", "asin", tracked).alias("sketch"), F.count("*").alias("ratings")
+    )
+    # Grouping by a constant gives no row, instead of a sketch of nothing, when there are no ratings.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("ratings").alias("ratings")
     )
-    # All other products fall into the null group, which completes the total.
-    counts = (
-        rated.join(F.broadcast(candidates), F.col("asin") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("asin"))
-        .agg(F.count("*").alias("estimated_reviews"))
-        .withColumn("all_ratings", F.sum("estimated_reviews").over(Window.partitionBy()))
+    return (
+        whole.select("ratings", F.inline(F.call_function("approx_top_k_estimate", "sketch", leaders)))
+        .where(F.col("count") * one_in >= F.col("ratings"))
+        .select(F.col("item").alias("asin"), F.col("count").alias("estimated_reviews"))
     )
-    popular = F.col("asin").isNotNull() & (F.col("estimated_reviews") * one_in >= F.col("all_ratings"))
-    return counts.where(popular).drop("all_ratings")

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _PACKAGES = ("sources", "operators", "plans", "serving", "quality", "analytics", "learning")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """All queries by name."""
-    modules = (import_module(f"starmill.{package}.queries") for package in _PACKAGES)
+def named_queries() -> dict[str, Query]:
+    """All queries of the library by name."""
+    return queries_of(import_module(f"starmill.{package}.queries") for package in _PACKAGES)
+
+
+def queries_of(modules: Iterable[ModuleType]) -> dict[str, Query]:
+    """The public functions that the modules themselves define."""
     return {
         name: function
         for module in modules

@@ -62,6 +62,9 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
         case T.ArrayType():
             items = value.try_cast("array<variant>")
             return F.transform(items, lambda item: typed_value(item, data_type.elementType))
+        case T.StringType():
+            # Any value converts to text, but only a string converts to bytes.
+            return value.try_cast("binary").cast(data_type)
         case T.BooleanType():
             matches = kind == "BOOLEAN"
         case T.IntegralType():

@@ -69,46 +69,53 @@ def _catalog_by_season(months: DataFrame) -> list[Row]:
 
 
 def _deviations(months: DataFrame, catalog: list[Row]) -> DataFrame:
+    """Each month's observed and expected figures, and their differences in standard errors."""
+
     def per_rating(name: str) -> float:
         return sum(row[name] for row in catalog) / max(1, sum(row.ratings for row in catalog))
 
-    month, ratings, product = F.col("month"), F.col("ratings"), Window.partitionBy("asin")
-    other_ratings = F.sum(ratings).over(product) - ratings + PRIOR_RATINGS
+    ratings, volume = F.col("ratings"), F.col("expected_ratings")
+    other_ratings = F.col("other_ratings") + PRIOR_RATINGS
 
     def compare(total: str, variance: float) -> tuple[Column, Column, Column]:
         """A month's mean, the mean of the product's other months, and their difference in standard errors."""
         observed = F.col(total) / ratings
-        expected = (F.sum(total).over(product) - F.col(total) + PRIOR_RATINGS * per_rating(total)) / other_ratings
+        expected = (F.col(f"other_{total}") + PRIOR_RATINGS * per_rating(total)) / other_ratings
         error = F.sqrt(max(variance, 1e-9) * (1 / ratings + 1 / other_ratings))
         return observed, expected, (observed - expected) / error
 
     rating = compare("rating_sum", per_rating("squares") - per_rating("rating_sum") ** 2)
     verified = compare("verified", per_rating("verified") * (1 - per_rating("verified")))
-    volume = _expected_volume(catalog)
-    volume_deviation = 2 * (F.sqrt(ratings) - F.sqrt(volume)) / F.sqrt(1 + VOLUME_DRIFT**2 * volume)
     figures = {
-        "expected_ratings": volume,
-        "volume_deviation": volume_deviation,
+        "volume_deviation": 2 * (F.sqrt(ratings) - F.sqrt(volume)) / F.sqrt(1 + VOLUME_DRIFT**2 * volume),
         **dict(zip(("mean_rating", "expected_rating", "rating_deviation"), rating)),
         **dict(zip(("verified_share", "expected_verified_share", "verified_deviation"), verified)),
     }
-    return months.withColumns(figures).select("asin", *year_and_month(month), ratings, *figures)
+    compared = _with_surroundings(months, catalog).withColumns(figures)
+    return compared.select("asin", *year_and_month(F.col("month")), ratings, volume, *figures)
 
 
-def _expected_volume(catalog: list[Row]) -> Column:
-    """The product's volume in the surrounding months of its life, moved to this month's season."""
+def _with_surroundings(months: DataFrame, catalog: list[Row]) -> DataFrame:
+    """Add the totals of the product's other months, and the volume that its nearby months lead one to expect."""
     factors = [1.0] * 12
     for row in catalog:
         factors[row.season] = row.ratings * len(catalog) / sum(other.ratings for other in catalog)
-    month, product = F.col("month"), Window.partitionBy("asin")
+    month, timeline = F.col("month"), Window.partitionBy("asin").orderBy("month")
+    lifetime = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearby = timeline.rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS)
     season = F.get(F.lit(factors), month % 12)
-    adjusted = F.col("ratings") / season
-    around = F.sum(adjusted).over(product.orderBy(month).rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS))
-    first = F.greatest(month - NEIGHBOUR_MONTHS, F.min(month).over(product))
-    last = F.least(month + NEIGHBOUR_MONTHS, F.lit(max((row.last_month for row in catalog), default=0)))
-    rate = season * (around - adjusted + 0.5) / (last - first + 0.5)
+    surroundings = {
+        **{f"other_{name}": F.sum(name).over(lifetime) - F.col(name) for name in ("ratings", "rating_sum", "verified")},
+        "nearby_level": F.sum("level").over(nearby) - F.col("level"),
+        "first_nearby": F.greatest(month - NEIGHBOUR_MONTHS, F.min(month).over(lifetime)),
+    }
+    last_nearby = F.least(month + NEIGHBOUR_MONTHS, F.lit(max((row.last_month for row in catalog), default=0)))
+    nearby_months = last_nearby - F.col("first_nearby")
+    rate = season * (F.col("nearby_level") + 0.5) / (nearby_months + 0.5)
     # Only months with a rating have a row, so this is the mean of a Poisson count that is not zero.
-    return F.when(last > first, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
+    expected = F.when(nearby_months > 0, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
+    levels = months.withColumn("level", F.col("ratings") / season)
+    return levels.withColumns(surroundings).withColumn("expected_ratings", expected)
 
 
 def _fit_distance(deviations: DataFrame) -> Column:

@@ -44,7 +44,8 @@ def bias_adjusted_ratings(
         pair_count, mean = pairs.agg(F.count("*"), F.try_divide(F.sum("rating_sum"), F.sum("ratings"))).first()
         mean = F.lit(mean).cast("double")
 
-        links = _weigh_links(pairs.withColumn("excess", F.col("rating_sum") - mean * F.col("ratings")), penalty, work.path)
+        excess = F.col("rating_sum") - mean * F.col("ratings")
+        links = _weigh_links(pairs.withColumn("excess", excess), penalty, work.path)
         products = materialize(_product_equations(links, penalty), "products", work.path)
         with _coupling(links, products, math.ceil(pair_count / _PAIRS_PER_TASK)) as couple:
             solved = _conjugate_gradients(products, couple, tolerance, work.path)
@@ -109,7 +110,7 @@ def _product_equations(links: DataFrame, penalty: float) -> DataFrame:
 def _coupling(links: DataFrame, products: DataFrame, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield the function that multiplies a ``step`` per product by ``W W'``, giving ``coupled``.
 
-    The links are kept partitioned both ways, so that a pass shuffles only vectors and partial sums.
+    The links are kept partitioned and sorted both ways, so that a pass shuffles only vectors and partial sums.
     """
     tasks = max(1, min(tasks, shuffle_partitions(links.sparkSession)))
     shared = links.where("shared")
@@ -118,7 +119,10 @@ def _coupling(links: DataFrame, products: DataFrame, tasks: int) -> Iterator[Cal
         "reviewerID": shared.withColumnRenamed("reviewer_slice", "slice"),
     }
     by_product, by_reviewer = (
-        side.select("asin", "reviewerID", "slice", "weight").repartition(tasks, key, "slice").persist()
+        side.select("asin", "reviewerID", "slice", "weight")
+        .repartition(tasks, key, "slice")
+        .sortWithinPartitions(key, "slice")
+        .persist()
         for key, side in sides.items()
     )
 
@@ -129,7 +133,7 @@ def _coupling(links: DataFrame, products: DataFrame, tasks: int) -> Iterator[Cal
             .agg(F.count("*").alias("products"), F.sum(F.col("weight") * F.col("step")).alias("gathered"))
         )
         return (
-            join_slices(by_reviewer, gathered, "reviewerID", "products")
+            join_slices(by_reviewer.hint("merge"), gathered, "reviewerID", "products")
             .groupBy("asin")
             .agg(F.sum(F.col("weight") * F.col("gathered")).alias("coupled"))
         )
@@ -153,7 +157,7 @@ def _conjugate_gradients(
     length, last_energy = 1.0, math.inf
     for number in range(MAX_PASSES):
         state = state.withColumn("step", residual / F.col("diagonal"))
-        state = state.join(couple(state), "asin", "left")
+        state = state.join(couple(state).hint("merge"), "asin", "left")
         state = state.withColumn("image", F.col("own") * step - F.coalesce("coupled", F.lit(0.0)))
         state = materialize(state.drop("coupled"), f"pass-{number}", folder)
         energy, curvature, error = state.agg(F.sum(residual * step), F.sum(image * step), F.max(F.abs(step))).first()

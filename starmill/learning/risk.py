@@ -9,10 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import first_month_index
-from starmill.functions.ratings import AUDIT_PCT, MIN_REVIEWS
+from starmill.functions.arithmetic import floor_quotient
+from starmill.functions.dates import first_month_index, month_index
+from starmill.functions.ratings import AUDIT_PCT, MIN_REVIEWS, is_rejection
 from starmill.learning import DEFAULT_CUTOFF
-from starmill.operators.series import monthly_series
+from starmill.operators.series import valid_ratings
 from starmill.sources.scratch import materialize
 
 TRAINING_YEARS = 4
@@ -38,18 +39,34 @@ def predict_rejection_risk(
 
 def _histories(reviews: DataFrame, cutoff_month: int, min_reviews: int) -> DataFrame:
     """Each product as it stood ``years_back`` before the cutoff, and how its following year went."""
-    months = monthly_series(reviews).withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_YEARS))))
-    offset = F.col("month") - (cutoff_month - 12 * F.col("years_back"))
-    past, following = offset < 0, offset.between(0, 11)
-    fading = F.pow(2.0, offset / HALF_LIFE_MONTHS)
+    offset, rating = month_index(F.col("review_date")) - cutoff_month, F.col("star_rating")
+    rejection, fading = is_rejection(rating).cast("int"), F.pow(2.0, offset / HALF_LIFE_MONTHS)
+    # Year 0 starts at the cutoff. The years before the earliest anniversary are never told apart.
+    years = (
+        valid_ratings(reviews, "asin", "review_date")
+        .where(offset < 12)
+        .groupBy("asin", F.greatest(floor_quotient(offset, 12), F.lit(-TRAINING_YEARS - 1)).alias("year"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum(rating).alias("rating_sum"),
+            F.sum(rejection).alias("rejections"),
+            F.sum(fading).alias("faded_ratings"),
+            F.sum(fading * rejection).alias("faded_rejections"),
+        )
+    )
+    # Shuffling before the rows are multiplied lets the aggregation below do without a shuffle of its own.
+    each_anniversary = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_YEARS)))
+    anniversaries = years.repartition("asin").withColumn("years_back", each_anniversary)
+    past, following = F.col("year") < -F.col("years_back"), F.col("year") == -F.col("years_back")
+    unfading = F.pow(2.0, 12 * F.col("years_back") / HALF_LIFE_MONTHS)
 
-    def total(name: str, when: Column, weight: Column | int = 1) -> Column:
-        return F.sum(F.when(when, F.col(name) * weight))
+    def total(name: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(name)))
 
     rejected = 100 * total("rejections", following) >= AUDIT_PCT * total("ratings", following)
-    histories = months.groupBy("asin", "years_back").agg(
+    histories = anniversaries.groupBy("asin", "years_back").agg(
         *(total(name, past).alias(f"past_{name}") for name in ("ratings", "rating_sum", "rejections")),
-        *(total(name, past, fading).alias(f"recent_{name}") for name in ("ratings", "rejections")),
+        *((unfading * total(f"faded_{name}", past)).alias(f"recent_{name}") for name in ("ratings", "rejections")),
         rejected.alias("rejected_next_year"),
     )
     return histories.where(F.col("past_ratings") >= min_reviews)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmill.sources.parquet import quoted
+from starmill.functions.names import quoted
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def number_rows(rows: DataFrame, runs: Sequence[str], name: str, restart_by: Seq
     counted = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbering")
     sizes = counted.groupBy(*runs).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*restart_by).orderBy(*runs))
-    shifts = sizes.select(*runs, (rows_so_far - F.col("last")).alias("_shift"))
+    # Stored, the shifts have a known size, so the planner can spare the rows a shuffle whenever that is safe.
+    shifts = materialize(sizes.select(*runs, (rows_so_far - F.col("last")).alias("_shift")), "shifts")
     number = F.col("_serial") + F.col("_shift")
     return counted.join(shifts, list(runs), "left").withColumn(name, number).drop("_serial", "_shift")
 

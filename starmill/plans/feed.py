@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill.functions.variants import typed_fields
 from starmill.operators.numbering import number_rows
 from starmill.sources import batches, feed, filesystem, inference
-from starmill.sources.lines import RUN_COLUMNS, read_lines, read_text
+from starmill.sources.lines import RUN_COLUMNS, read_lines, read_text_evenly
 from starmill.sources.parquet import append_table, write_table
 
 log = logging.getLogger(__name__)
@@ -21,20 +21,20 @@ def split_feed(
     feed_path: str,
     bronze_path: str,
     batch_rows: int = batches.BATCH_ROWS,
+    first_batch: int = batches.FIRST_BATCH,
     line_ending: str | None = None,
 ) -> DataFrame:
     """Cut the readable records of gzipped or plain feed files, in order, into numbered Parquet batches.
 
     Files are taken in the order of their names. Every key of the records becomes a column, under one schema
     that is found over the whole feed, so the batches of a feed never disagree. Returns them as stored.
+    A further feed for the same store needs a ``first_batch`` beyond the stored ones, or it replaces them.
     """
-    # One task has to unzip a whole file; spreading its lines first lets the whole cluster parse them.
-    lines = read_text(spark, feed_path, line_ending).repartition(*RUN_COLUMNS)
-    lines = lines.sortWithinPartitions(*RUN_COLUMNS, "position").drop("position")
+    lines = read_text_evenly(spark, feed_path, line_ending)
     records = number_rows(feed.accepted_records(lines), RUN_COLUMNS, "number")
     schema = inference.infer_record_schema(records, reserved=batches.BATCH_COLUMNS)
     batched = records.select(
-        *batches.batch_columns(F.col("number"), batch_rows), *typed_fields(F.col("record"), schema)
+        *batches.batch_columns(F.col("number"), batch_rows, first_batch), *typed_fields(F.col("record"), schema)
     )
     return batches.store_batches(batched, bronze_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
-from starmill.sources.parquet import quoted
+from starmill.functions.names import quoted
 
 
 def check_unique_key(

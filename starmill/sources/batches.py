@@ -33,18 +33,18 @@ class MissingBatchError(Exception):
         super().__init__(f"batch {batch_id} is missing")
 
 
-def batch_columns(number: Column, batch_rows: int = BATCH_ROWS) -> tuple[Column, Column]:
-    """``batch_id`` and ``record_no``, both from 1, for the record with a given running number from 1."""
+def batch_columns(number: Column, batch_rows: int = BATCH_ROWS, first: int = FIRST_BATCH) -> tuple[Column, Column]:
+    """``batch_id``, from ``first``, and ``record_no``, from 1, of the record with a running number from 1."""
     if batch_rows < 1:
         raise ValueError("a batch holds at least one record")
     earlier = number - 1
-    return (quotient(earlier, batch_rows) + 1).alias("batch_id"), (earlier % batch_rows + 1).alias("record_no")
+    return (quotient(earlier, batch_rows) + first).alias("batch_id"), (earlier % batch_rows + 1).alias("record_no")
 
 
 def store_batches(batched: DataFrame, path: str) -> DataFrame:
     """Write a folder per ``batch_id``, replacing only batches of the same number, and read the store back.
 
-    Consecutive records already lie together, so no shuffle is needed to get one or two files per batch.
+    Consecutive records already lie together, so no shuffle is needed to get few files per batch.
     """
     spark = batched.sparkSession
     filesystem.make_folder(spark, path)
@@ -88,8 +88,12 @@ def _read_layouts(spark: SparkSession, parts: list[str]) -> list[DataFrame]:
             raise
         middle = len(parts) // 2
         return _read_layouts(spark, parts[:middle]) + _read_layouts(spark, parts[middle:])
-    batch_id = F.regexp_extract("_metadata.file_path", _BATCH_NAME, 1).cast("long")
-    return [rows.withColumn("batch_id", batch_id)]
+    return [rows.withColumn("batch_id", batch_id_from_path())]
+
+
+def batch_id_from_path() -> Column:
+    """The number in the name of the batch file or folder from which a row is read."""
+    return F.regexp_extract("_metadata.file_path", _BATCH_NAME, 1).try_cast("long")
 
 
 def first_missing_batch(batches: DataFrame, numbers: range) -> int | None:

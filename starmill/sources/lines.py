@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.numbering import number_rows
+from starmill.session import shuffle_partitions
 from starmill.sources import filesystem
 from starmill.sources.parquet import scan_parquet
 
 # The columns that identify a run of consecutive lines and put the runs in order.
 RUN_COLUMNS = ("source_file", "block_start", "run")
 
-_RUN_BITS = 18
+_RUN_BITS = 16
+
+# A gzipped file up to this size is no more work than one split of a plain file.
+_ARCHIVE_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def is_line_table(spark: SparkSession, path: str) -> bool:
@@ -21,7 +25,7 @@ def is_line_table(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
-    """The lines of UTF-8 files as ``line_text``, in runs of at most 2**18 and with a ``position`` in them.
+    """The lines of UTF-8 files as ``line_text``, in runs of at most 2**16 and with a ``position`` in them.
 
     Lines end at LF, CR or both unless ``line_ending`` says otherwise.
     """
@@ -37,6 +41,21 @@ def read_text(spark: SparkSession, path: str, line_ending: str | None = None) ->
     )
 
 
+def read_text_evenly(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
+    """The runs of :func:`read_text`, each whole and in order, shared out evenly among tasks.
+
+    One task has to unzip a whole file. If a gzipped file is more than a task's fair share, its lines are
+    shuffled so that the whole cluster can parse them; other sources need no shuffle.
+    """
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    archive_bytes = F.when(F.col("path").endswith(".gz"), F.col("length"))
+    largest, total = files.agg(F.max(archive_bytes), F.sum("length")).first()
+    lines = read_text(spark, path, line_ending)
+    if largest and largest > min(_ARCHIVE_BYTES_PER_TASK, 2 * total / shuffle_partitions(spark)):
+        lines = lines.repartition(*RUN_COLUMNS).sortWithinPartitions(*RUN_COLUMNS, "position")
+    return lines.drop("position")
+
+
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """A table of lines as stored, or text files as ``source_file``, ``line_no`` and ``line_text``.
 

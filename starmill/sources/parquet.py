@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starmill.functions.names import quoted
 from starmill.session import shuffle_partitions
 
 COMPRESSION = "snappy"
@@ -38,11 +39,6 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
-def quoted(name: str) -> str:
-    """A column name protected from being read as a path into a struct."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table and return it as read back."""
     rows.write.mode("overwrite").parquet(path, compression=COMPRESSION)

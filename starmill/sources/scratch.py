@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import temporary_settings
+from starmill.sources.filesystem import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_SETTING = "spark.starmill.scratch.scope"
 
-def scratch_root(spark: SparkSession) -> str:
+
+def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
@@ -21,13 +28,30 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """Where intermediate tables go: the open :func:`scratch_scope`, or else one folder per application."""
+    scope = spark.conf.get(_SCOPE_SETTING, None)
+    return scope or f"{checkpoint_folder(spark)}/starmill-{spark.sparkContext.applicationId}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in a new folder, and remove that folder when the block ends.
+
+    Results are lazy and may read those tables, so they have to be stored or fetched inside the block.
+    """
+    with temporary_folder(spark, checkpoint_folder(spark), "starmill") as folder:
+        with temporary_settings(spark, {_SCOPE_SETTING: folder.path}):
+            yield
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the checkpoint folder that nothing has used yet."""
+    """A path under :func:`scratch_root` that nothing has used yet."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
-    """Write rows to a new table in ``folder``, by default the checkpoint folder, and return its scan.
+    """Write rows to a new table in ``folder``, by default under :func:`scratch_root`, and return its scan.
 
     This cuts lineage, lets each later reader prune columns, and tells the planner the table's true size.
     """

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
+from starmill.functions.names import quoted
 from starmill.sources.lines import is_line_table
-from starmill.sources.parquet import quoted, scan_parquet
+from starmill.sources.parquet import scan_parquet
 
 _DELIVERY_FORMAT = {"sep": "\t", "encoding": "UTF-8", "mode": "PERMISSIVE"}
 

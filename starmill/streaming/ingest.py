@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.operators.cleaning import to_silver
+from starmill.sources.batches import batch_id_from_path
 from starmill.streaming.runner import Stream
 
 DELIVERED_FIELDS = ("customer_id", "product_id", "star_rating", "review_date")
@@ -18,7 +19,8 @@ DELIVERED_FIELDS = ("customer_id", "product_id", "star_rating", "review_date")
 
 def ingest_new_batches(stream: Stream, schema: T.StructType) -> StreamingQuery:
     """Append the Bronze batches that the checkpoint has not seen to the Silver folder, unchanged."""
-    return stream.append(stream.read(schema, "batch_id"))
+    batches = stream.read(schema, "batch_id")
+    return stream.append(batches.withColumn("batch_id", F.coalesce("batch_id", batch_id_from_path())))
 
 
 def bronze_to_silver(stream: Stream) -> StreamingQuery:
@@ -47,4 +49,4 @@ def distinct_reviews(stream: Stream, fields: Sequence[str] = DELIVERED_FIELDS) -
     def append_new(touched: DataFrame, number: int) -> None:
         stream.append_batch(touched.where("is_new").select("review_id", "earliest.*"), number)
 
-    return stream.each_batch(deliveries, append_new)
+    return stream.each_batch(deliveries, append_new, large_state=True)

@@ -17,4 +17,4 @@ def maintain_mart(stream: Stream, mart: Mart) -> StreamingQuery:
     micro-batch writes only the rows that it changed, as the next version of the stored mart.
     """
     table = VersionedTable(stream.spark, stream.target, mart.key)
-    return stream.each_batch(mart.compute(loads_to_silver(stream.read_loads())), table.upsert)
+    return stream.each_batch(mart.compute(loads_to_silver(stream.read_loads())), table.upsert, large_state=True)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +10,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmill import schemas
+from starmill.functions.names import quoted
+from starmill.session import temporary_settings
 from starmill.sources import filesystem
-from starmill.sources.parquet import COMPRESSION, quoted, write_table
+from starmill.sources.parquet import COMPRESSION, write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State that never expires outgrows the heap. RocksDB keeps it on disk and checkpoints only the changes.
+# Counting its rows for the progress report would cost a lookup on every write.
 _LARGE_STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,13 +61,18 @@ class Stream:
         """Start appending to the target. The file sink's log makes each row visible exactly once."""
         return self._start(rows.writeStream.format("parquet").options(path=self.target, compression=COMPRESSION))
 
-    def each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], object], large_state: bool = False
+    ) -> StreamingQuery:
         """Start calling ``write`` with the changed rows and the number, from 1, of each micro-batch.
 
-        After a stop the last call may be repeated with the same rows and number.
+        After a stop the last call may be repeated with the same rows and number. A query with ``large_state``
+        gets RocksDB, unless the session has chosen a state store.
         """
         writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, n: write(batch, n + 1))
-        with _large_state(self.spark):
+        use_rocksdb = large_state and self.spark.conf.get(_STATE_STORE, None) is None
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.spark, _LARGE_STATE_SETTINGS if use_rocksdb else {}):
             return self._start(writer)
 
     def append_batch(self, rows: DataFrame, number: int) -> None:
@@ -75,17 +83,3 @@ class Stream:
         filesystem.make_folder(self.spark, self.target)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
-
-
-@contextmanager
-def _large_state(spark: SparkSession) -> Iterator[None]:
-    """Give a starting query, which copies the session's settings, RocksDB unless a store has been chosen."""
-    unset = [name for name in _LARGE_STATE_SETTINGS if spark.conf.get(name, None) is None]
-    borrowed = unset if _STATE_STORE in unset else []
-    for name in borrowed:
-        spark.conf.set(name, _LARGE_STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)

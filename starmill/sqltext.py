@@ -21,3 +21,8 @@ def load_sql(name: str, *other_roots: Path) -> str:
             text = path.read_text(encoding="utf-8")
             return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{load_sql(found[1], *other_roots)})", text)
     raise LookupError(f"no SQL statement is named {name}")
+
+
+def has_sql(name: str) -> bool:
+    """Whether this package has a statement of that name."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))

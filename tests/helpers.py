@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -119,3 +122,24 @@ def physical_plan(result: DataFrame) -> str:
 def files_under(folder: Path | str) -> dict[str, bytes]:
     """The content of every file under a folder, for showing that nothing in it changed."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many rows each non-empty task of a result's last stage holds."""
+    tasks = Counter(task for (task,) in rows_of(result.select(F.spark_partition_id())))
+    return list(tasks.values())
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write lines as a UTF-8 file, gzipped if its name says so, and return the path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def write_delivery(path: Path, rows: Iterable[Mapping]) -> str:
+    """Write a tab-separated file of reviews that differ from ``REVIEW`` in the given fields."""
+    full = ({**REVIEW, "review_id": f"{path.stem}-{i}", **row} for i, row in enumerate(rows))
+    fields = (["" if row[name] is None else str(row[name]) for name in schemas.REVIEW_COLUMNS] for row in full)
+    return write_lines(path, map("\t".join, [schemas.REVIEW_COLUMNS, *fields]))

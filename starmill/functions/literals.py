@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # What a feed line can be.
 JSON_OBJECT = "json_object"
@@ -22,31 +23,32 @@ UNREADABLE = "unreadable"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def reread(text: Column) -> Column:
-    """A struct of the line's ``kind`` and, for objects and dict literals, its content as plain ``json``.
+def reread(text: Column, record_type: T.DataType) -> Column:
+    """A struct of the line's ``kind`` and, for objects and dict literals, ``json`` that fits ``record_type``.
 
-    Besides literals this settles valid JSON with repeated keys or padded with non-ASCII white space.
+    Besides literals this settles valid JSON with repeated keys, values of an unexpected kind, or padding
+    that is not ASCII.
     """
-    # Declared non-deterministic so that later filters are not pushed below it, which would parse twice.
-    udf = F.arrow_udf(_reread_batch, "kind string, json string").asNondeterministic()
-    return udf(text.cast("binary"))
 
+    def reread_batch(lines: pa.Array) -> pa.Array:
+        verdicts = [None if line is None else _reread_line(line, record_type) for line in lines.to_pylist()]
+        return pa.array(verdicts, pa.struct([("kind", pa.string()), ("json", pa.string())]))
 
-def _reread_batch(lines: pa.Array) -> pa.Array:
-    verdicts = [None if line is None else _reread_line(line) for line in lines.to_pylist()]
-    return pa.array(verdicts, pa.struct([("kind", pa.string()), ("json", pa.string())]))
+    # Declared non-deterministic so that later filters are not pushed below it, which would parse twice.
+    udf = F.arrow_udf(reread_batch, "kind string, json string").asNondeterministic()
+    return udf(text.cast("binary"))
 
 
-def _reread_line(line: bytes) -> tuple[str, str | None]:
+def _reread_line(line: bytes, record_type: T.DataType) -> tuple[str, str | None]:
     try:
         text = line.decode().strip()
         if not text:
             return BLANK, None
         try:
-            value = json.loads(text, parse_constant=_refuse_constant)
+            kind, value = JSON_OBJECT, json.loads(text, parse_constant=_refuse_constant)
         except ValueError:
-            return PYTHON_LITERAL, _to_json(_dict_literal(text))
-        return (JSON_OBJECT, _to_json(value)) if isinstance(value, dict) else (NOT_AN_OBJECT, None)
+            kind, value = PYTHON_LITERAL, _dict_literal(text)
+        return (kind, _to_json(_fit(value, record_type))) if isinstance(value, dict) else (NOT_AN_OBJECT, None)
     except (ValueError, SyntaxError, TypeError, RecursionError, MemoryError):
         return UNREADABLE, None
 
@@ -57,11 +59,33 @@ def _refuse_constant(name: str) -> None:
 
 def _dict_literal(text: str) -> dict:
     tree = ast.parse(text, mode="eval")
-    if not isinstance(tree.body, ast.Dict) or any(isinstance(node, ast.Call) for node in ast.walk(tree)):
+    has_call = "(" in text[1:] and any(isinstance(node, ast.Call) for node in ast.walk(tree))
+    if has_call or not isinstance(tree.body, ast.Dict):
         raise ValueError("not a dict literal")
     return ast.literal_eval(tree)
 
 
+def _fit(value: object, data_type: T.DataType) -> object:
+    """The value with None for each part that is of another kind than declared. A boolean is no number."""
+    match data_type, value:
+        case (T.VariantType(), _) | (T.BooleanType(), bool()):
+            return value
+        case _, bool():
+            return None
+        case T.StructType(), dict():
+            return {field.name: _fit(value.get(field.name), field.dataType) for field in data_type}
+        case T.MapType(), dict():
+            return {key: _fit(item, data_type.valueType) for key, item in value.items()}
+        case T.ArrayType(), list():
+            return [_fit(item, data_type.elementType) for item in value]
+        case T.IntegralType(), int():
+            return value if -(2**63) <= value < 2**63 else None
+        case (T.FractionalType(), int() | float()) | (T.StringType() | T.DateType() | T.TimestampType(), str()):
+            return value
+        case _:
+            return None
+
+
 def _to_json(value: object) -> str:
     """Strict JSON for a value. Tuples, sets and others that JSON lacks are kept as ``{"python": text}``."""
     match value:

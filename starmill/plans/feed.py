@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.variants import typed_fields
 from starmill.operators.numbering import number_rows
 from starmill.sources import batches, feed, filesystem, inference
 from starmill.sources.lines import RUN_COLUMNS, read_lines, read_text_evenly
@@ -33,10 +32,8 @@ def split_feed(
     lines = read_text_evenly(spark, feed_path, line_ending)
     records = number_rows(feed.accepted_records(lines), RUN_COLUMNS, "number")
     schema = inference.infer_record_schema(records, reserved=batches.BATCH_COLUMNS)
-    batched = records.select(
-        *batches.batch_columns(F.col("number"), batch_rows, first_batch), *typed_fields(F.col("record"), schema)
-    )
-    return batches.store_batches(batched, bronze_path)
+    batched = records.select(*batches.batch_columns(F.col("number"), batch_rows, first_batch), "record")
+    return batches.store_batches(feed.apply_inferred_schema(batched, schema), bronze_path)
 
 
 def quarantine_feed(spark: SparkSession, feed_path: str, quarantine_path: str) -> DataFrame:

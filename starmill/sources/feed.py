@@ -1,4 +1,8 @@
-"""The record feed: lines that usually, but not always, hold one JSON object each."""
+"""The record feed: lines that usually, but not always, hold one JSON object each.
+
+A ``record`` is read under a declared schema, in which a value of another JSON kind blanks only its own field
+or element, or without one as a variant.
+"""
 
 from __future__ import annotations
 
@@ -7,77 +11,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
-from starmill.functions import literals, variants
+from starmill.functions import literals
+from starmill.functions.records import keyed_type, parse_fitting, with_regular_record
 from starmill.sources.lines import read_lines
 
+ANY_RECORD = T.VariantType()
+
 # Unicode white space and the four ASCII separator controls are trimmed from a line.
 _OPENS_WITH_BRACE = r"\A[\p{IsWhite_Space}\x1c-\x1f]*\{"
 
+# With no field to fill, the parser only checks the syntax.
+_NO_FIELDS = T.StructType()
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind`` and, for JSON objects and Python dict literals, its ``record`` as a variant.
 
-    Every line is parsed once, in the JVM. Only the text of those that fail there is handed to Python.
-    """
-    text, value, second = F.col("line_text"), F.col("_value"), F.col("_second")
-    is_object = value.isNotNull() & _opens_with_brace()
-    kind = F.when(is_object, literals.JSON_OBJECT).when(value.isNotNull(), literals.NOT_AN_OBJECT)
-    return (
-        lines.withColumn("_marked", variants.parse_whole_json(text))
-        .withColumn("_value", variants.whole_value(F.col("_marked"), text))
-        .withColumn("_second", literals.reread(F.when(value.isNull(), text)))
-        .withColumns(
-            {
-                "kind": kind.otherwise(F.coalesce(second["kind"], F.lit(literals.BLANK))),
-                "record": F.when(is_object, value).otherwise(F.try_parse_json(second["json"])),
-            }
-        )
-        .drop("_marked", "_value", "_second")
-    )
+def classify_lines(lines: DataFrame, record_type: T.DataType = ANY_RECORD) -> DataFrame:
+    """Add each line's ``kind`` and, for JSON objects and Python dict literals, its ``record``."""
+    record = F.coalesce("_regular", parse_fitting(F.col("_json"), record_type))
+    return _read_twice(lines, record_type, record_type).withColumn("record", record).drop("_regular", "_json")
 
 
-def json_records(lines: DataFrame) -> DataFrame:
+def json_records(lines: DataFrame, record_type: T.DataType = ANY_RECORD) -> DataFrame:
     """The ``record`` of every line that is exactly one strict JSON object."""
-    return _records(lines, F.col("kind") == literals.JSON_OBJECT)
+    return _records(lines.where(_opens_like_json()), record_type, F.col("kind") == literals.JSON_OBJECT)
 
 
-def literal_records(lines: DataFrame) -> DataFrame:
+def literal_records(lines: DataFrame, record_type: T.DataType = ANY_RECORD) -> DataFrame:
     """The ``record`` of every line that is not JSON but a Python dict literal, bare or in parentheses."""
-    return _records(lines, F.col("kind") == literals.PYTHON_LITERAL)
+    recovered = _read_twice(lines, _NO_FIELDS, record_type).where(F.col("kind") == literals.PYTHON_LITERAL)
+    return recovered.select(*_origin(lines), parse_fitting(F.col("_json"), record_type).alias("record"))
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
+def accepted_records(lines: DataFrame, record_type: T.DataType = ANY_RECORD) -> DataFrame:
     """The records that Bronze takes: a line that opens with a brace must be JSON, others may be literals."""
-    kind = F.col("kind")
-    wrapped_literal = (kind == literals.PYTHON_LITERAL) & ~_opens_with_brace()
-    return _records(lines, (kind == literals.JSON_OBJECT) | wrapped_literal)
+    allowed = F.when(_opens_with_brace(), literals.JSON_OBJECT).otherwise(literals.PYTHON_LITERAL)
+    return _records(lines.where(_opens_like_json() | ~_opens_with_brace()), record_type, F.col("kind") == allowed)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`json_records` skips, untrimmed, each with its ``reason``."""
-    origin = [name for name in lines.columns if name != "line_text"]
-    rejected = classify_lines(lines).where(F.col("kind") != literals.JSON_OBJECT)
-    return rejected.select(*origin, F.col("kind").alias("reason"), "line_text")
+    rejected = _read_twice(lines, _NO_FIELDS, _NO_FIELDS).where(F.col("kind") != literals.JSON_OBJECT)
+    return rejected.select(*_origin(lines), F.col("kind").alias("reason"), "line_text")
 
 
-def apply_schema(records: DataFrame, schema: T.StructType = schemas.FEED_RECORD) -> DataFrame:
-    """Replace ``record`` by the columns of ``schema``. A value of another JSON kind blanks only its column."""
-    origin = [name for name in records.columns if name != "record"]
-    return records.select(*origin, *variants.typed_fields(F.col("record"), schema))
+def apply_inferred_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Replace the variant ``record`` by the columns of a schema that was inferred from these very records."""
+    return _unpack(records.withColumn("record", F.col("record").cast(keyed_type(schema)).cast(schema)))
 
 
 def scan_json_lines(
     spark: SparkSession, path: str, schema: T.StructType = schemas.FEED_RECORD, numbered: bool = True
 ) -> DataFrame:
     """Read gzipped or plain JSON lines, or a table of such lines, as typed rows under a declared schema."""
-    return apply_schema(json_records(read_lines(spark, path, numbered)), schema)
+    return _unpack(json_records(read_lines(spark, path, numbered), schema))
 
 
 def scan_literal_lines(
     spark: SparkSession, path: str, schema: T.StructType = schemas.FEED_RECORD, numbered: bool = True
 ) -> DataFrame:
     """Read the records that were written as Python literals, typed as in :func:`scan_json_lines`."""
-    return apply_schema(literal_records(read_lines(spark, path, numbered)), schema)
+    return _unpack(literal_records(read_lines(spark, path, numbered), schema))
 
 
 def flatten_reviews(records: DataFrame) -> DataFrame:
@@ -101,5 +93,36 @@ def _opens_with_brace() -> Column:
     return F.col("line_text").rlike(_OPENS_WITH_BRACE)
 
 
-def _records(lines: DataFrame, wanted: Column) -> DataFrame:
-    return classify_lines(lines).where(wanted).drop("line_text", "kind")
+def _opens_like_json() -> Column:
+    """A cheap test that every JSON object passes. It spares the parser most of its costly failures."""
+    return F.col("line_text").rlike(_OPENS_WITH_BRACE + r'\s*["}]')
+
+
+def _read_twice(lines: DataFrame, regular_type: T.DataType, other_type: T.DataType) -> DataFrame:
+    """Add ``kind`` and either the ``_regular`` record, parsed in the JVM, or the ``_json`` of a second reading.
+
+    Only the text of the lines that fail in the JVM is handed to Python.
+    """
+    text, second = F.col("line_text"), F.col("_second")
+    return (
+        with_regular_record(lines, F.when(_opens_like_json(), text), regular_type, "_regular")
+        .withColumn("_second", literals.reread(F.when(F.col("_regular").isNull(), text), keyed_type(other_type)))
+        .withColumns({"kind": F.coalesce(second["kind"], F.lit(literals.JSON_OBJECT)), "_json": second["json"]})
+        .drop("_second")
+    )
+
+
+def _origin(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name != "line_text"]
+
+
+def _records(lines: DataFrame, record_type: T.DataType, wanted: Column) -> DataFrame:
+    return classify_lines(lines, record_type).where(wanted).drop("line_text", "kind")
+
+
+def _unpack(records: DataFrame) -> DataFrame:
+    fields = (
+        F.col("record")[field.name].alias(field.name, metadata=field.metadata)
+        for field in records.schema["record"].dataType
+    )
+    return records.select(*(name for name in records.columns if name != "record"), *fields)

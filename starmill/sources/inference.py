@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmill.functions.variants import RECORD_KEY
+from starmill.functions.records import RECORD_KEY
 
 # A feed with more top-level keys than this uses them as data, and cannot be a table of columns.
 MAX_COLUMNS = 10_000

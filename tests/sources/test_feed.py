@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import json
+import random
+from contextlib import suppress
+
 from pyspark.sql import types as T
 
 from starmill.sources import feed, inference
 from tests.helpers import assert_rows, physical_plan, rows_of, table, write_lines
 
+RECORD = "s string, n double, b boolean, v array<long>, e struct<k:string>"
+
 KINDS = {
     "json_object": ["{}", ' {"a": 1}\t', '{"a": 1, "a": 2}', ' {"a": 1}', '{"a": 1e999}', '{"": {"b": []}}'],
     "blank": ["", " \t", "　"],
@@ -62,7 +67,7 @@ def test_a_value_of_another_kind_blanks_only_its_column(spark, tmp_path):
         '{"v": [1, 2.0, "3", null, 9223372036854775808, 1e0]}': (None, None, None, [1, *[None] * 5], None),
         '{"s": "", "v": [], "e": {"k": 3, "other": 1}}': ("", None, None, [], {"k": None}),
     }
-    schema = T.StructType.fromDDL("s string, n double, b boolean, v array<long>, e struct<k:string>")
+    schema = T.StructType.fromDDL(RECORD)
     rows = feed.scan_json_lines(spark, write_lines(tmp_path / "feed.json.gz", ["", *records]), schema)
     assert_rows(rows.drop("source_file"), [(n, *values) for n, values in enumerate(records.values(), 2)])
 
@@ -84,10 +89,51 @@ def test_literals_are_typed_like_json(spark, tmp_path):
     )
 
 
-def test_a_line_meets_each_parser_once(spark):
-    lines = spark.range(3).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("line_text"))
-    plan = physical_plan(feed.flatten_reviews(feed.apply_schema(feed.json_records(lines))).where("asin > ''"))
-    assert plan.count("parseJson") == 1 and plan.count(") ArrowEvalPython") == 1
+def test_a_line_meets_each_parser_once(spark, tmp_path):
+    records = feed.scan_json_lines(spark, write_lines(tmp_path / "feed.json", ["{}"]))
+    plan = physical_plan(feed.flatten_reviews(records).where("asin > ''"))
+    assert plan.count("columnNameOfCorruptRecord") == 1 and plan.count(") ArrowEvalPython") == 1
+
+
+def random_line(rng: random.Random) -> str:
+    """A record with repeated keys and values of any kind, often spoiled by a splice."""
+
+    def members(depth: int) -> str:
+        keys = rng.choices(["s", "n", "b", "v", "e", "k", "S", "\\u0073", "values", "fault"], k=rng.randrange(5))
+        return "{" + ", ".join(f'"{key}": {value(depth)}' for key in keys) + "}"
+
+    def value(depth: int) -> str:
+        if depth and rng.random() < 0.35:
+            items = "[" + ",".join(value(depth - 1) for _ in range(rng.randrange(4))) + "]"
+            return rng.choice([items, members(depth - 1)])
+        return rng.choice(['"5"', '""', '"é\\n📚"', '"NaN"', "5", "-3", "2.0", "1e2", str(2**63), "true", "null"])
+
+    text, splice = members(depth=2), rng.choice(["}", "]", ",", '"', " ", "\t", "{}", '],"x":[5', "]}}", "/**/"])
+    at = rng.choice([0, len(text), rng.randrange(len(text))])
+    return text[:at] + splice + text[at:] if rng.random() < 0.3 else text
+
+
+def test_random_lines_are_read_as_by_a_reader_written_by_hand(spark):
+    def kept(value, *kinds):
+        return value if type(value) in kinds else None
+
+    rng, expected = random.Random(0), []
+    texts = [random_line(rng) for _ in range(6_000)]
+    for line_no, text in enumerate(texts):
+        with suppress(ValueError):
+            found = json.loads(text).get
+            number, votes, edition = kept(found("n"), int, float), kept(found("v"), list), kept(found("e"), dict)
+            record = {
+                "s": kept(found("s"), str),
+                "n": None if number is None else float(number),
+                "b": kept(found("b"), bool),
+                "v": votes and [None if vote == 2**63 else kept(vote, int) for vote in votes],
+                "e": None if edition is None else {"k": kept(edition.get("k"), str)},
+            }
+            expected.append((line_no, record))
+    assert_rows(feed.json_records(lines_of(spark, texts), T.StructType.fromDDL(RECORD)), expected)
+    rejected = {line_no for (line_no,) in rows_of(feed.rejected_lines(lines_of(spark, texts)).select("line_no"))}
+    assert rejected == set(range(len(texts))) - {line_no for line_no, _ in expected}
 
 
 def test_fields_are_profiled_over_all_records(spark):
@@ -119,7 +165,7 @@ def test_the_inferred_schema_reads_and_stores_awkward_keys(spark, tmp_path):
     texts = ['{"a": 1, "A": "x", "b.c d": {"e`f": [1], "G": 1, "g": 2}, "": true}', '{"b.c d": {"e`f": [2.5]}, "id": 3}']
     records = feed.json_records(lines_of(spark, texts))
     schema = inference.infer_record_schema(records, reserved=["id"])
-    feed.apply_schema(records, schema).write.parquet(str(tmp_path / "typed"))
+    feed.apply_inferred_schema(records, schema).write.parquet(str(tmp_path / "typed"))
     assert spark.read.parquet(str(tmp_path / "typed")).orderBy("line_no").drop("line_no").toArrow().to_pylist() == [
         {"_2": True, "a": 1, "A_2": "x", "b.c d": {"e`f": [1.0], "g": 2, "G_2": 1}, "id_2": None},
         {"_2": None, "a": None, "A_2": None, "b.c d": {"e`f": [2.5], "g": None, "G_2": None}, "id_2": 3},

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.arithmetic import floor_quotient
+from starmill.functions.arithmetic import exact_stddev, floor_quotient
 from starmill.functions.ratings import MIN_REVIEWS, is_rejection
 from starmill.operators.cleaning import canonical_keys
-from starmill.operators.marts import rating_totals
+from starmill.operators.marts import product_metrics, rating_totals
+from starmill.operators.numbering import top_places
 from starmill.operators.series import valid_ratings
 from starmill.serving.products import TOP_REJECTED, top_rejected_products
 
@@ -17,6 +18,9 @@ POLARIZED_PCT = 30
 RATING_STEP = 25
 AUDIT_REVIEWS = 3
 
+# Standard errors on either side of a 95% confidence interval.
+CONFIDENCE_Z = 1.96
+
 
 def polarized_products(
     reviews: DataFrame, min_reviews: int = MIN_REVIEWS, side_pct: int = POLARIZED_PCT
@@ -34,7 +38,7 @@ def polarized_products(
             F.count_if(is_rejection(rating)).alias("low_ratings"),
             F.count_if(rating >= PRAISE_FROM).alias("high_ratings"),
             F.avg(rating).alias("mean_rating"),
-            F.stddev_pop(rating).alias("rating_stddev"),
+            exact_stddev(rating).alias("rating_stddev"),
         )
     )
     polarized = 100 * F.least("low_ratings", "high_ratings") >= side_pct * F.col("ratings")
@@ -56,18 +60,40 @@ def volume_rating_relation(
     )
 
 
+def confident_rejections(reviews: DataFrame, k: int = TOP_REJECTED, z: float = CONFIDENCE_Z) -> DataFrame:
+    """The ``k`` products whose share of rejections is most surely high.
+
+    Chance fills a ranking by plain rate with products that barely have enough ratings. This one ranks by
+    ``share_at_least``, the lower end of the Wilson score interval, and so needs no minimum of ratings.
+    """
+    ratings, rejections = F.col("ratings"), F.col("rejections")
+    share = rejections / ratings
+    margin = z * F.sqrt(rejections * (1 - share) + z**2 / 4)
+    products = rating_totals(valid_ratings(reviews, "asin"), ["asin"]).where(rejections > 0)
+    bounded = products.select(
+        "asin",
+        ratings,
+        rejections,
+        share.alias("rejection_share"),
+        ((rejections + z**2 / 2 - margin) / (ratings + z**2)).alias("share_at_least"),
+    )
+    return top_places(bounded, [F.desc("share_at_least"), F.asc("asin")], k)
+
+
 def rejection_audit_reviews(
     reviews: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None = None,
     min_reviews: int = MIN_REVIEWS,
     k: int = TOP_REJECTED,
     per_product: int = AUDIT_REVIEWS,
 ) -> DataFrame:
-    """For each of the ``k`` most rejected products of the mart, its most helpful bad reviews.
+    """For each of the ``k`` most rejected products, its most helpful bad reviews.
 
+    ``products`` is the product mart, which is computed from ``reviews`` unless the caller has it stored.
     The versions of a review count once, with their most votes and lowest rating. Each task keeps only its
     own best reviews of a product, so a product with very many bad reviews never gathers in one place.
     """
+    products = product_metrics(reviews) if products is None else products
     worst = top_rejected_products(products, min_reviews, k).select("place", "asin")
     candidates = (
         canonical_keys(reviews)

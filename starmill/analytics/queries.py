@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analytics import estimates, families, products, reviewers, trends
 from starmill.operators import marts
-from starmill.sources.parquet import read_reviews
+from starmill.operators.cleaning import loads_to_silver
+from starmill.sources.parquet import read_reviews, read_table
 
 
 def polarized_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +20,14 @@ def volume_rating_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.volume_rating_relation(read_reviews(spark, data_dir))
 
 
+def confident_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose share of rejections is most surely high."""
+    return products.confident_rejections(read_reviews(spark, data_dir))
+
+
 def rejection_audit_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most helpful bad reviews of the most rejected products."""
-    reviews = read_reviews(spark, data_dir)
-    return products.rejection_audit_reviews(reviews, marts.product_metrics(reviews))
+    return products.rejection_audit_reviews(read_reviews(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,12 @@ def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.reviewer_cohorts(read_reviews(spark, data_dir))
 
 
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ratings change between the first and last delivery of a review, in Silver or the new loads."""
+    new = loads_to_silver(read_table(spark, data_dir, "bronze_reviews"))
+    return reviewers.rating_revisions(read_reviews(spark, data_dir).unionByName(new))
+
+
 def approx_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of reviewers and products by month, by year and overall."""
     return estimates.approx_unique_reviewers(read_reviews(spark, data_dir))

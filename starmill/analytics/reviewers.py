@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.arithmetic import floor_quotient
 from starmill.functions.dates import has_plausible_date
+from starmill.functions.ratings import HIGHEST_RATING
 from starmill.operators.cleaning import canonical_keys
 from starmill.operators.joins import spread_join
 from starmill.operators.marts import rating_totals
@@ -67,17 +69,40 @@ def reviewer_long_tail(reviewers: DataFrame) -> DataFrame:
 
 def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
     """How many of the reviewers who started in a year are active in that year and in each later one."""
-    careers = (
+    years = (
         canonical_keys(reviews)
         .where(F.col("reviewerID").isNotNull() & has_plausible_date())
-        .groupBy("reviewerID")
-        .agg(F.collect_set(F.year("review_date")).alias("years"))
+        .select("reviewerID", F.year("review_date").alias("active_year"))
+        .distinct()
     )
     active = (
-        careers.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("active_year"))
+        years.withColumn("cohort_year", F.min("active_year").over(Window.partitionBy("reviewerID")))
         .groupBy("cohort_year", "active_year")
         .agg(F.count("*").alias("active_reviewers"))
     )
     # Everyone is active in their first year, so that year's count is the largest.
     size = F.max("active_reviewers").over(Window.partitionBy("cohort_year"))
     return active.withColumns({"cohort_size": size, "retention": F.col("active_reviewers") / size})
+
+
+def rating_revisions(reviews: DataFrame) -> DataFrame:
+    """How reviewers change their minds: the reviews that several runs delivered, by first and last rating.
+
+    ``share`` is the fraction of those with that first rating. Of two versions from one run, the lower rating
+    counts as the earlier.
+    """
+    # Time and rating are packed into one number, whose extremes need no sort, unlike those of a struct.
+    slots = HIGHEST_RATING + 1
+    version = F.unix_micros("ingestion_timestamp") * slots + F.col("star_rating")
+    first, last = F.col("first"), F.col("last")
+    changes = (
+        valid_ratings(reviews, "review_id")
+        .groupBy("review_id")
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .where(floor_quotient(first, slots) < floor_quotient(last, slots))
+        .groupBy(
+            F.pmod(first, slots).cast("int").alias("first_rating"), F.pmod(last, slots).cast("int").alias("last_rating")
+        )
+        .agg(F.count("*").alias("reviews"))
+    )
+    return changes.withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("first_rating")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmill.functions.arithmetic import mean_hundredths
+from starmill.functions.arithmetic import exact_stddev, mean_hundredths, wide
 from starmill.functions.dates import has_plausible_date, year_and_month
 from starmill.functions.ratings import MIN_REVIEWS
 from starmill.operators.cleaning import canonical_keys, dated_reviews
@@ -16,7 +16,7 @@ from starmill.serving.products import MOST_REVIEWED
 MIN_MONTH_RATINGS = 3
 
 
-def _product_timeline():
+def _product_timeline() -> WindowSpec:
     return Window.partitionBy("asin").orderBy("month")
 
 
@@ -29,7 +29,7 @@ def rating_volatility(reviews: DataFrame) -> DataFrame:
         .groupBy("asin")
         .agg(
             F.count("*").alias("rated_months"),
-            (F.stddev_samp(mean) / 100).alias("volatility"),
+            (exact_stddev(mean, sample=True) / 100).alias("volatility"),
             (F.avg("change") / 100).alias("mean_change"),
             (F.max("change") / 100).alias("max_change"),
         )
@@ -48,7 +48,7 @@ def rating_drops(
     ratings, total = F.col("ratings"), F.col("rating_sum")
     earlier_ratings, earlier_total = F.col("earlier_ratings"), F.col("earlier_sum")
     # The two fractions are compared by cross-multiplying, so that a drop of exactly one star counts.
-    dropped = _wide(total + ratings) * earlier_ratings <= _wide(earlier_total) * ratings
+    dropped = wide(total + ratings) * earlier_ratings <= wide(earlier_total) * ratings
     return months.where((ratings >= min_month) & (earlier_ratings >= min_earlier) & dropped).select(
         "asin",
         *year_and_month(F.col("month")),
@@ -59,10 +59,6 @@ def rating_drops(
     )
 
 
-def _wide(number: Column) -> Column:
-    return number.cast("decimal(38,0)")
-
-
 def rolling_product_rating(reviews: DataFrame, months: int = 12) -> DataFrame:
     """Per product and rated month: count and mean over the last ``months`` calendar months, and to date."""
     recent = _product_timeline().rangeBetween(1 - months, Window.currentRow)

@@ -3,131 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import json
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starmill import schemas
+from starmill import commands
 from starmill.catalog import named_queries
-from starmill.operators import marts
-from starmill.operators.cleaning import loads_to_silver
-from starmill.plans import compaction, feed, gold, publish, refresh, silver, workflow
-from starmill.quality import rules, structure, suites, volumes
-from starmill.serving import dashboard
+from starmill.plans import compaction, feed, gold, silver, workflow
+from starmill.quality.rules import QualityError, require_passed
 from starmill.session import build_session
-from starmill.sources import batches, bronze, tsv
-from starmill.sources.gold import read_marts, register_marts
-from starmill.sources.parquet import scan_parquet, write_table
-from starmill.sources.scratch import materialize
-from starmill.streaming import ingest, monitoring
-from starmill.streaming.marts import maintain_mart
-from starmill.streaming.runner import Stream
+from starmill.sources import batches, bronze
+from starmill.sources.parquet import write_table
+from starmill.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_STREAMS = {
-    "batches": lambda stream: ingest.ingest_new_batches(stream, batches.scan_batches(stream.spark, stream.source).schema),
-    "silver": ingest.bronze_to_silver,
-    "distinct": ingest.distinct_reviews,
-    "monitor": monitoring.monitor_loads,
-    "alerts": monitoring.rejection_alerts,
-    **{mart.name: partial(maintain_mart, mart=mart) for mart in marts.MARTS},
-}
-
-
-def _upsert(spark: SparkSession, loads_path: str, silver_path: str, start_from: str | None = None) -> None:
-    """Merge Bronze loads into a versioned Silver table, in which each review keeps its newest version."""
-    if start_from:
-        refresh.upsert_silver(gold.read_silver(spark, start_from), silver_path)
-    refresh.upsert_silver(loads_to_silver(bronze.read_loads(spark, loads_path)), silver_path)
-
-
-def _refresh_products(spark: SparkSession, loads_path: str, gold_root: str, start_from: str | None = None) -> None:
-    """Add the Bronze loads that the product mart has not seen to it."""
-    if start_from:
-        refresh.start_product_mart(gold.read_silver(spark, start_from), gold_root)
-    refresh.refresh_product_mart(bronze.read_loads(spark, loads_path), gold_root)
-
-
-def _refresh_months(spark: SparkSession, loads_path: str, silver_path: str, gold_root: str) -> None:
-    """Replace the months of the monthly mart that loads touch, from a Silver table that already holds them."""
-    added = loads_to_silver(bronze.read_loads(spark, loads_path))
-    refresh.refresh_months(gold.read_silver(spark, silver_path), added, gold_root)
-
-
-def _export(spark: SparkSession, silver_path: str, folder: str) -> None:
-    """Export Silver as tab-separated files that read back without loss."""
-    tsv.write_tsv(gold.read_silver(spark, silver_path).select(*schemas.REVIEW_COLUMNS), folder)
-
-
-def _publish(spark: SparkSession, silver_path: str, url: str, table: str) -> DataFrame:
-    """Load the title mart into a relational table, and show the products that did not fit."""
-    return publish.publish_titles(gold.read_silver(spark, silver_path), publish.title_table(url, table)).set_aside
-
-
-def _describe(spark: SparkSession, path: str) -> DataFrame:
-    """List the columns and types of a stored table."""
-    return structure.describe_table(scan_parquet(spark, path))
-
-
-def _check_loads(spark: SparkSession, loads_path: str) -> DataFrame:
-    """Count the values of Bronze loads that would become null in Silver."""
-    return rules.check_parse_failures(bronze.read_loads(spark, loads_path))
-
-
-def _check_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Test Silver's schema, key and row rules."""
-    return suites.audit_silver(gold.read_silver(spark, silver_path))
-
-
-def _check_gold(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Test the stored marts' schemas, keys and row rules."""
-    return suites.audit_marts(read_marts(spark, gold_root))
-
-
-def _quarantine(spark: SparkSession, silver_path: str, valid_path: str, quarantine_path: str) -> None:
-    """Split Silver into the rows that keep all rules and those that break some."""
-    rules.quarantine_reviews(gold.read_silver(spark, silver_path), valid_path, quarantine_path)
-
-
-def _volumes(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
-    """Count the rows and ratings of Silver and of each mart."""
-    return volumes.layer_volumes(gold.read_silver(spark, silver_path), read_marts(spark, gold_root))
-
-
-def _reconcile(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
-    """List the products on which the product and monthly marts disagree."""
-    stored = read_marts(spark, gold_root)
-    return volumes.reconcile_marts(gold.read_silver(spark, silver_path), stored.products, stored.monthly)
-
-
-def _dashboard(spark: SparkSession, gold_root: str, **choices) -> DataFrame:
-    """Answer the dashboard's opening page from the stored marts."""
-    return dashboard.opening_page(register_marts(spark, gold_root), **choices)
-
-
-def _preview(spark: SparkSession, gold_root: str, mart: str, page: int = 1) -> DataFrame:
-    """Show a page of one mart."""
-    return dashboard.preview_mart(read_marts(spark, gold_root), mart, page=page)
-
-
-def _sql(spark: SparkSession, gold_root: str, statement: str, values: Sequence[str] = ()) -> DataFrame:
-    """Run SQL on v_products, v_monthly and v_reviewers, binding the values to its question marks."""
-    register_marts(spark, gold_root)
-    return spark.sql(statement, args=list(values))
-
-
-def _stream(spark: SparkSession, job: str, **settings) -> None:
-    """Run a streaming job over what has arrived or, with an interval, until it is stopped."""
-    _STREAMS[job](Stream(spark, **settings)).awaitTermination()
-
-
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a named query on a folder of Parquet tables."""
-    return named_queries()[name](spark, data_dir)
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. An argument has the name of the job's parameter, and one left out keeps the job's default."""
@@ -136,76 +30,107 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="store the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows of a result to show")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *paths: str) -> Callable:
+    def command(name: str, job: Callable, *paths: str, names: Iterable[str] = ()) -> Callable:
         summary = job.__doc__.splitlines()[0].replace("``", "")
-        sub = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
+        sub = subparsers.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         sub.set_defaults(command=job)
+        if names:
+            sub.add_argument("name", choices=sorted(names), metavar="name", help="one of %(choices)s")
         for path in paths:
             sub.add_argument(path)
         return sub.add_argument
 
+    for add_commands in (_bronze_commands, _layer_commands, _check_commands, _question_commands):
+        add_commands(command)
+    return parser
+
+
+def _bronze_commands(command: Callable) -> None:
     command("land", bronze.land_raw, "source", "store")("--load-id", type=int)
-    command("land-fields", bronze.land_fields, "source", "store")("load_id", type=int)
-    command("split-feed", feed.split_feed, "feed_path", "bronze_path")("--batch-rows", type=int)
+    command("land-fields", bronze.land_fields, "source", "store")("--load-id", type=int, required=True)
+    argument = command("split-feed", feed.split_feed, "feed_path", "bronze_path")
+    argument("--batch-rows", type=int)
+    argument("--first-batch", type=int)
     command("quarantine-feed", feed.quarantine_feed, "feed_path", "quarantine_path")
     command("profile-feed", feed.profile_feed, "feed_path", "report_path")
+
+
+def _layer_commands(command: Callable) -> None:
     argument = command("append-batches", feed.append_batches, "bronze_path", "silver_path")
     argument("first", type=int, nargs="?", default=batches.FIRST_BATCH)
     argument("last", type=int, nargs="?", default=batches.LAST_BATCH)
     command("silver", silver.build_silver, "bronze_path", "silver_path")
-    argument = command("batches-to-silver", silver.batches_to_silver)
+    argument = command("silver-from-batches", silver.batches_to_silver)
     argument("batch_paths", nargs="+")
     argument("silver_path")
+    command("silver-from-both", silver.build_silver_from_both_routes, "bronze_path", "feed_path", "silver_path")
     command("gold", gold.build_gold, "silver_path", "gold_root")
     command("rebuild", workflow.rebuild, "bronze_path", "root")
     command("run", workflow.run_to_ranking, "source", "root")("--load-id", type=int)
-    command("upsert", _upsert, "loads_path", "silver_path")("--start-from", metavar="SILVER")
-    command("refresh-products", _refresh_products, "loads_path", "gold_root")("--start-from", metavar="SILVER")
-    command("refresh-months", _refresh_months, "loads_path", "silver_path", "gold_root")
+    command("upsert", commands.upsert, "loads_path", "silver_path")("--start-from", metavar="SILVER")
+    command("refresh-products", commands.refresh_products, "loads_path", "gold_root")("--start-from", metavar="SILVER")
+    command("refresh-months", commands.refresh_months, "loads_path", "silver_path", "gold_root")
+    argument = command("stream", commands.stream, "source", "target", "checkpoint", names=commands.STREAMS)
+    argument("--interval")
+    argument("--max-files", type=int)
     argument = command("compact", compaction.compact_table, "source", "target")
     argument("--cluster-by")
     argument("--file-bytes", type=int)
-    command("export", _export, "silver_path", "folder")
-    command("publish", _publish, "silver_path", "url", "table")
-    command("describe", _describe, "path")
-    command("check-loads", _check_loads, "loads_path")
-    command("check-silver", _check_silver, "silver_path")
-    command("check-gold", _check_gold, "gold_root")
-    command("quarantine", _quarantine, "silver_path", "valid_path", "quarantine_path")
-    command("volumes", _volumes, "silver_path", "gold_root")
-    command("reconcile", _reconcile, "silver_path", "gold_root")
-    argument = command("dashboard", _dashboard, "gold_root")
+    command("export", commands.export, "silver_path", "folder")
+    command("publish", commands.publish_titles, "silver_path", "url", "table")
+
+
+def _check_commands(command: Callable) -> None:
+    command("describe", commands.describe, "path")
+    command("check-loads", commands.check_loads, "loads_path")
+    command("check-drift", commands.check_drift, "loads_path", "silver_path")
+    command("check-silver", commands.check_silver, "silver_path")
+    command("check-gold", commands.check_gold, "gold_root")
+    command("quarantine", commands.quarantine, "silver_path", "valid_path", "quarantine_path")
+    command("volumes", commands.count_layers, "silver_path", "gold_root")
+    command("reconcile", commands.reconcile, "silver_path", "gold_root")
+
+
+def _question_commands(command: Callable) -> None:
+    argument = command("dashboard", commands.opening_page, "gold_root")
     argument("--min-reviews", type=int)
     argument("--top-rejected", type=int)
     argument("--asin")
-    command("preview", _preview, "gold_root", "mart")("--page", type=int)
-    command("sql", _sql, "gold_root", "statement")("values", nargs="*")
-    argument = command("stream", _stream)
-    argument("job", choices=_STREAMS)
-    for path in ("source", "target", "checkpoint"):
-        argument(path)
-    argument("--interval")
-    argument("--max-files", type=int)
-    argument = command("query", _query)
-    argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
-    argument("data_dir")
-    return parser
+    command("trend", commands.trend, "gold_root", "asin")
+    command("preview", commands.preview, "gold_root", "mart")("--page", type=int)
+    for argument in (
+        command("report", commands.report, "gold_root", names=commands.REPORTS),
+        command("analyze", commands.analyze, "silver_path", names=commands.ANALYSES),
+    ):
+        argument("--set", dest="parameters", action="append", type=_parameter, metavar="PARAMETER=VALUE")
+    command("sql", commands.sql, "gold_root", "statement")("values", nargs="*")
+    command("query", commands.query, "data_dir", names=named_queries())
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """A name and its value, which is JSON, a date or else plain text."""
+    name, text = assignment.split("=", 1)
+    for convert in (json.loads, dt.date.fromisoformat):
+        with suppress(ValueError):
+            return name, convert(text)
+    return name, text
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. Its intermediate tables are gone when it ends."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, conf, output, show = map(arguments.pop, ("command", "master", "conf", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         spark = build_session(master=master, settings=dict(setting.split("=", 1) for setting in conf))
-        result = job(spark, **arguments)
-        if isinstance(result, DataFrame):
-            _deliver(result, output, show)
-    except rules.QualityError as error:
+        with scratch_scope(spark):
+            result = job(spark, **arguments)
+            if isinstance(result, DataFrame):
+                _deliver(result, output, show)
+    except QualityError as error:
         log.error("%d checks failed", len(error.failures))
         return 1
     except Exception:
@@ -223,4 +148,4 @@ def _deliver(result: DataFrame, output: str | None, show: int) -> None:
         result = materialize(result, "report") if is_check else result
         result.show(show, truncate=60)
     if is_check:
-        rules.require_passed(result)
+        require_passed(result)

@@ -35,3 +35,18 @@ def rounded_mean(total: Column, count: Column) -> Column:
 def to_hundredths(rounded: Column) -> Column:
     """A figure that was rounded to two places, as a whole number of hundredths."""
     return F.rint(rounded * 100).cast("long")
+
+
+def wide(number: Column) -> Column:
+    """An integer in a type in which the product of two counts or totals cannot overflow."""
+    return number.cast("decimal(38,0)")
+
+
+def exact_stddev(value: Column, sample: bool = False) -> Column:
+    """The standard deviation of small integers, as an aggregate over exact sums.
+
+    Spark's own aggregate merges running means, so equal values that lie in several tasks don't give exactly 0.
+    """
+    count, total, squares = F.count(value), F.sum(value), F.sum(value * value)
+    scatter = (wide(count) * squares - wide(total) * total).cast("double")
+    return F.sqrt(F.try_divide(scatter, count.cast("double") * (count - 1 if sample else count)))

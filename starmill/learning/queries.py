@@ -29,6 +29,12 @@ def predict_rejection_from_text(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.select("review_id", "review_date", "star_rating", "probability")
 
 
+def contradicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose wording says the opposite of their stars."""
+    doubted = wording.contradicting_ratings(read_reviews(spark, data_dir))
+    return doubted.select("review_id", "product_id", "star_rating", "review_headline", "probability")
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual ratings of the reviewers and products that meet after the cutoff."""
     return ratings.predict_ratings(read_reviews(spark, data_dir))

@@ -14,12 +14,12 @@ MAX_SLICES = 4_096
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``; null matches null."""
+    """The rows whose key occurs in ``others``, which should hold each key once; null matches null."""
     return _filter_by_keys(rows, others, key, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``; null matches null."""
+    """The rows whose key does not occur in ``others``, which should hold each key once; null matches null."""
     return _filter_by_keys(rows, others, key, "left_anti")
 
 

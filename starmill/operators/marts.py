@@ -110,12 +110,20 @@ def reviewer_metrics(reviews: DataFrame) -> DataFrame:
 
 
 def title_metrics(reviews: DataFrame) -> DataFrame:
-    """Per product: its smallest title by code point, rating count, mean rating and mean helpful votes."""
-    return reviews.groupBy("product_id").agg(
-        F.min("product_title").alias("product_title"),
-        F.count("star_rating").alias("total_reviews"),
-        rounded_mean(F.sum("star_rating"), F.count("star_rating")).alias("avg_rating"),
-        rounded_mean(F.sum("helpful_votes"), F.count("helpful_votes")).alias("avg_helpful_votes"),
+    """Per product: its smallest title by code point, rating count, mean rating and mean helpful votes.
+
+    Spark sorts the rows of which it takes the smallest text, so they are first reduced to one per spelling.
+    """
+    votes = (F.count("helpful_votes").alias("voted"), F.sum("helpful_votes").alias("votes"))
+    return (
+        rating_totals(reviews, ["product_id", "product_title"], *votes)
+        .groupBy("product_id")
+        .agg(
+            F.min("product_title").alias("product_title"),
+            F.sum("ratings").alias("total_reviews"),
+            rounded_mean(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
+            rounded_mean(F.sum("votes"), F.sum("voted")).alias("avg_helpful_votes"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.marts import title_metrics
@@ -16,6 +16,8 @@ from starmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+JDBC_SETTINGS = "spark.starmill.jdbc"
+
 # The bounds of the published columns.
 ID_LENGTH = 12
 TITLE_LENGTH = 40
@@ -37,6 +39,12 @@ class Publication(NamedTuple):
     set_aside: DataFrame
 
 
+def connection_properties(spark: SparkSession) -> dict[str, str]:
+    """The session's settings ``spark.starmill.jdbc.property.<name>``, which keep passwords off command lines."""
+    prefix = f"{JDBC_SETTINGS}.property."
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 def title_table(url: str, name: str, properties: Mapping[str, str] | None = None) -> RelationalTable:
     """The definition of the published table in the database at ``url``."""
     title_units = 2 * TITLE_LENGTH if url.startswith(_UTF16_DATABASES) else TITLE_LENGTH

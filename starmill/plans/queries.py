@@ -21,7 +21,7 @@ from starmill.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-JDBC_URL_SETTING = "spark.starmill.jdbc.url"
+JDBC_URL_SETTING = f"{publish.JDBC_SETTINGS}.url"
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,8 @@ def publish_title_mart(
     leave both out, and gets a new embedded Derby database in memory.
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None) or _embedded_database(spark)
-    return publish.publish_titles(read_reviews(spark, data_dir), publish.title_table(url, table)).published
+    target = publish.title_table(url, table, publish.connection_properties(spark))
+    return publish.publish_titles(read_reviews(spark, data_dir), target).published
 
 
 def _embedded_database(spark: SparkSession) -> str:

@@ -54,7 +54,7 @@ def upsert_silver(reviews: DataFrame, silver_path: str) -> None:
     if oldest_offer is None:
         return
     recent = table.read().where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer)))
-    rivals = with_keys(recent, offered, table.key).withColumn("_stored", F.lit(True))
+    rivals = with_keys(recent, offered.select(*table.key).distinct(), table.key).withColumn("_stored", F.lit(True))
     contest = rivals.unionByName(offered.withColumn("_stored", F.lit(False)))
     table.upsert(newest_versions(contest, F.desc("_stored")).where(~F.col("_stored")).drop("_stored"))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
 from starmill.functions.names import quoted
+from starmill.quality.rules import PRODUCT_ID_FORMAT, PRODUCT_ID_LENGTH
 
 
 def check_unique_key(
@@ -43,3 +44,21 @@ def _fingerprint(fields: Sequence[T.StructField]) -> Column:
         nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
         parts += [value.isNull(), F.to_json(value) if nested else value]
     return F.xxhash64(*parts)
+
+
+def misspelled_product_ids(silver: DataFrame) -> DataFrame:
+    """The malformed product ids that are a known id with outer spaces, in lower case or without leading zeros.
+
+    The marts compare ids exactly, so the ``stranded_ratings`` of such a spelling are missing from the
+    ``proper_ratings`` of the product that was meant.
+    """
+    spelling = F.col("product_id")
+    spellings = silver.groupBy(spelling).agg(F.count("star_rating").alias("ratings"))
+    is_proper = spelling.rlike(PRODUCT_ID_FORMAT)
+    return (
+        spellings.where(spelling.rlike(rf"\A *[A-Za-z0-9]{{1,{PRODUCT_ID_LENGTH}}} *\z"))
+        .withColumn("proper_id", F.lpad(F.upper(F.trim(spelling)), PRODUCT_ID_LENGTH, "0"))
+        .withColumn("proper_ratings", F.max(F.when(is_proper, F.col("ratings"))).over(Window.partitionBy("proper_id")))
+        .where(~is_proper & F.col("proper_ratings").isNotNull())
+        .select(spelling, "proper_id", F.col("ratings").alias("stranded_ratings"), "proper_ratings")
+    )

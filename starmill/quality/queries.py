@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starmill import schemas
 from starmill.operators.drift import union_all
 from starmill.operators.marts import MARTS, MONTHLY, PRODUCTS
-from starmill.quality import keys, rules, structure, volumes
-from starmill.sources.gold import write_marts
+from starmill.quality import keys, rules, stability, structure, suites, volumes
+from starmill.sources.gold import read_marts, write_marts
 from starmill.sources.parquet import read_reviews, read_table
 from starmill.sources.scratch import scratch_path
 
@@ -32,12 +32,29 @@ def check_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.check_parse_failures(read_table(spark, data_dir, "bronze_reviews"))
 
 
+def check_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ratings of each new load are from those in Silver."""
+    return stability.check_rating_drift(read_table(spark, data_dir, "bronze_reviews"), read_reviews(spark, data_dir))
+
+
 def check_gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product and monthly marts, and count the stored rows that break their rules."""
     stored = write_marts(read_reviews(spark, data_dir), scratch_path(spark, "gold"), (PRODUCTS, MONTHLY))
     return rules.check_gold_integrity(*stored)
 
 
+def audit_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all three marts, and test their stored columns, keys and row rules in one report."""
+    root = scratch_path(spark, "gold")
+    write_marts(read_reviews(spark, data_dir), root)
+    return suites.audit_marts(read_marts(spark, root))
+
+
+def misspelled_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed product ids that keep ratings away from a known product."""
+    return keys.misspelled_product_ids(read_reviews(spark, data_dir))
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats and conflicts of ``review_id`` in Silver and on both Bronze routes."""
     return _by_table(

@@ -19,7 +19,8 @@ from starmill.session import run_together
 from starmill.sources.parquet import write_table
 
 # The declared domains of Silver's text columns.
-PRODUCT_ID_FORMAT = r"\A[A-Z0-9]{10}\z"
+PRODUCT_ID_LENGTH = 10
+PRODUCT_ID_FORMAT = rf"\A[A-Z0-9]{{{PRODUCT_ID_LENGTH}}}\z"
 ID_FORMAT = r"\A[A-Za-z0-9]+\z"
 MARKETPLACE_FORMAT = r"\A[A-Z]{2}\z"
 CATEGORY = "Books"
@@ -128,7 +129,8 @@ def quarantine_reviews(
 ) -> tuple[DataFrame, DataFrame]:
     """Split Silver into two stored tables, and return them: the rows that keep all rules, and the others.
 
-    A quarantined row names the rules it breaks in ``broken_rules``, in alphabetical order.
+    A quarantined row names the rules it breaks in ``broken_rules``, in alphabetical order. Each table has a
+    scan of its own, because one write into two folders would sort every review's text first.
     """
     rules = rules or silver_rules()
     broken = F.concat_ws(",", *(F.when(rules[name], name) for name in sorted(rules)))

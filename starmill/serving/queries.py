@@ -91,6 +91,11 @@ def preview_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*pages).select("mart", "place", "entity_id", *marts.MONTH_COLUMNS, "ratings", "avg_rating")
 
 
+def activity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of ratings above which a reviewer counts as heavy."""
+    return reviewers.activity_cutoff(_reviewers(spark, data_dir))
+
+
 def trim_heavy_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewers at or below the activity cutoff. Their mart is stored, as it is read twice."""
     stored = write_mart(marts.REVIEWERS, _reviewers(spark, data_dir), scratch_path(spark, "gold"))

@@ -13,7 +13,8 @@ from starmill.functions.names import quoted
 from starmill.sources.lines import is_line_table
 from starmill.sources.parquet import scan_parquet
 
-_DELIVERY_FORMAT = {"sep": "\t", "encoding": "UTF-8", "mode": "PERMISSIVE"}
+# At the default limit on fields, a single long text full of stray tabs would stop the whole job.
+_DELIVERY_FORMAT = {"sep": "\t", "encoding": "UTF-8", "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 # Quotes are doubled and a backslash is an ordinary character. The fixed line ending keeps the carriage
 # returns inside values from being translated.

@@ -11,15 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
 from starmill.operators.cleaning import to_silver
-from starmill.sources.batches import batch_id_from_path
+from starmill.sources.batches import batch_id_from_path, scan_batches
 from starmill.streaming.runner import Stream
 
 DELIVERED_FIELDS = ("customer_id", "product_id", "star_rating", "review_date")
 
 
-def ingest_new_batches(stream: Stream, schema: T.StructType) -> StreamingQuery:
-    """Append the Bronze batches that the checkpoint has not seen to the Silver folder, unchanged."""
-    batches = stream.read(schema, "batch_id")
+def ingest_new_batches(stream: Stream, schema: T.StructType | None = None) -> StreamingQuery:
+    """Append the Bronze batches that the checkpoint has not seen to the Silver folder, unchanged.
+
+    Without a declared ``schema`` that of the batches already stored is used.
+    """
+    batches = stream.read(schema or scan_batches(stream.spark, stream.source).schema, "batch_id")
     return stream.append(batches.withColumn("batch_id", F.coalesce("batch_id", batch_id_from_path())))
 
 

@@ -24,6 +24,7 @@ from starmill.sources import tsv
 from starmill.sources.bronze import read_loads
 from starmill.sources.gold import read_mart, read_marts, register_marts
 from starmill.sources.parquet import scan_parquet
+from starmill.sources.versioned import VersionedTable
 from starmill.streaming import ingest, monitoring
 from starmill.streaming.marts import maintain_mart
 from starmill.streaming.runner import Stream
@@ -129,7 +130,8 @@ def publish_titles(spark: SparkSession, silver_path: str, url: str, table: str)
 
 def describe(spark: SparkSession, path: str) -> DataFrame:
     """List the columns and types of a stored table."""
-    return structure.describe_table(scan_parquet(spark, path))
+    versioned = VersionedTable(spark, path, key=())
+    return structure.describe_table(versioned.snapshot() if versioned.latest_version() else scan_parquet(spark, path))
 
 
 def check_loads(spark: SparkSession, loads_path: str) -> DataFrame:

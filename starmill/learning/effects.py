@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import assign_slices, join_slices, spread_join
-from starmill.operators.marts import rating_totals
 from starmill.operators.series import valid_ratings
 from starmill.session import shuffle_partitions
 from starmill.sources.filesystem import temporary_folder
@@ -39,8 +38,9 @@ def bias_adjusted_ratings(
     """Per product and per reviewer: its ``ratings``, and as ``adjusted_rating`` the mean plus its effect."""
     spark = reviews.sparkSession
     with temporary_folder(spark, scratch_root(spark), "effects") as work:
-        pairs = rating_totals(valid_ratings(reviews, "asin", "reviewerID"), ["asin", "reviewerID"])
-        pairs = materialize(pairs.select("asin", "reviewerID", "ratings", "rating_sum"), "pairs", work.path)
+        totals = (F.count("*").alias("ratings"), F.sum("star_rating").alias("rating_sum"))
+        pairs = valid_ratings(reviews, "asin", "reviewerID").groupBy("asin", "reviewerID").agg(*totals)
+        pairs = materialize(pairs, "pairs", work.path)
         pair_count, mean = pairs.agg(F.count("*"), F.try_divide(F.sum("rating_sum"), F.sum("ratings"))).first()
         mean = F.lit(mean).cast("double")
 

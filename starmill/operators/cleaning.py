@@ -66,11 +66,13 @@ def feed_to_silver(records: DataFrame, at: Column | dt.datetime | None = None) -
     sources = {name: F.col(name) for name in schemas.REVIEW_COLUMNS if name in keyed.columns}
     sources |= {silver: F.col(key) for key, silver in KEY_SOURCES.items() if key in keyed.columns}
     if "votes" in keyed.columns:
-        votes = F.col("votes").try_cast("array<double>")
+        votes = F.col("votes")
+        if not isinstance(keyed.schema["votes"].dataType, T.ArrayType):
+            votes = F.from_json(votes.cast("string"), "array<string>")
         sources |= {"helpful_votes": F.get(votes, 0), "total_votes": F.get(votes, 1)}
     if "verified" in keyed.columns:
-        verified = F.col("verified").try_cast("boolean")
-        sources["verified_purchase"] = F.when(verified, "Y").when(~verified, "N")
+        verified = F.col("verified").cast("string")
+        sources["verified_purchase"] = F.when(verified == "true", "Y").when(verified == "false", "N")
 
     def column(name: str) -> Column:
         if name not in sources:

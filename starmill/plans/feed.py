@@ -33,7 +33,8 @@ def split_feed(
     records = number_rows(feed.accepted_records(lines), RUN_COLUMNS, "number")
     schema = inference.infer_record_schema(records, reserved=batches.BATCH_COLUMNS)
     batched = records.select(*batches.batch_columns(F.col("number"), batch_rows, first_batch), "record")
-    return batches.store_batches(feed.apply_inferred_schema(batched, schema), bronze_path)
+    stored = batches.store_batches(feed.apply_inferred_schema(batched, schema), bronze_path)
+    return stored.where(F.col("batch_id") >= first_batch)
 
 
 def quarantine_feed(spark: SparkSession, feed_path: str, quarantine_path: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from starmill.operators.drift import union_all
 from starmill.plans import feed, gold, publish, refresh, silver, workflow
 from starmill.sources.batches import MissingBatchError
 from starmill.sources.gold import read_mart, write_mart
+from starmill.sources.jdbc import embedded_database
 from starmill.sources.parquet import read_reviews, read_table, scan_parquet, table_path
 from starmill.sources.scratch import scratch_path
 
@@ -116,13 +115,6 @@ def publish_title_mart(
     Without ``url`` the setting ``spark.starmill.jdbc.url`` is used. A session that runs in one process may
     leave both out, and gets a new embedded Derby database in memory.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or _embedded_database(spark)
+    url = url or spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark)
     target = publish.title_table(url, table, publish.connection_properties(spark))
     return publish.publish_titles(read_reviews(spark, data_dir), target).published
-
-
-def _embedded_database(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"executors cannot see an embedded database; set {JDBC_URL_SETTING}")
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:titles{uuid.uuid4().hex};create=true"

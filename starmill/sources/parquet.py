@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmill.functions.names import quoted
+from starmill.operators.drift import conflicting_columns
 from starmill.session import shuffle_partitions
+from starmill.sources import filesystem
 
 COMPRESSION = "snappy"
 
@@ -46,7 +48,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_table(rows: DataFrame, path: str) -> None:
-    """Add rows to a table, keeping what it holds."""
+    """Add rows to a table, keeping what it holds. Rows whose types would make it unreadable are refused."""
+    if stored_file := filesystem.first_data_file(rows.sparkSession, path):
+        stored = scan_parquet(rows.sparkSession, stored_file).schema
+        if conflicts := conflicting_columns(stored, rows.schema):
+            raise ValueError(f"{path} stores {', '.join(conflicts)} with another type")
     rows.write.mode("append").parquet(path, compression=COMPRESSION)
 
 

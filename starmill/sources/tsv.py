@@ -13,8 +13,15 @@ from starmill.functions.names import quoted
 from starmill.sources.lines import is_line_table
 from starmill.sources.parquet import scan_parquet
 
-# At the default limit on fields, a single long text full of stray tabs would stop the whole job.
-_DELIVERY_FORMAT = {"sep": "\t", "encoding": "UTF-8", "mode": "PERMISSIVE", "maxColumns": "250000"}
+_DELIVERY_FORMAT = {
+    "sep": "\t",
+    "encoding": "UTF-8",
+    "mode": "PERMISSIVE",
+    # The default, a backslash, would vanish from the end of an unclosed quote. U+FFFF never occurs in text.
+    "escape": "\uffff",
+    # At the default limit, a single long text full of stray tabs would stop the whole job.
+    "maxColumns": "250000",
+}
 
 # Quotes are doubled and a backslash is an ordinary character. The fixed line ending keeps the carriage
 # returns inside values from being translated.
@@ -41,7 +48,7 @@ def scan_tsv(
     Headers and blank lines are skipped. Fields are taken by position: missing and empty ones are null and
     extra ones are dropped. A quoted field may hold tabs but never spans lines, so an unclosed quote spoils
     only its own line. With ``schema=None`` the column names come from the header. ``options`` are Spark CSV
-    options, for example ``quote=""`` to treat quotes as ordinary characters.
+    options, for example ``quote=""`` to treat quotes as ordinary characters, or an ``escape`` character.
     """
     if is_line_table(spark, path):
         return split_lines(scan_parquet(spark, path), schema, **options)

@@ -48,6 +48,10 @@ class VersionedTable:
         changes = self._last_changes(later, snapshot.schema)
         return without_keys(snapshot, changes, self.key).unionByName(changes)
 
+    def snapshot(self) -> DataFrame:
+        """The latest full snapshot without the changes made since, which is enough to learn the columns."""
+        return self.read(self._lineage(None)[0])
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
 

@@ -14,8 +14,8 @@ from tests.helpers import assert_rows, day, rows_of, table, write_lines
 
 WIDTH = len(schemas.REVIEW_COLUMNS)
 
-# Readers disagree about an escaped quote, and about a closing quote that only spaces or quotes follow.
-_AMBIGUOUS = re.compile(r'\\["\\]|"[^"]*"[ "]+(\t|$)')
+# Readers disagree about a closing quote that only spaces or quotes follow.
+_AMBIGUOUS = re.compile(r'"[^"]*"[ "]+(\t|$)')
 
 
 def split_by_hand(line: str) -> tuple[str | None, ...]:
@@ -57,6 +57,13 @@ def test_names_from_the_header_and_quotes_as_plain_characters(spark, tmp_path):
     assert_rows(rows, [("1", '"open', "3"), ("4", "short", None)])
 
 
+def test_a_text_full_of_stray_tabs_does_not_stop_the_job(spark, tmp_path):
+    texts = ["header", "a" + "\t" * 50_000, "b"]
+    stored = table(spark, "line_no long, line_text string", enumerate(texts, 1))
+    for rows in (tsv.scan_tsv(spark, write_lines(tmp_path / "wide.tsv", texts)), tsv.split_lines(stored)):
+        assert_rows(rows, map(split_by_hand, "ab"))
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     rng, pieces = random.Random(0), ["\t", '"', '""', "\n", "\r", "\r\n", "\\", " ", "#", "a", "📚", "﻿", " "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(6_000)]

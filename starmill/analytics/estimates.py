@@ -22,7 +22,12 @@ QUANTILE_ACCURACY = 10_000
 POPULAR_ONE_IN = 1_000
 
 _TRACKED_PER_POPULAR = 10
-_MERGE_GROUPS = 512
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    """Sketches are first merged within groups of tasks, so that no single task has to take those of all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def _sketch(column: str) -> Column:
@@ -36,7 +41,7 @@ def _estimate(sketch: Column) -> Column:
 
 def estimate_distinct(rows: DataFrame, column: str) -> int:
     """About how many different values a column has, from one scan and without shuffling them."""
-    return rows.agg(_estimate(_sketch(column))).first()[0]
+    return rows.agg(F.approx_count_distinct(column)).first()[0]
 
 
 def approx_unique_reviewers(reviews: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def approx_unique_reviewers(reviews: DataFrame) -> DataFrame:
     """
     months = (
         add_calendar(canonical_keys(reviews))
-        .groupBy(*MONTH_COLUMNS)
+        .groupBy(*MONTH_COLUMNS, _merge_group())
         .agg(
             F.count("*").alias("row_count"),
             _sketch("reviewerID").alias("reviewers"),
@@ -95,12 +100,11 @@ def approx_popular_products(reviews: DataFrame, one_in: int = POPULAR_ONE_IN) ->
     """The products that hold at least one in ``one_in`` of all ratings, from one scan and no shuffle of ids.
 
     A frequent-items sketch never counts too low, so no popular product is missed, and at this size it counts
-    too high by less than a third of the threshold. The tasks' sketches are merged in two steps, so that no
-    single task has to take them all.
+    too high by less than a third of the threshold.
     """
     tracked, leaders = F.lit(_TRACKED_PER_POPULAR * one_in), F.lit(2 * one_in)
     rated = canonical_keys(reviews).where(F.col("asin").isNotNull() & F.col("star_rating").isNotNull())
-    parts = rated.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    parts = rated.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", "asin", tracked).alias("sketch"), F.count("*").alias("ratings")
     )
     # Grouping by a constant gives no row, instead of a sketch of nothing, when there are no ratings.

@@ -8,15 +8,19 @@ from __future__ import annotations
 import re
 import sys
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERMS = 2**18
+EVERY_TEXT = TERMS
+
+_COLUMNS = TERMS + 1
 
 # Words, and the marks that end a sentence, so that no pair of words spans two sentences.
 _TOKEN = re.compile(r"[\w']+|[.!?]")
@@ -25,15 +29,25 @@ _TOKEN = re.compile(r"[\w']+|[.!?]")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def hashed_terms(text: Column) -> Column:
-    """The distinct terms of a text, each a number below ``TERMS``. Case does not matter."""
+def count_terms(rows: DataFrame, text: Column, flag: Column) -> np.ndarray:
+    """How many texts hold each term, as ``counts[flag, term]``. Case does not matter.
 
-    def batch(texts: pa.Array) -> pa.Array:
-        rows, terms = _occurrences(texts)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), terms.astype(np.int32))
+    The further term ``EVERY_TEXT`` counts the texts themselves. Each task hands on only its own totals.
+    """
 
-    return F.arrow_udf(batch, "array<int>").asNondeterministic()(text)
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * _COLUMNS, np.int64)
+        for batch in batches:
+            starts = batch["flag"].to_numpy() * _COLUMNS
+            owners, terms = _occurrences(batch["text"])
+            counts += np.bincount(np.concatenate([starts[owners] + terms, starts + EVERY_TEXT]), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "texts": counts[cells]})
+
+    flagged = rows.select(text.alias("text"), flag.cast("long").alias("flag"))
+    totals = flagged.mapInArrow(count_partition, "cell long, texts long").groupBy("cell").sum("texts").toArrow()
+    cells, texts = (column.to_numpy() for column in totals.columns)
+    return np.bincount(cells, texts, minlength=2 * _COLUMNS).reshape(2, _COLUMNS)
 
 
 def term_score(text: Column, weights: Broadcast[np.ndarray], choice: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.ratings import is_on_scale, is_rejection
-from starmill.functions.terms import TERMS, hashed_terms, term_score
+from starmill.functions.terms import EVERY_TEXT, count_terms, term_score
 from starmill.learning import DEFAULT_CUTOFF
 
 # A term's rejection rate is drawn toward the overall rate as if by this many further reviews.
@@ -48,8 +48,10 @@ class WordingModel:
 def train_wording_model(examples: DataFrame) -> WordingModel:
     """Learn from reviews with a valid rating."""
     weights = examples.sparkSession.sparkContext.broadcast(_term_weights(examples))
+    # The number of terms bounds a score, and thereby the number of bins.
     scored = examples.select(F.floor(_score(weights, trained_on=True) * _BINS_PER_UNIT).alias("bin"), "star_rating")
-    bins, reviews, rejections = _tally(scored, "bin")
+    tally = scored.groupBy("bin").agg(F.count("*"), F.count_if(_rejects())).toArrow().sort_by("bin")
+    bins, reviews, rejections = (column.to_numpy() for column in tally.columns)
     return WordingModel(weights, *_fit_curve((bins + 0.5) / _BINS_PER_UNIT, reviews, rejections))
 
 
@@ -80,26 +82,15 @@ def _score(weights: Broadcast[np.ndarray], trained_on: bool) -> Column:
     return term_score(_text(), weights, _rejects().cast("int") if trained_on else F.lit(_UNSEEN))
 
 
-def _tally(rows: DataFrame, by: str) -> list[np.ndarray]:
-    """The sorted values of a column with a bounded range, and the reviews and rejections that have each."""
-    counts = rows.groupBy(by).agg(F.count("*"), F.count_if(_rejects())).toArrow().sort_by(by)
-    return [column.to_numpy() for column in counts.columns]
-
-
 def _term_weights(examples: DataFrame) -> np.ndarray:
     """How far each term moves the log odds of a rejection."""
-    # Every review also gets the extra term TERMS, whose counts are therefore the totals.
-    occurrences = examples.select(F.explode(F.array_append(hashed_terms(_text()), TERMS)).alias("term"), "star_rating")
-    reviews, rejections = np.zeros((2, TERMS + 1))
-    terms, reviews_with_term, rejections_with_term = _tally(occurrences, "term")
-    reviews[terms], rejections[terms] = reviews_with_term, rejections_with_term
-    base_rate = (rejections[TERMS] + 1) / (reviews[TERMS] + 2)
+    others, rejections = count_terms(examples, _text(), _rejects())
+    base_rate = (rejections[EVERY_TEXT] + 1) / (rejections[EVERY_TEXT] + others[EVERY_TEXT] + 2)
 
     def log_odds_ratio(rejecting: np.ndarray, others: np.ndarray) -> np.ndarray:
         rejecting, others = np.maximum(rejecting, 0) / base_rate, np.maximum(others, 0) / (1 - base_rate)
         return np.log((rejecting + PRIOR_REVIEWS) / (others + PRIOR_REVIEWS))
 
-    others = reviews - rejections
     counts = ((rejections, others - 1), (rejections - 1, others), (rejections, others))
     return np.stack([log_odds_ratio(*pair) for pair in counts]).astype(np.float32)
 

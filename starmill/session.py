@@ -59,7 +59,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. The first failure is raised after all of them have ended.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each thread needs its own copy of the local properties, in which Spark keeps a running query's settings.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

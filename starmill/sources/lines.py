@@ -21,7 +21,7 @@ _ARCHIVE_BYTES_PER_TASK = 32 * 1024 * 1024
 
 def is_line_table(spark: SparkSession, path: str) -> bool:
     """Whether a source is a Parquet table of lines rather than text files."""
-    return (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
+    return path.endswith(".parquet") or (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
 
 
 def read_text(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ _DELIVERY_FORMAT = {
     "sep": "\t",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
-    # The default, a backslash, would vanish from the end of an unclosed quote. U+FFFF never occurs in text.
-    "escape": "\uffff",
+    # The default, a backslash, would vanish from the end of an unclosed quote. U+FFFE never occurs in text.
+    "escape": "\ufffe",
     # At the default limit, a single long text full of stray tabs would stop the whole job.
     "maxColumns": "250000",
 }

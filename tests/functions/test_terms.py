@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from starmill.functions.terms import TERMS, hashed_terms
-from tests.helpers import rows_of, table
+from starmill.functions.terms import EVERY_TEXT, TERMS, count_terms
+from tests.helpers import table
+
+
+def counted(spark, rows: list[tuple[str, bool]], tasks: int = 1) -> np.ndarray:
+    return count_terms(table(spark, "text string, flag boolean", rows).repartition(tasks), F.col("text"), F.col("flag"))
 
 
 def terms_of(spark, *texts: str) -> list[set[int]]:
-    one_batch = table(spark, "text string", [(text,) for text in texts]).coalesce(1)
-    return [set(terms) for (terms,) in rows_of(one_batch.select(hashed_terms(F.col("text"))))]
+    return [set(np.flatnonzero(counted(spark, [(text, False)]))) - {EVERY_TEXT} for text in texts]
 
 
 def test_terms_are_words_and_neighbouring_pairs_in_any_case(spark):
@@ -28,3 +32,8 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 def test_a_batch_without_any_word(spark):
     assert terms_of(spark, "", " ", "📚") == [set()] * 3
+
+
+def test_a_text_counts_each_term_once_and_pairs_with_no_other_text(spark):
+    plain, flagged = counted(spark, [("dull", True), ("", True), ("fine fine fine", False)] * 4, tasks=3)
+    assert list(plain[plain > 0]) == [4, 4, 4] and list(flagged[flagged > 0]) == [4, 8]

@@ -65,7 +65,7 @@ def test_a_text_full_of_stray_tabs_does_not_stop_the_job(spark, tmp_path):
 
 
 def test_any_text_survives_the_export(spark, tmp_path):
-    rng, pieces = random.Random(0), ["\t", '"', '""', "\n", "\r", "\r\n", "\\", " ", "#", "a", "📚", "﻿", " "]
+    rng, pieces = random.Random(0), ['""', "\r\n", *'\t"\n\r\\ #a📚\ufeff\u2028\xa0\x00\x1a\x85']
     texts = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(6_000)]
     rows = [*zip(texts[::2], texts[1::2]), (None, None), ("", ""), ("a", "b"), ("x" * 60_000, "null")]
     tsv.write_tsv(table(spark, "a string, b string", rows).repartition(3), str(tmp_path))

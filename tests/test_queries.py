@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmill.catalog import named_queries
 from starmill.session import temporary_settings
 from starmill.sqltext import has_sql, load_sql
-from tests.helpers import assert_matches_sql, data_folder
+from tests.helpers import assert_matches_sql, data_folder, physical_plan
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -16,11 +18,16 @@ WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 # The queries without SQL that have rows even when there are no reviews, and how many.
 FIXED_ROWS = {"approx_unique_reviewers": 1, "approx_reviewer_quantiles": 10, "sampled_reviewer_distributions": 50}
 
+# Pairing all rows, and calling Python row by row.
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_sample_tables(spark, name):
     folder = data_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), load_sql(name), folder)
+    result = QUERIES[name](spark, folder)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_matches_sql(result, load_sql(name), folder)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -10,6 +10,7 @@ WITH versions AS (
     GROUP BY review_id
     HAVING count(DISTINCT delivered) > 1
 )
-SELECT first_rating, last_rating, count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY first_rating) AS share
+SELECT first_rating, last_rating, count(*) AS reviews,
+       count(*) / sum(count(*)) OVER (PARTITION BY first_rating) AS share
 FROM revised
 GROUP BY first_rating, last_rating

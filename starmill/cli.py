@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,8 @@ from starmill.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+SHOWN_ROWS = 200
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. An argument has the name of the job's parameter, and one left out keeps the job's default."""
@@ -29,21 +32,23 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="store the result as Parquet here instead of showing it")
-    parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows of a result to show")
+    parser.add_argument("--show", type=int, metavar="ROWS", help=f"rows of a result to show; {SHOWN_ROWS} for a report")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, *paths: str, names: Iterable[str] = ()) -> Callable:
+    def command(name: str, job: Callable, *paths: str, names: Iterable[str] = (), shown: int = SHOWN_ROWS) -> Callable:
         summary = job.__doc__.splitlines()[0].replace("``", "")
         sub = subparsers.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        sub.set_defaults(command=job)
+        sub.set_defaults(command=job, shown=shown)
         if names:
             sub.add_argument("name", choices=sorted(names), metavar="name", help="one of %(choices)s")
         for path in paths:
             sub.add_argument(path)
         return sub.add_argument
 
-    for add_commands in (_bronze_commands, _layer_commands, _check_commands, _question_commands):
-        add_commands(command)
+    _bronze_commands(partial(command, shown=0))
+    _layer_commands(partial(command, shown=0))
+    _check_commands(command)
+    _question_commands(command)
     return parser
 
 
@@ -54,7 +59,7 @@ def _bronze_commands(command: Callable) -> None:
     argument("--batch-rows", type=int)
     argument("--first-batch", type=int)
     command("quarantine-feed", feed.quarantine_feed, "feed_path", "quarantine_path")
-    command("profile-feed", feed.profile_feed, "feed_path", "report_path")
+    command("profile-feed", feed.profile_feed, "feed_path", "report_path", shown=SHOWN_ROWS)
 
 
 def _layer_commands(command: Callable) -> None:
@@ -67,8 +72,8 @@ def _layer_commands(command: Callable) -> None:
     argument("silver_path")
     command("silver-from-both", silver.build_silver_from_both_routes, "bronze_path", "feed_path", "silver_path")
     command("gold", gold.build_gold, "silver_path", "gold_root")
-    command("rebuild", workflow.rebuild, "bronze_path", "root")
-    command("run", workflow.run_to_ranking, "source", "root")("--load-id", type=int)
+    command("rebuild", workflow.rebuild, "bronze_path", "root", shown=SHOWN_ROWS)
+    command("run", workflow.run_to_ranking, "source", "root", shown=SHOWN_ROWS)("--load-id", type=int)
     command("upsert", commands.upsert, "loads_path", "silver_path")("--start-from", metavar="SILVER")
     command("refresh-products", commands.refresh_products, "loads_path", "gold_root")("--start-from", metavar="SILVER")
     command("refresh-months", commands.refresh_months, "loads_path", "silver_path", "gold_root")
@@ -79,7 +84,7 @@ def _layer_commands(command: Callable) -> None:
     argument("--cluster-by")
     argument("--file-bytes", type=int)
     command("export", commands.export, "silver_path", "folder")
-    command("publish", commands.publish_titles, "silver_path", "url", "table")
+    command("publish", commands.publish_titles, "silver_path", "url", "table", shown=SHOWN_ROWS)
 
 
 def _check_commands(command: Callable) -> None:
@@ -121,7 +126,8 @@ def _parameter(assignment: str) -> tuple[str, object]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Its intermediate tables are gone when it ends."""
     arguments = vars(build_parser().parse_args(argv))
-    job, master, conf, output, show = map(arguments.pop, ("command", "master", "conf", "output", "show"))
+    job, shown = arguments.pop("command"), arguments.pop("shown")
+    master, conf, output, show = map(arguments.pop, ("master", "conf", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
@@ -129,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with scratch_scope(spark):
             result = job(spark, **arguments)
             if isinstance(result, DataFrame):
-                _deliver(result, output, show)
+                _deliver(result, output, shown if show is None else show)
     except QualityError as error:
         log.error("%d checks failed", len(error.failures))
         return 1
@@ -143,7 +149,7 @@ def _deliver(result: DataFrame, output: str | None, show: int) -> None:
     is_check = "passed" in result.columns
     if output:
         result = write_table(result, output)
-    else:
+    elif show:
         # A check's few rows are needed twice, and should cost one scan.
         result = materialize(result, "report") if is_check else result
         result.show(show, truncate=60)

@@ -13,9 +13,9 @@ from starmill import schemas
 from starmill.operators.cleaning import feed_to_silver, to_silver
 from starmill.operators.drift import union_all
 from starmill.sources.batches import scan_batches
+from starmill.sources.bronze import read_fields
 from starmill.sources.feed import scan_json_lines
 from starmill.sources.parquet import write_table
-from starmill.sources.tsv import scan_tsv
 
 FILE_ROUTE = "files"
 FEED_ROUTE = "feed"
@@ -31,9 +31,9 @@ def build_silver(
 ) -> DataFrame:
     """Replace Silver from tab-separated Bronze, in one stage without a shuffle, and return it as stored.
 
-    ``at`` fixes the ingestion time; ``schema`` and ``options`` are those of :func:`scan_tsv`.
+    ``at`` fixes the ingestion time; ``schema`` and ``options`` are those of :func:`read_fields`.
     """
-    return write_table(to_silver(scan_tsv(spark, bronze_path, schema, **options), at), silver_path)
+    return write_table(to_silver(read_fields(spark, bronze_path, schema, **options), at), silver_path)
 
 
 def batches_to_silver(
@@ -48,7 +48,7 @@ def build_silver_from_both_routes(
     spark: SparkSession, bronze_path: str, feed_path: str, silver_path: str, at: dt.datetime | None = None
 ) -> DataFrame:
     """Replace Silver from tab-separated files and the raw feed together; ``route`` says which gave a row."""
-    files = to_silver(scan_tsv(spark, bronze_path), at)
+    files = to_silver(read_fields(spark, bronze_path), at)
     feed = feed_to_silver(scan_json_lines(spark, feed_path, numbered=False), at)
     both = union_all(files.withColumn("route", F.lit(FILE_ROUTE)), feed.withColumn("route", F.lit(FEED_ROUTE)))
     return write_table(both, silver_path)

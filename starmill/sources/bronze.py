@@ -7,11 +7,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmill import schemas
 from starmill.sources import filesystem
 from starmill.sources.lines import read_lines
-from starmill.sources.parquet import COMPRESSION, scan_parquet
+from starmill.sources.parquet import COMPRESSION, is_parquet, scan_parquet
 from starmill.sources.tsv import scan_tsv
 
 log = logging.getLogger(__name__)
@@ -95,6 +96,18 @@ def read_loads(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, schemas.BRONZE_LOADS)
 
 
+def read_fields(
+    spark: SparkSession, path: str, schema: T.StructType | None = schemas.BRONZE, **options: str
+) -> DataFrame:
+    """Untyped reviews from any form of Bronze: delivered files, landed lines or landed fields.
+
+    ``schema`` and ``options`` are those of :func:`scan_tsv`, and don't apply to fields that are split already.
+    """
+    if is_parquet(spark, path) and "line_text" not in scan_parquet(spark, path).columns:
+        return read_loads(spark, path).select(*schemas.REVIEW_COLUMNS)
+    return scan_tsv(spark, path, schema, **options)
+
+
 def read_landed_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every line that :func:`land_raw` has stored."""
     return scan_parquet(spark, store, schemas.BRONZE_LINES)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -31,7 +32,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     """Some file that Spark would read under a path or pattern, found without listing the whole tree."""
     system, location = _resolve(spark, path)
 
-    def search(statuses) -> str | None:
+    def search(statuses: Iterable[JavaObject] | None) -> str | None:
         for status in statuses or ():
             found = status.getPath()
             if found.getName().startswith(("_", ".")):

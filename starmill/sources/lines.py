@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.numbering import number_rows
 from starmill.session import shuffle_partitions
-from starmill.sources import filesystem
-from starmill.sources.parquet import scan_parquet
+from starmill.sources.parquet import is_parquet, scan_parquet
 
 # The columns that identify a run of consecutive lines and put the runs in order.
 RUN_COLUMNS = ("source_file", "block_start", "run")
@@ -19,11 +18,6 @@ _RUN_BITS = 16
 _ARCHIVE_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
-def is_line_table(spark: SparkSession, path: str) -> bool:
-    """Whether a source is a Parquet table of lines rather than text files."""
-    return path.endswith(".parquet") or (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
-
-
 def read_text(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
     """The lines of UTF-8 files as ``line_text``, in runs of at most 2**16 and with a ``position`` in them.
 
@@ -62,7 +56,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     Numbering files costs one intermediate table, which also lets many tasks go on with what a single
     task had to unzip. Pass ``numbered=False`` where only the text matters.
     """
-    if is_line_table(spark, path):
+    if is_parquet(spark, path):
         return scan_parquet(spark, path)
     lines = read_text(spark, path)
     if not numbered:

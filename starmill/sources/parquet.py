@@ -30,6 +30,11 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a source is a Parquet table rather than text files."""
+    return path.endswith(".parquet") or (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a file or folder, recovering partition columns from the folder names.
 
@@ -49,6 +54,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def append_table(rows: DataFrame, path: str) -> None:
     """Add rows to a table, keeping what it holds. Rows whose types would make it unreadable are refused."""
+    if filesystem.exists(rows.sparkSession, f"{path}/_spark_metadata"):
+        raise FileExistsError(f"{path} belongs to a stream, whose log would hide the added rows")
     if stored_file := filesystem.first_data_file(rows.sparkSession, path):
         stored = scan_parquet(rows.sparkSession, stored_file).schema
         if conflicts := conflicting_columns(stored, rows.schema):

@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 
 from starmill import schemas
 from starmill.functions.names import quoted
-from starmill.sources.lines import is_line_table
-from starmill.sources.parquet import scan_parquet
+from starmill.sources.parquet import is_parquet, scan_parquet
 
 _DELIVERY_FORMAT = {
     "sep": "\t",
@@ -50,7 +49,7 @@ def scan_tsv(
     only its own line. With ``schema=None`` the column names come from the header. ``options`` are Spark CSV
     options, for example ``quote=""`` to treat quotes as ordinary characters, or an ``escape`` character.
     """
-    if is_line_table(spark, path):
+    if is_parquet(spark, path):
         return split_lines(scan_parquet(spark, path), schema, **options)
     reader = spark.read.options(header=True, recursiveFileLookup=True, **{**_DELIVERY_FORMAT, **options})
     return _blank_open_quotes(reader.csv(path, schema), options)

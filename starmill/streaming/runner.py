@@ -80,6 +80,10 @@ class Stream:
         write_table(rows, f"{self.target}/micro_batch={number}")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # Micro-batches are numbered from the start again, so they would replace or hide what is there.
+        is_new = not filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
+        if is_new and filesystem.first_data_file(self.spark, self.target):
+            raise FileExistsError(f"{self.target} is not empty, and {self.checkpoint} holds no progress to resume")
         filesystem.make_folder(self.spark, self.target)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()

@@ -18,7 +18,8 @@ def terms_of(spark, *texts: str) -> list[set[int]]:
 
 
 def test_terms_are_words_and_neighbouring_pairs_in_any_case(spark):
-    first, empty, second, pair, shouted, swapped = terms_of(spark, "not", "", "good", "not good", "NOT  Good", "good not")
+    first, empty, second = terms_of(spark, "not", "", "good")
+    pair, shouted, swapped = terms_of(spark, "not good", "NOT  Good", "good not")
     assert not empty
     assert len(first) == len(second) == 1
     assert len(pair) == 3 and first | second < pair

@@ -50,8 +50,9 @@ def test_predicted_ratings_beat_the_mean(many_reviews):
 def test_the_forecast_beats_repeating_last_year(many_reviews):
     ratings, months = dated_ratings(many_reviews), frame(forecast_monthly_reviews(many_reviews))
     months = months.set_index(["asin", "review_month"])
-    last_year = ratings[ratings.year == 2022].groupby(["product_id", "month"]).size().reindex(months.index, fill_value=0)
-    assert root_mean_square(months.actual_ratings - months.forecast) < root_mean_square(months.actual_ratings - last_year)
+    last_year = ratings[ratings.year == 2022].groupby(["product_id", "month"]).size()
+    baseline = root_mean_square(months.actual_ratings - last_year.reindex(months.index, fill_value=0))
+    assert root_mean_square(months.actual_ratings - months.forecast) < baseline
 
 
 @pytest.mark.parametrize(

@@ -69,8 +69,10 @@ def test_feed_records_take_the_silver_schema(spark):
 
 
 def test_drifted_batches_unite_by_name_in_either_order(spark):
-    early = table(spark, "n long, flag boolean, e struct<a:int>, v array<int>", [(1, True, None, []), (2, None, {}, None)])
-    late = table(spark, "v array<double>, e struct<b:string,a:long>, flag string, n double", [([0.5], {"a": 7}, "?", 2.5)])
+    early_rows = [(1, True, None, []), (2, None, {}, None)]
+    early = table(spark, "n long, flag boolean, e struct<a:int>, v array<int>", early_rows)
+    late_rows = [([0.5], {"a": 7}, "?", 2.5)]
+    late = table(spark, "v array<double>, e struct<b:string,a:long>, flag string, n double", late_rows)
     for united in (union_batches(early, late), union_batches(late, early)):
         assert_rows(
             united.selectExpr("n", "flag", "e IS NULL", "e.a", "v"),

@@ -45,7 +45,7 @@ def test_records_are_cut_in_order_with_every_key_as_a_column(spark, tmp_path):
 
 @pytest.mark.parametrize("suffix", ["json", "json.gz"])
 def test_a_feed_read_by_many_tasks_fills_whole_batches_in_order(spark, tmp_path, no_broadcast, suffix):
-    lines = [text for n in range(150_000) for text in ([f'{{"n": {n}}}', "noise"] if n % 97 == 0 else [f'{{"n": {n}}}'])]
+    lines = [text for n in range(150_000) for text in [json.dumps({"n": n})] + ["noise"] * (n % 97 == 0)]
     write_lines(tmp_path / "in" / f"a.{suffix}", lines[:100])
     write_lines(tmp_path / "in" / f"b.{suffix}", lines[100:])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
@@ -95,7 +95,7 @@ def test_a_batch_that_would_make_the_folder_unreadable_is_refused(spark, tmp_pat
 
 
 def test_votes_and_flags_of_mixed_kinds_reach_silver(spark, tmp_path):
-    records = [{"votes": [1, 2], "verified": True}, {"votes": "none", "verified": 1}, {"votes": [True], "verified": False}]
+    records = [{"votes": votes, "verified": flag} for votes, flag in (([1, 2], True), ("none", 1), ([True], False))]
     path = write_lines(tmp_path / "feed.gz", (json.dumps(record | {"review_id": "r"}) for record in records))
     feed.split_feed(spark, path, str(tmp_path / "bronze"))
     stored = silver.batches_to_silver(spark, [str(tmp_path / "bronze")], str(tmp_path / "silver"))

@@ -31,7 +31,8 @@ def bin_shares(people: list[tuple]) -> list[tuple]:
 
 def test_the_product_sample_is_exact_in_size_and_unbiased(spark):
     folder = data_folder("sf0.1")
-    eligible, sample = rows_of(queries.significant_products(spark, folder)), rows_of(queries.sample_products(spark, folder))
+    eligible = rows_of(queries.significant_products(spark, folder))
+    sample = rows_of(queries.sample_products(spark, folder))
     assert len(sample) == len(set(sample) & set(eligible)) == 1_000 < len(eligible)
     means = [row[2] for row in eligible]
     allowed = 5 * statistics.pstdev(means) / math.sqrt(1_000)
@@ -64,7 +65,8 @@ def test_few_awkward_rows_are_all_drawn(spark, awkward_folder):
 def test_the_cutoff_is_the_interpolated_percentile_rounded_down(spark, counts):
     position = Fraction(99, 100) * (len(counts) - 1)
     below, above = counts[math.floor(position)], counts[math.ceil(position)]
-    mart = table(spark, "reviewerID int, total_reviews long, avg_rating double", [(*row, 3.0) for row in enumerate(counts)])
+    rows = [(reviewer, count, 3.0) for reviewer, count in enumerate(counts)]
+    mart = table(spark, "reviewerID int, total_reviews long, avg_rating double", rows)
     assert_rows(reviewers.activity_cutoff(mart), [(max(10, math.floor(below + (above - below) * (position % 1))),)])
 
 

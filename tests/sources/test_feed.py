@@ -85,7 +85,11 @@ def test_literals_are_typed_like_json(spark, tmp_path):
     rows = feed.flatten_reviews(feed.scan_literal_lines(spark, path))
     assert_rows(
         rows.select("asin", "star_rating", "helpful_votes", "total_votes", "verified", "binding"),
-        [("it's A", 4.0, 1, None, False, None), ("last", None, None, None, None, "b"), (None, -2.5, None, 3, None, None)],
+        [
+            ("it's A", 4.0, 1, None, False, None),
+            ("last", None, None, None, None, "b"),
+            (None, -2.5, None, 3, None, None),
+        ],
     )
 
 
@@ -162,7 +166,10 @@ def test_fields_are_profiled_over_all_records(spark):
 
 
 def test_the_inferred_schema_reads_and_stores_awkward_keys(spark, tmp_path):
-    texts = ['{"a": 1, "A": "x", "b.c d": {"e`f": [1], "G": 1, "g": 2}, "": true}', '{"b.c d": {"e`f": [2.5]}, "id": 3}']
+    texts = [
+        '{"a": 1, "A": "x", "b.c d": {"e`f": [1], "G": 1, "g": 2}, "": true}',
+        '{"b.c d": {"e`f": [2.5]}, "id": 3}',
+    ]
     records = feed.json_records(lines_of(spark, texts))
     schema = inference.infer_record_schema(records, reserved=["id"])
     feed.apply_inferred_schema(records, schema).write.parquet(str(tmp_path / "typed"))

@@ -16,7 +16,7 @@ from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MARTS, REVIEWERS
 from starmill.sources.batches import store_batches
 from starmill.sources.bronze import land_loads
-from starmill.sources.parquet import read_table, scan_parquet
+from starmill.sources.parquet import append_table, read_table, scan_parquet
 from starmill.sources.versioned import read_current
 from starmill.sqltext import load_sql
 from starmill.streaming import ingest, monitoring
@@ -88,7 +88,8 @@ def test_a_maintained_mart_equals_a_rebuilt_one(spark, stream, awkward_folder, m
 
 @pytest.mark.parametrize(("waves", "crash"), [(AT_ONCE, False), (ONE_BY_ONE, True)])
 def test_only_the_first_delivery_of_an_id_is_passed_on(spark, stream, waves, crash):
-    delivered = [("a", 3, "1"), ("a", 1, "5"), ("a", 1, "5"), ("A", 2, "x"), ("A", 3, "1"), (None, 1, "5"), ("", 3, None)]
+    delivered = [("a", 3, "1"), ("a", 1, "5"), ("a", 1, "5"), ("A", 2, "x"), ("A", 3, "1")]
+    delivered += [(None, 1, "5"), ("", 3, None)]
     rows = loads(spark, [dict(zip(("review_id", "load_id", "star_rating"), row)) for row in delivered])
     run(ingest.distinct_reviews, stream, rows, waves, crash)
     passed = scan_parquet(spark, stream.target, schemas.FIRST_DELIVERIES).select("review_id", "load_id", "star_rating")
@@ -126,3 +127,11 @@ def test_a_load_taken_in_pieces_has_one_row_of_figures(spark, stream):
 def test_a_job_that_needs_whole_loads_refuses_pieces(stream, job):
     with pytest.raises(ValueError, match="whole loads"):
         job(replace(stream, max_files=1))
+
+
+def test_a_target_belongs_to_one_checkpoint(spark, stream, tmp_path):
+    run(ingest.bronze_to_silver, stream, loads(spark, [{}]), AT_ONCE)
+    with pytest.raises(FileExistsError, match="no progress to resume"):
+        ingest.bronze_to_silver(replace(stream, checkpoint=str(tmp_path / "lost")))
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        append_table(spark.read.parquet(stream.target), stream.target)

@@ -66,7 +66,10 @@ def _layer_commands(command: Callable) -> None:
     argument = command("append-batches", feed.append_batches, "bronze_path", "silver_path")
     argument("first", type=int, nargs="?", default=batches.FIRST_BATCH)
     argument("last", type=int, nargs="?", default=batches.LAST_BATCH)
-    command("silver", silver.build_silver, "bronze_path", "silver_path")
+    argument = command("silver", silver.build_silver, "bronze_path", "silver_path")
+    argument("--by-header", dest="schema", action="store_const", const=None, help="take the columns from the header")
+    argument("--quote", help="the quote character; empty if there is none")
+    argument("--escape", help="the character that escapes a quote")
     argument = command("silver-from-batches", silver.batches_to_silver)
     argument("batch_paths", nargs="+")
     argument("silver_path")

@@ -49,7 +49,7 @@ def _reread_line(line: bytes, record_type: T.DataType) -> tuple[str, str | None]
         except ValueError:
             kind, value = PYTHON_LITERAL, _dict_literal(text)
         return (kind, _to_json(_fit(value, record_type))) if isinstance(value, dict) else (NOT_AN_OBJECT, None)
-    except (ValueError, SyntaxError, TypeError, RecursionError, MemoryError):
+    except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
         return UNREADABLE, None
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,38 +19,50 @@ _CHANGES = "changes"
 _COMMITTED = "_COMMITTED"
 
 
+class _Part(NamedTuple):
+    """A committed folder. A snapshot sorts after the changes of the same version, which it includes."""
+
+    version: int
+    kind: str
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one row per ``key``, kept as a full snapshot and the changes made since.
 
     An upsert writes only its own rows, to a new numbered folder that counts once its marker exists. A
-    stopped writer therefore leaves the earlier version in force. After ``fold_every`` upserts the changes
-    are folded into a new snapshot, which bounds what a reader has to merge. There is one writer at a time.
+    stopped writer therefore leaves the earlier version in force. There is one writer at a time.
+
+    Every ``fold_every`` upserts the changes are folded into a new snapshot, provided that they have grown to
+    ``fold_share`` of its size or to ``max_changes`` folders. A huge table is thus not rewritten for a few rows.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     fold_every: int = 8
+    fold_share: float = 0.2
+    max_changes: int = 512
 
     def latest_version(self) -> int:
         """The number of the last committed version, counted from 1; 0 for a table never written."""
-        return max([0, *self._committed(_SNAPSHOT), *self._committed(_CHANGES)])
+        return max((part.version for part in self._committed()), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        base, later = self._lineage(version)
-        if base is None:
+        parts = self._parts(version)
+        if not parts:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        snapshot = scan_parquet(self.spark, self._folder(_SNAPSHOT, base))
-        if not later:
+        snapshot = scan_parquet(self.spark, self._folder(parts[0]))
+        if len(parts) == 1:
             return snapshot
-        changes = self._last_changes(later, snapshot.schema)
-        return without_keys(snapshot, changes, self.key).unionByName(changes)
+        changes = self.spark.read.schema(snapshot.schema).parquet(*map(self._folder, parts[1:]))
+        latest = changes if len(parts) == 2 else self._last_of_each_key(changes)
+        return without_keys(snapshot, changes, self.key).unionByName(latest)
 
     def snapshot(self) -> DataFrame:
         """The latest full snapshot without the changes made since, which is enough to learn the columns."""
-        return self.read(self._lineage(None)[0])
+        return scan_parquet(self.spark, self._folder(self._parts()[0]))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
@@ -58,52 +70,49 @@ class VersionedTable:
         A caller that numbers the versions itself can repeat the last upsert without applying it twice.
         """
         version = version or self.latest_version() + 1
-        base, later = self._lineage(version - 1)
-        if base is None:
+        if not self._parts(version - 1):
             if filesystem.glob(self.spark, f"{self.path}/{{*.parquet,*=*}}"):
                 raise FileExistsError(f"{self.path} holds a plain table, which versions would hide")
-            return self._commit(rows, _SNAPSHOT, version)
-        stored = self._commit(rows, _CHANGES, version)
-        if len(later) + 1 >= self.fold_every and version not in self._committed(_SNAPSHOT):
-            self._commit(self.read(version), _SNAPSHOT, version)
+            return self._commit(rows, _Part(version, _SNAPSHOT))
+        stored = self._commit(rows, _Part(version, _CHANGES))
+        if self._is_worth_folding(*self._parts(version)):
+            self._commit(self.read(version), _Part(version, _SNAPSHOT))
         return stored
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer needs, for the storage's retention rules to expire."""
-        base, _ = self._lineage(None)
-        snapshots = [self._folder(_SNAPSHOT, n) for n in self._committed(_SNAPSHOT) if n < base]
-        return snapshots + [self._folder(_CHANGES, n) for n in self._committed(_CHANGES) if n <= base]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:06d}"
-
-    def _committed(self, kind: str, up_to: int | None = None) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{kind}-*/{_COMMITTED}")
-        versions = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
-        return sorted(version for version in versions if up_to is None or version <= up_to)
-
-    def _lineage(self, version: int | None) -> tuple[int | None, list[int]]:
-        """The snapshot and the later changes that make up a version."""
-        base = max(self._committed(_SNAPSHOT, version), default=None)
-        return base, [n for n in self._committed(_CHANGES, version) if base is not None and n > base]
-
-    def _last_changes(self, versions: list[int], schema: T.StructType) -> DataFrame:
-        parts = {n: scan_parquet(self.spark, self._folder(_CHANGES, n), schema) for n in versions}
-        if len(parts) == 1:
-            return parts[versions[0]]
-        tagged = (part.withColumn("_version", F.lit(n)) for n, part in parts.items())
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            reduce(DataFrame.unionByName, tagged)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_version", "_age")
-        )
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        folder = self._folder(kind, version)
-        stored = write_table(rows, folder)
-        filesystem.write_note(self.spark, f"{folder}/{_COMMITTED}")
+        needed = self._parts()
+        return [self._folder(part) for part in self._committed() if part not in needed]
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.kind}-{part.version:09d}"
+
+    def _committed(self) -> list[_Part]:
+        markers = filesystem.glob(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/{_COMMITTED}")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        return sorted(_Part(int(version), kind) for kind, version in names)
+
+    def _parts(self, version: int | None = None) -> list[_Part]:
+        """The snapshot and the later changes that make up a version, oldest first."""
+        parts = [part for part in self._committed() if version is None or part.version <= version]
+        snapshots = [at for at, part in enumerate(parts) if part.kind == _SNAPSHOT]
+        return parts[snapshots[-1] :] if snapshots else []
+
+    def _is_worth_folding(self, snapshot: _Part, *changes: _Part) -> bool:
+        if not changes or len(changes) % self.fold_every:
+            return False
+        base, *added = (filesystem.stored_bytes(self.spark, self._folder(part)) for part in (snapshot, *changes))
+        return sum(added) >= self.fold_share * base or len(changes) >= self.max_changes
+
+    def _last_of_each_key(self, changes: DataFrame) -> DataFrame:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_folder"))
+        aged = changes.withColumn("_folder", folder).withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") == 1).drop("_folder", "_age")
+
+    def _commit(self, rows: DataFrame, part: _Part) -> DataFrame:
+        stored = write_table(rows, self._folder(part))
+        filesystem.write_note(self.spark, f"{self._folder(part)}/{_COMMITTED}")
         return stored
 
 

@@ -34,6 +34,7 @@ KINDS = {
         "dict(a=6)",
         "INFO feed restarted",
         "(" * 500,
+        "{'a': " + "9" * 400 + " + 1j}",
     ],
 }
 

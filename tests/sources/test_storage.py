@@ -108,6 +108,24 @@ def test_upserts_equal_a_dict_before_and_after_folding(spark, tmp_path):
     assert superseded == {path.name for path in tmp_path.iterdir()} - needed
 
 
+def test_a_large_snapshot_is_not_rewritten_for_a_few_rows(spark, tmp_path):
+    versioned = VersionedTable(spark, str(tmp_path), ["id"], fold_every=2, max_changes=4)
+    versioned.upsert(spark.range(200_000).withColumn("v", F.lit(0)))
+    snapshots = []
+    for value in range(1, 5):
+        versioned.upsert(spark.range(1).withColumn("v", F.lit(value)))
+        snapshots.append(len(list(tmp_path.glob("snapshot-*"))))
+        assert_rows(versioned.read().agg(F.count("*"), F.sum("v")), [(200_000, value)])
+    assert snapshots == [1, 1, 1, 2]
+
+
+def test_repeating_the_upsert_that_folded_changes_nothing(spark, tmp_path):
+    versioned = VersionedTable(spark, str(tmp_path), ["id"], fold_every=1)
+    for version in (1, 2, 2):
+        versioned.upsert(spark.range(version, version + 2).withColumn("v", F.lit(version)), version)
+    assert_rows(versioned.read(), [(1, 1), (2, 2), (3, 2)])
+
+
 def test_a_failed_upsert_leaves_the_earlier_version(spark, tmp_path):
     versioned = VersionedTable(spark, str(tmp_path), ["k"])
     first, second = (table(spark, "k string, v int", [("a", value)]) for value in (1, 2))

@@ -51,6 +51,13 @@ def test_the_file_route(run, tmp_path):
     assert_rows(run("rebuild ~/export ~/restored"), run("volumes ~/silver ~/gold"))
 
 
+def test_a_delivery_with_other_columns_and_quoting(run, tmp_path):
+    header = "note review_date review_id star_rating helpful_votes total_votes"
+    write_lines(tmp_path / "other.tsv", [line.replace(" ", "\t") for line in (header, '"open 2020-01-05 r 4 0 1')])
+    typed = run("silver ~/other.tsv ~/silver --by-header --quote ''")
+    assert_rows(typed.select("note", "review_id", "star_rating"), [('"open', "r", 4)])
+
+
 def test_the_feed_route(run, tmp_path, layers):
     record = {"review_id": "r", "asin": "a", "reviewerID": "c", "star_rating": 2.0, "review_date": "2021-03-04"}
     write_lines(tmp_path / "feed.json.gz", [json.dumps(record)] * 5 + ["noise"])

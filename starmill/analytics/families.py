@@ -1,8 +1,12 @@
-"""Families of editions: products connected, over any number of steps, by shared parent ids."""
+"""Families of editions: products connected, over any number of steps, by shared parent ids.
+
+Each product is filed under its smallest parent, its work. Only a product with several parents links works, so
+the graph that has to be searched is far smaller than the catalog.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import canonical_keys
@@ -13,47 +17,57 @@ from starmill.sources.scratch import materialize
 
 
 def product_families(reviews: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Per product: the smallest product of its family, and the family's size, rating count and mean.
-
-    Each product is filed under its smallest parent, its work. Only a product with several parents links
-    works, so the graph that has to be searched is far smaller than the catalog.
-    """
-    known = canonical_keys(reviews).where(F.col("asin").isNotNull())
-    editions = rating_totals(known, ["asin", "product_parent"])
+    """Per product: the smallest product of its family, and the family's size, rating count and mean."""
+    editions = rating_totals(canonical_keys(reviews).where(F.col("asin").isNotNull()), ["asin", "product_parent"])
     editions = materialize(editions.select("asin", "product_parent", "ratings", "rating_sum"), "editions")
+    products = materialize(_file_under_works(editions), "products")
+    components = connected_components(_links_between_works(editions, products), small_graph)
+    works = materialize(_work_totals(products, components), "works")
+
+    members = assign_slices(products.select("asin", "work"), works, key="work", size="products", spread_by="asin")
+    rated = join_slices(members, _with_family_figures(works), key="work", size="products")
+    return rated.select("asin", "family_id", "family_products", "family_ratings", "family_mean")
+
+
+def _parent_work() -> Column:
+    return F.concat(F.lit("parent:"), "product_parent")
+
+
+def _rating_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("ratings", "rating_sum")]
 
-    # The prefixes keep a product without parents apart from a parent that is spelled like it.
-    parent = F.concat(F.lit("parent:"), "product_parent")
-    sums = [F.sum(name).alias(name) for name in ("ratings", "rating_sum")]
-    products = editions.groupBy("asin").agg(
-        F.coalesce(F.min(parent), F.concat(F.lit("product:"), "asin")).alias("work"),
+
+def _file_under_works(editions: DataFrame) -> DataFrame:
+    """One row per product. One without parents is a work of its own, apart from any parent spelled like it."""
+    return editions.groupBy("asin").agg(
+        F.coalesce(F.min(_parent_work()), F.concat(F.lit("product:"), "asin")).alias("work"),
         F.count("product_parent").alias("parents"),
-        *sums,
+        *_rating_sums(),
     )
-    products = materialize(products, "products")
 
+
+def _links_between_works(editions: DataFrame, products: DataFrame) -> DataFrame:
     linking = products.where(F.col("parents") > 1).select("asin", "work", "parents")
     links = spread_join(editions, linking, key="asin", size="parents", spread_by="product_parent")
-    labels = connected_components(links.select(F.col("work").alias("left"), parent.alias("right")), small_graph)
+    return links.select(F.col("work").alias("left"), _parent_work().alias("right"))
 
-    works = (
+
+def _work_totals(products: DataFrame, components: DataFrame) -> DataFrame:
+    return (
         products.groupBy("work")
-        .agg(F.min("asin").alias("first_product"), F.count("*").alias("products"), *sums)
-        .join(labels.withColumnRenamed("node", "work"), "work", "left")
+        .agg(F.min("asin").alias("first_product"), F.count("*").alias("products"), *_rating_sums())
+        .join(components.withColumnRenamed("node", "work"), "work", "left")
         .withColumn("component", F.coalesce("component", "work"))
     )
-    works = materialize(works, "works")
-    figures = {
-        "family_id": F.min("first_product"),
-        "family_products": F.sum("products"),
-        "family_ratings": F.sum("ratings"),
-        "family_mean": F.try_divide(F.sum("rating_sum"), F.sum("ratings")),
-    }
+
+
+def _with_family_figures(works: DataFrame) -> DataFrame:
     families = works.groupBy("component").agg(
-        F.count("*").alias("works"), *(figure.alias(name) for name, figure in figures.items())
-    )
-    rated_works = spread_join(
-        works.select("work", "products", "component"), families, key="component", size="works", spread_by="work"
+        F.count("*").alias("works"),
+        F.min("first_product").alias("family_id"),
+        F.sum("products").alias("family_products"),
+        F.sum("ratings").alias("family_ratings"),
+        F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("family_mean"),
     )
-    members = assign_slices(products.select("asin", "work"), works, key="work", size="products", spread_by="asin")
-    return join_slices(members, rated_works, key="work", size="products").select("asin", *figures)
+    members = works.select("work", "products", "component")
+    return spread_join(members, families, key="component", size="works", spread_by="work")

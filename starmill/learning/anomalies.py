@@ -7,10 +7,11 @@ says how the three deviations usually go together, and a month is scored by its
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import has_plausible_date, year_and_month
@@ -36,6 +37,17 @@ _SIGNALS = {
 }
 
 
+@dataclass(frozen=True)
+class _Catalog:
+    """What is usual over all products. ``seasons`` is the volume of each calendar month against an average one."""
+
+    mean_rating: float
+    rating_variance: float
+    verified_share: float
+    seasons: list[float]
+    last_month: int
+
+
 def satisfaction_anomalies(reviews: DataFrame, min_score: float = UNUSUAL_SCORE) -> DataFrame:
     """All product-months with a ``score`` of at least ``min_score``, ranked from the most unusual.
 
@@ -47,7 +59,7 @@ def satisfaction_anomalies(reviews: DataFrame, min_score: float = UNUSUAL_SCORE)
         F.count_if(F.col("verified_purchase") == "Y").alias("verified"),
     )
     months = materialize(months, "product-months")
-    deviations = materialize(_deviations(months, _catalog_by_season(months)), "deviations")
+    deviations = materialize(_deviations(months, _describe_catalog(months)), "deviations")
     signals = (
         F.struct(F.abs(name).alias("size"), F.when(F.col(name) < 0, down).otherwise(up).alias("name"))
         for name, (down, up) in _SIGNALS.items()
@@ -61,61 +73,73 @@ def satisfaction_anomalies(reviews: DataFrame, min_score: float = UNUSUAL_SCORE)
     return ranked.select("place", *unusual.columns)
 
 
-def _catalog_by_season(months: DataFrame) -> list[Row]:
-    """The catalog's totals for each of the twelve calendar months that has ratings."""
-    sums = (F.sum(name).alias(name) for name in ("ratings", "rating_sum", "squares", "verified"))
-    seasons = months.groupBy((F.col("month") % 12).alias("season"))
-    return seasons.agg(*sums, F.max("month").alias("last_month")).collect()
+def _describe_catalog(months: DataFrame) -> _Catalog:
+    names = ("ratings", "rating_sum", "squares", "verified")
+    by_season = (
+        months.groupBy((F.col("month") % 12).alias("season"))
+        .agg(*(F.sum(name).alias(name) for name in names), F.max("month").alias("last_month"))
+        .collect()
+    )
+    ratings, *totals = (sum(row[name] for row in by_season) for name in names)
+    mean, mean_square, verified_share = (total / max(ratings, 1) for total in totals)
+    volumes = {row.season: row.ratings * len(by_season) / ratings for row in by_season}
+    return _Catalog(
+        mean_rating=mean,
+        rating_variance=mean_square - mean**2,
+        verified_share=verified_share,
+        seasons=[volumes.get(season, 1.0) for season in range(12)],
+        last_month=max((row.last_month for row in by_season), default=0),
+    )
 
 
-def _deviations(months: DataFrame, catalog: list[Row]) -> DataFrame:
+def _deviations(months: DataFrame, catalog: _Catalog) -> DataFrame:
     """Each month's observed and expected figures, and their differences in standard errors."""
+    ratings, volume, share = F.col("ratings"), F.col("expected_ratings"), catalog.verified_share
+    mean, expected_mean, rating_deviation = _compare("rating_sum", catalog.mean_rating, catalog.rating_variance)
+    verified, expected_verified, verified_deviation = _compare("verified", share, share * (1 - share))
+    # Twice the square root of a Poisson count has a standard error of about 1, whatever its mean.
+    volume_deviation = 2 * (F.sqrt(ratings) - F.sqrt(volume)) / F.sqrt(1 + VOLUME_DRIFT**2 * volume)
+    return _with_expected_volume(months, catalog).select(
+        "asin",
+        *year_and_month(F.col("month")),
+        ratings,
+        volume,
+        volume_deviation.alias("volume_deviation"),
+        mean.alias("mean_rating"),
+        expected_mean.alias("expected_rating"),
+        rating_deviation.alias("rating_deviation"),
+        verified.alias("verified_share"),
+        expected_verified.alias("expected_verified_share"),
+        verified_deviation.alias("verified_deviation"),
+    )
 
-    def per_rating(name: str) -> float:
-        return sum(row[name] for row in catalog) / max(1, sum(row.ratings for row in catalog))
-
-    ratings, volume = F.col("ratings"), F.col("expected_ratings")
-    other_ratings = F.col("other_ratings") + PRIOR_RATINGS
-
-    def compare(total: str, variance: float) -> tuple[Column, Column, Column]:
-        """A month's mean, the mean of the product's other months, and their difference in standard errors."""
-        observed = F.col(total) / ratings
-        expected = (F.col(f"other_{total}") + PRIOR_RATINGS * per_rating(total)) / other_ratings
-        error = F.sqrt(max(variance, 1e-9) * (1 / ratings + 1 / other_ratings))
-        return observed, expected, (observed - expected) / error
-
-    rating = compare("rating_sum", per_rating("squares") - per_rating("rating_sum") ** 2)
-    verified = compare("verified", per_rating("verified") * (1 - per_rating("verified")))
-    figures = {
-        "volume_deviation": 2 * (F.sqrt(ratings) - F.sqrt(volume)) / F.sqrt(1 + VOLUME_DRIFT**2 * volume),
-        **dict(zip(("mean_rating", "expected_rating", "rating_deviation"), rating)),
-        **dict(zip(("verified_share", "expected_verified_share", "verified_deviation"), verified)),
-    }
-    compared = _with_surroundings(months, catalog).withColumns(figures)
-    return compared.select("asin", *year_and_month(F.col("month")), ratings, volume, *figures)
+
+def _compare(total: str, usual: float, variance: float) -> tuple[Column, Column, Column]:
+    """A month's mean, the mean of the product's other months, and their difference in standard errors."""
+    ratings = F.col("ratings")
+    others = F.col("lifetime_ratings") - ratings + PRIOR_RATINGS
+    observed = F.col(total) / ratings
+    expected = (F.col(f"lifetime_{total}") - F.col(total) + PRIOR_RATINGS * usual) / others
+    error = F.sqrt(max(variance, 1e-9) * (1 / ratings + 1 / others))
+    return observed, expected, (observed - expected) / error
 
 
-def _with_surroundings(months: DataFrame, catalog: list[Row]) -> DataFrame:
-    """Add the totals of the product's other months, and the volume that its nearby months lead one to expect."""
-    factors = [1.0] * 12
-    for row in catalog:
-        factors[row.season] = row.ratings * len(catalog) / sum(other.ratings for other in catalog)
+def _with_expected_volume(months: DataFrame, catalog: _Catalog) -> DataFrame:
+    """Add the product's lifetime totals, and the volume that its nearby months lead one to expect."""
     month, timeline = F.col("month"), Window.partitionBy("asin").orderBy("month")
     lifetime = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearby = timeline.rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS)
-    season = F.get(F.lit(factors), month % 12)
+    season = F.get(F.lit(catalog.seasons), month % 12)
+    level = F.col("ratings") / season
+    first_nearby = F.greatest(month - NEIGHBOUR_MONTHS, F.min(month).over(lifetime))
     surroundings = {
-        **{f"other_{name}": F.sum(name).over(lifetime) - F.col(name) for name in ("ratings", "rating_sum", "verified")},
-        "nearby_level": F.sum("level").over(nearby) - F.col("level"),
-        "first_nearby": F.greatest(month - NEIGHBOUR_MONTHS, F.min(month).over(lifetime)),
+        "nearby_level": F.sum(level).over(timeline.rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS)) - level,
+        "nearby_months": F.least(month + NEIGHBOUR_MONTHS, F.lit(catalog.last_month)) - first_nearby,
+        **{f"lifetime_{name}": F.sum(name).over(lifetime) for name in ("ratings", "rating_sum", "verified")},
     }
-    last_nearby = F.least(month + NEIGHBOUR_MONTHS, F.lit(max((row.last_month for row in catalog), default=0)))
-    nearby_months = last_nearby - F.col("first_nearby")
-    rate = season * (F.col("nearby_level") + 0.5) / (nearby_months + 0.5)
+    rate = season * (F.col("nearby_level") + 0.5) / (F.col("nearby_months") + 0.5)
     # Only months with a rating have a row, so this is the mean of a Poisson count that is not zero.
-    expected = F.when(nearby_months > 0, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
-    levels = months.withColumn("level", F.col("ratings") / season)
-    return levels.withColumns(surroundings).withColumn("expected_ratings", expected)
+    expected = F.when(F.col("nearby_months") > 0, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
+    return months.withColumns(surroundings).withColumn("expected_ratings", expected)
 
 
 def _fit_distance(deviations: DataFrame) -> Column:

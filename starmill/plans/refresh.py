@@ -17,6 +17,7 @@ from starmill.functions.dates import month_index
 from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys, loads_to_silver
 from starmill.operators.joins import with_keys
+from starmill.session import TIMESTAMP_STATISTICS, temporary_settings
 from starmill.sources import filesystem
 from starmill.sources.gold import mart_path, write_mart
 from starmill.sources.versioned import VersionedTable
@@ -46,17 +47,19 @@ def upsert_silver(reviews: DataFrame, silver_path: str) -> None:
     """
     table = VersionedTable(reviews.sparkSession, silver_path, ["review_id"])
     offered = reviews.select(*schemas.SILVER.names)
-    if not table.latest_version():
-        table.upsert(newest_versions(offered))
-        return
+    winners = _improvements(table.read(), offered) if table.latest_version() else newest_versions(offered)
+    with temporary_settings(table.spark, TIMESTAMP_STATISTICS):
+        table.upsert(winners)
+
+
+def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered rows that win over all other versions of their review, stored or offered."""
     # A stored row that is older than everything offered loses anyway, which spares nearly all the history.
     oldest_offer = offered.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()[0]
-    if oldest_offer is None:
-        return
-    recent = table.read().where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer)))
-    rivals = with_keys(recent, offered.select(*table.key).distinct(), table.key).withColumn("_stored", F.lit(True))
-    contest = rivals.unionByName(offered.withColumn("_stored", F.lit(False)))
-    table.upsert(newest_versions(contest, F.desc("_stored")).where(~F.col("_stored")).drop("_stored"))
+    recent = stored.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer).cast("long")))
+    rivals = with_keys(recent, offered.select("review_id").distinct(), ["review_id"])
+    contest = rivals.withColumn("_stored", F.lit(True)).unionByName(offered.withColumn("_stored", F.lit(False)))
+    return newest_versions(contest, F.desc("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
 def start_product_mart(reviews: DataFrame, gold_root: str) -> None:

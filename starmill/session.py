@@ -10,13 +10,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Unlike the default INT96, this type carries the statistics that let a scan skip old ingestion runs.
+TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Results never depend on these settings; the library also runs in a session that the caller built.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Unlike the default INT96, this type carries the statistics that let a scan skip old ingestion runs.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMESTAMP_STATISTICS,
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

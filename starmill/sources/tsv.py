@@ -44,10 +44,12 @@ def scan_tsv(
 ) -> DataFrame:
     """Read delivered files, or a Bronze store of their lines, as text columns.
 
-    Headers and blank lines are skipped. Fields are taken by position: missing and empty ones are null and
-    extra ones are dropped. A quoted field may hold tabs but never spans lines, so an unclosed quote spoils
-    only its own line. With ``schema=None`` the column names come from the header. ``options`` are Spark CSV
-    options, for example ``quote=""`` to treat quotes as ordinary characters, or an ``escape`` character.
+    Headers and blank lines are skipped; in a file, a line of nothing but control characters is blank too.
+    Fields are taken by position: missing and empty ones are null and extra ones are dropped. A quoted field
+    may hold tabs but never spans lines, so an unclosed quote spoils only its own line.
+
+    With ``schema=None`` the column names come from the header. ``options`` are Spark CSV options, for example
+    ``quote=""`` to treat quotes as ordinary characters, or an ``escape`` character.
     """
     if is_parquet(spark, path):
         return split_lines(scan_parquet(spark, path), schema, **options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -44,3 +45,8 @@ def test_matches_sql_on_empty_tables(spark, empty_folder, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_runs_on_empty_tables(spark, empty_folder, name):
     assert len(QUERIES[name](spark, empty_folder).collect()) == FIXED_ROWS.get(name, 0)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(QUERIES)

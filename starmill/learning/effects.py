@@ -26,7 +26,9 @@ from starmill.sources.scratch import materialize, scratch_root
 log = logging.getLogger(__name__)
 
 PENALTY = 5.0
-TOLERANCE = 1e-9
+
+# The fit ends with the first pass that moves no effect by more than about this.
+TOLERANCE = 1e-8
 MAX_PASSES = 500
 
 _PAIRS_PER_TASK = 50_000
@@ -74,12 +76,14 @@ def _weigh_links(pairs: DataFrame, penalty: float, folder: str) -> DataFrame:
         (F.sum("ratings") + penalty).alias("stiffness"),
         F.sum("excess").alias("reviewer_excess"),
     )
-    reviewers = materialize(reviewers, "reviewers", folder)
+    # The passes sort and group by reviewer, which is cheaper on a number than on text.
+    reviewers = materialize(reviewers.withColumn("reviewer", F.monotonically_increasing_id()), "reviewers", folder)
     sliced = assign_slices(pairs, reviewers, "reviewerID", "products", spread_by="asin")
     links = join_slices(sliced.withColumn("reviewer_slice", F.col("slice")), reviewers, "reviewerID", "products")
     weighed = links.select(
         "asin",
         "reviewerID",
+        "reviewer",
         "reviewer_slice",
         "ratings",
         "excess",
@@ -115,28 +119,23 @@ def _coupling(links: DataFrame, products: DataFrame, tasks: int) -> Iterator[Cal
     tasks = max(1, min(tasks, shuffle_partitions(links.sparkSession)))
     shared = links.where("shared")
     sides = {
-        "asin": assign_slices(shared, products, "asin", "degree", spread_by="reviewerID"),
-        "reviewerID": shared.withColumnRenamed("reviewer_slice", "slice"),
+        "asin": assign_slices(shared, products, "asin", "degree", spread_by="reviewer"),
+        "reviewer": shared.withColumnRenamed("reviewer_slice", "slice"),
     }
     by_product, by_reviewer = (
-        side.select("asin", "reviewerID", "slice", "weight")
+        side.select("asin", "reviewer", "slice", "weight")
         .repartition(tasks, key, "slice")
         .sortWithinPartitions(key, "slice")
         .persist()
         for key, side in sides.items()
     )
+    gathering = (F.count("*").alias("products"), F.sum(F.col("weight") * F.col("step")).alias("gathered"))
+    scattering = F.sum(F.col("weight") * F.col("gathered")).alias("coupled")
 
     def couple(vector: DataFrame) -> DataFrame:
-        gathered = (
-            join_slices(by_product, vector.select("asin", "degree", "step"), "asin", "degree")
-            .groupBy("reviewerID")
-            .agg(F.count("*").alias("products"), F.sum(F.col("weight") * F.col("step")).alias("gathered"))
-        )
-        return (
-            join_slices(by_reviewer.hint("merge"), gathered, "reviewerID", "products")
-            .groupBy("asin")
-            .agg(F.sum(F.col("weight") * F.col("gathered")).alias("coupled"))
-        )
+        steps = vector.select("asin", "degree", "step")
+        gathered = join_slices(by_product, steps, "asin", "degree").groupBy("reviewer").agg(*gathering)
+        return join_slices(by_reviewer.hint("merge"), gathered, "reviewer", "products").groupBy("asin").agg(scattering)
 
     try:
         yield couple
@@ -154,15 +153,15 @@ def _conjugate_gradients(
     """
     residual, step, image = F.col("residual"), F.col("step"), F.col("image")
     state = products.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
+    whole_image = F.col("own") * step - F.coalesce("coupled", F.lit(0.0))
+    progress = (F.sum(residual * step), F.sum(image * step), F.max(F.abs(step)))
     length, last_energy = 1.0, math.inf
-    for number in range(MAX_PASSES):
+    for number in range(1, MAX_PASSES + 1):
         state = state.withColumn("step", residual / F.col("diagonal"))
-        state = state.join(couple(state).hint("merge"), "asin", "left")
-        state = state.withColumn("image", F.col("own") * step - F.coalesce("coupled", F.lit(0.0)))
+        state = state.join(couple(state).hint("merge"), "asin", "left").withColumn("image", whole_image)
         state = materialize(state.drop("coupled"), f"pass-{number}", folder)
-        energy, curvature, error = state.agg(F.sum(residual * step), F.sum(image * step), F.max(F.abs(step))).first()
-        if error is None or error <= tolerance:
-            log.info("effects settled after %d passes", number)
+        energy, curvature, largest_step = state.agg(*progress).first()
+        if not energy:
             return state
         carry = energy / last_energy
         length, last_energy = energy / (curvature - carry * energy / length), energy
@@ -176,4 +175,7 @@ def _conjugate_gradients(
                 "residual": residual - length * direction_image,
             }
         )
+        if largest_step <= tolerance:
+            log.info("effects settled after %d passes", number)
+            return state
     raise ArithmeticError(f"the effects did not settle to {tolerance} in {MAX_PASSES} passes")

@@ -26,7 +26,7 @@ def compact_table(
     each row's place in the source as well, which lets a very common value, even a mass of identical rows,
     fill several files instead of one huge one.
     """
-    rows = spark.read.parquet(source, mergeSchema=True)
+    rows = scan_parquet(spark, source, merge=True)
     files = max(1, math.ceil(filesystem.stored_bytes(spark, source) / file_bytes))
     (
         rows.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))

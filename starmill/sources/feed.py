@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from starmill import schemas
 from starmill.functions import literals
 from starmill.functions.records import keyed_type, parse_fitting, with_regular_record
+from starmill.sources.inference import infer_record_schema
 from starmill.sources.lines import read_lines
 
 ANY_RECORD = T.VariantType()
@@ -59,10 +60,16 @@ def apply_inferred_schema(records: DataFrame, schema: T.StructType) -> DataFrame
 
 
 def scan_json_lines(
-    spark: SparkSession, path: str, schema: T.StructType = schemas.FEED_RECORD, numbered: bool = True
+    spark: SparkSession, path: str, schema: T.StructType | None = schemas.FEED_RECORD, numbered: bool = True
 ) -> DataFrame:
-    """Read gzipped or plain JSON lines, or a table of such lines, as typed rows under a declared schema."""
-    return _unpack(json_records(read_lines(spark, path, numbered), schema))
+    """Read gzipped or plain JSON lines, or a table of such lines, as typed rows.
+
+    With ``schema=None`` a first pass over all records finds the columns.
+    """
+    lines = read_lines(spark, path, numbered)
+    if schema is None:
+        schema = infer_record_schema(json_records(lines), reserved=_origin(lines))
+    return _unpack(json_records(lines, schema))
 
 
 def scan_literal_lines(

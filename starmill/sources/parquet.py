@@ -35,14 +35,14 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None, merge: bool = False) -> DataFrame:
     """Read a file or folder, recovering partition columns from the folder names.
 
-    Without ``schema`` the stored one is used. A declared schema also fixes the type and place of partition
-    columns, and lets a partitioned table without rows, which has no files, be read.
+    Without ``schema`` that of one stored file is used, or with ``merge`` the columns of all files. A declared
+    schema also fixes the type and place of partition columns, and lets a table without files be read.
     """
     if schema is None:
-        return spark.read.parquet(path)
+        return spark.read.parquet(path, mergeSchema=merge)
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 

@@ -38,7 +38,8 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate tables of a block in a new folder, and remove that folder when the block ends.
 
-    Results are lazy and may read those tables, so they have to be stored or fetched inside the block.
+    Results are lazy and may read those tables, so they have to be stored or fetched inside the block. The
+    scope holds for the whole session, other threads included.
     """
     with temporary_folder(spark, checkpoint_folder(spark), "starmill") as folder:
         with temporary_settings(spark, {_SCOPE_SETTING: folder.path}):

@@ -73,6 +73,13 @@ def test_a_value_of_another_kind_blanks_only_its_column(spark, tmp_path):
     assert_rows(rows.drop("source_file"), [(n, *values) for n, values in enumerate(records.values(), 2)])
 
 
+def test_without_a_schema_the_columns_are_found(spark, tmp_path):
+    path = write_lines(tmp_path / "feed.json", ['{"a": 1, "A": "x"}', '{"line_no": true, "A": "y", "A": "z"}'])
+    rows = feed.scan_json_lines(spark, path, schema=None).drop("source_file")
+    assert rows.columns == ["line_no", "a", "A_2", "line_no_2"]
+    assert_rows(rows, [(1, 1, "x", None), (2, None, "z", True)])
+
+
 def test_literals_are_typed_like_json(spark, tmp_path):
     path = write_lines(
         tmp_path / "feed.txt",

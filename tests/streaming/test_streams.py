@@ -6,6 +6,8 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -61,6 +63,13 @@ def test_batches_reach_silver_exactly_once(spark, stream, awkward_folder):
     assert_rows(spark.read.parquet(stream.target).select(*batches.columns), batches)
 
 
+def test_a_batch_that_is_a_single_file_takes_its_number_from_its_name(spark, stream):
+    Path(stream.source).mkdir()
+    pq.write_table(pa.table({"review_id": ["r"]}), f"{stream.source}/batch_007.parquet")
+    ingest.ingest_new_batches(stream).awaitTermination()
+    assert_rows(spark.read.parquet(stream.target), [("r", 7)])
+
+
 def test_loads_are_typed_as_they_land(spark, stream, awkward_folder):
     run(ingest.bronze_to_silver, stream, read_table(spark, awkward_folder, "bronze_reviews"), ["false", *ONE_BY_ONE])
     stored = spark.read.parquet(stream.target).where(F.col("ingestion_timestamp").isNotNull())

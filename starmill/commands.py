@@ -13,7 +13,7 @@ from starmill.analytics import estimates, families, trends
 from starmill.analytics import products as product_analytics
 from starmill.analytics import reviewers as reviewer_analytics
 from starmill.catalog import named_queries
-from starmill.learning import anomalies, effects, forecast, ratings, risk, segments, wording
+from starmill.learning import anomalies, effects, evaluation, forecast, ratings, risk, segments, wording
 from starmill.operators import marts
 from starmill.operators.cleaning import loads_to_silver
 from starmill.plans import publish, refresh
@@ -84,6 +84,7 @@ ANALYSES = {
         ratings.predict_ratings,
         forecast.forecast_monthly_reviews,
         anomalies.satisfaction_anomalies,
+        evaluation.model_scorecard,
     )
 }
 

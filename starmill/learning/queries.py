@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.learning import anomalies, effects, forecast, ratings, risk, segments, wording
+from starmill.learning import anomalies, effects, evaluation, forecast, ratings, risk, segments, wording
 from starmill.sources.parquet import read_reviews
 
 
@@ -48,3 +48,8 @@ def forecast_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def satisfaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual product-months, ranked."""
     return anomalies.satisfaction_anomalies(read_reviews(spark, data_dir))
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each predictive model beats a naive guess on the reviews that it has not seen."""
+    return evaluation.model_scorecard(read_reviews(spark, data_dir))

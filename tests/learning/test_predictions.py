@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from starmill.learning.evaluation import model_scorecard
 from starmill.learning.forecast import forecast_monthly_reviews
 from starmill.learning.ratings import predict_ratings
 from starmill.learning.risk import predict_rejection_risk
@@ -95,6 +96,29 @@ def test_forecast_of_awkward_rows(spark, awkward_folder):
     assert frame(months).forecast.between(0, len(ratings)).all()
 
 
+def test_the_scorecard_agrees_with_measures_worked_out_by_hand(two_futures):
+    reviews, _ = two_futures
+    ratings, pairs = dated_ratings(reviews), frame(predict_ratings(reviews))
+    risks = frame(predict_rejection_risk(reviews)).dropna()
+    texts = frame(predict_rejection_from_text(reviews).where("star_rating BETWEEN 1 AND 5"))
+    months = frame(forecast_monthly_reviews(reviews)).set_index(["asin", "review_month"])
+    last_year = ratings[ratings.year == 2022].groupby(["product_id", "month"]).size()
+    rating_guesses = (pairs.predicted_rating, ratings[ratings.year < 2023].dropna().star_rating.mean())
+    volume_guesses = (months.forecast, last_year.reindex(months.index, fill_value=0))
+    expected = [
+        ("rejection_risk", len(risks), area_under_roc(risks.risk, risks.rejected_next_year), 0.5),
+        ("rejection_from_text", len(texts), area_under_roc(texts.probability, texts.star_rating <= 2), 0.5),
+        ("ratings", len(pairs), *(root_mean_square(pairs.actual_rating - guess) for guess in rating_guesses)),
+        ("monthly_reviews", len(months), *(root_mean_square(months.actual_ratings - n) for n in volume_guesses)),
+    ]
+    assert_rows(model_scorecard(reviews).where("passed").drop("measure", "passed"), expected, tolerance=1e-3)
+
+
+def test_the_scorecard_fails_models_whose_future_turned_out_otherwise(two_futures):
+    passed = dict(rows_of(model_scorecard(two_futures[1]).select("model", "passed")))
+    assert not any(passed[model] for model in ("rejection_risk", "rejection_from_text", "ratings"))
+
+
 def test_a_steady_season_is_carried_on_from_any_cutoff(spark):
     volume = {month: 30 if month == 12 else 10 for month in range(1, 13)}
     dates = [f"{year}-{month:02d}-09" for year in range(2015, 2023) for month, n in volume.items() for _ in range(n)]

@@ -17,7 +17,12 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 
 # The queries without SQL that have rows even when there are no reviews, and how many.
-FIXED_ROWS = {"approx_unique_reviewers": 1, "approx_reviewer_quantiles": 10, "sampled_reviewer_distributions": 50}
+FIXED_ROWS = {
+    "approx_unique_reviewers": 1,
+    "approx_reviewer_quantiles": 10,
+    "sampled_reviewer_distributions": 50,
+    "model_scorecard": 4,
+}
 
 # Pairing all rows, and calling Python row by row.
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"

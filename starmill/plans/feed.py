@@ -49,7 +49,12 @@ def profile_feed(spark: SparkSession, feed_path: str, report_path: str) -> DataF
     """
     records = feed.json_records(read_lines(spark, feed_path, numbered=False))
     profile = write_table(inference.profile_fields(records), f"{report_path}/fields")
-    filesystem.write_note(spark, f"{report_path}/schema.json", inference.schema_of_profile(profile).json())
+    try:
+        record_type = inference.schema_of_profile(profile)
+    except inference.TooManyKeysError as error:
+        log.warning("%s, and can only be read as variants", error)
+        record_type = feed.ANY_RECORD
+    filesystem.write_note(spark, f"{report_path}/schema.json", record_type.json())
     return profile
 
 

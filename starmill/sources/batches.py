@@ -22,7 +22,7 @@ LAST_BATCH = 89
 BATCH_COLUMNS = ("batch_id", "record_no")
 
 # A batch is a folder such as batch_id=7, or a single file such as batch_007.parquet.
-_BATCH_NAME = r"/batch_(?:id=)?([0-9]+)(?:\.parquet)?(?:/[^/]*)?$"
+_BATCH_NAME = r".*/batch_(?:id=)?([0-9]+)(?:\.parquet)?(?:/[^/]*)?$"
 
 
 class MissingBatchError(Exception):

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill.functions.records import RECORD_KEY
+from starmill.sources.scratch import materialize
 
 # A feed with more top-level keys than this uses them as data, and cannot be a table of columns.
 MAX_COLUMNS = 10_000
@@ -25,28 +26,36 @@ _FIELD_TYPES = {
 }
 
 
+class TooManyKeysError(ValueError):
+    """The records have more different keys than a table can have columns."""
+
+
 def profile_fields(records: DataFrame) -> DataFrame:
     """One row per top-level key: its ``field_type``, its nested ``shape`` and how many records fill it.
 
     Longs and doubles together are doubles. Any other mix, or a key that is always null, is a string.
     """
-    members = records.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("record").outer()))
-    # Each record has one first member, or one null member if it is empty, so the same pass counts records.
-    per_key = members.groupBy("key").agg(
-        F.schema_of_variant_agg("value").alias("shape"),
-        F.count_if(~F.is_variant_null("value")).alias("filled_records"),
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("opened_records"),
-    )
+    per_key = materialize(_per_key(records), "keys")
+    all_records = per_key.agg(F.sum("opened_records")).first()[0] or 0
     names = F.create_map(*(F.lit(name) for pair in _FIELD_TYPES.items() for name in pair))
     field_type = F.try_element_at(names, F.regexp_extract("shape", "[A-Z]+", 0))
-    all_records = F.sum("opened_records").over(Window.partitionBy())
-    return per_key.select(
-        F.col("key").alias("field_name"),
+    return per_key.dropna(subset="field_name").select(
+        "field_name",
         F.coalesce(field_type, F.lit("string")).alias("field_type"),
         "filled_records",
         (all_records - F.col("filled_records")).alias("null_records"),
         "shape",
-    ).where(F.col("field_name").isNotNull())
+    )
+
+
+def _per_key(records: DataFrame) -> DataFrame:
+    members = records.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("record").outer()))
+    # Each record has one first member, or one null member if it is empty, so the same pass counts records.
+    return members.groupBy(F.col("key").alias("field_name")).agg(
+        F.schema_of_variant_agg("value").alias("shape"),
+        F.count_if(~F.is_variant_null("value")).alias("filled_records"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("opened_records"),
+    )
 
 
 def schema_of_profile(profile: DataFrame, reserved: Iterable[str] = ()) -> T.StructType:
@@ -57,13 +66,13 @@ def schema_of_profile(profile: DataFrame, reserved: Iterable[str] = ()) -> T.Str
     """
     fields = profile.select("field_name", "shape").take(MAX_COLUMNS + 1)
     if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys; declare a schema")
+        raise TooManyKeysError(f"the records have more than {MAX_COLUMNS} different keys")
     return _storable_struct({field.field_name: _parse_shape(field.shape) for field in fields}, reserved)
 
 
 def infer_record_schema(records: DataFrame, reserved: Iterable[str] = ()) -> T.StructType:
-    """Profile ``records`` and return their schema; see :func:`schema_of_profile`."""
-    return schema_of_profile(profile_fields(records), reserved)
+    """The schema of all ``records``, from one pass; see :func:`schema_of_profile`."""
+    return schema_of_profile(_per_key(records).dropna(subset="field_name"), reserved)
 
 
 def _parse_shape(shape: str) -> T.DataType:

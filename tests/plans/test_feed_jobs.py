@@ -12,6 +12,7 @@ from starmill.plans import feed, gold, queries, silver
 from starmill.session import temporary_settings
 from starmill.sources.batches import MissingBatchError, store_batches
 from starmill.sources.feed import scan_json_lines
+from starmill.sources.inference import MAX_COLUMNS, TooManyKeysError
 from starmill.sqltext import load_sql
 from tests.helpers import assert_matches_sql, assert_rows, data_folder, table, write_lines
 
@@ -68,6 +69,15 @@ def test_the_delivered_schema_reads_every_record_without_loss(spark, tmp_path):
     assert list(map(json.loads, read.toJSON().collect())) == records
 
 
+def test_a_feed_that_uses_keys_as_data_is_profiled_but_not_cut_into_columns(spark, tmp_path):
+    path = write_lines(tmp_path / "feed.json", (json.dumps({f"key{n}": n}) for n in range(MAX_COLUMNS + 1)))
+    profile = feed.profile_feed(spark, path, str(tmp_path / "report"))
+    assert_rows(profile.groupBy("field_type", "null_records").count(), [("long", MAX_COLUMNS, MAX_COLUMNS + 1)])
+    assert json.loads((tmp_path / "report" / "schema.json").read_text()) == "variant"
+    with pytest.raises(TooManyKeysError):
+        feed.split_feed(spark, path, str(tmp_path / "batches"))
+
+
 def test_skipped_lines_are_kept_untrimmed_with_their_place(spark, tmp_path):
     path = write_lines(tmp_path / "feed.json.gz", ["{}", " noise ", "", " noise "])
     kept = feed.quarantine_feed(spark, path, str(tmp_path / "quarantine")).drop("source_file")

@@ -81,6 +81,11 @@ def test_a_range_reads_only_its_batches_and_all_must_exist(spark, tmp_path):
         batches.scan_batch_range(spark, str(tmp_path), 2, 5)
 
 
+def test_a_store_may_itself_be_named_like_a_batch(spark, tmp_path):
+    batches.write_batches(spark.range(1), str(tmp_path / "batch_2024"), ["id"])
+    assert batches.scan_batch_range(spark, str(tmp_path / "batch_2024"), 1, 1).count() == 1
+
+
 def test_batch_files_of_different_layouts_are_read_together(spark, tmp_path):
     for number, columns in enumerate([{"stars": [4]}, {"stars": [5]}, {"stars": [2.5], "new": ["x"]}], 1):
         pq.write_table(pa.table(columns), tmp_path / f"batch_{number:03d}.parquet")

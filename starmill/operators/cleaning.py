@@ -89,10 +89,10 @@ def canonical_keys(reviews: DataFrame) -> DataFrame:
     A key that the table has, in any case of letters, is kept even where it is null. One that it lacks is
     copied from ``product_id`` or ``customer_id``. The choice follows from the schema, never from a row.
     """
-    present = {name.lower() for name in reviews.columns}
+    stored = {name.lower(): name for name in reviews.columns}
     keys = {}
     for key, fallback in KEY_SOURCES.items():
-        if source := next((name for name in (key, fallback) if name.lower() in present), None):
+        if source := stored.get(key.lower()) or stored.get(fallback):
             keys[key] = F.col(source).cast("string")
     return reviews.withColumns(keys)
 

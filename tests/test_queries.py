@@ -24,6 +24,8 @@ FIXED_ROWS = {
     "model_scorecard": 4,
 }
 
+OTHER_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.caseSensitive": "true"}
+
 # Pairing all rows, and calling Python row by row.
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -37,8 +39,8 @@ def test_matches_sql_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_in_any_time_zone(spark, awkward_folder, name):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+def test_matches_sql_on_awkward_rows_under_other_settings(spark, awkward_folder, name):
+    with temporary_settings(spark, OTHER_SETTINGS):
         assert_matches_sql(QUERIES[name](spark, awkward_folder), load_sql(name), awkward_folder)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from starmill.sources.scratch import materialize
 # A feed with more top-level keys than this uses them as data, and cannot be a table of columns.
 MAX_COLUMNS = 10_000
 
+# Values nested deeper than this stay variants. As columns they would let a single line stall the job.
+MAX_DEPTH = 12
+
 # Spark's names for the types of JSON values, and the names under which they are reported.
 _FIELD_TYPES = {
     "BOOLEAN": "boolean",
@@ -76,6 +80,9 @@ def infer_record_schema(records: DataFrame, reserved: Iterable[str] = ()) -> T.S
 
 
 def _parse_shape(shape: str) -> T.DataType:
+    brackets = re.findall(r"`[^`]*`|([<>])", shape)
+    if max(accumulate({"<": 1, ">": -1}.get(bracket, 0) for bracket in brackets), default=0) > MAX_DEPTH:
+        return T.VariantType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape)
     return T.DataType.fromDDL(ddl)
 

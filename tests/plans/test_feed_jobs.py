@@ -69,6 +69,12 @@ def test_the_delivered_schema_reads_every_record_without_loss(spark, tmp_path):
     assert list(map(json.loads, read.toJSON().collect())) == records
 
 
+def test_a_very_deeply_nested_value_is_kept_whole(spark, tmp_path):
+    deep = "[" * 300 + "]" * 300
+    stored = feed.split_feed(spark, write_lines(tmp_path / "feed.gz", [f'{{"deep": {deep}}}']), str(tmp_path / "out"))
+    assert_rows(stored.selectExpr("to_json(deep)"), [(deep,)])
+
+
 def test_a_feed_that_uses_keys_as_data_is_profiled_but_not_cut_into_columns(spark, tmp_path):
     path = write_lines(tmp_path / "feed.json", (json.dumps({f"key{n}": n}) for n in range(MAX_COLUMNS + 1)))
     profile = feed.profile_feed(spark, path, str(tmp_path / "report"))

@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.cleaning import canonical_keys
-from starmill.operators.components import SMALL_GRAPH_EDGES, connected_components
+from starmill.operators.components import connected_components
 from starmill.operators.joins import assign_slices, join_slices, spread_join
 from starmill.operators.marts import rating_totals
 from starmill.sources.scratch import materialize
 
 
-def product_families(reviews: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def product_families(reviews: DataFrame) -> DataFrame:
     """Per product: the smallest product of its family, and the family's size, rating count and mean."""
     editions = rating_totals(canonical_keys(reviews).where(F.col("asin").isNotNull()), ["asin", "product_parent"])
     editions = materialize(editions.select("asin", "product_parent", "ratings", "rating_sum"), "editions")
     products = materialize(_file_under_works(editions), "products")
-    components = connected_components(_links_between_works(editions, products), small_graph)
+    components = connected_components(_links_between_works(editions, products))
     works = materialize(_work_totals(products, components), "works")
 
     members = assign_slices(products.select("asin", "work"), works, key="work", size="products", spread_by="asin")

@@ -1,14 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the smallest hash. That shrinks any graph, long chains
-included, by a constant factor, so the number of passes grows only with the logarithm of its size.
+In each pass every node joins the neighbour with the smallest hash, until no edge is left. A hub takes two
+passes however many spokes it has, and the passes for a chain grow only with the logarithm of its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +13,9 @@ from starmill.operators.joins import spread_join
 from starmill.sources.filesystem import temporary_folder
 from starmill.sources.scratch import materialize, scratch_root
 
-# Once no more edges than this are left, one task finishes sooner than further passes could start.
-SMALL_GRAPH_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Label each ``node`` of the undirected text edges ``left``, ``right`` with a ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected edges ``left``, ``right`` with a ``component``.
 
     The label is one of the component's nodes. A node whose only edges are loops gets no row.
     """
@@ -29,12 +23,14 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     with temporary_folder(spark, scratch_root(spark), "contraction") as work:
         passes: list[DataFrame] = []
         graph = materialize(_simplify(edges), "edges", work.path)
-        while graph.count() > small_graph:
+        while not graph.isEmpty():
             step = len(passes)
-            passes.append(materialize(_choose_leaders(graph, seed=step), f"leaders-{step}", work.path))
+            passes.append(materialize(_choose_leaders(graph), f"leaders-{step}", work.path))
             graph = materialize(_contract(graph, passes[-1]), f"edges-{step}", work.path)
 
-        labels = _label_small_graph(graph)
+        # The last pass left no edge, so its leaders stand for whole components.
+        last = passes.pop() if passes else _choose_leaders(graph)
+        labels = last.select("node", F.col("leader").alias("component"))
         for step, leaders in reversed(list(enumerate(passes))):
             teams = leaders.groupBy("leader").agg(F.count("*").alias("members"))
             teams = teams.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
@@ -50,11 +46,9 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
 
-def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(graph: DataFrame) -> DataFrame:
     """Per ``node``: its ``degree``, and as ``leader`` the one with the smallest hash around it."""
-    tickets = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("left", "right")
-    )
+    tickets = (F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")) for end in ("left", "right"))
     ends = graph.select(F.explode(F.array("left", "right")).alias("node"), F.least(*tickets).alias("ticket"))
     return ends.groupBy("node").agg(F.min("ticket")["id"].alias("leader"), F.count("*").alias("degree"))
 
@@ -65,24 +59,3 @@ def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
         # The other end still tells the edges of a hub apart once duplicates have gone.
         graph = moved.select(F.col("leader").alias(end), other).distinct()
     return _simplify(graph)
-
-
-def _label_small_graph(graph: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-                low, high = sorted((root(left), root(right)))
-                parent[high] = low
-        nodes = list(parent)
-        columns = {"node": nodes, "component": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
-
-    return graph.coalesce(1).mapInArrow(union_find, "node string, component string")

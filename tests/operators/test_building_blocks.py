@@ -56,13 +56,12 @@ def test_a_sample_of_a_small_table_is_the_table(spark):
     assert_rows(draw_sample(table(spark, "k string", [("a",), (None,)]), "k", 5_000), [("a",), (None,)])
 
 
-@pytest.mark.parametrize("small_graph", [20, 10_000])
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, small_graph):
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     chain = [f"link{n}" for n in random.Random(0).sample(range(300), 300)]
     hub = ["hub", *(f"spoke{n}" for n in range(200))]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in hub), ("a", "b"), ("b", "a"), ("loop", "loop")]
     groups = defaultdict(list)
-    for node, label in rows_of(connected_components(table(spark, "left string, right string", edges), small_graph)):
+    for node, label in rows_of(connected_components(table(spark, "left string, right string", edges))):
         groups[label].append(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, hub, ["a", "b"]]))
     assert all(label in nodes for label, nodes in groups.items())

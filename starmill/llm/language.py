@@ -71,8 +71,9 @@ def fit_languages(
 
     language = (F.array_position(F.lit(names).cast("array<string>"), F.col("lang")) - 1).cast("int")
     ticket = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit(counts), language))
-    sample = labelled.where(ticket < training_documents).select(language.alias("language"), readable("text").alias("text"))
-    words = sample.mapInArrow(_count_words, "language int, word binary, frequency long").groupBy("language", "word")
+    sample = labelled.where(ticket < training_documents)
+    texts = sample.select(language.alias("language"), readable("text").alias("text"))
+    words = texts.mapInArrow(_count_words, "language int, word binary, frequency long").groupBy("language", "word")
     words = materialize(words.agg(F.sum("frequency").alias("frequency")), "words")
 
     usage = np.ones((vocabulary.size, len(names)))
@@ -189,8 +190,8 @@ def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     size = model.vocabulary.size
     logs = np.ascontiguousarray(np.column_stack([model.log_probabilities, np.full(size, -np.log(size), np.float32)]))
     owners, spelling_of, stretches = _words(texts)
-    lattices = (Lattice(some, model.vocabulary) for some in chunks(stretches.flatten(), _LATTICE_CELLS // logs.shape[1]))
-    by_stretch = np.concatenate([logs[:0], *(lattice.log_likelihoods(logs) for lattice in lattices)])
+    groups = chunks(stretches.flatten(), _LATTICE_CELLS // logs.shape[1])
+    by_stretch = np.concatenate([logs[:0], *(Lattice(some, model.vocabulary).log_likelihoods(logs) for some in groups)])
 
     stretch_owners = pc.list_parent_indices(stretches).to_numpy()
     by_spelling = (np.bincount(stretch_owners, column, minlength=len(stretches)) for column in by_stretch.T)

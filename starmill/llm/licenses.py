@@ -145,7 +145,8 @@ def _stated_licenses(scanned: DataFrame, templates: Sequence[Template], min_cosi
     matches = products.groupBy(*passage, "template", "license").agg(
         overlap.alias("overlap"), F.round(overlap / F.max("norm"), 6).alias("cosine")
     )
-    order = F.struct(F.col("license") == RESERVED, "paragraph", -F.col("overlap"), -F.col("cosine"), "license", "cosine")
+    only_reserves = F.col("license") == RESERVED
+    order = F.struct(only_reserves, "paragraph", -F.col("overlap"), -F.col("cosine"), "license", "cosine")
     best = matches.where(F.col("cosine") >= min_cosine).groupBy("file").agg(F.min(order).alias("best"))
     return best.select("file", "best.license", "best.cosine")
 

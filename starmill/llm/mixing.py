@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.permutations import permute, quotient
+from starmill.functions.arithmetic import quotient
+from starmill.llm.permutations import permute
 from starmill.llm.rows import document_key, running_offsets, wrap_distinct
 from starmill.session import shuffle_partitions
 from starmill.sources.scratch import materialize

@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FEISTEL_STEPS = 6
-
+from starmill.functions.arithmetic import quotient
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that stays exact beyond 2^53."""
-    return F.call_function("div", dividend, F.lit(divisor))
+FEISTEL_STEPS = 6
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:

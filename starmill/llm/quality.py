@@ -98,7 +98,8 @@ def rank_documents(measured: DataFrame, weights: np.ndarray) -> DataFrame:
     def strength(features: pa.Array) -> pa.Array:
         return pa.array((_ramps(features) * weights).sum(axis=1))
 
-    return materialize(measured.select("doc_id", F.arrow_udf(strength, "double")("features").alias("strength")), "ranked")
+    ranked = measured.select("doc_id", F.arrow_udf(strength, "double")("features").alias("strength"))
+    return materialize(ranked, "ranked")
 
 
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
@@ -129,7 +130,8 @@ def grade_documents(ranked: DataFrame, quantile: float, pass_mark: float = PASS_
         gaps = np.concatenate([[steps[0] - 1], (steps[:-1] + 1 + steps[1:]) / 2, [steps[-1] + 2]])
         line = float(gaps[rejected] * STRENGTH_STEP)
     score = 1 / (1 + F.exp(line - F.col("strength") - math.log(pass_mark / (1 - pass_mark))))
-    return ranked.select("doc_id", score.alias("score"), (score >= pass_mark).cast("int").alias("predicted"), "strength")
+    predicted = (score >= pass_mark).cast("int")
+    return ranked.select("doc_id", score.alias("score"), predicted.alias("predicted"), "strength")
 
 
 def classify_quality(

@@ -99,7 +99,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by its text, learned without the labels of a held-out quarter."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=4)
-    found = language.identify_languages(documents, language.fit_languages(documents.where(~held_out), read_vocabulary()))
+    model = language.fit_languages(documents.where(~held_out), read_vocabulary())
+    found = language.identify_languages(documents, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

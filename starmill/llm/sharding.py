@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.permutations import permute, quotient, unpermute
+from starmill.functions.arithmetic import quotient
+from starmill.llm.permutations import permute, unpermute
 from starmill.llm.rows import content_hash, running_offsets
 
 SHARDS = 16

@@ -7,12 +7,15 @@ Every stage accepts an empty table and texts of any length, and carries further
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.llm import decontamination, language, mixing, sharding, simhash
 from starmill.llm.lattice import read_vocabulary
+from starmill.session import build_session
 from starmill.sources.parquet import read_table
-from starmill.sources.scratch import materialize
+from starmill.sources.scratch import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, repeats and nulls included, into 16 shards by setting ``row_number``, ``shard`` and ``slot``."""
+    """Shuffle all rows, repeats and nulls included, into 16 shards: set ``row_number``, ``shard`` and ``slot``."""
     return sharding.assign_shards(docs, shards=16)
 
 
@@ -69,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and store its shards in a new folder, in the order of their slots."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("shards_path")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        sharding.write_shards(run(spark, arguments.data_dir), arguments.shards_path)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,8 @@
 """Finding the product-months that are unusual in volume, rating or verified share.
 
 A month is compared with what its own product and the season lead one to expect, and each deviation is
-scaled by the noise that a month of that size would have. A normal distribution fitted to all months then
-says how the three deviations usually go together, and a month is scored by its distance from it.
+scaled by the noise that a month of that size would have. A normal distribution fitted to the rated months
+then says how the three deviations usually go together, and a month is scored by its distance from it.
 """
 
 from __future__ import annotations
@@ -52,6 +52,8 @@ def satisfaction_anomalies(reviews: DataFrame, min_score: float = UNUSUAL_SCORE)
     """All product-months with a ``score`` of at least ``min_score``, ranked from the most unusual.
 
     Each has its volume, mean rating and verified share next to the expected ones, and its main ``signal``.
+    A month without any rating is scored by its volume alone, if it is within ``NEIGHBOUR_MONTHS`` of a rated one
+    and after the product's first.
     """
     months = monthly_series(
         reviews.where(has_plausible_date()),
@@ -64,8 +66,9 @@ def satisfaction_anomalies(reviews: DataFrame, min_score: float = UNUSUAL_SCORE)
         F.struct(F.abs(name).alias("size"), F.when(F.col(name) < 0, down).otherwise(up).alias("name"))
         for name, (down, up) in _SIGNALS.items()
     )
+    distance = _fit_distance(deviations.where(F.col("ratings") > 0))
     unusual = (
-        deviations.withColumns({"score": _fit_distance(deviations), "signal": F.greatest(*signals)["name"]})
+        deviations.withColumns({"score": distance, "signal": F.greatest(*signals)["name"]})
         .where(F.col("score") >= min_score)
         .drop(*_SIGNALS)
     )
@@ -99,7 +102,7 @@ def _deviations(months: DataFrame, catalog: _Catalog) -> DataFrame:
     verified, expected_verified, verified_deviation = _compare("verified", share, share * (1 - share))
     # Twice the square root of a Poisson count has a standard error of about 1, whatever its mean.
     volume_deviation = 2 * (F.sqrt(ratings) - F.sqrt(volume)) / F.sqrt(1 + VOLUME_DRIFT**2 * volume)
-    return _with_expected_volume(months, catalog).select(
+    return _with_expected_volume(_with_empty_months(months, catalog), catalog).select(
         "asin",
         *year_and_month(F.col("month")),
         ratings,
@@ -118,10 +121,24 @@ def _compare(total: str, usual: float, variance: float) -> tuple[Column, Column,
     """A month's mean, the mean of the product's other months, and their difference in standard errors."""
     ratings = F.col("ratings")
     others = F.col("lifetime_ratings") - ratings + PRIOR_RATINGS
-    observed = F.col(total) / ratings
+    observed = F.try_divide(total, ratings)
     expected = (F.col(f"lifetime_{total}") - F.col(total) + PRIOR_RATINGS * usual) / others
-    error = F.sqrt(max(variance, 1e-9) * (1 / ratings + 1 / others))
-    return observed, expected, (observed - expected) / error
+    error = F.sqrt(max(variance, 1e-9) * (F.try_divide(F.lit(1), ratings) + 1 / others))
+    return observed, expected, F.coalesce((observed - expected) / error, F.lit(0.0))
+
+
+def _with_empty_months(months: DataFrame, catalog: _Catalog) -> DataFrame:
+    """Follow each rated month by the empty ones that lie near it or near the next, with totals of 0."""
+    month, following, at = F.col("month"), F.col("following"), F.col("at")
+    after = F.sequence(month, F.least(month + NEIGHBOUR_MONTHS, following - 1, F.lit(catalog.last_month)))
+    before_next = F.sequence(F.greatest(following - NEIGHBOUR_MONTHS, month), F.coalesce(following - 1, month))
+    names = ("ratings", "rating_sum", "verified")
+    totals = (F.when(at == month, F.col(name)).otherwise(0).alias(name) for name in names)
+    return (
+        months.withColumn("following", F.lead(month).over(Window.partitionBy("asin").orderBy("month")))
+        .withColumn("at", F.explode(F.array_union(after, before_next)))
+        .select("asin", at.alias("month"), *totals)
+    )
 
 
 def _with_expected_volume(months: DataFrame, catalog: _Catalog) -> DataFrame:
@@ -137,8 +154,9 @@ def _with_expected_volume(months: DataFrame, catalog: _Catalog) -> DataFrame:
         **{f"lifetime_{name}": F.sum(name).over(lifetime) for name in ("ratings", "rating_sum", "verified")},
     }
     rate = season * (F.col("nearby_level") + 0.5) / (F.col("nearby_months") + 0.5)
-    # Only months with a rating have a row, so this is the mean of a Poisson count that is not zero.
-    expected = F.when(F.col("nearby_months") > 0, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
+    # A rated month is measured against other rated ones, so by the mean of a Poisson count that is not zero.
+    if_rated = F.when(F.col("nearby_months") > 0, rate / -F.expm1(-rate)).otherwise(F.col("ratings"))
+    expected = F.when(F.col("ratings") > 0, if_rated).otherwise(rate)
     return months.withColumns(surroundings).withColumn("expected_ratings", expected)
 
 

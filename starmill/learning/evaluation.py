@@ -22,12 +22,15 @@ from starmill.session import run_together
 # Probabilities are compared in this many steps, so that ranking them needs no sort of the cases.
 PROBABILITY_STEPS = 10_000
 
+# By how many standard errors a model has to beat its baseline. One without skill does so once in a hundred times.
+MARGIN = 2.33
+
 
 def model_scorecard(reviews: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Per model: its ``score`` on the held-out ``cases``, and whether it ``passed`` by beating its ``baseline``.
 
-    The baselines are a coin toss, the mean of the earlier ratings, and the same month a year before. A model
-    without cases has not passed.
+    The baselines are a coin toss, the mean of the earlier ratings, and the same month a year before. The lead
+    has to exceed sampling error by ``MARGIN``, so a model with few or no cases has not passed.
     """
     models = {
         "rejection_risk": _evaluate_risk,
@@ -47,25 +50,32 @@ def ranking_quality(cases: DataFrame, probability: str, outcome: Column) -> Data
     )
     positives, negatives = F.col("positives"), F.col("negatives")
     outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
-    area = F.try_divide(F.sum(positives * F.col("outranked")), F.sum(positives).cast("double") * F.sum(negatives))
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    area = F.try_divide(F.sum(positives * F.col("outranked")), pairs)
+    # How far the area of a random ranking strays from a half (Mann and Whitney, 1947).
+    standard_error = F.sqrt(F.try_divide(F.sum(positives + negatives) + 1, 12 * pairs))
     return steps.withColumn("outranked", outranked).agg(
         F.lit("area_under_roc").alias("measure"),
         F.coalesce(F.sum(positives + negatives), F.lit(0)).alias("cases"),
         area.alias("score"),
         F.lit(0.5).alias("baseline"),
-        (area > 0.5).alias("passed"),
+        (area > 0.5 + MARGIN * standard_error).alias("passed"),
     )
 
 
 def prediction_error(cases: DataFrame, predicted: str, actual: str, naive: Column) -> DataFrame:
     """The root mean squared error of a prediction, and that of a ``naive`` one."""
-    error, baseline = (F.sqrt(F.avg((guess - F.col(actual)) ** 2)) for guess in (F.col(predicted), naive))
+    misses = [(guess - F.col(actual)) ** 2 for guess in (F.col(predicted), naive)]
+    error, baseline = (F.sqrt(F.avg(miss)) for miss in misses)
+    # Errors grow with the level. Scaled by it, the few largest cases cannot drown the evidence of all others.
+    gain = (misses[1] - misses[0]) / (1 + F.abs(predicted) + F.abs(naive))
+    is_clear = F.avg(gain) * F.sqrt(F.count(gain)) > MARGIN * F.stddev(gain)
     return cases.agg(
         F.lit("root_mean_squared_error").alias("measure"),
         F.count("*").alias("cases"),
         error.alias("score"),
         baseline.alias("baseline"),
-        (error < baseline).alias("passed"),
+        ((error < baseline) & is_clear).alias("passed"),
     )
 
 

@@ -3,7 +3,9 @@
 A month's volume is modelled as Poisson, with a mean of the product's own level times a profile that all
 products share: the season, the catalog's growth, and the burst of interest after a launch. Products that
 started in the same month have the same profile, so it can be learned from their summed volumes. The size
-of that table depends on the length of the history alone, whatever the number of products.
+of that table depends on the calendar alone, whatever the number of products.
+
+Every rating before the cutoff counts, by a weight that halves with each ``HALF_LIFE_MONTHS`` of its age.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ from starmill.operators.series import monthly_series
 from starmill.sources.scratch import materialize
 
 HORIZON = 12
-HISTORY_MONTHS = 72
 HALF_LIFE_MONTHS = 18
 
 # The ages in months at which the stages of a launch end; after the last a product is mature.
 LAUNCH_STAGES = (1, 2, 3, 5, 8, 12, 18, 24)
 
-_RIDGE = 2.0
+# The records open in the month by which this share of the ratings was written, whatever stray dates precede it.
+OPENING_SHARE = 0.005
+
+_FEATURES = 12 + len(LAUNCH_STAGES) + 1
+_RIDGE = 1.0
 _NEWTON_STEPS = 50
 
 
@@ -38,26 +43,18 @@ def forecast_monthly_reviews(
     """For each product with enough ratings before ``cutoff``: twelve months of actual and forecast volume."""
     cutoff_month = first_month_index(cutoff)
     time, ratings, product = F.col("time"), F.col("ratings"), Window.partitionBy("asin")
-    in_history = time.between(0, HISTORY_MONTHS - 1)
+    past = F.when(time < 0, ratings)
     months = (
         monthly_series(reviews)
-        .select("asin", "ratings", (F.col("month") - cutoff_month + HISTORY_MONTHS).alias("time"))
-        .withColumns(
-            {
-                "past_ratings": F.sum(F.when(time < HISTORY_MONTHS, ratings)).over(product),
-                "start": F.coalesce(F.min(F.when(in_history, time)).over(product), F.lit(0)),
-            }
-        )
+        .select("asin", "ratings", (F.col("month") - cutoff_month).alias("time"))
+        .withColumns({"past_ratings": F.sum(past).over(product), "start": F.min(time).over(product)})
     )
     months = materialize(months.where(F.col("past_ratings") >= min_reviews), "volumes")
+    cells = months.where(time < 0).groupBy("start", "time").sum("ratings").toArrow()
+    outlooks = _outlooks(*(column.to_numpy() for column in cells.sort_by("time").columns))
 
-    volumes = np.zeros((HISTORY_MONTHS, HISTORY_MONTHS))
-    for start, at, total in months.where(in_history).groupBy("start", "time").sum("ratings").collect():
-        volumes[start, at] = total
-    outlooks = pa.table({"start": np.arange(HISTORY_MONTHS), "outlook": _outlooks(volumes).tolist()})
-
-    faded = F.when(in_history, ratings * F.pow(2.0, (time - HISTORY_MONTHS) / HALF_LIFE_MONTHS)).otherwise(0.0)
-    actuals = (F.sum(F.when(time == HISTORY_MONTHS + ahead, ratings).otherwise(0)) for ahead in range(HORIZON))
+    faded = past * F.pow(2.0, time / HALF_LIFE_MONTHS)
+    actuals = (F.sum(F.when(time == ahead, ratings).otherwise(0)) for ahead in range(HORIZON))
     return (
         months.groupBy("asin", "start")
         .agg(F.sum(faded).alias("faded_ratings"), F.array(*actuals).alias("actuals"))
@@ -72,38 +69,56 @@ def forecast_monthly_reviews(
     )
 
 
-def _outlooks(volumes: np.ndarray) -> np.ndarray:
-    """Per start month: the volume to expect in each coming month for one unit of faded past ratings."""
-    start, time = np.indices((HISTORY_MONTHS, HISTORY_MONTHS + HORIZON))
-    design = _design(start, time)
-    alive = (time >= start)[:, :HISTORY_MONTHS]
-    profile = np.exp(design @ _fit_poisson(volumes, design[:, :HISTORY_MONTHS], alive))
-    fading = 2.0 ** ((np.arange(HISTORY_MONTHS) - HISTORY_MONTHS) / HALF_LIFE_MONTHS)
-    exposure = (profile[:, :HISTORY_MONTHS] * alive) @ fading
-    return profile[:, HISTORY_MONTHS:] / exposure[:, None]
+class _Cohort:
+    """The products that started in one month, with the faded sums of their volumes. Time 0 is the cutoff.
 
-
-def _design(start: np.ndarray, time: np.ndarray) -> np.ndarray:
-    """Indicators of season and launch stage, and the time in years.
-
-    A product that is there from the history's first month may be of any age and is taken to be mature.
+    Products that are there when the records open may be of any age, and are taken to be mature.
     """
-    stage = np.where(start == 0, len(LAUNCH_STAGES), np.searchsorted(LAUNCH_STAGES, time - start, side="right"))
-    return np.dstack(
-        [time[..., None] % 12 == np.arange(12), stage[..., None] == np.arange(len(LAUNCH_STAGES)), time / 12]
-    )
-
 
-def _fit_poisson(volumes: np.ndarray, design: np.ndarray, alive: np.ndarray) -> np.ndarray:
-    """Ridge Poisson regression by Newton's method, with a free level for each row of ``volumes``."""
-    weights = np.zeros(design.shape[2])
+    def __init__(self, start: int, mature: bool, times: np.ndarray, volumes: np.ndarray) -> None:
+        self.start, self.mature = start, mature
+        faded = volumes * 2.0 ** (times / HALF_LIFE_MONTHS)
+        self.volume, self.observed = faded.sum(), faded @ self.design(times)
+
+    def design(self, times: np.ndarray) -> np.ndarray:
+        """Indicators of season and launch stage, and the time in years."""
+        stage = np.searchsorted(LAUNCH_STAGES, times - self.start, side="right")
+        launching = (stage[:, None] == np.arange(len(LAUNCH_STAGES))) & (not self.mature)
+        return np.column_stack([times[:, None] % 12 == np.arange(12), launching, times / 12])
+
+    def exposure(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The design of all months since the start, each one's share of the faded profile, and the log of its sum."""
+        times = np.arange(self.start, 0)
+        design = self.design(times)
+        logs = design @ weights + np.log(2) * times / HALF_LIFE_MONTHS
+        total = np.logaddexp.reduce(logs)
+        return design, np.exp(logs - total), total
+
+    def outlook(self, weights: np.ndarray) -> np.ndarray:
+        """The volume to expect in each coming month for one unit of faded past ratings."""
+        return np.exp(self.design(np.arange(HORIZON)) @ weights - self.exposure(weights)[2])
+
+
+def _outlooks(starts: np.ndarray, times: np.ndarray, volumes: np.ndarray) -> pa.Table:
+    """The ``outlook`` of each ``start``, from the cells that have any volume, in order of time."""
+    opening = times[np.searchsorted(np.cumsum(volumes), OPENING_SHARE * volumes.sum())] if len(times) else 0
+    months = np.unique(starts)
+    cohorts = [_Cohort(start, start <= opening, times[starts == start], volumes[starts == start]) for start in months]
+    weights = _fit_poisson(cohorts)
+    outlooks = pa.array([cohort.outlook(weights) for cohort in cohorts], pa.list_(pa.float64()))
+    return pa.table({"start": months, "outlook": outlooks})
+
+
+def _fit_poisson(cohorts: list[_Cohort]) -> np.ndarray:
+    """Ridge Poisson regression by Newton's method, with a free level for each cohort."""
+    weights = np.zeros(_FEATURES)
     for _ in range(_NEWTON_STEPS):
-        shares = np.exp(design @ weights) * alive
-        shares /= shares.sum(axis=1, keepdims=True)
-        expected = shares * volumes.sum(axis=1, keepdims=True)
-        centered = (design - (shares[..., None] * design).sum(axis=1, keepdims=True)).reshape(-1, len(weights))
-        gradient = (volumes - expected).ravel() @ centered - _RIDGE * weights
-        curvature = (centered.T * expected.ravel()) @ centered + _RIDGE * np.eye(len(weights))
+        gradient, curvature = -_RIDGE * weights, _RIDGE * np.eye(_FEATURES)
+        for cohort in cohorts:
+            design, shares, _ = cohort.exposure(weights)
+            mean = shares @ design
+            gradient += cohort.observed - cohort.volume * mean
+            curvature += cohort.volume * ((design - mean).T * shares) @ (design - mean)
         change = np.linalg.solve(curvature, gradient)
         size = np.abs(change).max()
         weights += change / max(1.0, size)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.arithmetic import floor_quotient
@@ -16,7 +16,6 @@ from starmill.learning import DEFAULT_CUTOFF
 from starmill.operators.series import valid_ratings
 from starmill.sources.scratch import materialize
 
-TRAINING_YEARS = 4
 HALF_LIFE_MONTHS = 12
 REGULARIZATION = 0.01
 
@@ -27,8 +26,8 @@ def predict_rejection_risk(
     """Per product with enough ratings before ``cutoff``: the ``risk`` that its next year needs an audit.
 
     A year needs one if at least a quarter of its ratings reject; ``rejected_next_year`` is what really
-    happened, null without ratings. A logistic regression learns from the same question asked at each of
-    the earlier anniversaries of ``cutoff``, whose answers all lie before it.
+    happened, null without ratings. A logistic regression learns from the same question asked at every
+    earlier anniversary of ``cutoff``, whose answers all lie before it.
     """
     histories = materialize(_histories(reviews, first_month_index(cutoff), min_reviews), "histories")
     examples = histories.where((F.col("years_back") > 0) & F.col("rejected_next_year").isNotNull())
@@ -40,12 +39,12 @@ def predict_rejection_risk(
 def _histories(reviews: DataFrame, cutoff_month: int, min_reviews: int) -> DataFrame:
     """Each product as it stood ``years_back`` before the cutoff, and how its following year went."""
     offset, rating = month_index(F.col("review_date")) - cutoff_month, F.col("star_rating")
-    rejection, fading = is_rejection(rating).cast("int"), F.pow(2.0, offset / HALF_LIFE_MONTHS)
-    # Year 0 starts at the cutoff. The years before the earliest anniversary are never told apart.
+    rejection, fading = is_rejection(rating).cast("int"), F.pow(2.0, F.pmod(offset, F.lit(12)) / HALF_LIFE_MONTHS)
+    # Year 0 starts at the cutoff. Ratings are weighted against the start of their own year.
     years = (
         valid_ratings(reviews, "asin", "review_date")
         .where(offset < 12)
-        .groupBy("asin", F.greatest(floor_quotient(offset, 12), F.lit(-TRAINING_YEARS - 1)).alias("year"))
+        .groupBy("asin", floor_quotient(offset, 12).alias("year"))
         .agg(
             F.count("*").alias("ratings"),
             F.sum(rating).alias("rating_sum"),
@@ -54,19 +53,19 @@ def _histories(reviews: DataFrame, cutoff_month: int, min_reviews: int) -> DataF
             F.sum(fading * rejection).alias("faded_rejections"),
         )
     )
-    # Shuffling before the rows are multiplied lets the aggregation below do without a shuffle of its own.
-    each_anniversary = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_YEARS)))
-    anniversaries = years.repartition("asin").withColumn("years_back", each_anniversary)
-    past, following = F.col("year") < -F.col("years_back"), F.col("year") == -F.col("years_back")
-    unfading = F.pow(2.0, 12 * F.col("years_back") / HALF_LIFE_MONTHS)
+    # A product is looked at now, and at the start of each year in which it was rated.
+    rated_years = years.withColumn("rated", F.collect_list(-F.col("year")).over(Window.partitionBy("asin")))
+    anniversaries = rated_years.withColumn("years_back", F.explode(F.array_union("rated", F.array(F.lit(0)))))
+    age = -F.col("year") - F.col("years_back")
+    past, following, faded = age > 0, age == 0, F.pow(0.5, 12 * age / HALF_LIFE_MONTHS)
 
-    def total(name: str, when: Column) -> Column:
-        return F.sum(F.when(when, F.col(name)))
+    def total(name: str, when: Column, weight: Column | int = 1) -> Column:
+        return F.sum(F.when(when, F.col(name) * weight))
 
     rejected = 100 * total("rejections", following) >= AUDIT_PCT * total("ratings", following)
     histories = anniversaries.groupBy("asin", "years_back").agg(
         *(total(name, past).alias(f"past_{name}") for name in ("ratings", "rating_sum", "rejections")),
-        *((unfading * total(f"faded_{name}", past)).alias(f"recent_{name}") for name in ("ratings", "rejections")),
+        *(total(f"faded_{name}", past, faded).alias(f"recent_{name}") for name in ("ratings", "rejections")),
         rejected.alias("rejected_next_year"),
     )
     return histories.where(F.col("past_ratings") >= min_reviews)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this size the final merge can take a whole sample from every task.
@@ -16,11 +16,20 @@ def draw_sample(
 
     The rows with the smallest seeded hash of their key are drawn, so the sample does not depend on how the
     input is ordered or split. For a large sample a filter on the hash first leaves about twice the rows
-    needed. It takes a rough ``population``, which is counted unless the caller has an estimate.
+    needed. It starts from a rough ``population``, which is counted unless the caller has an estimate, and is
+    widened until enough rows pass. A wrong estimate thus costs time but never changes the sample.
     """
     ticket = F.xxhash64(F.lit(seed).cast("long"), key)
     if size > _SMALL_SAMPLE:
-        population = rows.count() if population is None else population
-        if population > 2 * size:
-            rows = rows.where(ticket < -(2**63) + 2**64 * 2 * size // population)
+        rows = _thinned(rows, ticket, size, rows.count() if population is None else population)
     return rows.orderBy(ticket, key).limit(size)
+
+
+def _thinned(rows: DataFrame, ticket: Column, size: int, population: int) -> DataFrame:
+    while population > 2 * size:
+        lowest = rows.where(ticket < -(2**63) + 2**64 * 2 * size // population)
+        passed = lowest.count()
+        if passed >= size:
+            return lowest
+        population = population * (passed + 1) // (2 * size)
+    return rows

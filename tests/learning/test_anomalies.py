@@ -33,7 +33,19 @@ def test_planted_months_come_first_with_their_signal(spark):
 def test_awkward_rows_are_ranked_without_gaps(spark, awkward_folder):
     months = frame(satisfaction_anomalies(read_reviews(spark, awkward_folder), min_score=0)).sort_values("place")
     assert list(months.place) == list(range(1, len(months) + 1)) and len(months) > 100
-    assert months.score.is_monotonic_decreasing and months.notna().all(axis=None)
+    observed = ["mean_rating", "verified_share"]
+    assert months.score.is_monotonic_decreasing and months.drop(columns=observed).notna().all(axis=None)
+    assert all(months[name].isna().equals(months.ratings == 0) for name in observed)
+
+
+def test_a_busy_products_empty_month_is_the_deepest_slump(spark):
+    rng, slumps = random.Random(0), {("p1", 6): 0, ("p2", 6): 1, ("p3", 12): 0}
+    cells = ((f"p{n}", month) for n in range(30) for month in range(1, 13))
+    volumes = {cell: slumps.get(cell, rng.randint(35, 45)) for cell in cells}
+    rows = [{"product_id": p, "review_date": f"2022-{m:02d}-15"} for (p, m), n in volumes.items() for _ in range(n)]
+    found = satisfaction_anomalies(silver(spark, rows))
+    assert_rows(found.select("asin", "review_month", "signal"), [(*cell, "volume_slump") for cell in slumps])
+    assert_rows(found.where("place <= 2").select("ratings"), [(0,), (0,)])
 
 
 def test_a_catalog_without_any_variation_has_no_anomalies(spark):

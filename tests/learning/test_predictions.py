@@ -7,8 +7,9 @@ import datetime as dt
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmill.learning.evaluation import model_scorecard
+from starmill.learning.evaluation import model_scorecard, prediction_error, ranking_quality
 from starmill.learning.forecast import forecast_monthly_reviews
 from starmill.learning.ratings import predict_ratings
 from starmill.learning.risk import predict_rejection_risk
@@ -119,6 +120,25 @@ def test_the_scorecard_fails_models_whose_future_turned_out_otherwise(two_future
     assert not any(passed[model] for model in ("rejection_risk", "rejection_from_text", "ratings"))
 
 
+def test_models_without_skill_do_not_pass_by_luck(spark):
+    reports = []
+    for seed in range(6):
+        draws = {name: F.pmod(F.xxhash64(F.lit(f"{name}{seed}"), "id"), F.lit(1_000)) / 1_000 for name in "abc"}
+        cases = spark.range(2_000).withColumns(draws)
+        reports += [ranking_quality(cases, "a", F.col("b") < 0.3), prediction_error(cases, "a", "b", F.col("c"))]
+    assert not any(report.first().passed for report in reports)
+
+
+def test_ratings_of_any_age_move_the_forecast_and_stray_dates_do_no_harm(spark):
+    steady = [{"review_date": f"{year}-{month:02d}-09"} for year in range(2015, 2023) for month in range(1, 13)] * 10
+    old = [{"product_id": f"old{n}", "review_date": "2016-05-01"} for n in (20, 480) for _ in range(n)]
+    strays = [{"review_date": date} for date in ("0001-01-01", "1970-01-01")]
+    months = forecast_monthly_reviews(silver(spark, steady + old + strays))
+    years = dict(rows_of(months.groupBy("asin").sum("forecast")))
+    assert 0 < years["old20"] == pytest.approx(years["old480"] / 24)
+    assert years["000000001X"] == pytest.approx(120, rel=0.5)
+
+
 def test_a_steady_season_is_carried_on_from_any_cutoff(spark):
     volume = {month: 30 if month == 12 else 10 for month in range(1, 13)}
     dates = [f"{year}-{month:02d}-09" for year in range(2015, 2023) for month, n in volume.items() for _ in range(n)]

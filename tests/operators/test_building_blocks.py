@@ -52,6 +52,12 @@ def test_a_sample_is_exact_even_and_independent_of_the_layout(spark, size):
     assert sum(sample) / size == pytest.approx(20_000, abs=4 * 11_547 / size**0.5)
 
 
+@pytest.mark.parametrize("population", [0, 200_000, 10**9])
+def test_a_wrong_estimate_of_the_population_does_not_change_the_sample(spark, population):
+    rows = spark.range(40_000)
+    assert rows_of(draw_sample(rows, "id", 5_000, population=population)) == rows_of(draw_sample(rows, "id", 5_000))
+
+
 def test_a_sample_of_a_small_table_is_the_table(spark):
     assert_rows(draw_sample(table(spark, "k string", [("a",), (None,)]), "k", 5_000), [("a",), (None,)])
 

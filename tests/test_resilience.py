@@ -50,6 +50,13 @@ def test_a_cluster_gets_no_folder_on_a_single_machine(spark, monkeypatch):
         scratch.scratch_path(spark, "table")
 
 
+def test_a_single_machine_gets_a_folder_without_a_change_to_the_session(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", None)
+    assert scratch.materialize(spark.range(3), "table").count() == 3
+
+
 def test_actions_inherit_local_properties_without_sharing_them(spark):
     context, both_have_written = spark.sparkContext, Barrier(2, timeout=30)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.analytics import estimates, families, products, reviewers, trends
+from starmill.analytics import complaints, estimates, families, products, related, reviewers, trends
 from starmill.operators import marts
 from starmill.operators.cleaning import loads_to_silver
 from starmill.sources.parquet import read_reviews, read_table
@@ -25,6 +25,16 @@ def confident_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.confident_rejections(read_reviews(spark, data_dir))
 
 
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words of complaint that each significant product's bad reviews use most."""
+    return complaints.complaint_terms(read_reviews(spark, data_dir))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten whose readers overlap most with its own."""
+    return related.related_products(read_reviews(spark, data_dir))
+
+
 def rejection_audit_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most helpful bad reviews of the most rejected products."""
     return products.rejection_audit_reviews(read_reviews(spark, data_dir))

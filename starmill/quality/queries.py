@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill import schemas
 from starmill.operators.drift import union_all
 from starmill.operators.marts import MARTS, MONTHLY, PRODUCTS
-from starmill.quality import keys, rules, stability, structure, suites, volumes
+from starmill.quality import keys, profiling, rules, stability, structure, suites, volumes
 from starmill.sources.gold import read_marts, write_marts
 from starmill.sources.parquet import read_reviews, read_table
 from starmill.sources.scratch import scratch_path
@@ -27,6 +27,11 @@ def check_silver_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.check_silver_contract(read_reviews(spark, data_dir))
 
 
+def profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, distinct, extreme and commonest values of each review column."""
+    return profiling.profile_silver(read_reviews(spark, data_dir))
+
+
 def check_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of the new loads would become null in Silver."""
     return rules.check_parse_failures(read_table(spark, data_dir, "bronze_reviews"))

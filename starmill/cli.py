@@ -17,7 +17,7 @@ from starmill.catalog import named_queries
 from starmill.plans import compaction, feed, gold, silver, workflow
 from starmill.quality.rules import QualityError, require_passed
 from starmill.session import build_session
-from starmill.sources import batches, bronze
+from starmill.sources import archive, batches, bronze
 from starmill.sources.parquet import write_table
 from starmill.sources.scratch import materialize, scratch_scope
 
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 200
 
+_LINE_ENDING = "what ends a line, if not a line feed with or without a carriage return before it"
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. An argument has the name of the job's parameter, and one left out keeps the job's default."""
@@ -53,13 +55,27 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _bronze_commands(command: Callable) -> None:
-    command("land", bronze.land_raw, "source", "store")("--load-id", type=int)
-    command("land-fields", bronze.land_fields, "source", "store")("--load-id", type=int, required=True)
+    for name, job in (("land", bronze.land_raw), ("land-fields", bronze.land_fields)):
+        argument = command(name, job, "source", "store")
+        argument("--load-id", type=int, required=job is bronze.land_fields)
+        argument("--line-ending", help=_LINE_ENDING)
+    command("archive", archive.archive_delivery, "source", "store")("--load-id", type=int, required=True)
+    command("verify-archive", archive.verify_archive, "store", shown=SHOWN_ROWS)
+    command("restore", archive.restore_delivery, "store", "folder")("--load-id", type=int, required=True)
     argument = command("split-feed", feed.split_feed, "feed_path", "bronze_path")
     argument("--batch-rows", type=int)
     argument("--first-batch", type=int)
+    argument("--line-ending", help=_LINE_ENDING)
+    maps = {"dest": "maps", "action": "append", "metavar": "KEY", "help": "an object whose keys are data"}
+    argument("--map", **maps)
+    command("profile-feed", feed.profile_feed, "feed_path", "report_path", shown=SHOWN_ROWS)("--map", **maps)
     command("quarantine-feed", feed.quarantine_feed, "feed_path", "quarantine_path")
-    command("profile-feed", feed.profile_feed, "feed_path", "report_path", shown=SHOWN_ROWS)
+    argument = command("cut-batches", commands.cut_batches, "table_path", "bronze_path")
+    argument("order_by", nargs="+")
+    argument("--batch-rows", type=int)
+    argument = command("show-batches", batches.scan_batch_range, "path", shown=SHOWN_ROWS)
+    argument("first", type=int)
+    argument("last", type=int)
 
 
 def _layer_commands(command: Callable) -> None:
@@ -70,15 +86,21 @@ def _layer_commands(command: Callable) -> None:
     argument("--by-header", dest="schema", action="store_const", const=None, help="take the columns from the header")
     argument("--quote", help="the quote character; empty if there is none")
     argument("--escape", help="the character that escapes a quote")
+    argument("--line-ending", help=_LINE_ENDING)
     argument = command("silver-from-batches", silver.batches_to_silver)
     argument("batch_paths", nargs="+")
     argument("silver_path")
     command("silver-from-both", silver.build_silver_from_both_routes, "bronze_path", "feed_path", "silver_path")
     command("gold", gold.build_gold, "silver_path", "gold_root")
+    command("gold-from-batches", gold.build_gold_from_batches, "silver_path", "gold_root")
+    command("release", commands.release_gold, "silver_path", "serving_root", shown=SHOWN_ROWS)
     command("rebuild", workflow.rebuild, "bronze_path", "root", shown=SHOWN_ROWS)
     command("run", workflow.run_to_ranking, "source", "root", shown=SHOWN_ROWS)("--load-id", type=int)
-    command("upsert", commands.upsert, "loads_path", "silver_path")("--start-from", metavar="SILVER")
-    command("refresh-products", commands.refresh_products, "loads_path", "gold_root")("--start-from", metavar="SILVER")
+    command("upsert", commands.upsert, "loads_path", "silver_path")
+    command("propagate", commands.propagate, "loads_path", "silver_path", "gold_root")
+    command("history", commands.record_history, "loads_path", "history_path")("--start-from", metavar="SILVER")
+    command("as-of", commands.as_of, "history_path", shown=SHOWN_ROWS)("instant", type=dt.datetime.fromisoformat)
+    command("refresh-products", commands.refresh_products, "loads_path", "gold_root")
     command("refresh-months", commands.refresh_months, "loads_path", "silver_path", "gold_root")
     argument = command("stream", commands.stream, "source", "target", "checkpoint", names=commands.STREAMS)
     argument("--interval")
@@ -97,6 +119,7 @@ def _check_commands(command: Callable) -> None:
     command("check-silver", commands.check_silver, "silver_path")
     command("check-gold", commands.check_gold, "gold_root")
     command("quarantine", commands.quarantine, "silver_path", "valid_path", "quarantine_path")
+    command("trace", commands.trace, "bronze_path", "silver_path", "gold_root", "report_path")
     command("volumes", commands.count_layers, "silver_path", "gold_root")
     command("reconcile", commands.reconcile, "silver_path", "gold_root")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,21 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
-from starmill.analytics import estimates, families, trends
+from starmill.analytics import complaints, estimates, families, related, trends
 from starmill.analytics import products as product_analytics
 from starmill.analytics import reviewers as reviewer_analytics
 from starmill.catalog import named_queries
 from starmill.learning import anomalies, effects, evaluation, forecast, ratings, risk, segments, wording
 from starmill.operators import marts
 from starmill.operators.cleaning import loads_to_silver
-from starmill.plans import publish, refresh
+from starmill.plans import history, propagation, publish, refresh, release
 from starmill.plans.gold import read_silver
-from starmill.quality import keys, rules, stability, structure, suites, volumes
+from starmill.quality import keys, profiling, rules, stability, structure, suites, tracing, volumes
 from starmill.serving import dashboard, indicators, products, reviewers
-from starmill.sources import tsv
-from starmill.sources.bronze import read_loads
+from starmill.sources import batches, tsv
+from starmill.sources.bronze import read_landed_lines, read_loads
 from starmill.sources.gold import read_mart, read_marts, register_marts
-from starmill.sources.parquet import scan_parquet
+from starmill.sources.parquet import scan_table
 from starmill.sources.versioned import VersionedTable
 from starmill.streaming import ingest, monitoring
 from starmill.streaming.marts import maintain_mart
@@ -61,10 +62,13 @@ ANALYSES = {
         marts.title_metrics,
         marts.rejection_rate_by_segment,
         keys.misspelled_product_ids,
+        profiling.profile_silver,
         product_analytics.polarized_products,
         product_analytics.volume_rating_relation,
         product_analytics.confident_rejections,
         product_analytics.rejection_audit_reviews,
+        complaints.complaint_terms,
+        related.related_products,
         families.product_families,
         trends.rating_volatility,
         trends.rating_drops,
@@ -98,20 +102,46 @@ STREAMS: dict[str, Callable[[Stream], StreamingQuery]] = {
 }
 
 
-def upsert(spark: SparkSession, loads_path: str, silver_path: str, start_from: str | None = None) -> None:
-    """Merge Bronze loads into a versioned Silver table, in which each review keeps its newest version."""
-    if start_from:
-        refresh.upsert_silver(read_silver(spark, start_from), silver_path)
-    refresh.upsert_silver(loads_to_silver(read_loads(spark, loads_path)), silver_path)
+def cut_batches(spark: SparkSession, table_path: str, bronze_path: str, **layout: int | Sequence[str]) -> None:
+    """Cut a Parquet table into the numbered batches of a new Bronze store, along a unique order."""
+    if batches.stored_batches(spark, bronze_path):
+        raise FileExistsError(f"{bronze_path} holds batches already")
+    batches.write_batches(scan_table(spark, table_path), bronze_path, **layout)
+
+
+def upsert(spark: SparkSession, loads_path: str, silver_path: str) -> None:
+    """Merge Bronze loads into Silver, in which each review keeps its newest version."""
+    refresh.merge_loads(read_loads(spark, loads_path), silver_path)
+
 
+def propagate(spark: SparkSession, loads_path: str, silver_path: str, gold_root: str) -> None:
+    """Merge Bronze loads into Silver and carry the new and edited reviews into all three marts."""
+    propagation.propagate_loads(read_loads(spark, loads_path), silver_path, gold_root)
 
-def refresh_products(spark: SparkSession, loads_path: str, gold_root: str, start_from: str | None = None) -> None:
+
+def refresh_products(spark: SparkSession, loads_path: str, gold_root: str) -> None:
     """Add the Bronze loads that the product mart has not seen to it."""
-    if start_from:
-        refresh.start_product_mart(read_silver(spark, start_from), gold_root)
     refresh.refresh_product_mart(read_loads(spark, loads_path), gold_root)
 
 
+def record_history(spark: SparkSession, loads_path: str, history_path: str, start_from: str | None = None) -> None:
+    """Merge Bronze loads into the history of all reviews."""
+    if start_from:
+        history.record_history(read_silver(spark, start_from), history_path)
+    history.record_history(loads_to_silver(read_loads(spark, loads_path)), history_path)
+
+
+def as_of(spark: SparkSession, history_path: str, instant: dt.datetime) -> DataFrame:
+    """Show the reviews as they stood at an instant, which is in UTC unless it names its offset."""
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+    return history.reviews_as_of(history.read_history(spark, history_path), instant)
+
+
+def release_gold(spark: SparkSession, silver_path: str, serving_root: str) -> DataFrame:
+    """Build the marts as a new release, and serve them only if they pass the integrity checks."""
+    return release.release_marts(read_silver(spark, silver_path), serving_root).withColumnRenamed("accepted", "passed")
+
+
 def refresh_months(spark: SparkSession, loads_path: str, silver_path: str, gold_root: str) -> None:
     """Replace the months of the monthly mart that loads touch, from a Silver table that already holds them."""
     added = loads_to_silver(read_loads(spark, loads_path))
@@ -132,7 +162,7 @@ def publish_titles(spark: SparkSession, silver_path: str, url: str, table: str)
 def describe(spark: SparkSession, path: str) -> DataFrame:
     """List the columns and types of a stored table."""
     versioned = VersionedTable(spark, path, key=())
-    return structure.describe_table(versioned.snapshot() if versioned.latest_version() else scan_parquet(spark, path))
+    return structure.describe_table(versioned.snapshot() if versioned.latest_version() else scan_table(spark, path))
 
 
 def check_loads(spark: SparkSession, loads_path: str) -> DataFrame:
@@ -160,6 +190,12 @@ def quarantine(spark: SparkSession, silver_path: str, valid_path: str, quarantin
     rules.quarantine_reviews(read_silver(spark, silver_path), valid_path, quarantine_path)
 
 
+def trace(spark: SparkSession, bronze_path: str, silver_path: str, gold_root: str, report_path: str) -> DataFrame:
+    """Report what became of every landed line, and test the totals against Silver and the marts."""
+    fates = tracing.trace_lines(read_landed_lines(spark, bronze_path), report_path)
+    return tracing.check_line_totals(fates, read_silver(spark, silver_path), read_marts(spark, gold_root))
+
+
 def count_layers(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
     """Count the rows and ratings of Silver and of each mart."""
     return volumes.layer_volumes(read_silver(spark, silver_path), read_marts(spark, gold_root))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ast
 import json
+import re
 import sys
 
 import pyarrow as pa
@@ -19,6 +20,14 @@ NOT_AN_OBJECT = "not_an_object"
 PYTHON_LITERAL = "python_literal"
 UNREADABLE = "unreadable"
 
+# Parsers recurse, so a value that opens deeper than this is handed on as a string of its own JSON text.
+_PARSED_LEVELS = 100
+
+# An integer of more digits is beyond any column's type but double, and may be more than Python converts.
+_INTEGER_DIGITS = 40
+
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|(?P<opens>[\[{])|(?P<closes>[\]}])')
+
 # Shipping this module inside the task spares executors an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,8 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def reread(text: Column, record_type: T.DataType) -> Column:
     """A struct of the line's ``kind`` and, for objects and dict literals, ``json`` that fits ``record_type``.
 
-    Besides literals this settles valid JSON with repeated keys, values of an unexpected kind, or padding
-    that is not ASCII.
+    Besides literals this settles valid JSON with repeated keys, values of an unexpected kind, padding that
+    is not ASCII, or more levels or digits than Spark's parser takes.
     """
 
     def reread_batch(lines: pa.Array) -> pa.Array:
@@ -45,20 +54,55 @@ def _reread_line(line: bytes, record_type: T.DataType) -> tuple[str, str | None]
         if not text:
             return BLANK, None
         try:
-            kind, value = JSON_OBJECT, json.loads(text, parse_constant=_refuse_constant)
+            kind, value = JSON_OBJECT, _load_json(_quote_deep_values(text))
         except ValueError:
             kind, value = PYTHON_LITERAL, _dict_literal(text)
         return (kind, _to_json(_fit(value, record_type))) if isinstance(value, dict) else (NOT_AN_OBJECT, None)
-    except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
+    except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError):
         return UNREADABLE, None
 
 
+def _load_json(text: str) -> object:
+    return json.loads(text, parse_constant=_refuse_constant, parse_int=_parse_integer)
+
+
+def _parse_integer(digits: str) -> int | float:
+    return int(digits) if len(digits) <= _INTEGER_DIGITS else float(digits)
+
+
+def _quote_deep_values(text: str) -> str:
+    """JSON text with what lies below ``_PARSED_LEVELS`` in quotes. Each level is first checked on its own."""
+    if text.count("[") + text.count("{") <= _PARSED_LEVELS:
+        return text
+    starts, levels, read, result, copied = [], [[]], 0, [], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token["opens"]:
+            levels[-1] += [text[read : token.start()], " null "]
+            levels.append([])
+            starts.append(read := token.start())
+        elif token["closes"] and starts:
+            _load_json("".join(levels.pop()) + text[read : token.end()])
+            start, read = starts.pop(), token.end()
+            if len(starts) == _PARSED_LEVELS:
+                result += [text[copied:start], json.dumps(text[start:read])]
+                copied = read
+    if starts:
+        raise ValueError("a bracket is never closed")
+    return "".join(result) + text[copied:]
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
 def _dict_literal(text: str) -> dict:
-    tree = ast.parse(text, mode="eval")
+    try:
+        tree = ast.parse(text, mode="eval")
+    except MemoryError as error:
+        # This is also how the parser reports an expression that is too long a chain to be a literal.
+        if "too complex" not in str(error):
+            raise
+        raise SyntaxError(str(error)) from error
     has_call = "(" in text[1:] and any(isinstance(node, ast.Call) for node in ast.walk(tree))
     if has_call or not isinstance(tree.body, ast.Dict):
         raise ValueError("not a dict literal")

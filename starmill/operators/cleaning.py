@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from starmill import schemas
 from starmill.functions.parsing import text_to_date, text_to_int
+from starmill.operators.drift import union_batches
 
 # The key columns of the marts, and the Silver columns that stand in for them.
 KEY_SOURCES = {"asin": "product_id", "reviewerID": "customer_id"}
@@ -97,6 +98,18 @@ def canonical_keys(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(keys)
 
 
+def unite_layouts(layouts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all layouts of a table. One that lacks a key of the marts that others have gives its own id."""
+    everywhere = {name.lower() for rows in layouts for name in rows.columns}
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        lacking = everywhere - {name.lower() for name in rows.columns}
+        own_ids = {key: own for key, own in KEY_SOURCES.items() if key.lower() in lacking and own in rows.columns}
+        return rows.select("*", *(F.col(own).alias(key) for key, own in own_ids.items()))
+
+    return layouts[0] if len(layouts) == 1 else union_batches(*map(keyed, layouts))
+
+
 def add_calendar(reviews: DataFrame) -> DataFrame:
     """Add ``review_year`` and ``review_month``, null for an undated review."""
     return reviews.withColumns({"review_year": F.year("review_date"), "review_month": F.month("review_date")})

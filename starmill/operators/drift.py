@@ -31,22 +31,6 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, conformed)
 
 
-def conflicting_columns(left: T.StructType, right: T.StructType) -> list[str]:
-    """The shared columns whose types differ by more than further fields, so that no one scan can read both."""
-    others = {field.name.lower(): field.dataType for field in right}
-    return [field.name for field in left if _conflict(field.dataType, others.get(field.name.lower(), field.dataType))]
-
-
-def _conflict(left: T.DataType, right: T.DataType) -> bool:
-    match left, right:
-        case T.StructType(), T.StructType():
-            return bool(conflicting_columns(left, right))
-        case T.ArrayType(), T.ArrayType():
-            return _conflict(left.elementType, right.elementType)
-        case _:
-            return left != right
-
-
 def _common_type(left: T.DataType, right: T.DataType) -> T.DataType:
     match left, right:
         case _ if left == right:

@@ -19,6 +19,7 @@ from starmill import schemas
 from starmill.functions.arithmetic import rounded_mean
 from starmill.functions.ratings import REJECTION_THRESHOLD, is_rejection, rejection_pct
 from starmill.operators.cleaning import add_calendar, canonical_keys, dated_reviews
+from starmill.operators.drift import union_all
 
 MONTH_COLUMNS = ("review_year", "review_month")
 SEGMENT_DIMENSIONS = ("marketplace", "vine", "verified_purchase", "review_year")
@@ -83,10 +84,19 @@ def product_totals(products: DataFrame) -> DataFrame:
     )
 
 
+def exact_product_rows(totals: DataFrame) -> DataFrame:
+    """The product mart of totals per ``asin``, with the ``rejections`` that its rounded rate cannot give back."""
+    return with_product_figures(totals).select(*schemas.PRODUCT_METRICS.names, "rejections")
+
+
+def exact_product_metrics(reviews: DataFrame) -> DataFrame:
+    """The :func:`exact_product_rows` of reviews."""
+    return exact_product_rows(rating_totals(canonical_keys(reviews), ["asin"]))
+
+
 def product_metrics(reviews: DataFrame) -> DataFrame:
     """Per product: rating count, mean, sum, rejection rate, and first and last review date."""
-    totals = rating_totals(canonical_keys(reviews), ["asin"])
-    return with_product_figures(totals).select(*schemas.PRODUCT_METRICS.names)
+    return exact_product_metrics(reviews).drop("rejections")
 
 
 def monthly_product_metrics(reviews: DataFrame) -> DataFrame:
@@ -208,6 +218,12 @@ class Gold(NamedTuple):
     def by_mart(self) -> dict[Mart, DataFrame]:
         return dict(zip(MARTS, self))
 
+    def stacked(self) -> DataFrame:
+        """The rows of all three marts under their :func:`with_common_names`; a figure that one lacks is null."""
+        figures = ("ratings", "avg_rating", "sum_rating", "rejection_rate_pct", "first_date", "last_date")
+        rows = union_all(*(with_common_names(*mart) for mart in self.by_mart().items()))
+        return rows.select("mart", "entity_id", *MONTH_COLUMNS, *figures)
+
 
 def with_common_names(mart: Mart, rows: DataFrame) -> DataFrame:
     """Rows of a mart, labelled and under column names that all marts share, so that they can be stacked."""

@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.plans.gold import read_silver
 from starmill.sources import filesystem
-from starmill.sources.parquet import COMPRESSION, scan_parquet
+from starmill.sources.parquet import COMPRESSION, LAYOUTS, VERSIONS, scan_parquet
+from starmill.sources.scratch import scratch_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -24,8 +26,11 @@ def compact_table(
 
     The files cover disjoint ranges of ``cluster_by``, so a lookup opens few of them. The ranges are cut on
     each row's place in the source as well, which lets a very common value, even a mass of identical rows,
-    fill several files instead of one huge one.
+    fill several files instead of one huge one. Silver with several versions or layouts becomes a plain table.
     """
+    if filesystem.glob(spark, f"{source}/{{{VERSIONS},{LAYOUTS}}}"):
+        current, source = read_silver(spark, source), scratch_path(spark, "current")
+        current.write.parquet(source)
     rows = scan_parquet(spark, source, merge=True)
     files = max(1, math.ceil(filesystem.stored_bytes(spark, source) / file_bytes))
     (

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill import schemas
+from starmill.operators.drift import union_all
 from starmill.operators.numbering import number_rows
 from starmill.sources import batches, feed, filesystem, inference
 from starmill.sources.lines import RUN_COLUMNS, read_lines, read_text_evenly
 from starmill.sources.parquet import append_table, write_table
+from starmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,16 +26,20 @@ def split_feed(
     batch_rows: int = batches.BATCH_ROWS,
     first_batch: int = batches.FIRST_BATCH,
     line_ending: str | None = None,
+    maps: Collection[str] = (),
 ) -> DataFrame:
     """Cut the readable records of gzipped or plain feed files, in order, into numbered Parquet batches.
 
     Files are taken in the order of their names. Every key of the records becomes a column, under one schema
-    that is found over the whole feed, so the batches of a feed never disagree. Returns them as stored.
-    A further feed for the same store needs a ``first_batch`` beyond the stored ones, or it replaces them.
+    that is found over the whole feed, so the batches of a feed never disagree; ``maps`` names the objects whose
+    keys are data. Returns the new batches as stored. Bronze is never changed, so ``first_batch`` has to lie
+    beyond the batches that the store holds.
     """
+    if taken := [number for number, _ in batches.stored_batches(spark, bronze_path) if number >= first_batch]:
+        raise FileExistsError(f"{bronze_path} holds batches up to {taken[-1]}; start after them")
     lines = read_text_evenly(spark, feed_path, line_ending)
     records = number_rows(feed.accepted_records(lines), RUN_COLUMNS, "number")
-    schema = inference.infer_record_schema(records, reserved=batches.BATCH_COLUMNS)
+    schema = inference.infer_record_schema(records, batches.BATCH_COLUMNS, maps)
     batched = records.select(*batches.batch_columns(F.col("number"), batch_rows, first_batch), "record")
     stored = batches.store_batches(feed.apply_inferred_schema(batched, schema), bronze_path)
     return stored.where(F.col("batch_id") >= first_batch)
@@ -42,20 +50,16 @@ def quarantine_feed(spark: SparkSession, feed_path: str, quarantine_path: str) -
     return write_table(feed.rejected_lines(read_lines(spark, feed_path)), quarantine_path)
 
 
-def profile_feed(spark: SparkSession, feed_path: str, report_path: str) -> DataFrame:
+def profile_feed(spark: SparkSession, feed_path: str, report_path: str, maps: Collection[str] = ()) -> DataFrame:
     """Describe a feed that has no declared schema, and return the profile of its fields.
 
     The report folder gets that profile as ``fields``, and as ``schema.json`` a schema that reads all records.
     """
     records = feed.json_records(read_lines(spark, feed_path, numbered=False))
-    profile = write_table(inference.profile_fields(records), f"{report_path}/fields")
-    try:
-        record_type = inference.schema_of_profile(profile)
-    except inference.TooManyKeysError as error:
-        log.warning("%s, and can only be read as variants", error)
-        record_type = feed.ANY_RECORD
-    filesystem.write_note(spark, f"{report_path}/schema.json", record_type.json())
-    return profile
+    shapes = materialize(inference.value_shapes(records), "shapes")
+    schema = inference.schema_of_shapes(shapes, schemas.BRONZE_LINES.names, maps)
+    filesystem.write_note(spark, f"{report_path}/schema.json", schema.json())
+    return write_table(inference.profile_fields(shapes), f"{report_path}/fields")
 
 
 def append_batches(
@@ -64,17 +68,22 @@ def append_batches(
     silver_path: str,
     first: int = batches.FIRST_BATCH,
     last: int = batches.LAST_BATCH,
+    allow_gaps: bool = False,
 ) -> None:
-    """Append an inclusive range of batches to the Silver folder unchanged, in one scan and one write.
+    """Append an inclusive range of batches to the Silver folder unchanged, in one scan and write per layout.
 
-    At a missing batch the earlier ones are appended and :class:`MissingBatchError` is raised, so that the
-    run can go on from there. A range that is run twice is appended twice; the batch stream avoids that.
+    Unless ``allow_gaps`` is set, the batches before a missing one are appended and :class:`MissingBatchError`
+    is raised, so that the run can go on from there. A range that is run twice is appended twice; the batch
+    stream avoids that.
     """
     numbers = range(first, last + 1)
-    rows = batches.scan_batches(spark, bronze_path, numbers)
-    missing = batches.first_missing_batch(rows, numbers)
+    layouts = batches.batch_layouts(spark, bronze_path, numbers)
+    present = union_all(*(rows.select("batch_id") for rows in layouts))
+    missing = None if allow_gaps else batches.first_missing_batch(present, numbers)
+    if missing is not None:
+        layouts = batches.batch_layouts(spark, bronze_path, range(first, missing))
+    for rows in layouts:
+        append_table(rows, silver_path)
     if missing is not None:
-        append_table(rows.where(F.col("batch_id") < missing), silver_path)
         raise batches.MissingBatchError(missing)
-    append_table(rows, silver_path)
     log.info("appended batches %d to %d to %s", first, last, silver_path)

@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.cleaning import cast_integers, parse_review_date
-from starmill.operators.marts import Gold, rating_totals, with_product_figures
+from starmill.operators.cleaning import cast_integers, feed_to_silver, parse_review_date
+from starmill.operators.drift import union_all
+from starmill.operators.marts import (
+    MONTHLY,
+    PRODUCTS,
+    REVIEWERS,
+    Gold,
+    exact_product_metrics,
+    rating_totals,
+    with_product_figures,
+)
 from starmill.plans.silver import FEED_ROUTE
 from starmill.session import run_together
-from starmill.sources.gold import write_marts
-from starmill.sources.parquet import write_table
-from starmill.sources.versioned import read_current
+from starmill.sources import filesystem
+from starmill.sources.gold import mart_table, rejections_path, write_mart, write_marts
+from starmill.sources.parquet import table_layouts, write_table
+from starmill.sources.versioned import PLAIN, VersionedTable, read_current
 
 log = logging.getLogger(__name__)
 
+SILVER_KEY = ("review_id",)
+
+_SILVER_VERSION = "_SILVER_VERSION"
+
 
 class GoldRun(NamedTuple):
     """What the Gold job read and wrote."""
@@ -26,21 +41,63 @@ class GoldRun(NamedTuple):
     marts: Gold
 
 
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A Silver folder as a table whose reviews can be replaced."""
+    return VersionedTable(spark, path, SILVER_KEY)
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A Silver table, whether it was replaced, appended to or merged into."""
-    return read_current(spark, path, ["review_id"])
+    return read_current(spark, path, SILVER_KEY)
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_root: str) -> GoldRun:
     """Replace the product, monthly and reviewer marts from one Silver table.
 
-    Feed batches that were appended to Silver untyped have their rating and date typed on the way.
+    Feed batches that were appended to Silver untyped have their rating and date typed on the way. Beside the
+    marts goes what the incremental jobs start from: exact rejections, and the version and loads of Silver.
     """
-    silver = read_silver(spark, silver_path)
-    typed = parse_review_date(cast_integers(silver, ["star_rating"]))
-    silver_rows, marts = run_together(spark, silver.count, lambda: write_marts(typed, gold_root))
+    table, silver = silver_table(spark, silver_path), read_silver(spark, silver_path)
+    version = table.latest_version()
+    typed, loads = parse_review_date(cast_integers(silver, ["star_rating"])), table.loads() if version else []
+    silver_rows, marts = run_together(spark, silver.count, lambda: _store_marts(typed, gold_root, loads))
+    note_silver_version(spark, gold_root, version)
     log.info("built the marts in %s from %d Silver rows", gold_root, silver_rows)
-    return GoldRun(silver_rows, Gold(*marts))
+    return GoldRun(silver_rows, marts)
+
+
+def build_gold_from_batches(spark: SparkSession, silver_path: str, gold_root: str) -> Gold:
+    """Replace the marts from a folder of appended feed batches, each layout typed and cleaned as for Silver."""
+    return _store_marts(union_all(*map(feed_to_silver, table_layouts(spark, silver_path))), gold_root, loads=[])
+
+
+def note_silver_version(spark: SparkSession, gold_root: str, version: int) -> None:
+    """Record the version of Silver that all three marts reflect."""
+    filesystem.write_note(spark, f"{gold_root}/{_SILVER_VERSION}", str(version))
+
+
+def noted_silver_version(spark: SparkSession, gold_root: str) -> int:
+    """What :func:`note_silver_version` recorded. In doubt it is the first, which only costs repeated work."""
+    return int(filesystem.read_note(spark, f"{gold_root}/{_SILVER_VERSION}") or PLAIN)
+
+
+def _store_marts(reviews: DataFrame, gold_root: str, loads: list[int]) -> Gold:
+    products, others = run_together(
+        reviews.sparkSession,
+        lambda: store_product_mart(reviews, gold_root, loads),
+        lambda: write_marts(reviews, gold_root, (MONTHLY, REVIEWERS)),
+    )
+    return Gold(products, *others)
+
+
+def store_product_mart(reviews: DataFrame, gold_root: str, loads: Sequence[int] = ()) -> DataFrame:
+    """Replace the product mart so that it can be refreshed later. ``loads`` are those that ``reviews`` include."""
+    rows = exact_product_metrics(reviews)
+    stored = write_mart(PRODUCTS, rows.drop("rejections"), gold_root)
+    if loads:
+        mart_table(reviews.sparkSession, gold_root, PRODUCTS).declare_loads(loads)
+    write_table(rows.where(F.col("rejections") > 0).select("asin", "rejections"), rejections_path(gold_root))
+    return stored
 
 
 def build_route_summary(silver: DataFrame, path: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import month_index
 from starmill.operators import marts
 from starmill.operators.cleaning import loads_to_silver
-from starmill.operators.drift import union_all
-from starmill.plans import feed, gold, publish, refresh, silver, workflow
+from starmill.plans import feed, gold, history, propagation, publish, refresh, silver, workflow
+from starmill.quality import tracing
+from starmill.quality.rules import require_passed
 from starmill.sources.batches import MissingBatchError
-from starmill.sources.gold import read_mart, write_mart
+from starmill.sources.gold import read_mart, read_marts, write_mart
 from starmill.sources.jdbc import embedded_database
-from starmill.sources.parquet import read_reviews, read_table, scan_parquet, table_path
+from starmill.sources.parquet import read_reviews, read_table, scan_table, table_path, write_table
 from starmill.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,7 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the feed's records, their types and how often they are filled."""
-    profile = feed.profile_feed(spark, table_path(data_dir, "feed_lines"), scratch_path(spark, "profile"))
-    return profile.drop("shape")
+    return feed.profile_feed(spark, table_path(data_dir, "feed_lines"), scratch_path(spark, "profile"))
 
 
 def append_batch_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def append_batch_range(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.append_batches(spark, table_path(data_dir, "feed_batches"), folder)
     except MissingBatchError as error:
         log.error("appending stopped: %s", error)
-    return scan_parquet(spark, folder)
+    return scan_table(spark, folder)
 
 
 def batches_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +52,7 @@ def batches_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Gold job and return the stored rows of all three marts under common column names."""
-    run = gold.build_gold(spark, table_path(data_dir, "reviews"), scratch_path(spark, "gold"))
-    return union_all(*(marts.with_common_names(*stored) for stored in run.marts.by_mart().items())).select(
-        "mart",
-        "entity_id",
-        *marts.MONTH_COLUMNS,
-        "ratings",
-        "avg_rating",
-        "sum_rating",
-        "rejection_rate_pct",
-        "first_date",
-        "last_date",
-    )
+    return gold.build_gold(spark, table_path(data_dir, "reviews"), scratch_path(spark, "gold")).marts.stacked()
 
 
 def gold_from_both_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +71,46 @@ def run_raw_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver with one row per review after the new loads were merged into it."""
+    """Silver with one row per review after the new loads were merged into a copy of it."""
     table = scratch_path(spark, "silver")
-    refresh.upsert_silver(read_reviews(spark, data_dir), table)
-    refresh.upsert_silver(loads_to_silver(read_table(spark, data_dir, "bronze_reviews")), table)
+    write_table(read_reviews(spark, data_dir), table)
+    refresh.merge_loads(read_table(spark, data_dir, "bronze_reviews"), table)
     return gold.read_silver(spark, table)
 
 
+def propagate_review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three marts after the new loads were carried through a copy of Silver into them."""
+    layout = workflow.Layout(scratch_path(spark, "layers"))
+    write_table(read_reviews(spark, data_dir), layout.silver)
+    gold.build_gold(spark, layout.silver, layout.gold)
+    propagation.propagate_loads(read_table(spark, data_dir, "bronze_reviews"), layout.silver, layout.gold)
+    return read_marts(spark, layout.gold).stacked()
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review in Silver and the new loads, with the period in which it held."""
+    table = scratch_path(spark, "history")
+    history.record_history(read_reviews(spark, data_dir), table)
+    history.record_history(loads_to_silver(read_table(spark, data_dir, "bronze_reviews")), table)
+    return history.read_history(spark, table)
+
+
+def trace_lines_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered lines of each file met each fate. Totals that disagree with the layers are an error."""
+    layout = workflow.Layout(scratch_path(spark, "layers"))
+    reviews = silver.build_silver(spark, table_path(data_dir, "tsv_lines"), layout.silver)
+    stored = gold.build_gold(spark, layout.silver, layout.gold).marts
+    fates = tracing.trace_lines(read_table(spark, data_dir, "tsv_lines"), f"{layout.root}/trace")
+    require_passed(tracing.check_line_totals(fates, reviews, stored))
+    return fates
+
+
 def refresh_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product mart after the new loads were added to it."""
+    """The product mart of the Gold job after the new loads were added to it."""
     root = scratch_path(spark, "gold")
-    refresh.start_product_mart(read_reviews(spark, data_dir), root)
+    gold.store_product_mart(read_reviews(spark, data_dir), root)
     refresh.refresh_product_mart(read_table(spark, data_dir, "bronze_reviews"), root)
-    return read_mart(spark, root, marts.PRODUCTS).select(*marts.PRODUCTS.schema.names)
+    return read_mart(spark, root, marts.PRODUCTS)
 
 
 def refresh_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,53 +3,84 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.functions.dates import month_index
 from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys, loads_to_silver
+from starmill.operators.drift import union_all
 from starmill.operators.joins import with_keys
+from starmill.plans.gold import silver_table
+from starmill.quality.structure import has_columns
 from starmill.session import TIMESTAMP_STATISTICS, temporary_settings
 from starmill.sources import filesystem
-from starmill.sources.gold import mart_path, write_mart
-from starmill.sources.versioned import VersionedTable
+from starmill.sources.gold import mart_table, rejections_path, write_mart
+from starmill.sources.parquet import scan_parquet, write_table
+from starmill.sources.scratch import materialize
+from starmill.sources.versioned import PLAIN, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# With more separate spans of months than this, a date filter would be too long to help the scan.
+# With more separate spans of months than this, the scan is told only the first and the last date.
 _MAX_DATE_SPANS = 64
 
 
-def newest_versions(reviews: DataFrame, *last_resort: Column) -> DataFrame:
-    """One row per ``review_id``: the latest ingested, then the most voted on, then the greatest.
+def newest_versions(reviews: DataFrame, *last_resort: Column, per: Sequence[str] = ("review_id",)) -> DataFrame:
+    """One row per review, or ``per`` other columns: the latest ingested, then the most voted on, then the greatest.
 
     The order is total, so the winner does not depend on the order of arrival. Each task keeps only its own
     best row of an id before the shuffle, however often the id repeats.
     """
     leading = ["ingestion_timestamp", "total_votes"]
     others = [name for name in schemas.SILVER.names if name not in (*leading, "review_id")]
-    best_first = Window.partitionBy("review_id").orderBy(*map(F.desc_nulls_last, leading + others), *last_resort)
+    best_first = Window.partitionBy(*per).orderBy(*map(F.desc_nulls_last, leading + others), *last_resort)
     return reviews.withColumn("_age", F.row_number().over(best_first)).where(F.col("_age") == 1).drop("_age")
 
 
-def upsert_silver(reviews: DataFrame, silver_path: str) -> None:
-    """Merge Silver rows into a versioned Silver table, in which a ``review_id`` keeps its newest version.
+def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = ()) -> None:
+    """Merge Silver rows, those of ``loads``, into a Silver table, in which a ``review_id`` keeps its newest version.
 
-    Only rows that are new or newer are written, so a repeated load changes nothing.
+    Only rows that are new or newer are written, so a repeated load changes nothing. The first merge into a
+    table of the Silver job also settles the repeats that it holds, and lays it out in buckets of ids.
     """
-    table = VersionedTable(reviews.sparkSession, silver_path, ["review_id"])
+    table = silver_table(reviews.sparkSession, silver_path)
     offered = reviews.select(*schemas.SILVER.names)
-    winners = _improvements(table.read(), offered) if table.latest_version() else newest_versions(offered)
+    if not table.exists():
+        winners = newest_versions(offered)
+    elif table.latest_version() == PLAIN:
+        winners = _first_winners(table.read(), offered)
+    else:
+        winners = _improvements(table.read(), offered)
     with temporary_settings(table.spark, TIMESTAMP_STATISTICS):
-        table.upsert(winners)
+        table.upsert(winners, loads=loads)
+        if not table.is_bucketed():
+            table.fold()
+
+
+def merge_loads(loads: DataFrame, silver_path: str) -> None:
+    """Type Bronze loads and :func:`upsert_silver` them. Marts built from the table know that they hold them."""
+    upsert_silver(loads_to_silver(loads), silver_path, _load_ids(loads))
+
+
+def _load_ids(loads: DataFrame) -> set[int]:
+    return {row.load_id for row in loads.select("load_id").distinct().collect()}
+
+
+def _first_winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The newest version of each review that is offered, or stored more than once."""
+    if not has_columns(stored, schemas.SILVER):
+        raise ValueError("only a table with the columns and types of Silver can be merged into")
+    repeated = stored.groupBy("review_id").count().where(F.col("count") > 1).select("review_id")
+    contested = repeated.union(offered.select("review_id")).distinct()
+    return newest_versions(union_all(with_keys(stored, materialize(contested, "contested"), ["review_id"]), offered))
 
 
 def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -58,19 +89,20 @@ def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:
     oldest_offer = offered.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()[0]
     recent = stored.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer).cast("long")))
     rivals = with_keys(recent, offered.select("review_id").distinct(), ["review_id"])
-    contest = rivals.withColumn("_stored", F.lit(True)).unionByName(offered.withColumn("_stored", F.lit(False)))
+    contest = union_all(rivals.withColumn("_stored", F.lit(True)), offered.withColumn("_stored", F.lit(False)))
     return newest_versions(contest, F.desc("_stored")).where(~F.col("_stored")).drop("_stored")
 
 
-def start_product_mart(reviews: DataFrame, gold_root: str) -> None:
-    """Store the product mart of ``reviews`` in the form that :func:`refresh_product_mart` keeps up to date.
-
-    Next to the mart's columns it holds the exact number of rejections, so that rounding never accumulates.
-    """
-    table = _product_table(reviews, gold_root)
-    if table.latest_version():
-        raise FileExistsError(f"{table.path} has already been started")
-    table.upsert(_stored_product_rows(marts.rating_totals(canonical_keys(reviews), table.key)))
+def product_table(spark: SparkSession, gold_root: str) -> VersionedTable:
+    """The stored product mart, ready to be updated: with exact ``rejections``, so that rounding never accumulates."""
+    table = mart_table(spark, gold_root, marts.PRODUCTS)
+    if table.exists() and "rejections" not in table.read().columns:
+        if not filesystem.exists(spark, f"{rejections_path(gold_root)}/_SUCCESS"):
+            raise FileNotFoundError(f"{table.path} has no exact rejections; build it with the Gold job")
+        key = F.struct("asin").alias("key")
+        exact = scan_parquet(spark, rejections_path(gold_root)).select(key, "rejections")
+        table.replace(table.read().select("*", key).join(exact, "key", "left").drop("key").fillna({"rejections": 0}))
+    return table
 
 
 def refresh_product_mart(loads: DataFrame, gold_root: str) -> list[int]:
@@ -79,57 +111,54 @@ def refresh_product_mart(loads: DataFrame, gold_root: str) -> list[int]:
     Only the rows of the products that they touch are written. Each version has its own list of the loads
     applied, which takes effect with the version, so a stop at any point neither loses nor doubles a load.
     """
-    table = _product_table(loads, gold_root)
-    version = table.latest_version()
-    applied = json.loads(filesystem.read_note(table.spark, _ledger_path(table, version)) or "[]")
-    new = sorted({row.load_id for row in loads.select("load_id").distinct().collect()}.difference(applied))
+    table = product_table(loads.sparkSession, gold_root)
+    new = sorted(_load_ids(loads).difference(table.loads()))
     if new:
         added = canonical_keys(loads_to_silver(loads.where(F.col("load_id").isin(new))))
         totals = marts.rating_totals(added, table.key)
-        if version:
+        if table.exists():
             earlier = with_keys(marts.product_totals(table.read()), totals, table.key)
             totals = marts.merge_totals(totals.unionByName(earlier), table.key)
-        filesystem.write_note(table.spark, _ledger_path(table, version + 1), json.dumps(applied + new))
-        table.upsert(_stored_product_rows(totals), version + 1)
+        table.upsert(marts.exact_product_rows(totals), loads=new)
     log.info("applied loads %s to %s", new, table.path)
     return new
 
 
-def _product_table(rows: DataFrame, gold_root: str) -> VersionedTable:
-    return VersionedTable(rows.sparkSession, mart_path(gold_root, marts.PRODUCTS), marts.PRODUCTS.key)
+def refresh_months(silver: DataFrame, changed: DataFrame, gold_root: str) -> list[int]:
+    """Replace the folders of the monthly mart in which ``changed`` has rows, and return their month indexes.
 
-
-def _ledger_path(table: VersionedTable, version: int) -> str:
-    return f"{table.path}/_loads-{version:06d}.json"
-
-
-def _stored_product_rows(totals: DataFrame) -> DataFrame:
-    return marts.with_product_figures(totals).select(*schemas.PRODUCT_METRICS.names, "rejections")
-
-
-def refresh_months(silver: DataFrame, added: DataFrame, gold_root: str) -> list[int]:
-    """Replace the folders of the monthly mart in which ``added`` has rows, and return their month indexes.
-
-    ``silver`` is all reviews, the added ones included. The touched months are computed afresh from it, so
-    the refresh can be repeated, and a repeat repairs one that stopped halfway.
+    ``silver`` is all reviews as they are now. The touched months are computed afresh from it, so the refresh
+    can be repeated, and a repeat repairs one that stopped halfway. A month left without reviews is emptied.
     """
-    touched = added.select(month_index(F.col("review_date"))).dropna().distinct()
-    months = sorted(row[0] for row in touched.collect())
+    spark = silver.sparkSession
+    table = mart_table(spark, gold_root, marts.MONTHLY)
+    if table.latest_version():
+        raise FileExistsError(f"{table.path} belongs to a stream, which would hide the refreshed months")
+    months = _months_of(changed, F.col("review_date"))
     if months:
-        rows = marts.monthly_product_metrics(silver.where(_dated_in(months)))
+        rows = materialize(marts.monthly_product_metrics(silver.where(_dated_in(months))), "months")
         write_mart(marts.MONTHLY, rows, gold_root, keep_other_folders=True)
+        for month in set(months).difference(_months_of(rows, F.make_date(*marts.MONTH_COLUMNS, F.lit(1)))):
+            folder = f"{table.path}/review_year={month // 12}/review_month={month % 12 + 1}"
+            if filesystem.exists(spark, folder):
+                write_table(rows.drop(*marts.MONTH_COLUMNS).limit(0), folder)
     log.info("refreshed %d months in %s", len(months), gold_root)
     return months
 
 
+def _months_of(rows: DataFrame, date: Column) -> list[int]:
+    return sorted(row[0] for row in rows.select(month_index(date)).dropna().distinct().collect())
+
+
 def _dated_in(months: list[int]) -> Column:
     """Whether a review lies in one of the sorted months, stated as date ranges that a scan can skip by."""
     date = F.col("review_date")
     spans = [[month for _, month in span] for _, span in groupby(enumerate(months), lambda at: at[1] - at[0])]
     if len(spans) > _MAX_DATE_SPANS:
-        return month_index(date).isin(months)
+        spans = [months]
 
     def first_day(month: int) -> Column:
         return F.lit(dt.date(month // 12, month % 12 + 1, 1).isoformat()).cast("date")
 
-    return reduce(or_, (date.between(first_day(span[0]), F.last_day(first_day(span[-1]))) for span in spans))
+    in_spans = reduce(or_, (date.between(first_day(span[0]), F.last_day(first_day(span[-1]))) for span in spans))
+    return in_spans & month_index(date).isin(months)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from starmill import schemas
 from starmill.operators.cleaning import feed_to_silver, to_silver
 from starmill.operators.drift import union_all
-from starmill.sources.batches import scan_batches
+from starmill.sources.batches import batch_layouts
 from starmill.sources.bronze import read_fields
 from starmill.sources.feed import scan_json_lines
 from starmill.sources.parquet import write_table
@@ -40,7 +40,7 @@ def batches_to_silver(
     spark: SparkSession, batch_paths: Sequence[str], silver_path: str, at: dt.datetime | None = None
 ) -> DataFrame:
     """Replace Silver from feed batches of any layouts, so that the Gold job can use the feed route."""
-    layouts = (feed_to_silver(scan_batches(spark, path), at) for path in batch_paths)
+    layouts = (feed_to_silver(rows, at) for path in batch_paths for rows in batch_layouts(spark, path))
     return write_table(union_all(*layouts), silver_path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 _TEXT = T.StringType()
+_BYTES = T.BinaryType()
 _INT = T.IntegerType()
 _LONG = T.LongType()
 _DOUBLE = T.DoubleType()
@@ -45,6 +46,7 @@ _TYPED = _UNTYPED | dict.fromkeys(INTEGER_COLUMNS, _INT) | {"review_date": _DATE
 BRONZE = _struct(**_UNTYPED)
 BRONZE_LINES = _struct(load_id=_LONG, source_file=_TEXT, line_no=_LONG, line_text=_TEXT)
 BRONZE_LOADS = _struct(**_UNTYPED, load_id=_LONG, landed_at=_INSTANT)
+ARCHIVE = _struct(source_file=_TEXT, byte_count=_LONG, checksum=_TEXT, content=_BYTES, load_id=_LONG, part=_TEXT)
 
 FEED_RECORD = _struct(
     review_id=_TEXT,

@@ -51,6 +51,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str | None]) -> SparkSession:
+    """A further session with the settings of ``spark`` but for ``changes``, in which None stands for the default."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(changes)).items() - other.conf.getAll.items():
+        if value is None:
+            other.conf.unset(name)
+        else:
+            other.conf.set(name, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.arithmetic import quotient
-from starmill.operators.drift import union_batches
+from starmill.operators.drift import union_all, union_batches
 from starmill.operators.numbering import number_by
 from starmill.sources import filesystem
-from starmill.sources.parquet import COMPRESSION, scan_parquet
+from starmill.sources.parquet import COMPRESSION, layout_name, scan_parquet, table_layouts
 
 # Records per batch, and the range of batches that is appended to Silver by default.
 BATCH_ROWS = 100_000
@@ -22,7 +23,7 @@ LAST_BATCH = 89
 BATCH_COLUMNS = ("batch_id", "record_no")
 
 # A batch is a folder such as batch_id=7, or a single file such as batch_007.parquet.
-_BATCH_NAME = r".*/batch_(?:id=)?([0-9]+)(?:\.parquet)?(?:/[^/]*)?$"
+_BATCH_NAME = r".*/batch_(?:id=)?(-?[0-9]+)(?:\.parquet)?(?:/[^/]*)?$"
 
 
 class MissingBatchError(Exception):
@@ -62,33 +63,52 @@ def write_batches(
     return store_batches(batched, path)
 
 
-def scan_batches(spark: SparkSession, path: str, numbers: range | None = None) -> DataFrame:
-    """Read the batches that exist, or those of them in ``numbers``, each layout with its stored schema.
+def stored_batches(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The number and path of each batch folder or file of a store, in order."""
+    named = ((re.search(_BATCH_NAME, part), part) for part in filesystem.glob(spark, f"{path}/batch_*"))
+    return sorted((int(match[1]), part) for match, part in named if match)
+
+
+def batch_layouts(spark: SparkSession, path: str, numbers: range | None = None) -> list[DataFrame]:
+    """The batches that exist, or those of them in ``numbers``, as one table for each stored layout.
 
     ``path`` holds numbered folders or files, or is one table with a ``batch_id`` column.
     """
-    named = ((re.search(_BATCH_NAME, part), part) for part in filesystem.glob(spark, f"{path}/batch_*"))
-    stored = sorted((int(match[1]), part) for match, part in named if match)
-    if stored:
+    if stored := stored_batches(spark, path):
         wanted = [part for number, part in stored if numbers is None or number in numbers]
-        batches = union_batches(*_read_layouts(spark, wanted or [stored[0][1]]))
+        layouts = read_by_layout(spark, wanted or [stored[0][1]])
     else:
-        batches = scan_parquet(spark, path)
+        layouts = table_layouts(spark, path)
     if numbers is None:
-        return batches
-    return batches.where((F.col("batch_id") >= numbers.start) & (F.col("batch_id") < numbers.stop))
+        return layouts
+    return [rows.where(F.col("batch_id").between(numbers.start, numbers.stop - 1)) for rows in layouts]
+
+
+def scan_batches(spark: SparkSession, path: str, numbers: range | None = None) -> DataFrame:
+    """The :func:`batch_layouts` as one table, with columns matched by name and widened where types differ."""
+    return union_batches(*batch_layouts(spark, path, numbers))
+
+
+def read_by_layout(spark: SparkSession, parts: Sequence[str]) -> list[DataFrame]:
+    """Read batch files or folders with their stored types. Neighbours that only add columns share a layout."""
+    layouts = defaultdict(list)
+    for rows in _read_in_few_scans(spark, parts):
+        layouts[layout_name(rows.schema)].append(rows)
+    return [union_all(*scans) for scans in layouts.values()]
 
 
-def _read_layouts(spark: SparkSession, parts: list[str]) -> list[DataFrame]:
-    """Read batches in few scans: one if their schemas merge, else each half on its own."""
+def _read_in_few_scans(spark: SparkSession, parts: Sequence[str]) -> list[DataFrame]:
+    """One scan if the schemas merge, else each half on its own, down to the single files of a batch."""
     try:
         rows = spark.read.parquet(*parts, mergeSchema=True)
     except Exception as error:
-        if len(parts) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        parts = parts if len(parts) > 1 else filesystem.glob(spark, f"{parts[0]}/*.parquet")
+        if len(parts) < 2 or "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         middle = len(parts) // 2
-        return _read_layouts(spark, parts[:middle]) + _read_layouts(spark, parts[middle:])
-    return [rows.withColumn("batch_id", batch_id_from_path())]
+        return _read_in_few_scans(spark, parts[:middle]) + _read_in_few_scans(spark, parts[middle:])
+    own_number = ["batch_id"] if "batch_id" in rows.columns else []
+    return [rows.withColumn("batch_id", F.coalesce(batch_id_from_path(), *own_number))]
 
 
 def batch_id_from_path() -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,24 +35,25 @@ def landed_loads(spark: SparkSession, store: str) -> list[int]:
     return sorted(map(_load_of, filesystem.glob(spark, f"{store}/load_id=*")))
 
 
-def land_loads(rows: DataFrame, store: str, skip_landed: bool = False) -> list[int]:
+def land_loads(rows: DataFrame, store: str, skip_landed: bool = False, subfolders: Sequence[str] = ()) -> list[int]:
     """Store each ``load_id`` of ``rows`` unchanged in a folder of its own, and return the numbers landed.
 
     An offer that includes a landed load is refused as a whole, unless ``skip_landed`` lets the others go on.
+    ``subfolders`` are columns by which a load's folder is divided further.
     """
     is_landed = F.col("load_id").isin(landed_loads(rows.sparkSession, store))
     if skip_landed:
-        return _store_loads(rows.where(~is_landed), store)
+        return _store_loads(rows.where(~is_landed), store, subfolders)
     if repeated := rows.where(is_landed).select("load_id").distinct().collect():
         raise LoadAlreadyLandedError(row.load_id for row in repeated)
-    return _store_loads(rows, store)
+    return _store_loads(rows, store, subfolders)
 
 
-def _store_loads(rows: DataFrame, store: str) -> list[int]:
+def _store_loads(rows: DataFrame, store: str, subfolders: Sequence[str] = ()) -> list[int]:
     """Write to a hidden folder and rename each load into place, so that it appears whole or not at all."""
     spark = rows.sparkSession
     with filesystem.temporary_folder(spark, store, "_landing") as landing:
-        rows.write.partitionBy("load_id").parquet(f"{landing.path}/loads", compression=COMPRESSION)
+        rows.write.partitionBy("load_id", *subfolders).parquet(f"{landing.path}/loads", compression=COMPRESSION)
         new = landed_loads(spark, f"{landing.path}/loads")
         for load_id in new:
             landing.publish(f"loads/load_id={load_id}", f"{store}/load_id={load_id}")
@@ -61,11 +62,17 @@ def _store_loads(rows: DataFrame, store: str) -> list[int]:
 
 
 def land_raw(
-    spark: SparkSession, source: str, store: str, load_id: int | None = None, skip_landed: bool = False
+    spark: SparkSession,
+    source: str,
+    store: str,
+    load_id: int | None = None,
+    skip_landed: bool = False,
+    line_ending: str | None = None,
 ) -> list[int]:
     """Land delivered text line by line, without parsing it and without touching the source.
 
     ``source`` is text files that make up the load ``load_id``, or a table of lines that names its loads.
+    A lone carriage return stays inside its line, unless it is the ``line_ending``.
     """
     if load_id is None:
         lines = read_lines(spark, source, numbered=False)
@@ -76,16 +83,16 @@ def land_raw(
         if skip_landed:
             return []
         raise LoadAlreadyLandedError([load_id])
-    lines = read_lines(spark, source).withColumn("load_id", F.lit(load_id).cast("long"))
+    lines = read_lines(spark, source, line_ending=line_ending).withColumn("load_id", F.lit(load_id).cast("long"))
     return _store_loads(lines.select(*schemas.BRONZE_LINES.names), store)
 
 
-def land_fields(spark: SparkSession, source: str, store: str, load_id: int) -> None:
+def land_fields(spark: SparkSession, source: str, store: str, load_id: int, **options: str) -> None:
     """Land tab-separated files as one load of untyped fields, the form that streams and refreshes read."""
     if load_id in landed_loads(spark, store):
         raise LoadAlreadyLandedError([load_id])
     delivery = {"load_id": F.lit(load_id).cast("long"), "landed_at": F.current_timestamp()}
-    _store_loads(scan_tsv(spark, source).withColumns(delivery), store)
+    _store_loads(scan_tsv(spark, source, **options).withColumns(delivery), store)
 
 
 def read_loads(spark: SparkSession, path: str) -> DataFrame:

@@ -56,7 +56,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def apply_inferred_schema(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace the variant ``record`` by the columns of a schema that was inferred from these very records."""
-    return _unpack(records.withColumn("record", F.col("record").cast(keyed_type(schema)).cast(schema)))
+    # Parsing takes time for the keys that a record has, where a cast would search it for every column.
+    return _unpack(records.withColumn("record", F.from_json(F.to_json("record"), keyed_type(schema)).cast(schema)))
 
 
 def scan_json_lines(
@@ -128,8 +129,6 @@ def _records(lines: DataFrame, record_type: T.DataType, wanted: Column) -> DataF
 
 
 def _unpack(records: DataFrame) -> DataFrame:
-    fields = (
-        F.col("record")[field.name].alias(field.name, metadata=field.metadata)
-        for field in records.schema["record"].dataType
-    )
+    # One generator, unlike an expression per field, keeps the plan small however many fields there are.
+    fields = [F.inline(F.array("record"))] if records.schema["record"].dataType.fields else []
     return records.select(*(name for name in records.columns if name != "record"), *fields)

@@ -16,6 +16,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _resolve(spark, path)
@@ -44,6 +50,20 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return search(system.globStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[str, dict[str, int]]:
+    """The full name of a folder, or of a file's folder, with its last slash, and the data files' sizes by the rest."""
+    system, location = _resolve(spark, path)
+    top = system.getFileStatus(location)
+    folder = (top.getPath().getParent() if top.isFile() else top.getPath()).toString().rstrip("/") + "/"
+    sizes, files = {}, system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toString().removeprefix(folder)
+        if not any(part.startswith(("_", ".")) for part in name.split("/")):
+            sizes[name] = status.getLen()
+    return folder, sizes
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under a path."""
     system, location = _resolve(spark, path)

@@ -6,10 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.marts import MARTS, Gold, Mart
+from starmill.operators.marts import MARTS, PRODUCTS, Gold, Mart
 from starmill.session import run_together
+from starmill.sources import filesystem
 from starmill.sources.parquet import write_partitioned, write_table
-from starmill.sources.versioned import read_current
+from starmill.sources.versioned import VersionedTable, read_current
+
+# The marker of a release that passed its checks.
+ACCEPTED = "_ACCEPTED"
+
+_RELEASES = "releases"
 
 
 def mart_path(root: str, mart: Mart) -> str:
@@ -17,6 +23,32 @@ def mart_path(root: str, mart: Mart) -> str:
     return f"{root}/{mart.name}"
 
 
+def mart_table(spark: SparkSession, root: str, mart: Mart) -> VersionedTable:
+    """A stored mart as a table whose rows can be replaced."""
+    return VersionedTable(spark, mart_path(root, mart), mart.key)
+
+
+def rejections_path(root: str) -> str:
+    """Where the product mart keeps its exact numbers of rejections. Whatever replaces the mart removes them too."""
+    return f"{mart_path(root, PRODUCTS)}/_exact/rejections"
+
+
+def release_path(root: str, number: int) -> str:
+    """The Gold root of one release under a serving root."""
+    return f"{root}/{_RELEASES}/{number:06d}"
+
+
+def last_release(spark: SparkSession, root: str) -> int:
+    """The highest release that was begun, or 0."""
+    return max((int(path.split("/")[-1]) for path in filesystem.glob(spark, f"{root}/{_RELEASES}/[0-9]*")), default=0)
+
+
+def served_release(spark: SparkSession, root: str) -> int:
+    """The highest release that was accepted, or 0."""
+    markers = filesystem.glob(spark, f"{root}/{_RELEASES}/*/{ACCEPTED}")
+    return max((int(marker.split("/")[-2]) for marker in markers), default=0)
+
+
 def write_mart(mart: Mart, rows: DataFrame, root: str, keep_other_folders: bool = False) -> DataFrame:
     """Replace a stored mart, or only its folders for which there are rows, and return it as read back."""
     path = mart_path(root, mart)
@@ -35,15 +67,22 @@ def write_marts(reviews: DataFrame, root: str, marts: tuple[Mart, ...] = MARTS)
 
 
 def read_mart(spark: SparkSession, root: str, mart: Mart) -> DataFrame:
-    """A stored mart, with year and month recovered from its folders."""
-    return read_current(spark, mart_path(root, mart), mart.key, mart.schema if mart.folders else None)
+    """A stored mart, with year and month recovered from its folders. A serving root gives that of its release."""
+    path = mart_path(_served_root(spark, root), mart)
+    return read_current(spark, path, mart.key, mart.schema if mart.folders else None).drop("rejections")
 
 
 def read_marts(spark: SparkSession, root: str) -> Gold:
-    """The three stored marts."""
+    """The three stored marts, all of one release if ``root`` is a serving root."""
+    root = _served_root(spark, root)
     return Gold(*(read_mart(spark, root, mart) for mart in MARTS))
 
 
+def _served_root(spark: SparkSession, root: str) -> str:
+    number = served_release(spark, root)
+    return release_path(root, number) if number else root
+
+
 def register_marts(spark: SparkSession, root: str) -> Gold:
     """Expose the stored marts to SQL as ``v_products``, ``v_monthly`` and ``v_reviewers``, and return them."""
     for mart, rows in read_marts(spark, root).by_mart().items():

@@ -1,26 +1,32 @@
-"""Finding the columns and types of a record feed over all of its records."""
+"""Finding the columns and types of a record feed over all of its records.
+
+Records are first reduced to the distinct shapes of their values, and those to rows of a path and a kind of
+value. Only these rows are combined, so no aggregate grows with the number of keys.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from itertools import accumulate
+import sys
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass, field
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill.functions.records import RECORD_KEY
-from starmill.sources.scratch import materialize
-
-# A feed with more top-level keys than this uses them as data, and cannot be a table of columns.
-MAX_COLUMNS = 10_000
 
-# Values nested deeper than this stay variants. As columns they would let a single line stall the job.
-MAX_DEPTH = 12
+# Spark walks a schema by recursion, which a few hundred levels overflow. What lies deeper than this is kept
+# whole as a variant, in its place; all that lies above it keeps its type.
+TYPED_LEVELS = 32
 
-# Spark's names for the types of JSON values, and the names under which they are reported.
-_FIELD_TYPES = {
+# Spark's names for the kinds of JSON values, and the names under which they are reported.
+_KINDS = {
+    "STRING": "string",
     "BOOLEAN": "boolean",
     "BIGINT": "long",
     "DECIMAL": "double",
@@ -28,91 +34,132 @@ _FIELD_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+_SCALARS = {"string": T.StringType(), "boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
 
+# The parts of a shape such as OBJECT<a: ARRAY<BIGINT>, `b c`: DECIMAL(2,1)>.
+_SHAPE_PART = re.compile(r"(?P<key>(?:`[^`]*`)+|\w+): |(?P<kind>[A-Z]+)(?P<opens><)?|>")
 
-class TooManyKeysError(ValueError):
-    """The records have more different keys than a table can have columns."""
+# A path is the keys that lead to a value, with None for any element of an array or map.
+KeyPath = tuple[str | None, ...]
 
+# Shipping this module inside the task spares executors an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def profile_fields(records: DataFrame) -> DataFrame:
-    """One row per top-level key: its ``field_type``, its nested ``shape`` and how many records fill it.
 
-    Longs and doubles together are doubles. Any other mix, or a key that is always null, is a string.
-    """
-    per_key = materialize(_per_key(records), "keys")
-    all_records = per_key.agg(F.sum("opened_records")).first()[0] or 0
-    names = F.create_map(*(F.lit(name) for pair in _FIELD_TYPES.items() for name in pair))
-    field_type = F.try_element_at(names, F.regexp_extract("shape", "[A-Z]+", 0))
-    return per_key.dropna(subset="field_name").select(
-        "field_name",
-        F.coalesce(field_type, F.lit("string")).alias("field_type"),
-        "filled_records",
-        (all_records - F.col("filled_records")).alias("null_records"),
-        "shape",
-    )
-
-
-def _per_key(records: DataFrame) -> DataFrame:
+def value_shapes(records: DataFrame) -> DataFrame:
+    """Per top-level ``field_name`` and ``shape`` of its value: the ``filled_records`` and ``opened_records``."""
     members = records.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("record").outer()))
     # Each record has one first member, or one null member if it is empty, so the same pass counts records.
-    return members.groupBy(F.col("key").alias("field_name")).agg(
-        F.schema_of_variant_agg("value").alias("shape"),
+    return members.groupBy(F.col("key").alias("field_name"), F.schema_of_variant("value").alias("shape")).agg(
         F.count_if(~F.is_variant_null("value")).alias("filled_records"),
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("opened_records"),
     )
 
 
-def schema_of_profile(profile: DataFrame, reserved: Iterable[str] = ()) -> T.StructType:
-    """The schema, nested fields included, under which all profiled records can be read and stored.
+def profile_fields(shapes: DataFrame) -> DataFrame:
+    """One row per top-level key of stored :func:`value_shapes`: its ``field_type`` and how many records fill it.
 
-    A value of mixed kinds stays a variant, so nothing is lost. A key that clashes with a ``reserved`` name,
-    or with another key but for case, gets a numbered column that remembers the key in its metadata.
+    Longs and doubles together are doubles. Any other mix, or a key that is always null, is a string.
     """
-    fields = profile.select("field_name", "shape").take(MAX_COLUMNS + 1)
-    if len(fields) > MAX_COLUMNS:
-        raise TooManyKeysError(f"the records have more than {MAX_COLUMNS} different keys")
-    return _storable_struct({field.field_name: _parse_shape(field.shape) for field in fields}, reserved)
-
+    all_records = shapes.agg(F.sum("opened_records")).first()[0] or 0
+    names = F.create_map(*(F.lit(name) for pair in _KINDS.items() for name in pair))
+    kinds = F.sort_array(F.collect_set(F.try_element_at(names, F.regexp_extract("shape", "[A-Z]+", 0))))
+    shared = F.when((F.size(kinds) == 1) | (kinds == F.lit(["double", "long"])), F.get(kinds, 0))
+    return (
+        shapes.dropna(subset="field_name")
+        .groupBy("field_name")
+        .agg(shared.otherwise("string").alias("field_type"), F.sum("filled_records").alias("filled_records"))
+        .withColumn("null_records", all_records - F.col("filled_records"))
+    )
 
-def infer_record_schema(records: DataFrame, reserved: Iterable[str] = ()) -> T.StructType:
-    """The schema of all ``records``, from one pass; see :func:`schema_of_profile`."""
-    return schema_of_profile(_per_key(records).dropna(subset="field_name"), reserved)
 
+def schema_of_shapes(shapes: DataFrame, reserved: Iterable[str] = (), maps: Collection[str] = ()) -> T.StructType:
+    """The schema, nested fields included, under which all records with these shapes can be read and stored.
 
-def _parse_shape(shape: str) -> T.DataType:
-    brackets = re.findall(r"`[^`]*`|([<>])", shape)
-    if max(accumulate({"<": 1, ">": -1}.get(bracket, 0) for bracket in brackets), default=0) > MAX_DEPTH:
-        return T.VariantType()
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape)
-    return T.DataType.fromDDL(ddl)
+    A value of mixed kinds stays a variant, so nothing is lost. A key that clashes with a ``reserved`` name,
+    or with another key but for case, gets a numbered column that remembers the key in its metadata.
 
+    ``maps`` names, with dots between the keys, the objects whose keys are data, such as the ids of voters.
+    They become maps. Any other object gets a field for every key that occurs.
+    """
 
-def _storable(data_type: T.DataType) -> T.DataType:
-    match data_type:
-        case T.NullType():
+    def list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"path": pa.list_(pa.string()), "kind": pa.string()})
+        for batch in batches:
+            found = {pair for row in batch.to_pylist() for pair in _paths(row["field_name"], row["shape"], maps)}
+            yield pa.RecordBatch.from_pylist([{"path": path, "kind": kind} for path, kind in found], schema)
+
+    paths = shapes.select("field_name", "shape").dropna().mapInArrow(list_paths, "path array<string>, kind string")
+    record = _Place()
+    for path, kind in paths.distinct().collect():
+        place = record
+        for key in path:
+            place = place.members[key]
+        place.kinds.add(kind)
+    return _struct_of(record, reserved)
+
+
+def infer_record_schema(records: DataFrame, reserved: Iterable[str] = (), maps: Collection[str] = ()) -> T.StructType:
+    """The schema of all ``records``, from one pass; see :func:`schema_of_shapes`."""
+    return schema_of_shapes(value_shapes(records), reserved, maps)
+
+
+@dataclass
+class _Place:
+    """The kinds of value found at one path, and the places below it."""
+
+    kinds: set[str] = field(default_factory=set)
+    members: dict[str | None, _Place] = field(default_factory=lambda: defaultdict(_Place))
+
+
+def _paths(key: str, shape: str, maps: Collection[str]) -> Iterator[tuple[KeyPath, str]]:
+    path, containers = [key], []
+    for part in _SHAPE_PART.finditer(shape):
+        if name := part["key"]:
+            unquoted = name[1:-1].replace("``", "`") if name.startswith("`") else name
+            path[-1] = None if containers[-1] == "map" else unquoted
+        elif part["kind"]:
+            kind = "null" if part["kind"] == "VOID" else _KINDS.get(part["kind"], "variant")
+            if kind == "object" and ".".join(name for name in path if name is not None) in maps:
+                kind = "map" if containers[-1:] != ["map"] else kind
+            if len(path) <= TYPED_LEVELS:
+                yield tuple(path), "variant" if part["opens"] and len(path) == TYPED_LEVELS else kind
+            if part["opens"]:
+                path.append(None)
+                containers.append(kind)
+        else:
+            path.pop()
+            containers.pop()
+
+
+def _type_of(place: _Place) -> T.DataType:
+    match sorted(place.kinds - {"null"}):
+        case []:
             return T.StringType()
-        case T.DecimalType():
+        case ["double", "long"]:
             return T.DoubleType()
-        case T.ArrayType():
-            return T.ArrayType(_storable(data_type.elementType))
-        case T.StructType(fields=[]):
-            return T.VariantType()
-        case T.StructType():
-            return _storable_struct({field.name: field.dataType for field in data_type})
+        case ["array"]:
+            return T.ArrayType(_type_of(place.members[None]))
+        case ["map"]:
+            return T.MapType(T.StringType(), _type_of(place.members[None]))
+        case ["object"] if place.members:
+            return _struct_of(place)
+        case [kind] if kind in _SCALARS:
+            return _SCALARS[kind]
         case _:
-            return data_type
+            return T.VariantType()
 
 
-def _storable_struct(types: dict[str, T.DataType], reserved: Iterable[str] = ()) -> T.StructType:
+def _struct_of(place: _Place, reserved: Iterable[str] = ()) -> T.StructType:
     taken = {"", *(name.lower() for name in reserved)}
     fields = []
     # Of keys that differ only in case, the one in lower case comes first and keeps its name.
-    for key in sorted(types, key=lambda key: (key.lower(), key.swapcase())):
+    for key in sorted(place.members, key=lambda key: (key.lower(), key.swapcase())):
         name, attempt = key, 1
         while name.lower() in taken:
             attempt += 1
             name = f"{key}_{attempt}"
         taken.add(name.lower())
         metadata = None if name == key else {RECORD_KEY: key}
-        fields.append(T.StructField(name, _storable(types[key]), metadata=metadata))
+        fields.append(T.StructField(name, _type_of(place.members[key]), metadata=metadata))
     return T.StructType(fields)

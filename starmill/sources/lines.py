@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.numbering import number_rows
-from starmill.session import shuffle_partitions
+from starmill.session import session_with, shuffle_partitions
 from starmill.sources.parquet import is_parquet, scan_parquet
 
 # The columns that identify a run of consecutive lines and put the runs in order.
@@ -14,6 +14,9 @@ RUN_COLUMNS = ("source_file", "block_start", "run")
 
 _RUN_BITS = 16
 
+# The bits of a row's id in which Spark counts the rows of its task.
+_ROW_IN_TASK = 2**33 - 1
+
 # A gzipped file up to this size is no more work than one split of a plain file.
 _ARCHIVE_BYTES_PER_TASK = 32 * 1024 * 1024
 
@@ -21,20 +24,36 @@ _ARCHIVE_BYTES_PER_TASK = 32 * 1024 * 1024
 def read_text(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
     """The lines of UTF-8 files as ``line_text``, in runs of at most 2**16 and with a ``position`` in them.
 
-    Lines end at LF, CR or both unless ``line_ending`` says otherwise.
+    Lines end at a line feed, with or without a carriage return before it, or else exactly at ``line_ending``.
     """
     return (
-        spark.read.text(path, lineSep=line_ending, recursiveFileLookup=True)
+        _scan_text(spark, path, line_ending)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
+            _line_text(line_ending),
         )
         .withColumn("run", F.shiftright("position", _RUN_BITS))
     )
 
 
+def read_headed_text(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
+    """The ``line_text`` of :func:`read_text`, with a ``line_no`` of 1 for each file's first line and else null.
+
+    This takes one scan and no shuffle. No two files share a task, so a first line is the first row of a task
+    that starts at byte 0.
+    """
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    one_file_per_task = {"spark.sql.files.openCostInBytes": split_bytes, "spark.sql.files.maxPartitionNum": None}
+    # A scan is cut into tasks by the settings of the session that made it, whichever session runs it.
+    text = _scan_text(session_with(spark, one_file_per_task), path, line_ending)
+    opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    line_no = F.when(opens_task & (F.col("_metadata.file_block_start") == 0), 1)
+    own = spark.sql("SELECT 0 AS line_no, '' AS line_text LIMIT 0")
+    return own.union(text.select(line_no, _line_text(line_ending)))
+
+
 def read_text_evenly(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
     """The runs of :func:`read_text`, each whole and in order, shared out evenly among tasks.
 
@@ -50,7 +69,7 @@ def read_text_evenly(spark: SparkSession, path: str, line_ending: str | None = N
     return lines.drop("position")
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, numbered: bool = True, line_ending: str | None = None) -> DataFrame:
     """A table of lines as stored, or text files as ``source_file``, ``line_no`` and ``line_text``.
 
     Numbering files costs one intermediate table, which also lets many tasks go on with what a single
@@ -58,8 +77,18 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     """
     if is_parquet(spark, path):
         return scan_parquet(spark, path)
-    lines = read_text(spark, path)
+    lines = read_text(spark, path, line_ending)
     if not numbered:
         return lines.select("source_file", "line_text")
     lines = number_rows(lines, RUN_COLUMNS, "line_no", restart_by=["source_file"])
     return lines.select("source_file", "line_no", "line_text")
+
+
+def _scan_text(spark: SparkSession, path: str, line_ending: str | None) -> DataFrame:
+    return spark.read.text(path, lineSep=line_ending or "\n", recursiveFileLookup=True)
+
+
+def _line_text(line_ending: str | None) -> Column:
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return (line if line_ending else without_return).alias("line_text")

@@ -1,19 +1,33 @@
-"""Plain and partitioned Parquet tables."""
+"""Plain, partitioned and bucketed Parquet tables, and tables that were appended to in several layouts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmill.functions.names import quoted
-from starmill.operators.drift import conflicting_columns
-from starmill.session import shuffle_partitions
+from starmill.operators.cleaning import unite_layouts
+from starmill.session import shuffle_partitions, temporary_settings
 from starmill.sources import filesystem
 
 COMPRESSION = "snappy"
 
+# Folders inside a table that a plain scan passes over: its rows in other layouts, and its later versions.
+LAYOUTS = "_layouts"
+VERSIONS = "_versions"
+
+# The column of the folders in which a stream keeps its micro-batches apart.
+MICRO_BATCH = "micro_batch"
+
+# Holds the number of buckets, and the columns, for which a table without rows has no file.
+_BUCKETS = "_BUCKETS"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -53,14 +67,70 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_table(rows: DataFrame, path: str) -> None:
-    """Add rows to a table, keeping what it holds. Rows whose types would make it unreadable are refused."""
-    if filesystem.exists(rows.sparkSession, f"{path}/_spark_metadata"):
-        raise FileExistsError(f"{path} belongs to a stream, whose log would hide the added rows")
-    if stored_file := filesystem.first_data_file(rows.sparkSession, path):
-        stored = scan_parquet(rows.sparkSession, stored_file).schema
-        if conflicts := conflicting_columns(stored, rows.schema):
-            raise ValueError(f"{path} stores {', '.join(conflicts)} with another type")
-    rows.write.mode("append").parquet(path, compression=COMPRESSION)
+    """Add rows to a table, keeping what it holds. Their columns and types are stored as they are."""
+    for folder, owner in (("_spark_metadata", "a stream"), (f"{MICRO_BATCH}=*", "a stream"), (VERSIONS, "upserts")):
+        if filesystem.glob(rows.sparkSession, f"{path}/{folder}"):
+            raise FileExistsError(f"{path} belongs to {owner}, which would hide the added rows")
+    rows.write.mode("append").parquet(layout_folder(rows, path), compression=COMPRESSION)
+
+
+def layout_name(schema: T.StructType) -> str:
+    """A name that schemas share if they have the same columns and types, in any order."""
+    columns = sorted((field.name, field.dataType.simpleString()) for field in schema)
+    return hashlib.sha256(repr(columns).encode()).hexdigest()[:16]
+
+
+def layout_folder(rows: DataFrame, path: str) -> str:
+    """Where a table keeps rows like these: its first layout in the folder itself, and each other in one of its own."""
+    spark, name = rows.sparkSession, layout_name(rows.schema)
+    stored_file = filesystem.first_data_file(spark, path)
+    is_first = not stored_file or layout_name(scan_parquet(spark, stored_file).schema) == name
+    return path if is_first else f"{path}/{LAYOUTS}/{name}"
+
+
+def table_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The rows of a table, one DataFrame for each layout, with its stored columns and types."""
+    others = [part for part in filesystem.glob(spark, f"{path}/{LAYOUTS}/*") if filesystem.first_data_file(spark, part)]
+    return [scan_parquet(spark, folder).drop(MICRO_BATCH) for folder in (path, *others)]
+
+
+def scan_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table, with every column of every layout."""
+    return unite_layouts(table_layouts(spark, path))
+
+
+def write_bucketed(rows: DataFrame, path: str, by: str, min_buckets: int = 1) -> DataFrame:
+    """Replace a table with one file per hash bucket of the column ``by``, and return it as read back."""
+    spark = rows.sparkSession
+    buckets = max(min_buckets, shuffle_partitions(spark))
+    with _passing_table_name(spark) as name:
+        writer = rows.repartition(buckets, by).write.bucketBy(buckets, by).option("compression", COMPRESSION)
+        writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(spark, path))
+    filesystem.write_note(spark, f"{path}/{_BUCKETS}", json.dumps([buckets, rows.schema.toNullable().toDDL()]))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def scan_bucketed(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """Read what :func:`write_bucketed` wrote, so that a join on ``by`` does not shuffle it."""
+    buckets, columns = json.loads(filesystem.read_note(spark, f"{path}/{_BUCKETS}"))
+    location = filesystem.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({quoted(by)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name).alias("bucketed")
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+    name = f"spark_catalog.default.starmill_{uuid.uuid4().hex}"
+    try:
+        with temporary_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1)}):
+            yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def write_partitioned(

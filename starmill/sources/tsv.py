@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
-from starmill.functions.names import quoted
+from starmill.sources.lines import read_headed_text
 from starmill.sources.parquet import is_parquet, scan_parquet
 
-_DELIVERY_FORMAT = {
-    "sep": "\t",
-    "encoding": "UTF-8",
-    "mode": "PERMISSIVE",
-    # The default, a backslash, would vanish from the end of an unclosed quote. U+FFFE never occurs in text.
-    "escape": "\ufffe",
-    # At the default limit, a single long text full of stray tabs would stop the whole job.
-    "maxColumns": "250000",
-}
-
 # Quotes are doubled and a backslash is an ordinary character. The fixed line ending keeps the carriage
 # returns inside values from being translated.
 _EXPORT_FORMAT = {
@@ -40,39 +31,83 @@ _EXPORT_ROWS_PER_FILE = 500_000
 
 
 def scan_tsv(
-    spark: SparkSession, path: str, schema: T.StructType | None = schemas.BRONZE, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = schemas.BRONZE,
+    line_ending: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read delivered files, or a Bronze store of their lines, as text columns.
 
-    Headers and blank lines are skipped; in a file, a line of nothing but control characters is blank too.
-    Fields are taken by position: missing and empty ones are null and extra ones are dropped. A quoted field
-    may hold tabs but never spans lines, so an unclosed quote spoils only its own line.
-
-    With ``schema=None`` the column names come from the header. ``options`` are Spark CSV options, for example
-    ``quote=""`` to treat quotes as ordinary characters, or an ``escape`` character.
+    Each file's first line and lines of only spaces and tabs are skipped. The others are cut by
+    :func:`split_fields`, to which the ``options`` go. With ``schema=None`` the column names come from the header.
     """
     if is_parquet(spark, path):
         return split_lines(scan_parquet(spark, path), schema, **options)
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **{**_DELIVERY_FORMAT, **options})
-    return _blank_open_quotes(reader.csv(path, schema), options)
+    return split_lines(read_headed_text(spark, path, line_ending), schema, **options)
 
 
 def split_lines(lines: DataFrame, schema: T.StructType | None = schemas.BRONZE, **options: str) -> DataFrame:
     """Split rows of ``line_no`` and ``line_text`` into the fields that :func:`scan_tsv` gives."""
-    is_header = F.col("line_no") == 1
-    if schema is None:
-        header = lines.where(is_header).first()
-        schema = _text_schema(header.line_text.split("\t")) if header else schemas.BRONZE
-    fields = F.from_csv("line_text", schema.toDDL(), {**_DELIVERY_FORMAT, **options})
-    data = lines.where(~is_header & F.col("line_text").rlike(r"[^ \t]"))
-    # A generator keeps later filters from being pushed below it, where they would split each line again.
-    return _blank_open_quotes(data.select(F.inline(F.array(fields))), options)
+    names = schema.names if schema else _header_names(lines.where(is_header()), options)
+    return split_fields(lines.where(~is_header() & ~is_blank()), names, **options)
+
+
+def is_header() -> Column:
+    """Whether a line is the first of its file."""
+    return F.col("line_no").eqNullSafe(1)
+
 
+def is_blank() -> Column:
+    """Whether a line has nothing but spaces and tabs."""
+    return F.btrim("line_text", F.lit(" \t")) == ""
 
-def _blank_open_quotes(fields: DataFrame, options: dict[str, str]) -> DataFrame:
-    """A quote that opens at the very end of a line starts an empty field; Spark returns the quote itself."""
-    quote = F.lit(options.get("quote", '"'))
-    return fields.select(*(F.nullif(F.col(quoted(name)), quote).alias(name) for name in fields.columns))
+
+def split_fields(
+    lines: DataFrame, names: Sequence[str], quote: str = '"', escape: str = "", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``keep`` and the tab-separated fields of each ``line_text``, by position.
+
+    Missing and empty fields are null, extra ones are dropped, and nothing is trimmed. A ``quote`` matters only
+    at the start of a field, which is then:
+
+    - the text up to the next quote, tabs included, if that stands before a tab or the end of the line;
+    - the rest of the line, if no quote follows;
+    - otherwise all of it, quotes kept, up to the first tab after that next quote.
+
+    With ``quote=""`` quotes are ordinary characters. Inside quotes, ``escape`` makes a quote or itself ordinary.
+    """
+    line, mark, escaper = F.col("line_text"), re.escape(quote), re.escape(escape)
+    inside = f"(?:{escaper}[{mark}{escaper}]|[^{mark}])*+" if escape else f"[^{mark}]*+"
+    fields = F.split(line, "\t", len(names) + 1)
+    if quote:
+        pattern = F.lit(f"\t({mark}{inside}(?:{mark}[^\t]*)?|[^\t]*)")
+        has_quoted = line.startswith(quote) | line.contains(f"\t{quote}")
+        fields = F.when(has_quoted, F.regexp_extract_all(F.concat(F.lit("\t"), line), pattern, 1)).otherwise(fields)
+
+    def unquoted(field: Column) -> Column:
+        enclosed = rf"\A{mark}({inside}){mark}?\z"
+        content = F.regexp_extract(field, enclosed, 1)
+        if escape:
+            content = F.regexp_replace(content, f"{escaper}([{mark}{escaper}])", "$1")
+        return F.when(field.startswith(quote) & field.rlike(enclosed), content).otherwise(field)
+
+    # A generator keeps later filters from being pushed below it, where they would split each line again.
+    values = F.explode(F.array(F.transform(F.slice(fields, 1, len(names)), unquoted) if quote else fields))
+    columns = (F.nullif(F.get("_fields", at), F.lit("")).alias(name) for at, name in enumerate(names))
+    return lines.select(*keep, values.alias("_fields")).select(*keep, *columns)
+
+
+def _header_names(headers: DataFrame, options: dict[str, str]) -> Sequence[str]:
+    """The names in one header. An empty or repeated one is numbered by its position."""
+    header = headers.select("line_text").first()
+    if header is None:
+        return schemas.REVIEW_COLUMNS
+    places = [f"_c{at}" for at in range(header.line_text.count("\t") + 1)]
+    line = headers.sparkSession.range(1).select(F.lit(header.line_text).alias("line_text"))
+    names = [name or place for name, place in zip(split_fields(line, places, **options).first(), places)]
+    lowered = [name.lower() for name in names]
+    return [name if lowered.count(name.lower()) == 1 else f"{name}{at}" for at, name in enumerate(names)]
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:

@@ -1,8 +1,10 @@
-"""Keyed Parquet tables that take inserts and updates without ever becoming unreadable."""
+"""Keyed Parquet tables that take inserts, updates and deletions without ever becoming unreadable."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmill.operators.joins import without_keys
+from starmill.operators.drift import union_all
 from starmill.sources import filesystem
-from starmill.sources.parquet import scan_parquet, write_table
+from starmill.sources.parquet import VERSIONS, scan_bucketed, scan_parquet, scan_table, write_bucketed, write_table
+
+# The version of a table as a batch job left it.
+PLAIN = 0
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _COMMITTED = "_COMMITTED"
+_LOADS = "_LOADS"
+
+# Stored beside the table's own columns. Inside the struct, a null key is hashed and matched like any other.
+_KEY = "_key"
+_DELETED = "_deleted"
+
+_BUCKET_BYTES = 128 * 1024 * 1024
 
 
 class _Part(NamedTuple):
@@ -33,6 +45,9 @@ class VersionedTable:
     An upsert writes only its own rows, to a new numbered folder that counts once its marker exists. A
     stopped writer therefore leaves the earlier version in force. There is one writer at a time.
 
+    A plain table at ``path`` is the first snapshot, and a batch job that replaces it ends all versions. Later
+    snapshots are bucketed by the key, so reading one with its changes shuffles only the changed keys.
+
     Every ``fold_every`` upserts the changes are folded into a new snapshot, provided that they have grown to
     ``fold_share`` of its size or to ``max_changes`` folders. A huge table is thus not rewritten for a few rows.
     """
@@ -44,40 +59,84 @@ class VersionedTable:
     fold_share: float = 0.2
     max_changes: int = 512
 
+    def exists(self) -> bool:
+        """Whether there is a plain table or a committed version."""
+        return bool(self._parts())
+
     def latest_version(self) -> int:
-        """The number of the last committed version, counted from 1; 0 for a table never written."""
-        return max((part.version for part in self._committed()), default=0)
+        """The number of the last committed version, counted from 1; ``PLAIN`` if there is none."""
+        return max((part.version for part in self._committed()), default=PLAIN)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         parts = self._parts(version)
         if not parts:
-            raise FileNotFoundError(f"no committed version in {self.path}")
-        snapshot = scan_parquet(self.spark, self._folder(parts[0]))
-        if len(parts) == 1:
-            return snapshot
-        changes = self.spark.read.schema(snapshot.schema).parquet(*map(self._folder, parts[1:]))
-        latest = changes if len(parts) == 2 else self._last_of_each_key(changes)
-        return without_keys(snapshot, changes, self.key).unionByName(latest)
+            raise FileNotFoundError(f"{self.path} holds no table")
+        snapshot = self._read_snapshot(parts[0])
+        if len(parts) > 1:
+            changes = self._read_changes(parts[1:])
+            latest = changes if len(parts) == 2 else self._last_of_each_key(changes)
+            unchanged = snapshot.join(changes.select(_KEY), _KEY, "left_anti")
+            snapshot = union_all(unchanged, latest.where(~F.col(_DELETED)).drop(_DELETED))
+        return snapshot.drop(_KEY)
 
     def snapshot(self) -> DataFrame:
         """The latest full snapshot without the changes made since, which is enough to learn the columns."""
-        return scan_parquet(self.spark, self._folder(self._parts()[0]))
+        part = self._parts()[0]
+        return scan_table(self.spark, self.path) if part.version == PLAIN else self._read_snapshot(part).drop(_KEY)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def changes_since(self, version: int) -> DataFrame:
+        """Every row that a later upsert wrote, whether or not it still holds. There must be such an upsert."""
+        later = [part for part in self._committed() if part.version > version and part.kind == _CHANGES]
+        return self._read_changes(later).drop(_KEY, _DELETED)
+
+    def loads(self, version: int | None = None) -> list[int]:
+        """The Bronze loads that the table is known to include."""
+        parts = self._parts(version)
+        return json.loads(parts and filesystem.read_note(self.spark, f"{self._folder(parts[-1])}/{_LOADS}") or "[]")
+
+    def declare_loads(self, loads: Iterable[int]) -> None:
+        """Record the loads that the plain table includes."""
+        filesystem.write_note(self.spark, f"{self.path}/{_LOADS}", json.dumps(sorted(loads)))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        deleted: DataFrame | None = None,
+        loads: Iterable[int] = (),
+    ) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored.
 
-        A caller that numbers the versions itself can repeat the last upsert without applying it twice.
+        In the same step the keys ``deleted`` go, and ``loads`` count as included. A caller that numbers the
+        versions itself can repeat the last upsert without applying it twice.
         """
         version = version or self.latest_version() + 1
+        loads = sorted({*self.loads(version - 1), *loads})
         if not self._parts(version - 1):
-            if filesystem.glob(self.spark, f"{self.path}/{{*.parquet,*=*}}"):
-                raise FileExistsError(f"{self.path} holds a plain table, which versions would hide")
-            return self._commit(rows, _Part(version, _SNAPSHOT))
-        stored = self._commit(rows, _Part(version, _CHANGES))
+            return self._write_snapshot(rows, version, loads).drop(_KEY)
+
+        part, changes = _Part(version, _CHANGES), rows.withColumn(_DELETED, F.lit(False))
+        if deleted is not None:
+            changes = union_all(changes, deleted.select(*self.key, F.lit(True).alias(_DELETED)))
+        stored = write_table(self._keyed(changes), self._folder(part))
+        self._commit(part, loads)
         if self._is_worth_folding(*self._parts(version)):
-            self._commit(self.read(version), _Part(version, _SNAPSHOT))
-        return stored
+            self.fold()
+        return stored.where(~F.col(_DELETED)).drop(_KEY, _DELETED)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of the next version. They may be computed from the current one."""
+        self._write_snapshot(rows, self.latest_version() + 1, self.loads())
+
+    def fold(self) -> None:
+        """Store the latest version as a bucketed snapshot, if it has changes."""
+        if len(self._parts()) > 1:
+            self._write_snapshot(self.read(), self.latest_version(), self.loads())
+
+    def is_bucketed(self) -> bool:
+        """Whether a snapshot has taken the place of the plain table."""
+        return any(part.kind == _SNAPSHOT for part in self._committed())
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer needs, for the storage's retention rules to expire."""
@@ -85,40 +144,65 @@ class VersionedTable:
         return [self._folder(part) for part in self._committed() if part not in needed]
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.kind}-{part.version:09d}"
+        return self.path if part.version == PLAIN else f"{self.path}/{VERSIONS}/{part.kind}-{part.version:09d}"
 
     def _committed(self) -> list[_Part]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/{_COMMITTED}")
+        markers = filesystem.glob(self.spark, f"{self.path}/{VERSIONS}/*/{_COMMITTED}")
         names = (marker.split("/")[-2].split("-") for marker in markers)
         return sorted(_Part(int(version), kind) for kind, version in names)
 
     def _parts(self, version: int | None = None) -> list[_Part]:
         """The snapshot and the later changes that make up a version, oldest first."""
         parts = [part for part in self._committed() if version is None or part.version <= version]
-        snapshots = [at for at, part in enumerate(parts) if part.kind == _SNAPSHOT]
-        return parts[snapshots[-1] :] if snapshots else []
+        if snapshots := [at for at, part in enumerate(parts) if part.kind == _SNAPSHOT]:
+            return parts[snapshots[-1] :]
+        return [_Part(PLAIN, _SNAPSHOT), *parts] if filesystem.first_data_file(self.spark, self.path) else []
+
+    def _sizes(self, parts: Iterable[_Part]) -> list[int]:
+        sizes = {part: filesystem.stored_bytes(self.spark, self._folder(part)) for part in parts}
+        # The folder of a plain table also holds its changes.
+        return [2 * size - sum(sizes.values()) if part.version == PLAIN else size for part, size in sizes.items()]
 
     def _is_worth_folding(self, snapshot: _Part, *changes: _Part) -> bool:
         if not changes or len(changes) % self.fold_every:
             return False
-        base, *added = (filesystem.stored_bytes(self.spark, self._folder(part)) for part in (snapshot, *changes))
+        base, *added = self._sizes([snapshot, *changes])
         return sum(added) >= self.fold_share * base or len(changes) >= self.max_changes
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.struct(*self.key))
+
+    def _read_snapshot(self, part: _Part) -> DataFrame:
+        if part.version == PLAIN:
+            return self._keyed(scan_table(self.spark, self.path))
+        return scan_bucketed(self.spark, self._folder(part), _KEY)
+
+    def _read_changes(self, parts: Iterable[_Part]) -> DataFrame:
+        return self.spark.read.parquet(*map(self._folder, parts))
+
     def _last_of_each_key(self, changes: DataFrame) -> DataFrame:
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_folder"))
+        newest_first = Window.partitionBy(_KEY).orderBy(F.desc("_folder"))
         aged = changes.withColumn("_folder", folder).withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_folder", "_age")
 
-    def _commit(self, rows: DataFrame, part: _Part) -> DataFrame:
-        stored = write_table(rows, self._folder(part))
-        filesystem.write_note(self.spark, f"{self._folder(part)}/{_COMMITTED}")
+    def _write_snapshot(self, rows: DataFrame, version: int, loads: list[int]) -> DataFrame:
+        part, buckets = _Part(version, _SNAPSHOT), math.ceil(sum(self._sizes(self._parts())) / _BUCKET_BYTES)
+        stored = write_bucketed(self._keyed(rows), self._folder(part), _KEY, buckets)
+        self._commit(part, loads)
         return stored
 
+    def _commit(self, part: _Part, loads: list[int]) -> None:
+        if loads:
+            filesystem.write_note(self.spark, f"{self._folder(part)}/{_LOADS}", json.dumps(loads))
+        filesystem.write_note(self.spark, f"{self._folder(part)}/{_COMMITTED}")
+
 
 def read_current(
     spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a table whether a batch job replaced it or incremental jobs keep it as a versioned table."""
+    """Read a table whether batch jobs wrote it or incremental jobs keep it as a versioned table."""
     table = VersionedTable(spark, path, key)
-    return table.read() if table.latest_version() else scan_parquet(spark, path, schema)
+    if table.latest_version():
+        return table.read()
+    return scan_parquet(spark, path, schema) if schema else scan_table(spark, path)

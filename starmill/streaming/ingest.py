@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill import schemas
-from starmill.operators.cleaning import to_silver
-from starmill.sources.batches import batch_id_from_path, scan_batches
+from starmill.operators.cleaning import drop_missing_ids, to_silver
+from starmill.operators.drift import union_all
+from starmill.sources.batches import batch_id_from_path, read_by_layout
+from starmill.sources.parquet import layout_folder
 from starmill.streaming.runner import Stream
 
 DELIVERED_FIELDS = ("customer_id", "product_id", "star_rating", "review_date")
@@ -20,9 +22,18 @@ DELIVERED_FIELDS = ("customer_id", "product_id", "star_rating", "review_date")
 def ingest_new_batches(stream: Stream, schema: T.StructType | None = None) -> StreamingQuery:
     """Append the Bronze batches that the checkpoint has not seen to the Silver folder, unchanged.
 
-    Without a declared ``schema`` that of the batches already stored is used.
+    A declared ``schema`` has to fit all batches. Without one the stream follows only the names of the files,
+    and stores each layout with its own columns and types, so that it goes on when the layout changes.
     """
-    batches = stream.read(schema or scan_batches(stream.spark, stream.source).schema, "batch_id")
+
+    def append_layouts(files: DataFrame, number: int) -> None:
+        paths = sorted(file.path for file in files.collect())
+        for rows in read_by_layout(files.sparkSession, paths) if paths else ():
+            stream.append_batch(rows, number, layout_folder(rows, stream.target))
+
+    if schema is None:
+        return stream.each_batch(stream.read_file_names(), append_layouts)
+    batches = stream.read(schema, "batch_id")
     return stream.append(batches.withColumn("batch_id", F.coalesce("batch_id", batch_id_from_path())))
 
 
@@ -34,22 +45,17 @@ def bronze_to_silver(stream: Stream) -> StreamingQuery:
 def distinct_reviews(stream: Stream, fields: Sequence[str] = DELIVERED_FIELDS) -> StreamingQuery:
     """Append each ``review_id`` once, with the ``load_id`` and ``fields`` of its first delivery.
 
-    Dropping duplicates would keep an arbitrary row when one micro-batch holds several loads. Instead the
-    state keeps each id's earliest row and the times of the first and last micro-batch that held it; the id
-    is new while those are the same. Repeats of an id are combined before the shuffle.
+    The state holds no review, only each id with the times of the first and last micro-batch that had it; the
+    id is new while those are the same. Its earliest delivery is then picked from that micro-batch, which may
+    hold several loads. Both steps combine the repeats of an id before they shuffle.
     """
-    deliveries = (
-        stream.read_loads(whole=True)
-        .where(F.col("review_id").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("review_id")
-        .agg(
-            F.min(F.struct("load_id", *fields)).alias("earliest"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-    def append_new(touched: DataFrame, number: int) -> None:
-        stream.append_batch(touched.where("is_new").select("review_id", "earliest.*"), number)
-
-    return stream.each_batch(deliveries, append_new, large_state=True)
+    loads = drop_missing_ids(stream.read_loads(whole=True))
+    sightings = loads.select("review_id", F.current_timestamp().alias("batch_time")).groupBy("review_id")
+    ids = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    deliveries = loads.select("review_id", F.struct("load_id", *fields).alias("delivery"))
+
+    def append_new(both: DataFrame, number: int) -> None:
+        reviews = both.groupBy("review_id").agg(F.bool_or("is_new").alias("is_new"), F.min("delivery").alias("first"))
+        stream.append_batch(reviews.where("is_new").select("review_id", "first.*"), number)
+
+    return stream.each_batch(union_all(ids, deliveries), append_new, large_state=True)

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starmill import schemas
 from starmill.functions.names import quoted
 from starmill.session import temporary_settings
 from starmill.sources import filesystem
-from starmill.sources.parquet import COMPRESSION, write_table
+from starmill.sources.parquet import COMPRESSION, MICRO_BATCH, VERSIONS, write_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 # State that never expires outgrows the heap. RocksDB keeps it on disk and checkpoints only the changes.
 # Counting its rows for the progress report would cost a lookup on every write.
 _LARGE_STATE_SETTINGS = {
@@ -45,11 +47,12 @@ class Stream:
         """The source as a stream of Parquet files that lie in one folder per value of ``folder_column``."""
         # A batch delivers the folder column last, also if there was no folder yet when the stream started.
         stored = T.StructType(sorted(schema, key=lambda field: field.name == folder_column))
-        # Progress is kept by file name; a file with an old modification time is as new as any other.
-        reader = self.spark.readStream.schema(stored).option("maxFileAge", "36500d")
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.source).select(*map(quoted, schema.names))
+        return self._reader(stored).parquet(self.source).select(*map(quoted, schema.names))
+
+    def read_file_names(self) -> DataFrame:
+        """The ``path`` of each file of the source, as a stream that does not open them."""
+        files = self._reader(_FILE_SCHEMA).load(self.source, "binaryFile", recursiveFileLookup=True)
+        return files.select("path")
 
     def read_loads(self, whole: bool = False) -> DataFrame:
         """The source as a stream of Bronze loads; ``whole`` is for jobs that cannot take a load in pieces."""
@@ -75,14 +78,20 @@ class Stream:
         with temporary_settings(self.spark, _LARGE_STATE_SETTINGS if use_rocksdb else {}):
             return self._start(writer)
 
-    def append_batch(self, rows: DataFrame, number: int) -> None:
-        """Append to the target in a folder of the micro-batch's own, which a repeat replaces."""
-        write_table(rows, f"{self.target}/micro_batch={number}")
+    def append_batch(self, rows: DataFrame, number: int, table: str | None = None) -> None:
+        """Append to the target, or a ``table`` in it, in a folder of the micro-batch's own that a repeat replaces."""
+        write_table(rows, f"{table or self.target}/{MICRO_BATCH}={number}")
+
+    def _reader(self, schema: T.StructType | str) -> DataStreamReader:
+        # Progress is kept by file name; a file with an old modification time is as new as any other.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         # Micro-batches are numbered from the start again, so they would replace or hide what is there.
         is_new = not filesystem.exists(self.spark, f"{self.checkpoint}/metadata")
-        if is_new and filesystem.first_data_file(self.spark, self.target):
+        folders = (self.target, f"{self.target}/{VERSIONS}/*")
+        if is_new and any(filesystem.first_data_file(self.spark, folder) for folder in folders):
             raise FileExistsError(f"{self.target} is not empty, and {self.checkpoint} holds no progress to resume")
         filesystem.make_folder(self.spark, self.target)
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,7 +12,6 @@ from starmill.plans import feed, gold, queries, silver
 from starmill.session import temporary_settings
 from starmill.sources.batches import MissingBatchError, store_batches
 from starmill.sources.feed import scan_json_lines
-from starmill.sources.inference import MAX_COLUMNS, TooManyKeysError
 from starmill.sqltext import load_sql
 from tests.helpers import assert_matches_sql, assert_rows, data_folder, table, write_lines
 
@@ -69,19 +68,43 @@ def test_the_delivered_schema_reads_every_record_without_loss(spark, tmp_path):
     assert list(map(json.loads, read.toJSON().collect())) == records
 
 
-def test_a_very_deeply_nested_value_is_kept_whole(spark, tmp_path):
-    deep = "[" * 300 + "]" * 300
-    stored = feed.split_feed(spark, write_lines(tmp_path / "feed.gz", [f'{{"deep": {deep}}}']), str(tmp_path / "out"))
-    assert_rows(stored.selectExpr("to_json(deep)"), [(deep,)])
+@pytest.mark.parametrize("depth", [300, 990, 1_200, 50_000])
+def test_a_very_deeply_nested_value_is_kept_whole_beside_typed_ones(spark, tmp_path, depth):
+    deep = "[" * depth + "7" + "]" * depth
+    line = f'{{"asin": "a", "e": {{"n": 1, "deep": {deep}}}}}'
+    path = write_lines(tmp_path / "feed.gz", [line, line.replace("7", "7,")])
+    stored = feed.split_feed(spark, path, str(tmp_path / "out"))
+    assert_rows(stored.selectExpr("asin", "e.n", """replace(to_json(e.deep), '"')"""), [("a", 1, deep)])
+    assert_rows(feed.quarantine_feed(spark, path, str(tmp_path / "skipped")).select("line_no"), [(2,)])
 
 
-def test_a_feed_that_uses_keys_as_data_is_profiled_but_not_cut_into_columns(spark, tmp_path):
-    path = write_lines(tmp_path / "feed.json", (json.dumps({f"key{n}": n}) for n in range(MAX_COLUMNS + 1)))
-    profile = feed.profile_feed(spark, path, str(tmp_path / "report"))
-    assert_rows(profile.groupBy("field_type", "null_records").count(), [("long", MAX_COLUMNS, MAX_COLUMNS + 1)])
-    assert json.loads((tmp_path / "report" / "schema.json").read_text()) == "variant"
-    with pytest.raises(TooManyKeysError):
-        feed.split_feed(spark, path, str(tmp_path / "batches"))
+def test_a_record_with_an_integer_of_thousands_of_digits_is_stored(spark, tmp_path):
+    path = write_lines(tmp_path / "feed.gz", [f'{{"asin": "a", "n": {"9" * 5_000}}}'])
+    assert_rows(feed.split_feed(spark, path, str(tmp_path / "out")), [(1, 1, "a", float("inf"))])
+
+
+def test_a_record_with_ten_thousand_keys_is_stored(spark, tmp_path):
+    path = write_lines(tmp_path / "feed.json", [json.dumps({f"key{n}": n for n in range(10_001)}), "{}"])
+    stored = feed.split_feed(spark, path, str(tmp_path / "batches"))
+    assert len(stored.columns) == 10_003
+    assert_rows(stored.select("key0", "key10000"), [(0, 10_000), (None, None)])
+
+
+def test_an_object_whose_keys_are_data_can_be_declared_a_map(spark, tmp_path):
+    records = ({"e": {"voters": {f"u{n}": {"up": n}}}} for n in range(999))
+    path = write_lines(tmp_path / "feed.json", map(json.dumps, records))
+    stored = feed.split_feed(spark, path, str(tmp_path / "batches"), maps=["e.voters"])
+    assert dict(stored.dtypes)["e"] == "struct<voters:map<string,struct<up:bigint>>>"
+    assert stored.where("e.voters[concat('u', record_no - 1)].up = record_no - 1").count() == 999
+
+
+def test_a_second_feed_never_replaces_or_returns_the_batches_of_the_first(spark, tmp_path):
+    store = str(tmp_path / "out")
+    feed.split_feed(spark, write_lines(tmp_path / "long.gz", ['{"n": 1}'] * 3), store, batch_rows=1)
+    short = write_lines(tmp_path / "short.gz", ['{"n": 2}'])
+    with pytest.raises(FileExistsError, match="up to 3"):
+        feed.split_feed(spark, short, store)
+    assert_rows(feed.split_feed(spark, short, store, first_batch=4), [(4, 1, 2)])
 
 
 def test_skipped_lines_are_kept_untrimmed_with_their_place(spark, tmp_path):
@@ -99,15 +122,13 @@ def test_appending_keeps_what_is_there_and_stops_at_a_missing_batch(spark, tmp_p
     assert_rows(spark.read.parquet(folder).select("batch_id", "review_id"), [(1, None), (2, "b"), (2, "b"), (3, "c")])
 
 
-def test_a_batch_that_would_make_the_folder_unreadable_is_refused(spark, tmp_path):
+def test_batches_whose_nested_fields_drift_are_all_appended(spark, tmp_path):
     bronze, folder = str(tmp_path / "bronze"), str(tmp_path / "silver")
     for number, edition in enumerate(["pages: long", "pages: long, binding: string", "pages: string"], 1):
         store_batches(table(spark, f"batch_id long, edition struct<{edition}>", [(number, None)]), bronze)
-    for number in (1, 2):
         feed.append_batches(spark, bronze, folder, number, number)
-    with pytest.raises(ValueError, match="stores edition with another type"):
-        feed.append_batches(spark, bronze, folder, 3, 3)
-    assert spark.read.parquet(folder, mergeSchema=True).count() == 2
+    stored = gold.read_silver(spark, folder)
+    assert stored.count() == 3 and dict(stored.dtypes)["edition"] == "struct<pages:string,binding:string>"
 
 
 def test_votes_and_flags_of_mixed_kinds_reach_silver(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MONTHLY, PRODUCTS
 from starmill.plans import refresh
-from starmill.plans.gold import read_silver
-from starmill.sources.gold import read_mart, write_mart
-from starmill.sources.parquet import read_reviews, read_table
+from starmill.plans.compaction import compact_table
+from starmill.plans.gold import build_gold, read_silver, store_product_mart
+from starmill.plans.workflow import Layout
+from starmill.sources.gold import mart_table, read_mart, write_mart
+from starmill.sources.parquet import read_reviews, read_table, write_table
 from starmill.sources.versioned import VersionedTable
 from starmill.sqltext import load_sql
-from tests.helpers import INGESTED, assert_matches_sql, assert_rows, files_under, loads, silver
+from tests.helpers import INGESTED, assert_matches_sql, assert_rows, files_under, loads, physical_plan, silver
 
 
 def test_the_newest_version_wins_whole(spark, tmp_path):
@@ -35,26 +38,56 @@ def test_upserts_in_any_order_and_repeated_give_one_table(spark, tmp_path, awkwa
     for rows in (later, read_reviews(spark, awkward_folder), earlier, later):
         refresh.upsert_silver(rows, str(tmp_path))
     assert_matches_sql(read_silver(spark, str(tmp_path)), load_sql("upsert_silver"), awkward_folder)
-    assert spark.read.parquet(str(max(tmp_path.glob("changes-*")))).count() == 0
+    assert spark.read.parquet(str(max(tmp_path.glob("_versions/changes-*")))).count() == 0
 
 
 def test_each_load_reaches_the_product_mart_once(spark, tmp_path, awkward_folder):
     root, bronze = str(tmp_path), read_table(spark, awkward_folder, "bronze_reviews")
-    refresh.start_product_mart(read_reviews(spark, awkward_folder), root)
+    store_product_mart(read_reviews(spark, awkward_folder), root)
     assert refresh.refresh_product_mart(bronze.where("load_id = 10"), root) == [10]
     assert refresh.refresh_product_mart(bronze, root) == [-1, 2, 2**40]
     assert refresh.refresh_product_mart(bronze, root) == []
-    stored = read_mart(spark, root, PRODUCTS).select(*PRODUCTS.schema.names)
-    assert_matches_sql(stored, load_sql("refresh_product_metrics"), awkward_folder)
-    with pytest.raises(FileExistsError):
-        refresh.start_product_mart(read_reviews(spark, awkward_folder), root)
+    assert_matches_sql(read_mart(spark, root, PRODUCTS), load_sql("refresh_product_metrics"), awkward_folder)
+
+
+def test_batch_and_incremental_jobs_take_turns_on_one_root(spark, tmp_path, awkward_folder):
+    layout, bronze = Layout(str(tmp_path)), read_table(spark, awkward_folder, "bronze_reviews")
+    write_table(read_reviews(spark, awkward_folder), layout.silver)
+    refresh.merge_loads(bronze.where("load_id <= 2"), layout.silver)
+    rebuilt = PRODUCTS.compute(read_silver(spark, layout.silver).union(loads_to_silver(bronze.where("load_id > 2"))))
+    for _ in range(2):
+        build_gold(spark, layout.silver, layout.gold)
+        assert refresh.refresh_product_mart(bronze, layout.gold) == [10, 2**40]
+        assert_rows(read_mart(spark, layout.gold, PRODUCTS), rebuilt)
+    refresh.merge_loads(bronze, layout.silver)
+    compacted = compact_table(spark, layout.silver, str(tmp_path / "compacted"))
+    assert_matches_sql(compacted, load_sql("upsert_silver"), awkward_folder)
+
+
+def test_reading_merged_silver_shuffles_only_the_changed_keys(spark, tmp_path, no_broadcast):
+    write_table(silver(spark, [{}] * 50), str(tmp_path))
+    for stars in (1, 2):
+        edits = [{"star_rating": stars, "ingestion_timestamp": INGESTED + dt.timedelta(days=stars)}] * 5
+        refresh.upsert_silver(silver(spark, edits), str(tmp_path))
+    merged = read_silver(spark, str(tmp_path))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", physical_plan(merged)) == ["1"]
+    assert_rows(merged.groupBy("star_rating").count(), [(2, 5), (5, 45)])
+
+
+def test_months_that_a_stream_keeps_are_refused_before_anything_is_written(spark, tmp_path):
+    reviews = silver(spark, [{}])
+    mart_table(spark, str(tmp_path), MONTHLY).upsert(MONTHLY.compute(reviews))
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        refresh.refresh_months(reviews, reviews, str(tmp_path))
+    assert files_under(tmp_path) == before
 
 
 def test_a_refresh_that_stopped_does_not_count_as_applied(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("made to fail")
 
-    refresh.start_product_mart(silver(spark, [{}]), str(tmp_path))
+    store_product_mart(silver(spark, [{}]), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
         patch.setattr(VersionedTable, "upsert", stop)
         refresh.refresh_product_mart(loads(spark, [{}]), str(tmp_path))

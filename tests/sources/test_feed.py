@@ -34,6 +34,7 @@ KINDS = {
         "dict(a=6)",
         "INFO feed restarted",
         "(" * 500,
+        "-" * 100_000 + "1",
         "{'a': " + "9" * 400 + " + 1j}",
     ],
 }
@@ -156,9 +157,9 @@ def test_fields_are_profiled_over_all_records(spark):
         "{}",
         "{'ignored': 1}",
     ]
-    profile = inference.profile_fields(feed.json_records(lines_of(spark, texts)))
+    profile = inference.profile_fields(inference.value_shapes(feed.json_records(lines_of(spark, texts))))
     assert_rows(
-        profile.drop("shape"),
+        profile,
         [
             ("long", "long", 2, 2),
             ("Long", "boolean", 1, 3),

@@ -13,7 +13,7 @@ from starmill import schemas
 from starmill.session import temporary_settings
 from starmill.sources import batches, bronze, scratch
 from starmill.sources.lines import read_lines
-from starmill.sources.parquet import write_partitioned
+from starmill.sources.parquet import write_partitioned, write_table
 from starmill.sources.versioned import VersionedTable, read_current
 from tests.helpers import assert_rows, files_under, rows_of, table, write_delivery, write_lines
 
@@ -110,7 +110,7 @@ def test_upserts_equal_a_dict_before_and_after_folding(spark, tmp_path):
     assert_rows(versioned.read(version=1), [("a", 0), (None, 0)])
     needed = {Path(file).parent.name for file in versioned.read().inputFiles()}
     superseded = {Path(folder).name for folder in versioned.superseded_folders()}
-    assert superseded == {path.name for path in tmp_path.iterdir()} - needed
+    assert superseded == {path.name for path in tmp_path.glob("_versions/*")} - needed
 
 
 def test_a_large_snapshot_is_not_rewritten_for_a_few_rows(spark, tmp_path):
@@ -119,7 +119,7 @@ def test_a_large_snapshot_is_not_rewritten_for_a_few_rows(spark, tmp_path):
     snapshots = []
     for value in range(1, 5):
         versioned.upsert(spark.range(1).withColumn("v", F.lit(value)))
-        snapshots.append(len(list(tmp_path.glob("snapshot-*"))))
+        snapshots.append(len(list(tmp_path.glob("_versions/snapshot-*"))))
         assert_rows(versioned.read().agg(F.count("*"), F.sum("v")), [(200_000, value)])
     assert snapshots == [1, 1, 1, 2]
 
@@ -142,10 +142,18 @@ def test_a_failed_upsert_leaves_the_earlier_version(spark, tmp_path):
     assert_rows(versioned.read(), second)
 
 
-def test_versions_never_hide_a_plain_table(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "plain"))
-    with pytest.raises(FileExistsError):
-        VersionedTable(spark, str(tmp_path / "plain"), ["id"]).upsert(spark.range(1))
+def test_a_plain_table_is_the_first_snapshot_until_a_batch_job_replaces_it(spark, tmp_path):
+    path, schema = str(tmp_path / "it's plain"), "k string, v int"
+    write_table(table(spark, schema, [("a", 0), ("b", 0), (None, 0)]), path)
+    versioned = VersionedTable(spark, path, ["k"])
+    versioned.upsert(table(spark, schema, [("a", 1)]), deleted=table(spark, "k string", [(None,)]), loads=[7])
+    for _ in range(2):
+        assert_rows(read_current(spark, path, ["k"]), [("a", 1), ("b", 0)])
+        assert versioned.loads() == [7]
+        versioned.fold()
+    write_table(table(spark, schema, [("c", 2)]), path)
+    assert_rows(read_current(spark, path, ["k"]), [("c", 2)])
+    assert versioned.loads() == []
 
 
 def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):

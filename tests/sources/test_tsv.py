@@ -9,14 +9,13 @@ import re
 import pytest
 
 from starmill import schemas
+from starmill.session import temporary_settings
 from starmill.sources import tsv
-from tests.helpers import assert_rows, day, rows_of, table, write_lines
+from starmill.sources.bronze import land_raw
+from tests.helpers import assert_rows, day, physical_plan, rows_of, table, write_lines
 
 WIDTH = len(schemas.REVIEW_COLUMNS)
 
-# Readers disagree about a closing quote that only spaces or quotes follow.
-_AMBIGUOUS = re.compile(r'"[^"]*"[ "]+(\t|$)')
-
 
 def split_by_hand(line: str) -> tuple[str | None, ...]:
     fields, rest = [], line + "\t"
@@ -31,23 +30,47 @@ def split_by_hand(line: str) -> tuple[str | None, ...]:
     return tuple(field or None for field in (fields + [""] * WIDTH)[:WIDTH])
 
 
+def read_by_hand(lines: list[str]) -> list[tuple]:
+    return [split_by_hand(line) for line in lines if line.strip(" \t")]
+
+
 @pytest.fixture(scope="module")
 def random_lines() -> list[str]:
-    rng, pieces = random.Random(0), ["\t", "\t", "\t", '"', " ", "a", "é📚", "\\", "#", ",", "'"]
-    lines = ("".join(rng.choices(pieces, k=rng.choice([1, 2, 3, 6, 12, 70]))) for _ in range(8_000))
-    return [line for line in lines if not _AMBIGUOUS.search(line)] + ["", 'a\t"say ""hi"" now"\tb']
+    rng, pieces = random.Random(0), [*"\t\t\t\t aé📚\\#,'\r\x00\x01\x0b\x1f\x85\ufffe", '"', '"', '""']
+    return ["", *("".join(rng.choices(pieces, k=rng.choice([1, 2, 3, 6, 12, 90]))) for _ in range(8_000))]
 
 
-def test_files_split_like_a_reader_written_by_hand(spark, tmp_path, random_lines):
-    header = "\t".join(schemas.REVIEW_COLUMNS)
-    write_lines(tmp_path / "one.tsv", [header, *random_lines[:100]])
-    write_lines(tmp_path / "more" / "two.tsv.gz", [header, *random_lines[100:]])
-    assert_rows(tsv.scan_tsv(spark, str(tmp_path)), [split_by_hand(line) for line in random_lines if line.strip()])
+def test_files_and_landed_lines_split_like_a_reader_written_by_hand(spark, tmp_path, random_lines):
+    source, store = str(tmp_path / "in"), str(tmp_path / "bronze")
+    write_lines(tmp_path / "in" / "more" / "one.tsv.gz", ["header", *random_lines[:100]])
+    write_lines(tmp_path / "in" / "two.tsv", ["", *random_lines[100:]])
+    land_raw(spark, source, store, load_id=1)
+    for path in (source, store):
+        rows = tsv.scan_tsv(spark, path)
+        assert not re.search("Python|Exchange", physical_plan(rows))
+        assert_rows(rows, read_by_hand([line.removesuffix("\r") for line in random_lines]))
 
 
 def test_stored_lines_split_like_files(spark, random_lines):
     lines = table(spark, "line_no long, line_text string", enumerate(["header", *random_lines], 1))
-    assert_rows(tsv.split_lines(lines), [split_by_hand(line) for line in random_lines if line.strip()])
+    assert_rows(tsv.split_lines(lines), read_by_hand(random_lines))
+
+
+def test_only_the_first_line_of_each_file_is_a_header_however_files_are_cut_into_tasks(spark, tmp_path):
+    for number in range(30):
+        write_lines(tmp_path / f"{number}.tsv", ["same"] * (2 if number else 3_001))
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.maxPartitionNum": "2"}
+    with temporary_settings(spark, settings):
+        rows = tsv.scan_tsv(spark, str(tmp_path))
+        assert rows.sparkSession is spark and rows.count() == rows.coalesce(1).count() == 3_029
+
+
+@pytest.mark.parametrize(("escape", "field"), [("\\", '"a\t\\"b\\""'), ('"', '"a\t""b"""')])
+def test_an_escape_character_and_another_line_ending(spark, tmp_path, escape, field):
+    (tmp_path / "old.tsv").write_bytes(f'"x"\t\tX\r{field}\t1\n2\r'.encode())
+    rows = tsv.scan_tsv(spark, str(tmp_path), schema=None, line_ending="\r", escape=escape)
+    assert rows.columns == ["x0", "_c1", "X2"]
+    assert_rows(rows, [('a\t"b"', "1\n2", None)])
 
 
 def test_names_from_the_header_and_quotes_as_plain_characters(spark, tmp_path):
@@ -58,7 +81,7 @@ def test_names_from_the_header_and_quotes_as_plain_characters(spark, tmp_path):
 
 
 def test_a_text_full_of_stray_tabs_does_not_stop_the_job(spark, tmp_path):
-    texts = ["header", "a" + "\t" * 50_000, "b"]
+    texts = ["header", "a" + "\t" * 300_000, '"b"' + "\t" * 300_000]
     stored = table(spark, "line_no long, line_text string", enumerate(texts, 1))
     for rows in (tsv.scan_tsv(spark, write_lines(tmp_path / "wide.tsv", texts)), tsv.split_lines(stored)):
         assert_rows(rows, map(split_by_hand, "ab"))

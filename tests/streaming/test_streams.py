@@ -18,7 +18,7 @@ from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MARTS, REVIEWERS
 from starmill.sources.batches import store_batches
 from starmill.sources.bronze import land_loads
-from starmill.sources.parquet import append_table, read_table, scan_parquet
+from starmill.sources.parquet import append_table, read_table, scan_parquet, scan_table
 from starmill.sources.versioned import read_current
 from starmill.sqltext import load_sql
 from starmill.streaming import ingest, monitoring
@@ -55,11 +55,12 @@ def run(job, stream: Stream, rows: DataFrame, waves: list[str], crash: bool = Fa
         job(stream).awaitTermination()
 
 
-def test_batches_reach_silver_exactly_once(spark, stream, awkward_folder):
+@pytest.mark.parametrize("declared", [True, False])
+def test_batches_reach_silver_exactly_once(spark, stream, awkward_folder, declared):
     batches = read_table(spark, awkward_folder, "feed_batches")
     for wave in ("batch_id < 3", "batch_id >= 3", "false"):
         store_batches(batches.where(wave), stream.source)
-        ingest.ingest_new_batches(replace(stream, max_files=2)).awaitTermination()
+        ingest.ingest_new_batches(replace(stream, max_files=2), batches.schema if declared else None).awaitTermination()
     assert_rows(spark.read.parquet(stream.target).select(*batches.columns), batches)
 
 
@@ -67,7 +68,7 @@ def test_a_batch_that_is_a_single_file_takes_its_number_from_its_name(spark, str
     Path(stream.source).mkdir()
     pq.write_table(pa.table({"review_id": ["r"]}), f"{stream.source}/batch_007.parquet")
     ingest.ingest_new_batches(stream).awaitTermination()
-    assert_rows(spark.read.parquet(stream.target), [("r", 7)])
+    assert_rows(scan_table(spark, stream.target), [("r", 7)])
 
 
 def test_loads_are_typed_as_they_land(spark, stream, awkward_folder):

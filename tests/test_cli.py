@@ -79,14 +79,44 @@ def test_new_loads(run, tmp_path, layers):
     run("land-fields ~/new.tsv ~/loads --load-id 2")
     run("check-loads ~/loads", status=1)
     run(f"check-drift ~/loads {layers}/silver", status=1)
-    run(f"upsert ~/loads ~/merged --start-from {layers}/silver")
+    run(f"silver {layers}/bronze ~/merged")
+    run("gold ~/merged ~/gold")
+    run("land-fields ~/new.tsv ~/later --load-id 2")
+    run("upsert ~/later ~/merged")
     run("refresh-months ~/loads/load_id=2 ~/merged ~/gold")
     assert_rows(run("trend ~/gold 000000001X").select("periodo", "monthly_reviews"), [("2020-01", 19), ("2020-02", 1)])
-    run(f"refresh-products ~/loads ~/gold --start-from {layers}/silver")
-    run("stream reviewer_metrics ~/loads ~/gold/reviewer_metrics ~/progress")
+    run("refresh-products ~/loads ~/gold")
+    run("stream reviewer_metrics ~/loads ~/live/reviewer_metrics ~/progress")
+    assert run("report sample_reviewers ~/live").count() == 1
     figures = run("dashboard ~/gold").where("panel = 'kpi' AND place < 5").select("label", "amount")
-    assert_rows(figures, [("products", 1), ("reviews", 21), ("monthly", 2), ("reviewers", 1)])
+    assert_rows(figures, [("products", 1), ("reviews", 21), ("monthly", 2), ("reviewers", 3)])
     assert run("describe ~/merged").count() == 16
+    run("propagate ~/later ~/merged ~/gold")
+    figures = run("dashboard ~/gold").where("panel = 'kpi' AND place < 5").select("label", "amount")
+    assert_rows(figures, [("products", 1), ("reviews", 20), ("monthly", 2), ("reviewers", 4)])
+    run(f"history ~/later ~/history --start-from {layers}/silver")
+    assert run("as-of ~/history 2999-01-01").count() == 21
+
+
+def test_archiving_tracing_and_releasing(run, tmp_path, layers):
+    run(f"archive {layers}/first.tsv ~/archive --load-id 1")
+    run("verify-archive ~/archive")
+    run("restore ~/archive ~/restored --load-id 1")
+    write_delivery(tmp_path / "restored" / "more.tsv", [{"review_id": None}, {"star_rating": "x"}, {"review_date": ""}])
+    run("land ~/restored ~/bronze --load-id 1")
+    run(f"trace {layers}/bronze {layers}/silver {layers}/gold ~/trace")
+    totals = run(f"trace ~/bronze {layers}/silver {layers}/gold ~/trace", status=1)
+    assert_rows(totals.select("traced", "stored"), [(22, 20), (21, 20), (21, 20), (20, 20)])
+    audited = totals.sparkSession.read.parquet(str(tmp_path / "trace" / "lines")).select("line_no", "fate")
+    assert_rows(audited, [(2, "no_id"), (3, "unrated"), (4, "undated")])
+    run(f"release {layers}/silver ~/serving")
+    assert_rows(run("trend ~/serving 000000001X").select("monthly_reviews"), [(20,)])
+
+
+def test_any_table_can_be_cut_into_batches(run, layers):
+    for status in (0, 1):
+        run(f"cut-batches {layers}/silver ~/batches review_id --batch-rows 8", status)
+    assert run("show-batches ~/batches 2 3").count() == 12
 
 
 def test_questions_to_the_marts(spark, run, layers, capsys):

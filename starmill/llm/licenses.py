@@ -9,9 +9,9 @@ above it that holds a license file.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,12 +113,10 @@ def _idf(holders: Column, templates: int) -> Column:
 
 def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Per ``term``: its ``idf``, and its ``postings``, the weights that it has in the templates' unit vectors."""
-    columns = {
-        "template": pa.array(range(len(templates)), pa.int32()),
-        "license": pa.array([name for name, _ in templates], pa.string()),
-        "text": pa.array([text for _, text in templates], pa.string()),
-    }
-    terms = _term_frequencies(spark.createDataFrame(pa.table(columns)), ["template", "license"])
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
+    pairs = spark.range(1, numPartitions=1).select(listed.alias("template", "pair"))
+    texts = pairs.select("template", F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
+    terms = _term_frequencies(texts, ["template", "license"])
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight = F.col("tf") * F.col("idf")
     terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))

@@ -198,16 +198,22 @@ def mixed_documents(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     A document taken whole is unchanged, and comes once per epoch. Where the drawn blocks hold only part of
     it, ``text`` is that passage and ``n_chars``, if there is such a column, its length.
     """
-    one_epoch = ["document", "source", "offset", "size", "epoch"]
+    one_row = ["document", "source", "offset", "size"]
     start, end = F.col("start"), F.col("end")
     # Pieces that touch have the same number of words left out before them.
-    left_out = end - F.sum(end - start).over(Window.partitionBy(*one_epoch).orderBy("start"))
-    runs = pieces.repartition("document").withColumn("left_out", left_out).groupBy(*one_epoch, "left_out")
+    left_out = end - F.sum(end - start).over(Window.partitionBy(*one_row, "epoch").orderBy("start"))
+    runs = pieces.repartition("document").withColumn("left_out", left_out).groupBy(*one_row, "epoch", "left_out")
     passages = runs.agg(F.min(start).cast("int").alias("start"), F.max(end).cast("int").alias("end"))
+    is_part = end - start < F.col("size")
+    cuts = passages.groupBy(*one_row).agg(
+        F.collect_list(F.struct(start, end)).alias("cuts"), F.bool_or(is_part).alias("is_cut")
+    )
 
-    words = F.slice(F.regexp_extract_all("row.text", F.lit(_WORD_WITH_SPACING), 0), start + 1, end - start)
-    excerpt = F.when(end - start < F.col("size"), F.array_join(words, ""))
-    taken = wrap_distinct(documents).join(passages, "document").select("row", excerpt.alias("excerpt"))
+    # A text is split into words once, however many passages come from it, and not at all if it is taken whole.
+    words = F.when(F.col("is_cut"), F.regexp_extract_all("row.text", F.lit(_WORD_WITH_SPACING), 0))
+    split = wrap_distinct(documents).join(cuts, "document").withColumn("words", words)
+    excerpt = F.when(is_part, F.array_join(F.slice("words", start + 1, end - start), ""))
+    taken = split.select("row", "size", "words", F.inline("cuts")).select("row", excerpt.alias("excerpt"))
     columns = {name: F.col("row")[name] for name in documents.columns}
     for name, value in (("text", F.col("excerpt")), ("n_chars", F.length("excerpt"))):
         if name in columns:

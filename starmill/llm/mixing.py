@@ -160,7 +160,8 @@ def mix_sources(
 
     block_start = F.col("block") * length - offset
     start, end = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("words"), size)
-    pieces = parts.join(drawn, "address").where(start < end)
+    # The planner sizes the draws by the small plan that they unfold from, and would broadcast them.
+    pieces = parts.join(drawn.hint("merge"), "address").where(start < end)
     return pieces.select(
         "shard", "slot", "epoch", "document", "source", "size", "offset", start.alias("start"), end.alias("end")
     )

@@ -159,6 +159,7 @@ def _inherited_licenses(judged: DataFrame) -> DataFrame:
     directories = materialize(judged.select("directory").dropna().distinct(), "directories")
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(folders))))
     ancestor = F.struct("directory.repository", F.slice(folders, 1, F.col("depth")).alias("folders"))
-    grants = balanced_join(depths.withColumn("ancestor", ancestor), granting, "ancestor", "directory")
-    nearest = F.max_by("grant", "depth").withField("origin", F.lit("inherited"))
-    return grants.groupBy("directory").agg(nearest.alias("inherited"))
+    # An outer join never broadcasts the ancestors, which are far more than the planner takes them for.
+    grants = balanced_join(depths.withColumn("ancestor", ancestor), granting, "ancestor", "directory", "left")
+    nearest = F.max_by("grant", F.when(F.col("grant").isNotNull(), F.col("depth")))
+    return grants.groupBy("directory").agg(nearest.withField("origin", F.lit("inherited")).alias("inherited"))

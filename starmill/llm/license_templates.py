@@ -25,14 +25,23 @@ _NOTICES = {
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "BSL-1.0": ["BSL-1.0", "Boost Software License, Version 1.0"],
-    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
     "EPL-2.0": ["EPL-2.0", "Eclipse Public License 2.0"],
     "ISC": ["ISC License", "Permission to use, copy, modify, and/or distribute for any purpose with or without fee"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
     "MIT": [
         "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy ... to deal without restriction "
+        "... use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
     ],
-    "MPL-2.0": ["MPL-2.0", "Mozilla Public License Version 2.0"],
+    "MPL-1.1": ["MPL-1.1", "Mozilla Public License Version 1.1"],
+    "MPL-2.0": [
+        "MPL-2.0",
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the Mozilla Public License, v. 2.0",
+    ],
+    "PSF-2.0": ["PSF-2.0", "Python Software Foundation License Version 2"],
     "Unlicense": ["The Unlicense", "free and unencumbered software released into the public domain"],
     RESERVED: ["All rights reserved"],
 }
@@ -42,6 +51,7 @@ _GNU = {
     "GPL": ("GNU General Public License", {"2.0": "June 1991", "3.0": "29 June 2007"}),
     "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3.0": "29 June 2007"}),
     "AGPL": ("GNU Affero General Public License", {"3.0": "19 November 2007"}),
+    "GFDL": ("GNU Free Documentation License", {"1.2": "November 2002", "1.3": "3 November 2008"}),
 }
 
 # The conditions that Creative Commons licenses combine, those combinations, and their current versions.

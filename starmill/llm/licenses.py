@@ -27,7 +27,7 @@ UNKNOWN = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)^((un)?licen[sc]e|copying)([-_][a-z0-9-]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache|gpl))?$"
 )
-LEGAL_WORDS = r"(?i)licen[sc]|rights reserved|public domain|permission |redistribut|creative commons"
+LEGAL_WORDS = r"(?i)licen[sc]|rights reserved|public domain|permission |redistribut|creative commons|\bcc0\b"
 
 # The words around a license's name, which say nothing about which license it is.
 FILLER_WORDS = """a an and are article as available be code content copyright covered dataset details distributed

@@ -25,6 +25,9 @@ def test_headers_are_recognised_wherever_they_stand(spark):
         "# Copyright (c) 2019-2021 Ada Example, licenced under GPLv2\n#\nimport os": "GPL-2.0",
         "/* This library is covered by the GNU Lesser General\n * Public License, version 2.1.\n */\ncode": "LGPL-2.1",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "# This Source Code Form is subject to the terms of the Mozilla Public License,\n# v. 2.0.": "MPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
+        "Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
         "LICENSED UNDER CC BY-NC 4.0. Enjoy the photos!": "CC-BY-NC-4.0",
         f"All rights reserved.\n\n{APACHE}\n\n{MIT}": "Apache-2.0",
         "© 2020 Ada Example. All rights reserved.": RESERVED,

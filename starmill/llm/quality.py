@@ -105,11 +105,11 @@ def rank_documents(measured: DataFrame, weights: np.ndarray) -> DataFrame:
 def best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The share of the corpus to reject so that the fewest labelled documents are on the wrong side.
 
-    A ``quality`` above 0 is good. Of equally good shares the middle one is taken; without a bad label it is 0.
+    A ``quality`` above 0 is good. Of equally good shares the middle one is taken; without both kinds it is 0.
     """
     graded = ranked.join(_grades(labels), "doc_id", "left")
     _, rows, good, bad = _histogram(graded, F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0))
-    if not bad.any():
+    if not (good.any() and bad.any()):
         return 0.0
     errors = np.append(0, np.cumsum(good - bad))
     best = np.flatnonzero(errors == errors.min())

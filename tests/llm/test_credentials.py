@@ -14,6 +14,7 @@ from tests.llm.corpora import with_clashes
 
 FILES = "doc_id long, repository string, owner string, text string"
 
+# Made-up secrets.
 HEX = "9f3b07c1d2e84a65b0c7f19e"
 OPAQUE = "zQ4tX9mB2vK7pL1wR8cN5yH3"
 

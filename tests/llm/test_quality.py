@@ -72,7 +72,10 @@ def test_odd_rows_score_by_their_text_alone(spark, odd):
     assert scores[1] == scores[2] < 0.5 <= scores[5] and scores[6] == scores[7]
 
 
-def test_without_labels_all_rows_pass_and_no_rows_give_no_rows(spark, odd, empty):
-    no_labels = table(spark, LABELS, [])
-    assert set(rows_of(quality.classify_quality(odd, no_labels).select("predicted"))) == {(1,)}
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
+def test_without_two_grades_all_rows_pass(spark, odd, labels):
+    assert set(rows_of(quality.classify_quality(odd, table(spark, LABELS, labels)).select("predicted"))) == {(1,)}
+
+
+def test_no_rows_give_no_rows(spark, empty):
     assert_rows(quality.classify_quality(empty, table(spark, LABELS, [(1, 0), (2, 1)])), [])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.features import FEATURES, text_features
+from starmill.operators.sampling import draw_sample
 from starmill.sources.scratch import materialize
 
 MAX_PAIRS = 20_000
@@ -62,7 +63,8 @@ def fit_preferences(measured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_
     At most ``max_pairs`` pairs, chosen by a hash, are fitted. Those that name an unknown id are skipped, and
     without any pair all weights are 0.
     """
-    chosen = materialize(pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs), "pairs")
+    offered = materialize(pairs.select(F.struct("winner", "loser").alias("pair")), "pairs")
+    chosen = materialize(draw_sample(offered, "pair", max_pairs).select("pair.*"), "chosen")
     ids = chosen.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     named = measured.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id")
     known = named.agg(F.min("features").alias("features")).toArrow()

@@ -17,7 +17,16 @@ def number_rows(rows: DataFrame, runs: Sequence[str], name: str, restart_by: Seq
     unbroken and in order. Tasks number their own rows, and only one row per run is needed to find how far
     each run has to be shifted. The rows are stored in between, so that a retried task cannot renumber them.
     """
-    counted = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbering")
+    return shift_runs(count_in_tasks(rows), runs, name, restart_by)
+
+
+def count_in_tasks(rows: DataFrame) -> DataFrame:
+    """The first half of :func:`number_rows`, for rows that other work can read meanwhile: store them."""
+    return materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbering")
+
+
+def shift_runs(counted: DataFrame, runs: Sequence[str], name: str, restart_by: Sequence[str] = ()) -> DataFrame:
+    """The second half of :func:`number_rows`: turn the counts of the tasks into consecutive numbers."""
     sizes = counted.groupBy(*runs).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*restart_by).orderBy(*runs))
     # Stored, the shifts have a known size, so the planner can spare the rows a shuffle whenever that is safe.

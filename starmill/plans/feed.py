@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.operators.drift import union_all
-from starmill.operators.numbering import number_rows
+from starmill.operators.numbering import count_in_tasks, shift_runs
+from starmill.session import run_together
 from starmill.sources import batches, feed, filesystem, inference
 from starmill.sources.lines import RUN_COLUMNS, read_lines, read_text_evenly
 from starmill.sources.parquet import append_table, write_table
@@ -38,8 +39,12 @@ def split_feed(
     if taken := [number for number, _ in batches.stored_batches(spark, bronze_path) if number >= first_batch]:
         raise FileExistsError(f"{bronze_path} holds batches up to {taken[-1]}; start after them")
     lines = read_text_evenly(spark, feed_path, line_ending)
-    records = number_rows(feed.accepted_records(lines), RUN_COLUMNS, "number")
-    schema = inference.infer_record_schema(records, batches.BATCH_COLUMNS, maps)
+    counted = count_in_tasks(feed.accepted_records(lines))
+    records, schema = run_together(
+        spark,
+        lambda: shift_runs(counted, RUN_COLUMNS, "number"),
+        lambda: inference.infer_record_schema(counted, batches.BATCH_COLUMNS, maps),
+    )
     batched = records.select(*batches.batch_columns(F.col("number"), batch_rows, first_batch), "record")
     stored = batches.store_batches(feed.apply_inferred_schema(batched, schema), bronze_path)
     return stored.where(F.col("batch_id") >= first_batch)

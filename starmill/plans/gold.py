@@ -76,9 +76,10 @@ def note_silver_version(spark: SparkSession, gold_root: str, version: int) -> No
     filesystem.write_note(spark, f"{gold_root}/{_SILVER_VERSION}", str(version))
 
 
-def noted_silver_version(spark: SparkSession, gold_root: str) -> int:
-    """What :func:`note_silver_version` recorded. In doubt it is the first, which only costs repeated work."""
-    return int(filesystem.read_note(spark, f"{gold_root}/{_SILVER_VERSION}") or PLAIN)
+def noted_silver_version(spark: SparkSession, gold_root: str) -> int | None:
+    """What :func:`note_silver_version` recorded, if it ever ran. A note left empty by a stop only repeats work."""
+    note = filesystem.read_note(spark, f"{gold_root}/{_SILVER_VERSION}")
+    return None if note is None else int(note or PLAIN)
 
 
 def _store_marts(reviews: DataFrame, gold_root: str, loads: list[int]) -> Gold:

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill import schemas
-from starmill.operators.joins import with_keys
+from starmill.plans.gold import silver_table
 from starmill.plans.refresh import newest_versions
-from starmill.sources.versioned import VersionedTable
 
 _DELIVERY = ("review_id", "ingestion_timestamp")
 
@@ -24,17 +23,16 @@ def record_history(reviews: DataFrame, history_path: str) -> None:
 
     Rows may come in any order and more than once: a late one takes its place between the others.
     """
-    table = VersionedTable(reviews.sparkSession, history_path, _DELIVERY)
+    table = silver_table(reviews.sparkSession, history_path)
     deliveries = reviews.select(*schemas.SILVER.names)
     if table.exists():
-        earlier = with_keys(table.read(), deliveries.select("review_id").distinct(), ["review_id"])
-        deliveries = deliveries.unionByName(earlier.select(*schemas.SILVER.names))
+        deliveries = deliveries.unionByName(table.read(keys=deliveries).select(*schemas.SILVER.names))
     table.upsert(_number_versions(newest_versions(deliveries, per=_DELIVERY)))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """One row per version: its fields, ``version_no``, ``valid_from`` and the exclusive ``valid_to``, if any."""
-    versions = VersionedTable(spark, history_path, _DELIVERY).read().where(F.col("version_no").isNotNull())
+    versions = silver_table(spark, history_path).read().where(F.col("version_no").isNotNull())
     valid_from = F.col("ingestion_timestamp").alias("valid_from")
     return versions.select(*schemas.REVIEW_COLUMNS, "version_no", valid_from, "valid_to")
 

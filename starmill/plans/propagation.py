@@ -28,8 +28,8 @@ def propagate_loads(loads: DataFrame, silver_path: str, gold_root: str) -> None:
     """
     spark, silver = loads.sparkSession, silver_table(loads.sparkSession, silver_path)
     reflected = noted_silver_version(spark, gold_root)
-    if reflected > silver.latest_version():
-        raise ValueError(f"{silver_path} was replaced after {gold_root} was built; run the Gold job first")
+    if reflected is None or reflected > silver.latest_version():
+        raise ValueError(f"{gold_root} was not built from {silver_path} as it stands; run the Gold job first")
     refresh.merge_loads(loads, silver_path)
     version, reviews = silver.latest_version(), silver.read()
     touched = materialize(_touched_groups(silver, reflected), "touched")
@@ -47,7 +47,7 @@ def propagate_loads(loads: DataFrame, silver_path: str, gold_root: str) -> None:
 def _touched_groups(silver: VersionedTable, since: int) -> DataFrame:
     """The product, reviewer and date of the reviews changed after a version, in every form they have had since."""
     changes = silver.changes_since(since)
-    replaced = with_keys(silver.read(since), changes.select("review_id").distinct(), ["review_id"])
+    replaced = silver.read(since, keys=changes)
     old, new = (canonical_keys(rows).select("asin", "reviewerID", "review_date") for rows in (replaced, changes))
     return old.union(new).distinct()
 

@@ -23,7 +23,7 @@ from starmill.quality.structure import has_columns
 from starmill.session import TIMESTAMP_STATISTICS, temporary_settings
 from starmill.sources import filesystem
 from starmill.sources.gold import mart_table, rejections_path, write_mart
-from starmill.sources.parquet import scan_parquet, write_table
+from starmill.sources.parquet import refuse_stream_target, scan_parquet, write_table
 from starmill.sources.scratch import materialize
 from starmill.sources.versioned import PLAIN, VersionedTable
 
@@ -52,13 +52,14 @@ def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = (
     table of the Silver job also settles the repeats that it holds, and lays it out in buckets of ids.
     """
     table = silver_table(reviews.sparkSession, silver_path)
+    refuse_stream_target(table.spark, silver_path)
     offered = reviews.select(*schemas.SILVER.names)
     if not table.exists():
         winners = newest_versions(offered)
     elif table.latest_version() == PLAIN:
         winners = _first_winners(table.read(), offered)
     else:
-        winners = _improvements(table.read(), offered)
+        winners = _improvements(table.read(keys=offered), offered)
     with temporary_settings(table.spark, TIMESTAMP_STATISTICS):
         table.upsert(winners, loads=loads)
         if not table.is_bucketed():
@@ -87,8 +88,7 @@ def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered rows that win over all other versions of their review, stored or offered."""
     # A stored row that is older than everything offered loses anyway, which spares nearly all the history.
     oldest_offer = offered.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()[0]
-    recent = stored.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer).cast("long")))
-    rivals = with_keys(recent, offered.select("review_id").distinct(), ["review_id"])
+    rivals = stored.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(oldest_offer).cast("long")))
     contest = union_all(rivals.withColumn("_stored", F.lit(True)), offered.withColumn("_stored", F.lit(False)))
     return newest_versions(contest, F.desc("_stored")).where(~F.col("_stored")).drop("_stored")
 
@@ -117,7 +117,7 @@ def refresh_product_mart(loads: DataFrame, gold_root: str) -> list[int]:
         added = canonical_keys(loads_to_silver(loads.where(F.col("load_id").isin(new))))
         totals = marts.rating_totals(added, table.key)
         if table.exists():
-            earlier = with_keys(marts.product_totals(table.read()), totals, table.key)
+            earlier = marts.product_totals(table.read(keys=added))
             totals = marts.merge_totals(totals.unionByName(earlier), table.key)
         table.upsert(marts.exact_product_rows(totals), loads=new)
     log.info("applied loads %s to %s", new, table.path)

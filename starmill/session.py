@@ -54,10 +54,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def session_with(spark: SparkSession, changes: Mapping[str, str | None]) -> SparkSession:
     """A further session with the settings of ``spark`` but for ``changes``, in which None stands for the default."""
     other = spark.newSession()
-    for name, value in (spark.conf.getAll | dict(changes)).items() - other.conf.getAll.items():
+    for name, value in (spark.conf.getAll | dict(changes)).items():
         if value is None:
             other.conf.unset(name)
-        else:
+        # Spark's other settings belong to the application, and a session refuses them.
+        elif not name.startswith("spark.") or (name.startswith("spark.sql.") and other.conf.isModifiable(name)):
             other.conf.set(name, value)
     return other
 

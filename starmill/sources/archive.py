@@ -6,6 +6,7 @@ row and is hashed by one task; Spark refuses one of more than 2 GB. Larger deliv
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,11 +81,14 @@ def restore_delivery(spark: SparkSession, store: str, folder: str, load_id: int)
     """
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
+    target = folder if ":/" in folder else os.path.abspath(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(target)
         for batch in batches:
             for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
+                if ".." in name.split("/"):
+                    raise ValueError(f"{name} would lie outside {folder}")
                 system.create_dir(f"{root}/{name}".rpartition("/")[0])
                 with system.open_output_stream(f"{root}/{name}", compression=None) as file:
                     file.write(content.as_buffer())

@@ -68,12 +68,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def append_table(rows: DataFrame, path: str) -> None:
     """Add rows to a table, keeping what it holds. Their columns and types are stored as they are."""
-    for folder, owner in (("_spark_metadata", "a stream"), (f"{MICRO_BATCH}=*", "a stream"), (VERSIONS, "upserts")):
-        if filesystem.glob(rows.sparkSession, f"{path}/{folder}"):
-            raise FileExistsError(f"{path} belongs to {owner}, which would hide the added rows")
+    refuse_stream_target(rows.sparkSession, path)
+    if filesystem.exists(rows.sparkSession, f"{path}/{VERSIONS}"):
+        raise FileExistsError(f"{path} has been merged into, and its versions would hide the added rows")
     rows.write.mode("append").parquet(layout_folder(rows, path), compression=COMPRESSION)
 
 
+def refuse_stream_target(spark: SparkSession, path: str) -> None:
+    """Raise if a stream appends to a table, since it and any other writer would hide each other's rows."""
+    if filesystem.glob(spark, f"{path}/{{_spark_metadata,{MICRO_BATCH}=*}}"):
+        raise FileExistsError(f"{path} belongs to a stream")
+
+
 def layout_name(schema: T.StructType) -> str:
     """A name that schemas share if they have the same columns and types, in any order."""
     columns = sorted((field.name, field.dataType.simpleString()) for field in schema)

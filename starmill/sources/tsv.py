@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schemas
+from starmill.functions.names import quoted
 from starmill.sources.lines import read_headed_text
 from starmill.sources.parquet import is_parquet, scan_parquet
 
@@ -77,25 +78,29 @@ def split_fields(
 
     With ``quote=""`` quotes are ordinary characters. Inside quotes, ``escape`` makes a quote or itself ordinary.
     """
-    line, mark, escaper = F.col("line_text"), re.escape(quote), re.escape(escape)
-    inside = f"(?:{escaper}[{mark}{escaper}]|[^{mark}])*+" if escape else f"[^{mark}]*+"
+    line = F.col("line_text")
     fields = F.split(line, "\t", len(names) + 1)
     if quote:
-        pattern = F.lit(f"\t({mark}{inside}(?:{mark}[^\t]*)?|[^\t]*)")
         has_quoted = line.startswith(quote) | line.contains(f"\t{quote}")
-        fields = F.when(has_quoted, F.regexp_extract_all(F.concat(F.lit("\t"), line), pattern, 1)).otherwise(fields)
+        fields = F.when(has_quoted, _split_quoted(line, len(names), quote, escape)).otherwise(fields)
+    # A generator keeps later filters from being pushed below it, where they would split each line again.
+    split = lines.select(*keep, F.explode(F.array(fields)).alias("_fields"))
+    return split.selectExpr(*keep, *(f"nullif(get(_fields, {at}), '') {quoted(name)}" for at, name in enumerate(names)))
+
+
+def _split_quoted(line: Column, width: int, quote: str, escape: str) -> Column:
+    mark, escaper = re.escape(quote), re.escape(escape)
+    inside = f"(?:{escaper}[{mark}{escaper}]|[^{mark}])*+" if escape else f"[^{mark}]*+"
+    any_field, enclosed = f"\t({mark}{inside}(?:{mark}[^\t]*)?|[^\t]*)", rf"\A{mark}({inside}){mark}?\z"
 
     def unquoted(field: Column) -> Column:
-        enclosed = rf"\A{mark}({inside}){mark}?\z"
         content = F.regexp_extract(field, enclosed, 1)
         if escape:
             content = F.regexp_replace(content, f"{escaper}([{mark}{escaper}])", "$1")
         return F.when(field.startswith(quote) & field.rlike(enclosed), content).otherwise(field)
 
-    # A generator keeps later filters from being pushed below it, where they would split each line again.
-    values = F.explode(F.array(F.transform(F.slice(fields, 1, len(names)), unquoted) if quote else fields))
-    columns = (F.nullif(F.get("_fields", at), F.lit("")).alias(name) for at, name in enumerate(names))
-    return lines.select(*keep, values.alias("_fields")).select(*keep, *columns)
+    fields = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(any_field), 1)
+    return F.transform(F.slice(fields, 1, width), unquoted)
 
 
 def _header_names(headers: DataFrame, options: dict[str, str]) -> Sequence[str]:

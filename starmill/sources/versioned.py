@@ -40,13 +40,13 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one row per ``key``, kept as a full snapshot and the changes made since.
+    """A table whose rows are replaced by ``key``, kept as a full snapshot and the changes made since.
 
     An upsert writes only its own rows, to a new numbered folder that counts once its marker exists. A
     stopped writer therefore leaves the earlier version in force. There is one writer at a time.
 
     A plain table at ``path`` is the first snapshot, and a batch job that replaces it ends all versions. Later
-    snapshots are bucketed by the key, so reading one with its changes shuffles only the changed keys.
+    snapshots are bucketed by the key, so a read shuffles only the keys that changed or are asked for.
 
     Every ``fold_every`` upserts the changes are folded into a new snapshot, provided that they have grown to
     ``fold_share`` of its size or to ``max_changes`` folders. A huge table is thus not rewritten for a few rows.
@@ -67,15 +67,19 @@ class VersionedTable:
         """The number of the last committed version, counted from 1; ``PLAIN`` if there is none."""
         return max((part.version for part in self._committed()), default=PLAIN)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest: all, or those whose key occurs in ``keys``."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(self._keyed(keys).select(_KEY).distinct(), _KEY, "left_semi")
+
         parts = self._parts(version)
         if not parts:
             raise FileNotFoundError(f"{self.path} holds no table")
-        snapshot = self._read_snapshot(parts[0])
+        snapshot = wanted(self._read_snapshot(parts[0]))
         if len(parts) > 1:
             changes = self._read_changes(parts[1:])
-            latest = changes if len(parts) == 2 else self._last_of_each_key(changes)
+            latest = wanted(changes) if len(parts) == 2 else wanted(self._last_of_each_key(changes))
             unchanged = snapshot.join(changes.select(_KEY), _KEY, "left_anti")
             snapshot = union_all(unchanged, latest.where(~F.col(_DELETED)).drop(_DELETED))
         return snapshot.drop(_KEY)
@@ -106,7 +110,7 @@ class VersionedTable:
         deleted: DataFrame | None = None,
         loads: Iterable[int] = (),
     ) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as stored.
+        """Put ``rows`` in place of all rows with their keys, and return them as stored.
 
         In the same step the keys ``deleted`` go, and ``loads`` count as included. A caller that numbers the
         versions itself can repeat the last upsert without applying it twice.
@@ -183,7 +187,7 @@ class VersionedTable:
     def _last_of_each_key(self, changes: DataFrame) -> DataFrame:
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         newest_first = Window.partitionBy(_KEY).orderBy(F.desc("_folder"))
-        aged = changes.withColumn("_folder", folder).withColumn("_age", F.row_number().over(newest_first))
+        aged = changes.withColumn("_folder", folder).withColumn("_age", F.rank().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_folder", "_age")
 
     def _write_snapshot(self, rows: DataFrame, version: int, loads: list[int]) -> DataFrame:

@@ -53,7 +53,7 @@ def rejection_alerts(
     needs_audit = (ratings >= min_reviews) & (100 * F.col("rejections") >= alert_pct * ratings)
 
     def advance(reviews: DataFrame, number: int) -> None:
-        earlier = counts.read(number - 1) if number > 1 else None
+        earlier = counts.read(number - 1, keys=reviews) if number > 1 else None
         updated = counts.upsert(_advance_counts(reviews, earlier, needs_audit), number)
         alerts = updated.where(F.col("alert").isNotNull()).select("asin", "alert.*")
         stream.append_batch(alerts.select(*schemas.REJECTION_ALERTS.names), number)

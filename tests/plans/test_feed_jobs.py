@@ -68,6 +68,16 @@ def test_the_delivered_schema_reads_every_record_without_loss(spark, tmp_path):
     assert list(map(json.loads, read.toJSON().collect())) == records
 
 
+def test_the_delivered_schema_also_reads_deep_records_and_keys_named_like_the_origin(spark, tmp_path):
+    deep = '{"a":' * 1_200 + "7" + "}" * 1_200
+    path = write_lines(tmp_path / "feed.json", [f'{{"line_no": "x", "deep": {deep}}}', '{"line_no": "y"}'])
+    profile = feed.profile_feed(spark, path, str(tmp_path / "report"))
+    assert_rows(profile, [("line_no", "string", 2, 0), ("deep", "object", 1, 1)])
+    schema = T.StructType.fromJson(json.loads((tmp_path / "report" / "schema.json").read_text()))
+    read = scan_json_lines(spark, path, schema).selectExpr("line_no", "line_no_2", "deep IS NOT NULL")
+    assert_rows(read, [(1, "x", True), (2, "y", False)])
+
+
 @pytest.mark.parametrize("depth", [300, 990, 1_200, 50_000])
 def test_a_very_deeply_nested_value_is_kept_whole_beside_typed_ones(spark, tmp_path, depth):
     deep = "[" * depth + "7" + "]" * depth

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from starmill import schemas
-from starmill.session import temporary_settings
+from starmill.session import build_session, temporary_settings
 from starmill.sources import tsv
 from starmill.sources.bronze import land_raw
 from tests.helpers import assert_rows, day, physical_plan, rows_of, table, write_lines
@@ -51,6 +51,11 @@ def test_files_and_landed_lines_split_like_a_reader_written_by_hand(spark, tmp_p
         assert_rows(rows, read_by_hand([line.removesuffix("\r") for line in random_lines]))
 
 
+def test_files_are_read_in_a_session_that_was_asked_for_again_with_other_settings(spark, tmp_path):
+    again = build_session(settings={"spark.task.maxFailures": "7"})
+    assert tsv.scan_tsv(again, write_lines(tmp_path / "one.tsv", ["header", "a"])).count() == 1
+
+
 def test_stored_lines_split_like_files(spark, random_lines):
     lines = table(spark, "line_no long, line_text string", enumerate(["header", *random_lines], 1))
     assert_rows(tsv.split_lines(lines), read_by_hand(random_lines))

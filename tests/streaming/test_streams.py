@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmill import schemas
 from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MARTS, REVIEWERS
+from starmill.plans.refresh import upsert_silver
 from starmill.sources.batches import store_batches
 from starmill.sources.bronze import land_loads
 from starmill.sources.parquet import append_table, read_table, scan_parquet, scan_table
@@ -145,3 +146,5 @@ def test_a_target_belongs_to_one_checkpoint(spark, stream, tmp_path):
         ingest.bronze_to_silver(replace(stream, checkpoint=str(tmp_path / "lost")))
     with pytest.raises(FileExistsError, match="belongs to a stream"):
         append_table(spark.read.parquet(stream.target), stream.target)
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        upsert_silver(spark.read.parquet(stream.target), stream.target)

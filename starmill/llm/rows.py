@@ -17,7 +17,9 @@ _RANGES_PER_PARTITION = 8
 
 def document_key() -> Column:
     """What identifies a document even where ids repeat or are null: its ``doc_id`` and a hash of its text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # Stored fields are nullable. If this one were not, a join would cast the key and shuffle the texts once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def content_hash(rows: DataFrame) -> Column:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.helpers import table
+from tests.helpers import physical_plan, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,7 +24,7 @@ SYLLABLES = {
 CLASHING = """row document hash tie copy offset total place found score key size start end excerpt words fingerprint
     group shard slot row_number _range _slice _amount count""".split()
 
-PYTHON_STEPS = "Python|Pandas|Arrow"
+PYTHON_STEPS = r"\(\d+\) [\w ]*(Python|Pandas|Arrow|RDD)"
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
@@ -61,3 +62,8 @@ def with_clashes(rows: DataFrame, *further: str) -> DataFrame:
     """The rows with extra columns that are named like an operator's own, one with a dot, and one that is a map."""
     extra = {name: F.lit("extra") for name in (*CLASHING, *further, "a.b")}
     return rows.withColumns(extra | {"tags": F.create_map(F.lit("k"), F.lit(1))})
+
+
+def shuffles_of_texts(result: DataFrame) -> int:
+    """How many exchanges of a plan carry whole rows."""
+    return len(re.findall(r"\) Exchange\nInput .*\brow#", physical_plan(result)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starmill.llm import mixing
 from starmill.sources.scratch import materialize
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, shuffles_of_texts
 
 BLOCK = 16
 
@@ -94,13 +94,15 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(mix):
     assert mixing.mix_sources(again, mix.targets, shards=4, seed=1).exceptAll(mix.pieces).count() > 0
 
 
-def test_odd_rows_are_each_packed_and_keep_their_columns(odd):
+def test_odd_rows_are_each_packed_and_keep_their_columns(odd, no_broadcast):
     packing = mixing.pack_documents(odd)
     once = {source: float(size) for source, size in packing.source_sizes.items()}
     pieces = materialize(mixing.mix_sources(packing, once), "pieces")
     sizes = [(doc_id, len((text or "").split())) for doc_id, text, _, _ in odd_rows()]
     assert_rows(mixing.words_taken(packing, once, pieces).select("doc_id", "taken"), sizes)
-    assert_rows(mixing.mixed_documents(odd, pieces), odd.where("n_chars > 3"))
+    mixed = mixing.mixed_documents(odd, pieces)
+    assert shuffles_of_texts(mixed) == 1
+    assert_rows(mixed, odd.where("n_chars > 3"))
 
 
 def test_no_rows_give_no_rows(empty):

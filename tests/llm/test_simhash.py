@@ -15,7 +15,7 @@ import xxhash
 from starmill.llm import simhash
 from starmill.llm.pivots import PivotTable, link_fingerprints
 from tests.helpers import assert_rows, rows_of, table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, shuffles_of_texts
 
 
 def signed(bits: int) -> int:
@@ -102,10 +102,12 @@ def test_odd_rows_are_grouped_by_their_texts(odd):
     assert_rows(simhash.near_duplicate_groups(odd).drop("fingerprint"), wordless + pairs + alone)
 
 
-def test_exactly_one_unchanged_row_of_each_group_stays(odd):
-    kept = rows_of(simhash.drop_near_duplicates(odd))
+def test_exactly_one_unchanged_row_of_each_group_stays(odd, no_broadcast):
+    result = simhash.drop_near_duplicates(odd)
+    assert shuffles_of_texts(result) == 1
+    kept, originals = rows_of(result), rows_of(odd)
     assert Counter(row[0] for row in kept) == Counter([1, 4, 5, 6, 8, 8, None])
-    assert all(row in rows_of(odd) for row in kept)
+    assert all(row in originals for row in kept)
 
 
 def test_no_rows_give_no_rows(empty):

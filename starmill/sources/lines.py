@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starmill.operators.numbering import number_rows
 from starmill.session import session_with, shuffle_partitions
+from starmill.sources import filesystem
 from starmill.sources.parquet import is_parquet, scan_parquet
 
 # The columns that identify a run of consecutive lines and put the runs in order.
 RUN_COLUMNS = ("source_file", "block_start", "run")
 
 _RUN_BITS = 16
+_MIN_SPLIT_BYTES = 1024 * 1024
 
 # The bits of a row's id in which Spark counts the rows of its task.
 _ROW_IN_TASK = 2**33 - 1
@@ -44,8 +46,14 @@ def read_headed_text(spark: SparkSession, path: str, line_ending: str | None = N
     This takes one scan and no shuffle. No two files share a task, so a first line is the first row of a task
     that starts at byte 0.
     """
-    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    one_file_per_task = {"spark.sql.files.openCostInBytes": split_bytes, "spark.sql.files.maxPartitionNum": None}
+    total = sum(filesystem.stored_bytes(spark, found) for found in filesystem.glob(spark, path))
+    fair_share = max(total // spark.sparkContext.defaultParallelism, _MIN_SPLIT_BYTES)
+    split_bytes = str(min(fair_share, spark._jconf.filesMaxPartitionBytes()))
+    one_file_per_task = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxPartitionNum": None,
+    }
     # A scan is cut into tasks by the settings of the session that made it, whichever session runs it.
     text = _scan_text(session_with(spark, one_file_per_task), path, line_ending)
     opens_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0

@@ -29,7 +29,10 @@ def per_text(
     """The value that ``compute`` gives each :func:`readable` text. It is called with :func:`chunks` of them."""
 
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        values = pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])
+        # Workers outlive their tasks, and Arrow would keep what it has freed for as long as they idle.
+        pa.default_memory_pool().release_unused()
+        return values
 
     # The mark keeps the optimizer from computing the value once for a filter and again for the result.
     return F.arrow_udf(batch, returns).asNondeterministic()(readable(text))

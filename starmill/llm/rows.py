@@ -62,15 +62,20 @@ def running_offsets(rows: DataFrame, amount: Column, order: Sequence[str], resta
     return placed.withColumn("offset", F.col("_start") + F.col("offset")).drop("_range", "_amount", "_start")
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The commonest values of ``key``, at most ``HOT_KEYS``, with their ``count`` of more than ``MIN_SLICE_ROWS``."""
+    common = rows.groupBy(key).count().where(F.col("count") > MIN_SLICE_ROWS)
+    return common.orderBy(F.desc("count"), key).limit(HOT_KEYS)
+
+
 def balanced_join(rows: DataFrame, others: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join on ``key``, with the rows of its commonest values dealt to many tasks by ``spread_by``.
 
     Only the list of those values, at most ``HOT_KEYS`` long, is broadcast. The keys of ``rows`` are read a
     second time to find them, so they should come from a stored table. ``how`` is ``inner`` or ``left``.
     """
-    common = rows.groupBy(key).count().where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count"), key)
     needed = F.least(F.ceil(F.col("count") / MIN_SLICE_ROWS), F.lit(MAX_SLICES))
-    hot = F.broadcast(common.limit(HOT_KEYS).select(key, needed.alias("_slices")))
+    hot = F.broadcast(hot_keys(rows, key).select(key, needed.alias("_slices")))
 
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))

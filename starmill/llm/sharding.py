@@ -2,6 +2,7 @@
 
 Rows are numbered from 0 in an order that depends only on their content. A Feistel permutation of those numbers
 is the shuffled order, which is dealt to the shards in turn. All of it runs in the JVM, with one shuffle of the rows.
+Only those of a very common key take a second, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.arithmetic import quotient
 from starmill.llm.permutations import permute, unpermute
-from starmill.llm.rows import content_hash, running_offsets
+from starmill.llm.rows import content_hash, hot_keys, running_offsets
+from starmill.sources.scratch import materialize
 
 SHARDS = 16
 ROWS_PER_FILE = 100_000
@@ -26,14 +28,14 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0, key: Seq
     shuffle of the same row numbers.
 
     Every row gets a place of its own, whatever it holds: nulls, empty or very long texts, or the same as
-    another row. Rows with an equal or null ``key`` are ordered by their other columns in one task, so name
-    more columns if one value is very common. No rows give no rows. Columns named like the three new ones
-    are replaced, and all others kept.
+    another row. Rows with an equal or null ``key`` are ordered by their other columns, and by many tasks if
+    that value is very common. No rows give no rows. Columns named like the three new ones are replaced, and
+    all others kept.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     wrapped = rows.select(F.struct("*").alias("row"), F.xxhash64(*key).alias("hash"), content_hash(rows).alias("tie"))
-    numbered = running_offsets(wrapped, F.lit(1), ["hash", "tie"])
+    numbered = running_offsets(_salt_hot_keys(wrapped), F.lit(1), ["hash", "tie"])
     placed = numbered.withColumn("place", permute(F.col("offset"), F.col("total"), F.lit(seed)))
     added = {
         "row_number": F.col("offset"),
@@ -58,3 +60,18 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     parts = sharded.withColumn("part", quotient(F.col("slot"), rows_per_file))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.parquet(path, partitionBy=["shard", "part"])
+
+
+def _salt_hot_keys(wrapped: DataFrame) -> DataFrame:
+    """Give each row of a hot key a ``hash`` of its own, from its content and its number among identical rows.
+
+    Which of those rows gets which number depends on how they were read, but no result can show that.
+    """
+    hot = hot_keys(wrapped, "hash").collect()
+    if not hot:
+        return wrapped
+    is_hot = F.col("hash").isin([key["hash"] for key in hot])
+    # Stored, the serials stay the same when a task is repeated.
+    crowded = materialize(wrapped.where(is_hot).withColumn("serial", F.monotonically_increasing_id()), "crowded")
+    copies = running_offsets(crowded.withColumn("serial", F.xxhash64("serial")), F.lit(1), ["serial"], ["tie"])
+    return wrapped.where(~is_hot).unionByName(copies.select("row", F.xxhash64("tie", "offset").alias("hash"), "tie"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def test_odd_rows_each_get_a_place_and_keep_their_columns(odd):
     assert_rows(placed.drop(*ADDED), odd.drop(*ADDED))
 
 
+@pytest.mark.parametrize(("doc_id", "text"), [("null", "string(id)"), ("7", "'copy'")])
+def test_a_key_with_half_of_all_rows_is_spread_and_placed_reproducibly(spark, no_broadcast, doc_id, text):
+    rows = spark.range(12_000).selectExpr(
+        f"if(id % 2 = 0, {doc_id}, id) AS doc_id", f"if(id % 2 = 0, {text}, string(id)) AS text"
+    )
+    placed = assign_shards(rows, shards=5)
+    assert not re.search(PYTHON_STEPS, physical_plan(placed))
+    found = rows_of(placed.select("doc_id", "text", "slot", "shard", F.spark_partition_id()))
+    assert max(Counter(row[4] for row in found).values()) < 3_000
+    assert sorted(row[2:4] for row in found) == [divmod(n, 5) for n in range(12_000)]
+    assert Counter(row[:2] for row in found) == Counter(rows_of(rows))
+    again = assign_shards(rows.repartition(3), shards=5).select("doc_id", "text", "slot", "shard")
+    assert set(rows_of(again)) == {row[:4] for row in found}
+
+
 def test_no_rows_give_no_rows(empty):
     assert_rows(assign_shards(empty), [])
 

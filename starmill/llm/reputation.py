@@ -9,12 +9,12 @@ relatives. A prior leaves out the labels of the member that it is for, so that e
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm import urls
+from starmill.llm.beta import beta_quantile
 from starmill.llm.rows import balanced_join
 from starmill.sources.scratch import materialize
 
@@ -31,8 +31,8 @@ def site_reputation(
     """One row for each ``site`` in the ``url`` of either table, from the ``outcomes`` that are ``bad`` or not.
 
     The columns are the numbers of ``labelled`` and ``bad`` pages, the ``prior`` and posterior ``bad_share``,
-    and ``bad_share_low``, which the share exceeds with the given ``confidence`` by the normal approximation of
-    the posterior. Null outcomes are skipped and repeated ones count each time. All URLs without a host form
+    and ``bad_share_low``, the quantile of the beta posterior that the share exceeds with the given
+    ``confidence``. Null outcomes are skipped and repeated ones count each time. All URLs without a host form
     the site with the empty name.
     """
     seen = outcomes.select("url", "bad").unionByName(pages.select("url"), allowMissingColumns=True)
@@ -51,9 +51,8 @@ def site_reputation(
         prior = (F.col("alpha") - F.col("bad")) / (F.col("alpha") + F.col("beta") - F.col("labelled"))
         judged = _add_posterior(family.select("name", "labelled", "bad", prior.alias("prior")), strength)
 
-    weight = F.col("alpha") + F.col("beta")
-    mean = F.col("alpha") / weight
-    low = F.greatest(mean - NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (weight + 1)), F.lit(0.0))
+    mean = F.col("alpha") / (F.col("alpha") + F.col("beta"))
+    low = beta_quantile("alpha", "beta", 1 - confidence)
     site = F.col("name").alias("site")
     return judged.select(site, "labelled", "bad", "prior", mean.alias("bad_share"), low.alias("bad_share_low"))
 

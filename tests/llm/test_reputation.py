@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
 from starmill.llm import reputation, urls
+from starmill.llm.beta import beta_quantile
 from starmill.llm.queries import URL_RULES
 from starmill.sources.scratch import materialize
 from tests.helpers import assert_rows, rows_of, table
@@ -23,6 +26,30 @@ def outcomes_of(spark, counts: dict[str, tuple[int, int]]):
     return table(spark, OUTCOMES, rows)
 
 
+def beta_probability(alpha: float, beta: float, share: float) -> float:
+    """The beta distribution function, by its hypergeometric series."""
+    if share > (alpha + 1) / (alpha + beta + 2):
+        return 1 - beta_probability(beta, alpha, 1 - share)
+    steps = np.arange(5_000)
+    series = 1 + np.cumprod((alpha + beta + steps) / (alpha + 1 + steps) * share).sum()
+    scale = math.lgamma(alpha + beta) - math.lgamma(alpha + 1) - math.lgamma(beta)
+    return math.exp(scale + alpha * math.log(share) + beta * math.log1p(-share)) * series
+
+
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5])
+def test_beta_quantiles_hold_their_probability_however_skewed(spark, probability):
+    shapes = table(spark, "alpha double, beta double", product([0.05, 0.1, 0.9, 1.0, 2.5, 30.0, 1_000.0], repeat=2))
+    found = rows_of(shapes.withColumn("share", beta_quantile("alpha", "beta", probability)))
+    assert np.array([beta_probability(*row) for row in found]) == pytest.approx(probability, abs=1e-4)
+
+
+def test_beta_quantiles_of_billions_of_labels_and_of_a_vanishing_parameter(spark):
+    shapes = table(spark, "alpha double, beta double", [(0.0, 5.0), (5.0, 0.0), (3e9, 7e9)])
+    found = dict(rows_of(shapes.select("alpha", beta_quantile("alpha", "beta", 0.05))))
+    normal = NormalDist(0.3, math.sqrt(0.3 * 0.7 / 1e10)).inv_cdf(0.05)
+    assert found == pytest.approx({0.0: 0.0, 5.0: 1.0, 3e9: normal}, abs=1e-8)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
         ("HTTP://WWW.Example.COM/en/A?q=/fr/#x", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
@@ -63,7 +90,8 @@ def test_the_prior_is_worth_what_made_the_data_and_shrinking_beats_raw_shares(sp
     labelled, bad, prior, mean, low = map(np.array, columns)
     strength = np.median((bad - labelled * mean) / (mean - prior))
     assert strength == pytest.approx(10, rel=0.2) and prior == pytest.approx(0.3, abs=0.02)
-    assert low == pytest.approx(np.maximum(mean - 1.6449 * np.sqrt(mean * (1 - mean) / (strength + 13)), 0), abs=1e-4)
+    below = list(map(beta_probability, mean * (strength + 12), (1 - mean) * (strength + 12), low))
+    assert np.array(below) == pytest.approx(0.05, abs=1e-4)
     real = [truth[site] for site in sites]
     assert math.dist(mean, real) < 0.8 * math.dist(bad / labelled, real)
 

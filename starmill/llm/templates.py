@@ -1,7 +1,7 @@
 """The template of a text: its words without case or punctuation, with numbers, names and units as typed slots.
 
-"Tom runs 5 km" and "Maria runs 12.5 miles" both read ``<name> runs <number> <unit>``. Any word in title case
-counts as a name, because the first word of a sentence may be one. Each window of words is hashed twice, as
+"Tom runs 12.5 km" and "Maria runs twenty-five miles" both read ``<name> runs <number> <unit>``. Any word in title
+case counts as a name, because the first word of a sentence may be one. Each window of words is hashed twice, as
 written and as a template, so that a copy in other capitals is found too.
 """
 
@@ -39,14 +39,10 @@ class Template:
 
     def __init__(self, texts: pa.Array) -> None:
         self.texts = len(texts)
-        self.kinds, self.values, self.owners = _split_words(texts)
+        self.kinds, self.values, self.owners = _typed_words(texts)
         self.text_words = np.bincount(self.owners, minlength=self.texts)
         self.text_starts = np.cumsum(self.text_words) - self.text_words
 
-        listed = pc.index_in(pa.array(self.values), value_set=pa.array(_LISTED_VALUES)).fill_null(-1).to_numpy()
-        found = np.flatnonzero(listed >= 0)
-        self.kinds[found], self.values[found] = _LISTED_KINDS[listed[found]], _SINGULAR_VALUES[listed[found]]
-
         slots = self.kinds != WORD
         self._slots_before = np.append(0, np.cumsum(slots))
         self._written = RunHashes(self.values)
@@ -114,6 +110,22 @@ def _class_of(character: str) -> int:
     return _POINT if character in ".," else _OTHER
 
 
+def _typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_split_words`, with units and number words marked. "Two hundred" and "3 million" are one word each."""
+    kinds, values, owners = _split_words(texts)
+    listed = pc.index_in(pa.array(values), value_set=pa.array(_LISTED_VALUES)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(listed >= 0)
+    kinds[found], values[found] = _LISTED_KINDS[listed[found]], _SINGULAR_VALUES[listed[found]]
+
+    spelled = found[(kinds[found] == NUMBER) & (found > 0)]
+    further = spelled[(kinds[spelled - 1] == NUMBER) & (owners[spelled - 1] == owners[spelled])]
+    firsts = np.setdiff1d(further - 1, further)
+    parts = np.union1d(firsts, further)
+    borders = np.append(np.searchsorted(parts, firsts), len(parts))
+    values[firsts] = RunHashes(values[parts]).of(borders[:-1], borders[1:])
+    return np.delete(kinds, further), np.delete(values, further), np.delete(owners, further)
+
+
 def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Kind, hash and text of each word: a run of letters, a number such as ``1,204.5``, or one ideograph."""
     # The one common letter whose capital is two letters.

@@ -25,6 +25,8 @@ LEAKS = {
     ASKED.title(): (1, 0),
     QUESTION.format("Maria", "Ivo", "1,204.5", "miles", "Maria", "1,204.5", "mile"): (1, 4),
     QUESTION.format("Ann", "Tom", "twelve", "km", "Ann", "twelve", "km"): (1, 3),
+    QUESTION.format("Tom", "Ann", "twenty-five", "km", "Tom", "Twenty Five", "km"): (1, 1),
+    QUESTION.format("Ivo", "Ann", "4 hundred thousand", "m", "Ivo", "4 hundred thousand", "m"): (1, 3),
     SHORT: (2, 0),
     SHORT.replace("Belmora", "Quent"): (2, 1),
     f"问题{UNSPACED}答案": (4, 0),
@@ -33,6 +35,7 @@ CLEAN = [
     # The same phrasing with a name, a number or a unit that does not stay the same, and with two names merged.
     QUESTION.format("Maria", "Ivo", "5", "km", "Ivo", "5", "km"),
     QUESTION.format("Maria", "Ivo", "5", "km", "Maria", "7", "km"),
+    QUESTION.format("Maria", "Ivo", "twenty-five", "km", "Maria", "twenty-six", "km"),
     QUESTION.format("Maria", "Ivo", "5", "miles", "Maria", "5", "hours"),
     QUESTION.format("Maria", "Maria", "5", "km", "Maria", "5", "km"),
     # Slots of the wrong type, a single shared window, and an item too short to be evidence.
@@ -84,6 +87,13 @@ def test_no_window_spans_two_documents(spark, benchmark):
     assert_rows(decontamination.find_leaks(halves, benchmark), [])
 
 
+def test_no_number_spans_two_documents(spark):
+    item = "five ships leave the harbour"
+    rows = documents(spark, enumerate(["the count was twenty", item])).coalesce(1)
+    leaks = decontamination.find_leaks(rows, table(spark, BENCHMARK, [(1, item)]))
+    assert_rows(leaks.select("document.doc_id", "changed_slots"), [(1, 0)])
+
+
 def test_odd_rows_are_judged_by_their_own_whole_text(spark, odd):
     texts = [text for _, text, _, _ in odd_rows()]
     end_of_long_text, one_of_an_id, without_id = " ".join(texts[3].split()[-15:]), texts[8], texts[10]

@@ -97,7 +97,8 @@ def _item_windows(benchmark: DataFrame, shortest: int, longest: int) -> DataFram
     windows = per_text(partial(templates.item_windows, shortest=shortest, longest=longest), templates.WINDOWS, "text")
     rows = items.select("item_id", F.xxhash64("text").alias("text_hash"), F.inline(windows))
     item = F.struct("item_id", "text_hash", F.col("text_words").alias("words")).alias("item")
-    return materialize(rows.select("hash", item, F.col("start").alias("at"), F.col("words").alias("asked")), "items")
+    asked = rows.select("hash", item, F.col("start").alias("at"), "first", "last", F.col("words").alias("asked"))
+    return materialize(asked, "items")
 
 
 def _document_windows(documents: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
@@ -145,21 +146,26 @@ def _align(matches: DataFrame) -> DataFrame:
     """One row per alignment: the positions in the item that count as ``covered``, and its ``changed_slots``."""
 
     def replacement(asked: Column, found: Column) -> Column:
-        return F.struct(asked["kind"].alias("kind"), asked["value"].alias("old"), found["value"].alias("new"))
+        old, new = asked["value"].alias("old"), found["value"].alias("new")
+        return F.struct(asked["kind"].alias("kind"), old, new, found["spelling"].alias("spelling"))
 
-    def all_differ(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
+    def pairs(slots: Column, one: str, other: str) -> Column:
+        return F.array_distinct(F.transform(slots, lambda slot: F.array(slot[one], slot[other])))
 
-    positions = F.sequence("at", F.col("at") + F.size("asked") - 1)
-    slots = F.filter(F.zip_with("asked", "found", replacement), lambda slot: slot["kind"] != templates.WORD)
+    def determines(slots: Column, one: str, other: str) -> Column:
+        return F.size(pairs(slots, one, other)) == F.size(F.array_distinct(slots[one]))
+
+    positions = F.sequence("first", "last")
+    replaced = F.filter(F.zip_with("asked", "found", replacement), lambda slot: slot["kind"] != templates.WORD)
     aligned = matches.groupBy("document", "item", F.col("start") - F.col("at")).agg(
         _union(positions).alias("templated"),
         _union(F.when(F.col("asked.value") == F.col("found.value"), positions)).alias("verbatim"),
-        _union(slots).alias("slots"),
+        _union(replaced).alias("slots"),
     )
-    names = F.filter("slots", lambda slot: slot["kind"] == templates.NAME)
-    consistent = all_differ(F.col("slots.old")) & all_differ(names["new"])
-    changed = F.size(F.filter("slots", lambda slot: slot["old"] != slot["new"]))
+    slots = F.col("slots")
+    names = F.filter(slots, lambda slot: slot["kind"] == templates.NAME)
+    consistent = determines(slots, "old", "new") & determines(names, "spelling", "old")
+    changed = F.size(F.filter(pairs(slots, "old", "new"), lambda pair: pair[0] != pair[1]))
     return aligned.select(
         "document",
         "item",

@@ -1,14 +1,16 @@
 """The template of a text: its words without case or punctuation, with numbers, names and units as typed slots.
 
-"Tom runs 12.5 km" and "Maria runs twenty-five miles" both read ``<name> runs <number> <unit>``. Any word in title
-case counts as a name, because the first word of a sentence may be one. Each window of words is hashed twice, as
-written and as a template, so that a copy in other capitals is found too.
+"Tom runs 12.5 km" and "Mary Ann runs twenty-five miles" both read ``<name> runs <number> <unit>``. Any run of words
+in title case counts as a name, because the first word of a sentence may belong to one. A name's value is therefore
+its last word, which is the same in "Tom" and "If Tom". Each window of words is hashed twice, as written and as a
+template, so that a copy in other capitals is found too.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,11 @@ from starmill.llm.texts import Characters, RunHashes
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-WINDOWS = "array<struct<hash: long, start: long, text_words: long, words: array<struct<kind: byte, value: long>>>>"
+# A window's ``start`` counts the places of its text's template; ``first``, ``last`` and ``text_words`` count words.
+WINDOWS = """array<struct<
+    hash: long, start: long, first: long, last: long, text_words: long,
+    words: array<struct<kind: byte, value: long, spelling: long>>
+>>"""
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -31,71 +37,111 @@ UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetr
     millilitre litre cup pint quart gallon second sec minute min hour hr day week month year mph kph cent dollar euro
     yen rupee usd eur gbp percent degree celsius fahrenheit kelvin calorie joule watt volt kb mb gb tb""".split()
 
+# What may stand between two words of one name.
+NAME_JOINERS = " -"
+
 _OTHER, _POINT, _DIGIT, _LETTER, _IDEOGRAPH = range(5)
 
 
+class Windows(NamedTuple):
+    """Windows of one length: their ``hashes``, the ``firsts`` of the words they span, and ``words[window, place]``."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    words: np.ndarray
+
+
 class Template:
-    """The words of a chunk of texts: each one's ``kinds``, hashed ``values`` and ``owners``."""
+    """The words of a chunk of texts: each one's ``kinds``, hashed ``values`` and ``owners``.
+
+    The last word of a name takes the whole name's place in the template, and has its hash among the ``spellings``.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
-        self.texts = len(texts)
-        self.kinds, self.values, self.owners = _typed_words(texts)
-        self.text_words = np.bincount(self.owners, minlength=self.texts)
+        self.kinds, self.values, self.owners, joined = _typed_words(texts)
+        self.text_words = np.bincount(self.owners, minlength=len(texts))
         self.text_starts = np.cumsum(self.text_words) - self.text_words
 
+        names = self.kinds == NAME
+        further = np.flatnonzero(names & joined & np.roll(names, 1))
+        _, lasts, hashes = _runs(self.values, further)
+        self.spellings = self.values.copy()
+        self.spellings[lasts] = hashes
+        self._place_firsts = np.delete(np.arange(len(names)), further)
+        self._place_lasts = np.delete(np.arange(len(names)), further - 1)
+
         slots = self.kinds != WORD
-        self._slots_before = np.append(0, np.cumsum(slots))
+        self._slots_before = np.append(0, np.cumsum(slots[self._place_lasts]))
         self._written = RunHashes(self.values)
-        self._templated = RunHashes(np.where(slots, self.kinds.astype(np.uint64), self.values))
+        self._templated = RunHashes(np.where(slots, self.kinds.astype(np.uint64), self.values)[self._place_lasts])
+
+    def find(
+        self, length: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None, whole_texts: bool = False
+    ) -> Iterator[Windows]:
+        """The windows whose hash is ``wanted``, as written and as templates. A template must be half words or more."""
+
+        def choose(starts: np.ndarray, runs: RunHashes) -> tuple[np.ndarray, np.ndarray]:
+            hashes = runs.of(starts, starts + length)
+            chosen = np.flatnonzero(wanted(hashes)) if wanted else slice(None)
+            return hashes[chosen], starts[chosen, None] + np.arange(length)
 
-    def starts(self, length: int) -> np.ndarray:
-        """The words at which a window of ``length`` words fits into their text."""
-        lasts = self.owners[length - 1 :]
-        return np.flatnonzero(lasts == self.owners[: len(lasts)])
+        hashes, words = choose(_starts(self.owners, length, whole_texts), self._written)
+        yield Windows(hashes, words[:, 0], words)
 
-    def hashes(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows as written, then as templates. A template must be half words or more."""
+        starts = _starts(self.owners[self._place_lasts], length, whole_texts)
         slots = self._slots_before[starts + length] - self._slots_before[starts]
-        templated = starts[(slots > 0) & (2 * slots <= length)]
-        hashes = np.append(self._written.of(starts, starts + length), self._templated.of(templated, templated + length))
-        return np.append(starts, templated), hashes
-
-    def windows(self, found: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> pa.Array:
-        """Each text's ``WINDOWS``, from the starts, hashes and length of those to be listed."""
-        columns = zip(*((starts, hashes, np.full(len(starts), length)) for starts, hashes, length in found))
-        starts, hashes, lengths = map(np.concatenate, columns)
-        order = np.argsort(starts, kind="stable")
-        starts, hashes, lengths = starts[order], hashes[order], lengths[order]
-
-        borders, owners = np.append(0, np.cumsum(lengths)), self.owners[starts]
-        covered = np.arange(borders[-1]) + np.repeat(starts - borders[:-1], lengths)
-        words = _structs(kind=self.kinds[covered], value=self.values[covered].view(np.int64))
-        windows = _structs(
-            hash=hashes.view(np.int64),
-            start=starts - self.text_starts[owners],
+        hashes, places = choose(starts[(slots > 0) & (2 * slots <= length)], self._templated)
+        yield Windows(hashes, self._place_firsts[places[:, 0]], self._place_lasts[places])
+
+    def by_text(self, found: list[Windows]) -> pa.Array:
+        """Each text's ``WINDOWS`` among those that were ``found``."""
+        owners = self.owners[np.concatenate([windows.firsts for windows in found])]
+        order = np.argsort(owners, kind="stable")
+        described = pa.concat_arrays([self._describe(windows) for windows in found]).take(order)
+        return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(self.text_words) + 1)), described)
+
+    def _describe(self, windows: Windows) -> pa.StructArray:
+        owners, listed = self.owners[windows.firsts], windows.words.ravel()
+        origins = self.text_starts[owners]
+        values, spellings = (hashes[listed].view(np.int64) for hashes in (self.values, self.spellings))
+        words = _structs(kind=self.kinds[listed], value=values, spelling=spellings)
+        return _structs(
+            hash=windows.hashes.view(np.int64),
+            start=np.searchsorted(self._place_lasts, windows.firsts) - np.searchsorted(self._place_lasts, origins),
+            first=windows.firsts - origins,
+            last=windows.words[:, -1] - origins,
             text_words=self.text_words[owners],
-            words=pa.ListArray.from_arrays(borders, words),
+            words=pa.ListArray.from_arrays(np.arange(0, len(listed) + 1, windows.words.shape[1]), words),
         )
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(self.texts + 1)), windows)
 
 
 def item_windows(texts: pa.Array, shortest: int, longest: int) -> pa.Array:
     """All windows of ``longest`` words. A text with fewer, but at least ``shortest``, is one window."""
     template, found = Template(texts), []
     for length in range(shortest, longest + 1):
-        starts = template.starts(length) if length == longest else template.text_starts[template.text_words == length]
-        found.append((*template.hashes(starts, length), length))
-    return template.windows(found)
+        found.extend(template.find(length, whole_texts=length < longest))
+    return template.by_text(found)
 
 
 def wanted_windows(texts: pa.Array, lengths: Iterable[int], wanted: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
     """Of all windows with one of the ``lengths``, those whose hash is ``wanted``."""
-    template, found = Template(texts), []
-    for length in lengths:
-        starts, hashes = template.hashes(template.starts(length), length)
-        chosen = np.flatnonzero(wanted(hashes))
-        found.append((starts[chosen], hashes[chosen], length))
-    return template.windows(found)
+    template = Template(texts)
+    return template.by_text([windows for length in lengths for windows in template.find(length, wanted)])
+
+
+def _starts(owners: np.ndarray, length: int, whole_texts: bool) -> np.ndarray:
+    """Where a window of ``length`` fits into its text, or with ``whole_texts`` fills it."""
+    lasts = owners[length - 1 :]
+    starts = np.flatnonzero(lasts == owners[: len(lasts)])
+    return starts[np.bincount(owners)[owners[starts]] == length] if whole_texts else starts
+
+
+def _runs(values: np.ndarray, further: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and hash of each run in which the ``further`` words continue the one before them."""
+    firsts = np.setdiff1d(further - 1, further)
+    parts = np.union1d(firsts, further)
+    borders = np.append(np.searchsorted(parts, firsts), len(parts))
+    return firsts, parts[borders[1:] - 1], RunHashes(values[parts]).of(borders[:-1], borders[1:])
 
 
 def _structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
@@ -110,24 +156,25 @@ def _class_of(character: str) -> int:
     return _POINT if character in ".," else _OTHER
 
 
-def _typed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _typed_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """As :func:`_split_words`, with units and number words marked. "Two hundred" and "3 million" are one word each."""
-    kinds, values, owners = _split_words(texts)
+    kinds, values, owners, joined = _split_words(texts)
     listed = pc.index_in(pa.array(values), value_set=pa.array(_LISTED_VALUES)).fill_null(-1).to_numpy()
     found = np.flatnonzero(listed >= 0)
     kinds[found], values[found] = _LISTED_KINDS[listed[found]], _SINGULAR_VALUES[listed[found]]
 
     spelled = found[(kinds[found] == NUMBER) & (found > 0)]
     further = spelled[(kinds[spelled - 1] == NUMBER) & (owners[spelled - 1] == owners[spelled])]
-    firsts = np.setdiff1d(further - 1, further)
-    parts = np.union1d(firsts, further)
-    borders = np.append(np.searchsorted(parts, firsts), len(parts))
-    values[firsts] = RunHashes(values[parts]).of(borders[:-1], borders[1:])
-    return np.delete(kinds, further), np.delete(values, further), np.delete(owners, further)
+    firsts, _, hashes = _runs(values, further)
+    values[firsts] = hashes
+    return tuple(np.delete(column, further) for column in (kinds, values, owners, joined))
+
 
+def _split_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Kind, hash and text of each word, and whether just one of the ``NAME_JOINERS`` parts it from the one before.
 
-def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kind, hash and text of each word: a run of letters, a number such as ``1,204.5``, or one ideograph."""
+    A word is a run of letters, a number such as ``1,204.5``, or one ideograph.
+    """
     # The one common letter whose capital is two letters.
     characters = Characters(pc.replace_substring(texts, "ß", "ss"))
     classes = characters.map(_class_of, np.uint8)
@@ -141,7 +188,8 @@ def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = np.where(classes[starts] == _DIGIT, NUMBER, WORD).astype(np.int8)
     kinds[capitals[starts] & ~capitals[ends - 1]] = NAME
     folded = characters.map(lambda character: ord(character.casefold()[0]), np.uint64)
-    return kinds, RunHashes(folded).of(starts, ends), characters.owners(starts)
+    joined = (starts == np.roll(ends, 1) + 1) & np.isin(characters.points[starts - 1], list(map(ord, NAME_JOINERS)))
+    return kinds, RunHashes(folded).of(starts, ends), characters.owners(starts), joined
 
 
 _LISTED_KINDS = np.array([NUMBER] * len(NUMBER_WORDS) + [UNIT] * 2 * len(UNITS), np.int8)

@@ -16,6 +16,7 @@ BENCHMARK = "item_id long, text string"
 QUESTION = "{0} walks {2} {3} to the market and meets {1} on the way. If {4} then walks {5} {6} more, how far is that?"
 ASKED = QUESTION.format("Tom", "Ann", "3", "km", "Tom", "3", "km")
 SHORT = "Which river flows through old Belmora?"
+FULL_NAMES = "Ada Mae Orlin sells plums in New Belmora every spring. What does Ada Mae Orlin sell there in winter?"
 UNSPACED = "小明有三个苹果他吃了一个还剩几个"
 
 # Texts, and the item and number of changed slots that each leaks.
@@ -27,9 +28,15 @@ LEAKS = {
     QUESTION.format("Ann", "Tom", "twelve", "km", "Ann", "twelve", "km"): (1, 3),
     QUESTION.format("Tom", "Ann", "twenty-five", "km", "Tom", "Twenty Five", "km"): (1, 1),
     QUESTION.format("Ivo", "Ann", "4 hundred thousand", "m", "Ivo", "4 hundred thousand", "m"): (1, 3),
+    QUESTION.format("Mary Lou", "Jean-Luc", "3", "km", "Mary Lou", "3", "km"): (1, 2),
+    QUESTION.format("Maria Quent", "Ivo Quent", "3", "km", "Maria Quent", "3", "km"): (1, 2),
     SHORT: (2, 0),
     SHORT.replace("Belmora", "Quent"): (2, 1),
+    SHORT.replace("Belmora", "Port Saint Quent"): (2, 1),
     f"问题{UNSPACED}答案": (4, 0),
+    FULL_NAMES: (7, 0),
+    FULL_NAMES.lower(): (7, 0),
+    FULL_NAMES.replace("Ada Mae Orlin", "Ivo").replace("New Belmora", "Quent"): (7, 2),
 }
 CLEAN = [
     # The same phrasing with a name, a number or a unit that does not stay the same, and with two names merged.
@@ -38,6 +45,8 @@ CLEAN = [
     QUESTION.format("Maria", "Ivo", "twenty-five", "km", "Maria", "twenty-six", "km"),
     QUESTION.format("Maria", "Ivo", "5", "miles", "Maria", "5", "hours"),
     QUESTION.format("Maria", "Maria", "5", "km", "Maria", "5", "km"),
+    QUESTION.format("Mary Lou", "Ivo", "5", "km", "Mary Sue", "5", "km"),
+    QUESTION.format("Mary Lou", "Mary Lou", "5", "km", "Mary Lou", "5", "km"),
     # Slots of the wrong type, a single shared window, and an item too short to be evidence.
     QUESTION.format("7", "8", "Ivo", "Maria", "7", "Ivo", "Maria"),
     "to the market and meets Ann on the way",
@@ -48,7 +57,7 @@ CLEAN = [
 @pytest.fixture(scope="module")
 def benchmark(spark):
     items = [(1, ASKED), (9, ASKED), (1, ASKED), (2, SHORT), (3, "Yes, it is."), (4, UNSPACED), (5, None), (6, "")]
-    return with_clashes(table(spark, BENCHMARK, items), "item", "asked", "at")
+    return with_clashes(table(spark, BENCHMARK, [*items, (7, FULL_NAMES)]), "item", "asked", "at", "first", "last")
 
 
 def test_copies_and_consistent_variants_are_found_and_lookalikes_are_not(spark, benchmark):

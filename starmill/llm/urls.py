@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
@@ -44,7 +45,10 @@ def site_of(host: Column) -> Column:
 
 
 def suffix_of(site: Column, suffixes: Collection[str] = SUFFIXES) -> Column:
-    """The longest of ``suffixes`` that a site ends in, or else its last label. IP addresses have the empty one."""
+    """The longest of ``suffixes`` that a site ends in, or else its last label. IP addresses have the empty one.
+
+    As in the Public Suffix List, ``*.ck`` lists every name just below ``ck``, and ``!www.ck`` takes one out again.
+    """
     return F.when(site.rlike(_ADDRESS), "").otherwise(_last_labels(site, suffixes, more=0))
 
 
@@ -73,9 +77,13 @@ def _part(url: Column | str, group: int) -> Column:
 
 
 def _last_labels(site: Column, suffixes: Collection[str], more: int) -> Column:
-    depths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
-    listed = (
-        F.when(F.substring_index(site, ".", -depth).isin(list(suffixes)), F.substring_index(site, ".", -depth - more))
-        for depth in depths
+    listed = defaultdict(list)
+    for entry in suffixes:
+        name, is_exception = entry.lstrip("!*."), entry.startswith("!")
+        listed[is_exception, entry.count(".") + 1 - is_exception, name.count(".") + 1].append(name)
+    # Exceptions are tried first, and then the entries that give the longest suffix.
+    choices = (
+        F.when(F.substring_index(site, ".", -labels).isin(names), F.substring_index(site, ".", -depth - more))
+        for (_, depth, labels), names in sorted(listed.items(), reverse=True)
     )
-    return F.coalesce(*listed, F.substring_index(site, ".", -1 - more))
+    return F.coalesce(*choices, F.substring_index(site, ".", -1 - more))

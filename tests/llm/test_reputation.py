@@ -50,6 +50,20 @@ def test_beta_quantiles_of_billions_of_labels_and_of_a_vanishing_parameter(spark
     assert found == pytest.approx({0.0: 0.0, 5.0: 1.0, 3e9: normal}, abs=1e-8)
 
 
+def test_suffix_lists_may_hold_wildcards_and_exceptions(spark):
+    listed = ["*.zz", "!www.zz", "deep.co.zz", "co.yy"]
+    expected = [
+        ("a.shop.co.zz", "shop.co.zz", "co.zz"),
+        ("a.www.zz", "www.zz", "zz"),
+        ("a.b.deep.co.zz", "b.deep.co.zz", "deep.co.zz"),
+        ("a.shop.co.yy", "shop.co.yy", "co.yy"),
+        ("a.shop.yy", "shop.yy", "yy"),
+        ("zz", "zz", "zz"),
+    ]
+    sites = table(spark, "site string", [row[:1] for row in expected])
+    assert_rows(sites.select("site", urls.domain_of(sites.site, listed), urls.suffix_of(sites.site, listed)), expected)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
         ("HTTP://WWW.Example.COM/en/A?q=/fr/#x", "www.example.com", "/en/A", "www.example.com/en/", "allow"),

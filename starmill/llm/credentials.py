@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starmill.llm.rows import balanced_join, document_key, wrap
+from starmill.llm.rows import Scan, balanced_join, scan_texts, wrap
 from starmill.llm.texts import per_text
 from starmill.sources.scratch import materialize
 
@@ -49,14 +49,14 @@ _CANDIDATES = pa.list_(
 )
 
 
-def find_candidates(documents: DataFrame) -> DataFrame:
-    """A stored table of every candidate in the whole texts, with its ``document``, ``repository`` and ``owner``.
+def find_candidates(documents: DataFrame) -> Scan:
+    """Store every candidate in the whole texts, with its ``document``, ``repository`` and ``owner``.
 
     A candidate has a ``kind``, a ``start`` and exclusive ``end`` in code points, the SHA-256 ``digest`` of its
     value, and whether that value looks ``real``. The matches of each kind are leftmost and do not overlap.
     """
     candidates = per_text(_scan, from_arrow_type(_CANDIDATES).simpleString(), "text")
-    return materialize(documents.select(document_key(), "repository", "owner", F.inline(candidates)), "candidates")
+    return scan_texts(documents, candidates, "candidates", ["repository", "owner"])
 
 
 def count_ownership(candidates: DataFrame) -> DataFrame:
@@ -81,31 +81,23 @@ def scan_secrets(
     ``documents`` has ``doc_id``, ``repository``, ``owner`` and ``text``; other columns are ignored. Null and
     empty texts have no findings, nor has an empty table. Repeated rows report each finding once.
     """
-    candidates = find_candidates(documents)
-    owners, repositories = F.col("owners"), F.col("repositories")
-    verdict = (
-        F.when((owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories)), EXAMPLE)
-        .when(~F.col("real"), PLACEHOLDER)
-        .when(owners == 1, LIVE)
-        .otherwise(SHARED)
-    )
-    judged = balanced_join(candidates, count_ownership(candidates), "digest", "document").withColumn("verdict", verdict)
-    reported = judged.where((F.col("kind") != OPAQUE) | F.col("verdict").isin(LIVE, SHARED))
-    return reported.select("document", "kind", "start", "end", "owners", "repositories", "verdict").distinct()
+    return _judge(find_candidates(documents).found, example_owners, example_repositories)
 
 
-def list_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and its ``findings`` (``kind``, ``start``, ``end``, ``verdict``) by start and then kind.
+def list_secrets(
+    documents: DataFrame, example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
+) -> DataFrame:
+    """Per row: ``doc_id`` and the ``findings`` of :func:`scan_secrets` in its text, by start and then kind.
 
-    Texts are not read again, so rows that share an id, null included, share the list.
+    A finding has a ``start``, ``kind``, ``end`` and ``verdict``. Rows that share an id, null included, each get
+    those of their own text.
     """
+    scan = find_candidates(documents)
     place = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("place")
     ordered = F.sort_array(F.collect_list(F.struct("start", place, "kind", "end", "verdict")))
-    lists = findings.groupBy(F.struct("document.doc_id").alias("key")).agg(
-        F.transform(ordered, lambda finding: finding.dropFields("place")).alias("findings")
-    )
-    listed = documents.select(F.struct("doc_id").alias("key")).join(lists, "key", "left")
-    return listed.select("key.doc_id", F.coalesce("findings", F.array()).alias("findings"))
+    findings = _judge(scan.found, example_owners, example_repositories).groupBy("document")
+    lists = findings.agg(F.transform(ordered, lambda finding: finding.dropFields("place")).alias("findings"))
+    return scan.per_row(lists).select("document.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def redact_secrets(
@@ -122,6 +114,19 @@ def redact_secrets(
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _judge(candidates: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
+    owners, repositories = F.col("owners"), F.col("repositories")
+    verdict = (
+        F.when((owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories)), EXAMPLE)
+        .when(~F.col("real"), PLACEHOLDER)
+        .when(owners == 1, LIVE)
+        .otherwise(SHARED)
+    )
+    judged = balanced_join(candidates, count_ownership(candidates), "digest", "document").withColumn("verdict", verdict)
+    reported = judged.where((F.col("kind") != OPAQUE) | F.col("verdict").isin(LIVE, SHARED))
+    return reported.select("document", "kind", "start", "end", "owners", "repositories", "verdict").distinct()
+
+
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     def progress(parts: Column, done: Column) -> Column:
         return F.struct(parts.alias("parts"), done.cast("int").alias("done"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,66 +20,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm import templates
-from starmill.llm.rows import balanced_join, document_key, wrap
+from starmill.llm.rows import Scan, balanced_join, scan_texts, wrap
 from starmill.llm.texts import per_text
 from starmill.sources.scratch import materialize
 
-WINDOW_WORDS = 8
-MIN_WORDS = 13
-MIN_COVERAGE = 0.7
-
-# Fewer words than this turn up in clean documents by chance.
-MIN_ITEM_WORDS = 5
-
 # The filter has 2^10 to 2^22 cells of 64 bits, so at most 32 MiB.
 _FILTER_ADDRESS_BITS = (10, 22)
 _CELLS_PER_WINDOW = 4
 
 
-def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    min_words: int = MIN_WORDS,
-    min_coverage: float = MIN_COVERAGE,
-    min_item_words: int = MIN_ITEM_WORDS,
-) -> DataFrame:
+class Criteria(NamedTuple):
+    """What counts as a leak: ``min_words`` of an item's words, or the share ``min_coverage`` of them.
+
+    They must lie in windows of ``window_words`` that match word for word or belong to a consistent alignment.
+    Items of under ``min_item_words`` words turn up in clean documents by chance, and match nothing.
+    """
+
+    window_words: int = 8
+    min_words: int = 13
+    min_coverage: float = 0.7
+    min_item_words: int = 5
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """One row for each document and benchmark item that it leaks, found anywhere in the whole ``text``.
 
-    A leak is at least ``min_words`` of the item's words, or the share ``min_coverage`` of them, inside windows
-    that match word for word or belong to a consistent alignment. The columns are ``document`` (``doc_id`` and
-    a hash of the text), ``item_id``, ``matched_words``, ``coverage`` and ``changed_slots``, the number of
-    different values that were replaced.
+    The columns are ``document`` (``doc_id`` and a hash of the text), ``item_id``, ``matched_words``,
+    ``coverage`` and ``changed_slots``, the number of different values that were replaced.
 
-    Null and empty texts match nothing, on either side, nor do items of under ``min_item_words`` words. Items
-    with equal texts count once, under their smallest ``item_id``, and so do repeated documents. Null ids are
-    reported as they are. Other columns are ignored, and if either table is empty there are no leaks.
+    Null and empty texts match nothing, on either side. Items with equal texts count once, under their smallest
+    ``item_id``, and so do repeated documents. Null ids are reported as they are. Other columns are ignored, and
+    if either table is empty there are no leaks.
     """
-    items = _item_windows(benchmark, min(min_item_words, window_words), window_words)
-    matches = balanced_join(_document_windows(documents, items, window_words), items, "hash", "document")
-    alignments = _align(matches.repartition("document"))
-    leaks = alignments.groupBy("document", "item").agg(
-        F.size(_union("covered")).cast("long").alias("matched_words"), F.max("changed_slots").alias("changed_slots")
-    )
-    coverage = F.col("matched_words") / F.col("item.words")
-    return leaks.where((F.col("matched_words") >= min_words) | (coverage >= min_coverage)).select(
-        "document", "item.item_id", "matched_words", coverage.alias("coverage"), "changed_slots"
-    )
+    return _leaks(*_scan(documents, benchmark, criteria), criteria)
 
 
-def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
+def flag_contaminated(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, its number of ``leaked_items``, and the longest leak.
 
-    Texts are not read again, so rows that share an id, null included, share the answer.
+    Leaks are those of :func:`find_leaks`. Rows that share an id, null included, are each judged by their own text.
     """
-    key = F.struct("doc_id").alias("key")
+    scan, items = _scan(documents, benchmark, criteria)
     longest = F.max(F.struct("matched_words", "coverage", "changed_slots", "item_id"))
-    found = leaks.withColumn("doc_id", F.col("document.doc_id")).groupBy(key)
+    found = _leaks(scan, items, criteria).groupBy("document")
     found = found.agg(F.count("*").alias("leaked_items"), longest.alias("longest"))
-    flagged = documents.select(key).join(found.select("key", "leaked_items", "longest.*"), "key", "left")
     figures = ("leaked_items", "matched_words", "coverage", "changed_slots")
-    return flagged.select(
-        "key.doc_id",
+    return scan.per_row(found.select("document", "leaked_items", "longest.*")).select(
+        "document.doc_id",
         F.isnotnull("leaked_items").alias("contaminated"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in figures),
         "item_id",
@@ -92,6 +80,24 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return wrap(documents).join(leaking, "document", "left_anti").select("row.*")
 
 
+def _scan(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> tuple[Scan, DataFrame]:
+    """The windows of the documents that may match, and all windows of the items."""
+    items = _item_windows(benchmark, min(criteria.min_item_words, criteria.window_words), criteria.window_words)
+    return _document_windows(documents, items, criteria.window_words), items
+
+
+def _leaks(scan: Scan, items: DataFrame, criteria: Criteria) -> DataFrame:
+    windows = scan.found.select("document", "hash", "start", F.col("words").alias("found"))
+    alignments = _align(balanced_join(windows, items, "hash", "document").repartition("document"))
+    leaks = alignments.groupBy("document", "item").agg(
+        F.size(_union("covered")).cast("long").alias("matched_words"), F.max("changed_slots").alias("changed_slots")
+    )
+    coverage = F.col("matched_words") / F.col("item.words")
+    return leaks.where((F.col("matched_words") >= criteria.min_words) | (coverage >= criteria.min_coverage)).select(
+        "document", "item.item_id", "matched_words", coverage.alias("coverage"), "changed_slots"
+    )
+
+
 def _item_windows(benchmark: DataFrame, shortest: int, longest: int) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     windows = per_text(partial(templates.item_windows, shortest=shortest, longest=longest), templates.WINDOWS, "text")
@@ -101,7 +107,7 @@ def _item_windows(benchmark: DataFrame, shortest: int, longest: int) -> DataFram
     return materialize(asked, "items")
 
 
-def _document_windows(documents: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+def _document_windows(documents: DataFrame, items: DataFrame, window_words: int) -> Scan:
     count, lengths = items.agg(F.count("*"), F.collect_set(F.size("asked"))).first()
     cells = documents.sparkSession.sparkContext.broadcast(_build_filter(items, count))
 
@@ -110,8 +116,7 @@ def _document_windows(documents: DataFrame, items: DataFrame, window_words: int)
         return cells.value.take(addresses) & bits == bits
 
     find = partial(templates.wanted_windows, lengths=lengths or [window_words], wanted=may_match)
-    rows = documents.select(document_key(), F.inline(per_text(find, templates.WINDOWS, "text")))
-    return materialize(rows.select("document", "hash", "start", F.col("words").alias("found")), "windows")
+    return scan_texts(documents, per_text(find, templates.WINDOWS, "text"), "windows")
 
 
 def _filter_places(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:

@@ -40,7 +40,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     documents = read_table(spark, data_dir, "documents")
     owned = documents.select("doc_id", F.col("doc_id").alias("repository"), F.col("source").alias("owner"), "text")
-    return credentials.list_findings(documents, credentials.scan_secrets(owned)).select(
+    return credentials.list_secrets(owned).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in credentials.PATTERNS),
         F.sha2(spelled(having("kind", *credentials.PATTERNS)), 256).alias("base_sha256"),
@@ -80,8 +80,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as written or with other numbers, names or units."""
     documents = read_table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
-    return decontamination.flag_contaminated(documents, leaks)
+    return decontamination.flag_contaminated(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,23 @@ from pyspark.sql import functions as F
 from starmill.functions.names import quoted
 from starmill.operators.joins import HOT_KEYS, MAX_SLICES, MIN_SLICE_ROWS
 from starmill.session import shuffle_partitions
+from starmill.sources.scratch import materialize
 
 # Several ranges per task even out what hashing them to the tasks leaves uneven.
 _RANGES_PER_PARTITION = 8
 
 
+class Scan(NamedTuple):
+    """What one pass over the texts stored: the ``document`` key of all ``rows``, and what was ``found`` in them."""
+
+    rows: DataFrame
+    found: DataFrame
+
+    def per_row(self, results: DataFrame) -> DataFrame:
+        """Every scanned row, repeats included, with the one row of ``results`` for its ``document``, or with nulls."""
+        return balanced_join(self.rows, results, "document", "serial", "left").drop("serial")
+
+
 def document_key() -> Column:
     """What identifies a document even where ids repeat or are null: its ``doc_id`` and a hash of its text."""
     # Stored fields are nullable. If this one were not, a join would cast the key and shuffle the texts once more.
@@ -39,6 +52,17 @@ def wrap_distinct(documents: DataFrame) -> DataFrame:
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("document", "row")
 
 
+def scan_texts(documents: DataFrame, finds: Column, label: str, carried: Sequence[str] = ()) -> Scan:
+    """Store the structs in each row's array ``finds``, beside its ``document`` key and the ``carried`` columns.
+
+    Rows without any are stored too, so that a report on all rows does not have to read the texts again.
+    """
+    listed = documents.select(document_key(), *carried, F.posexplode_outer(finds).alias("nth", "find"))
+    stored = materialize(listed.withColumn("serial", F.monotonically_increasing_id()), label)
+    rows = stored.where(F.isnull("nth") | (F.col("nth") == 0)).select("document", "serial")
+    return Scan(rows, stored.where(F.isnotnull("nth")).select("document", *carried, "find.*"))
+
+
 def running_offsets(rows: DataFrame, amount: Column, order: Sequence[str], restart_by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``offset``, the sum of ``amount`` over the rows before it, and the ``total`` over all rows.
 

@@ -71,7 +71,7 @@ def test_odd_rows_are_listed_in_order_and_redacted(spark):
     rows = with_clashes(rows, "kind", "digest", "verdict", "spans", "findings")
     findings = materialize(credentials.scan_secrets(rows), "findings")
 
-    listed = credentials.list_findings(rows, findings).select("doc_id", "findings.kind", "findings.start")
+    listed = credentials.list_secrets(rows).select("doc_id", "findings.kind", "findings.start")
     at_end = (3, ["assign", "hex"], [len(filler) + 9] * 2)
     assert_rows(listed, [(1, [], []), (2, [], []), at_end, (None, ["opaque", "assign", "hex"], [0, 37, 52])] * 2)
     redacted = credentials.redact_secrets(rows, findings)
@@ -79,11 +79,18 @@ def test_odd_rows_are_listed_in_order_and_redacted(spark):
     assert_rows(redacted.select("doc_id", "text"), [(n, masked) for n, (_, masked) in texts.items()] * 2)
 
 
+def test_rows_that_share_an_id_keep_their_own_findings(spark):
+    kinds = {HEX: ["hex"], "token=Own3rOnly": ["assign"], "nothing": [], None: []}
+    rows = table(spark, FILES, [(doc_id, "r", "o", text) for doc_id in (1, None) for text in kinds])
+    listed = credentials.list_secrets(rows).select("doc_id", "findings.kind")
+    assert_rows(listed, [(doc_id, found) for doc_id in (1, None) for found in kinds.values()])
+
+
 def test_bytes_that_are_no_utf8_do_not_stop_the_scan(spark):
     broken = table(spark, FILES, [(1, "r", "o", "")]).withColumn("text", F.lit(b"\xff " + HEX.encode()).cast("string"))
-    assert rows_of(credentials.find_candidates(broken).select("kind", "start", "end")) == [("hex", 2, 26)]
+    assert rows_of(credentials.find_candidates(broken).found.select("kind", "start", "end")) == [("hex", 2, 26)]
 
 
 def test_no_rows_give_no_rows(spark):
     nothing = table(spark, FILES, [])
-    assert_rows(credentials.list_findings(nothing, credentials.scan_secrets(nothing)), [])
+    assert_rows(credentials.list_secrets(nothing), [])

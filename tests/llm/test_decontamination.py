@@ -110,10 +110,11 @@ def test_odd_rows_are_judged_by_their_own_whole_text(spark, odd):
     leaks = materialize(decontamination.find_leaks(odd, items), "leaks")
     clean = [row for row in rows_of(odd) if row[1] not in (texts[3], one_of_an_id, without_id)]
     assert_rows(decontamination.drop_contaminated(odd, leaks), clean)
-    flags = decontamination.flag_contaminated(odd, leaks).select("doc_id", "contaminated")
-    assert_rows(flags, [(doc_id, doc_id in (4, 8, None)) for doc_id, *_ in odd_rows()])
+    flags = decontamination.flag_contaminated(odd, items).select("doc_id", "contaminated")
+    assert_rows(flags, [(doc_id, text in (texts[3], one_of_an_id, without_id)) for doc_id, text, _, _ in odd_rows()])
 
 
 def test_an_empty_side_gives_no_leaks(spark, odd, empty, benchmark):
     assert_rows(decontamination.find_leaks(empty, benchmark), [])
+    assert_rows(decontamination.flag_contaminated(empty, benchmark), [])
     assert_rows(decontamination.find_leaks(odd, table(spark, BENCHMARK, [])), [])

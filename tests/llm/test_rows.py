@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from starmill.llm.permutations import permute, unpermute
-from starmill.llm.rows import balanced_join, running_offsets
+from starmill.llm.rows import balanced_join, running_offsets, scan_texts
 from tests.helpers import rows_of, rows_per_task, table
 
 
@@ -29,6 +29,15 @@ def test_a_balanced_join_equals_a_plain_one_and_shares_out_the_hot_key(spark, no
     assert max(rows_per_task(joined)) < 90_000 / 3
 
 
+def test_a_scan_answers_every_row_and_shares_out_identical_ones(spark, no_broadcast):
+    named = F.when(F.col("id") % 2 == 0, F.col("id"))
+    rows = spark.range(90_000).select(named.alias("doc_id"), F.when(named.isNull(), "a b").alias("text"))
+    scan = scan_texts(rows, F.transform(F.split("text", " "), lambda word: F.struct(word.alias("word"))), "words")
+    answered = scan.per_row(scan.found.distinct().groupBy("document").agg(F.count("word").alias("words")))
+    assert dict(rows_of(answered.groupBy("words").count())) == {2: 45_000, None: 45_000}
+    assert max(rows_per_task(answered)) < 90_000 / 3
+
+
 def test_every_size_gets_a_permutation_that_can_be_undone(spark):
     index, size, key = F.col("index"), F.col("id"), F.lit(7)
     cells = spark.range(1, 130).withColumn("index", F.explode(F.sequence(F.lit(0), size - 1)))

@@ -87,7 +87,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> tup
 
 
 def _leaks(scan: Scan, items: DataFrame, criteria: Criteria) -> DataFrame:
-    windows = scan.found.select("document", "hash", "start", F.col("words").alias("found"))
+    windows = scan.found.select("document", "hash", "start", F.struct("written", "slots").alias("found"))
     alignments = _align(balanced_join(windows, items, "hash", "document").repartition("document"))
     leaks = alignments.groupBy("document", "item").agg(
         F.size(_union("covered")).cast("long").alias("matched_words"), F.max("changed_slots").alias("changed_slots")
@@ -103,12 +103,12 @@ def _item_windows(benchmark: DataFrame, shortest: int, longest: int) -> DataFram
     windows = per_text(partial(templates.item_windows, shortest=shortest, longest=longest), templates.WINDOWS, "text")
     rows = items.select("item_id", F.xxhash64("text").alias("text_hash"), F.inline(windows))
     item = F.struct("item_id", "text_hash", F.col("text_words").alias("words")).alias("item")
-    asked = rows.select("hash", item, F.col("start").alias("at"), "first", "last", F.col("words").alias("asked"))
-    return materialize(asked, "items")
+    at, asked = F.col("start").alias("at"), F.struct("written", "slots").alias("asked")
+    return materialize(rows.select("hash", item, at, "length", "first", "last", asked), "items")
 
 
 def _document_windows(documents: DataFrame, items: DataFrame, window_words: int) -> Scan:
-    count, lengths = items.agg(F.count("*"), F.collect_set(F.size("asked"))).first()
+    count, lengths = items.agg(F.count("*"), F.collect_set("length")).first()
     cells = documents.sparkSession.sparkContext.broadcast(_build_filter(items, count))
 
     def may_match(hashes: np.ndarray) -> np.ndarray:
@@ -160,11 +160,12 @@ def _align(matches: DataFrame) -> DataFrame:
     def determines(slots: Column, one: str, other: str) -> Column:
         return F.size(pairs(slots, one, other)) == F.size(F.array_distinct(slots[one]))
 
-    positions = F.sequence("first", "last")
-    replaced = F.filter(F.zip_with("asked", "found", replacement), lambda slot: slot["kind"] != templates.WORD)
+    positions, is_copy = F.sequence("first", "last"), F.col("asked.written") == F.col("found.written")
+    # A copy in other capitals has other slots, but replaces nothing.
+    replaced = F.zip_with("asked.slots", F.when(is_copy, F.col("asked")).otherwise(F.col("found")).slots, replacement)
     aligned = matches.groupBy("document", "item", F.col("start") - F.col("at")).agg(
         _union(positions).alias("templated"),
-        _union(F.when(F.col("asked.value") == F.col("found.value"), positions)).alias("verbatim"),
+        _union(F.when(is_copy, positions)).alias("verbatim"),
         _union(replaced).alias("slots"),
     )
     slots = F.col("slots")

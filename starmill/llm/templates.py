@@ -20,10 +20,11 @@ from starmill.llm.texts import Characters, RunHashes
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-# A window's ``start`` counts the places of its text's template; ``first``, ``last`` and ``text_words`` count words.
+# A window's ``start`` and ``length`` count places; ``first``, ``last`` and ``text_words`` count words. Only its slots
+# are listed: the hash of all its words as ``written`` is enough to tell a copy.
 WINDOWS = """array<struct<
-    hash: long, start: long, first: long, last: long, text_words: long,
-    words: array<struct<kind: byte, value: long, spelling: long>>
+    hash: long, written: long, start: long, length: long, first: long, last: long, text_words: long,
+    slots: array<struct<kind: byte, value: long, spelling: long>>
 >>"""
 
 # English number words.
@@ -101,17 +102,20 @@ class Template:
         return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(self.text_words) + 1)), described)
 
     def _describe(self, windows: Windows) -> pa.StructArray:
-        owners, listed = self.owners[windows.firsts], windows.words.ravel()
-        origins = self.text_starts[owners]
+        owners, lasts = self.owners[windows.firsts], windows.words[:, -1]
+        origins, is_slot = self.text_starts[owners], self.kinds[windows.words] != WORD
+        listed = windows.words[is_slot]
         values, spellings = (hashes[listed].view(np.int64) for hashes in (self.values, self.spellings))
-        words = _structs(kind=self.kinds[listed], value=values, spelling=spellings)
+        slots = _structs(kind=self.kinds[listed], value=values, spelling=spellings)
         return _structs(
             hash=windows.hashes.view(np.int64),
+            written=self._written.of(windows.firsts, lasts + 1).view(np.int64),
             start=np.searchsorted(self._place_lasts, windows.firsts) - np.searchsorted(self._place_lasts, origins),
+            length=np.full(*windows.words.shape),
             first=windows.firsts - origins,
-            last=windows.words[:, -1] - origins,
+            last=lasts - origins,
             text_words=self.text_words[owners],
-            words=pa.ListArray.from_arrays(np.arange(0, len(listed) + 1, windows.words.shape[1]), words),
+            slots=pa.ListArray.from_arrays(np.append(0, np.cumsum(is_slot.sum(axis=1))), slots),
         )
 
 

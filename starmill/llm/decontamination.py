@@ -34,12 +34,16 @@ class Criteria(NamedTuple):
 
     They must lie in windows of ``window_words`` that match word for word or belong to a consistent alignment.
     Items of under ``min_item_words`` words turn up in clean documents by chance, and match nothing.
+
+    Slots alone fit any list of numbers or names. An alignment with other values therefore needs literal words, in
+    whichever of its windows: half a window's worth, or just ``min_item_literals`` if it spans the whole item.
     """
 
     window_words: int = 8
     min_words: int = 13
     min_coverage: float = 0.7
     min_item_words: int = 5
+    min_item_literals: int = 2
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -88,7 +92,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, criteria: Criteria) -> tup
 
 def _leaks(scan: Scan, items: DataFrame, criteria: Criteria) -> DataFrame:
     windows = scan.found.select("document", "hash", "start", F.struct("written", "slots").alias("found"))
-    alignments = _align(balanced_join(windows, items, "hash", "document").repartition("document"))
+    alignments = _align(balanced_join(windows, items, "hash", "document").repartition("document"), criteria)
     leaks = alignments.groupBy("document", "item").agg(
         F.size(_union("covered")).cast("long").alias("matched_words"), F.max("changed_slots").alias("changed_slots")
     )
@@ -104,7 +108,7 @@ def _item_windows(benchmark: DataFrame, shortest: int, longest: int) -> DataFram
     rows = items.select("item_id", F.xxhash64("text").alias("text_hash"), F.inline(windows))
     item = F.struct("item_id", "text_hash", F.col("text_words").alias("words")).alias("item")
     at, asked = F.col("start").alias("at"), F.struct("written", "slots").alias("asked")
-    return materialize(rows.select("hash", item, at, "length", "first", "last", asked), "items")
+    return materialize(rows.select("hash", item, at, "length", "first", "last", "literals_before", asked), "items")
 
 
 def _document_windows(documents: DataFrame, items: DataFrame, window_words: int) -> Scan:
@@ -147,7 +151,7 @@ def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _align(matches: DataFrame) -> DataFrame:
+def _align(matches: DataFrame, criteria: Criteria) -> DataFrame:
     """One row per alignment: the positions in the item that count as ``covered``, and its ``changed_slots``."""
 
     def replacement(asked: Column, found: Column) -> Column:
@@ -163,18 +167,24 @@ def _align(matches: DataFrame) -> DataFrame:
     positions, is_copy = F.sequence("first", "last"), F.col("asked.written") == F.col("found.written")
     # A copy in other capitals has other slots, but replaces nothing.
     replaced = F.zip_with("asked.slots", F.when(is_copy, F.col("asked")).otherwise(F.col("found")).slots, replacement)
+    before, length = F.col("literals_before"), F.col("length")
+    literals = F.slice(F.sequence(before, before + length), 1, (length - F.size("asked.slots")).cast("int"))
     aligned = matches.groupBy("document", "item", F.col("start") - F.col("at")).agg(
         _union(positions).alias("templated"),
         _union(F.when(is_copy, positions)).alias("verbatim"),
         _union(replaced).alias("slots"),
+        F.size(_union(literals)).alias("literals"),
+        F.min("length").alias("length"),
     )
     slots = F.col("slots")
     names = F.filter(slots, lambda slot: slot["kind"] == templates.NAME)
     consistent = determines(slots, "old", "new") & determines(names, "spelling", "old")
+    is_whole = F.size("templated") == F.col("item.words")
+    worded = (2 * F.col("literals") >= length) | (is_whole & (F.col("literals") >= criteria.min_item_literals))
     changed = F.size(F.filter(pairs(slots, "old", "new"), lambda pair: pair[0] != pair[1]))
     return aligned.select(
         "document",
         "item",
-        F.when(consistent, F.col("templated")).otherwise(F.col("verbatim")).alias("covered"),
-        F.when(consistent, changed).otherwise(0).alias("changed_slots"),
+        F.when(consistent & worded, F.col("templated")).otherwise(F.col("verbatim")).alias("covered"),
+        F.when(consistent & worded, changed).otherwise(0).alias("changed_slots"),
     )

@@ -21,10 +21,11 @@ from starmill.llm.texts import Characters, RunHashes
 WORD, NUMBER, NAME, UNIT = range(4)
 
 # A window's ``start`` and ``length`` count places; ``first``, ``last`` and ``text_words`` count words. Only its slots
-# are listed: the hash of all its words as ``written`` is enough to tell a copy.
+# are listed: the hash of all its words as ``written`` is enough to tell a copy. The other words are literal, and
+# ``literals_before`` counts those that precede the window in its text.
 WINDOWS = """array<struct<
     hash: long, written: long, start: long, length: long, first: long, last: long, text_words: long,
-    slots: array<struct<kind: byte, value: long, spelling: long>>
+    literals_before: long, slots: array<struct<kind: byte, value: long, spelling: long>>
 >>"""
 
 # English number words.
@@ -73,13 +74,14 @@ class Template:
 
         slots = self.kinds != WORD
         self._slots_before = np.append(0, np.cumsum(slots[self._place_lasts]))
+        self._literals_before = np.append(0, np.cumsum(~slots))
         self._written = RunHashes(self.values)
         self._templated = RunHashes(np.where(slots, self.kinds.astype(np.uint64), self.values)[self._place_lasts])
 
     def find(
         self, length: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None, whole_texts: bool = False
     ) -> Iterator[Windows]:
-        """The windows whose hash is ``wanted``, as written and as templates. A template must be half words or more."""
+        """The windows whose hash is ``wanted``, as written and, if they have any slot, as templates."""
 
         def choose(starts: np.ndarray, runs: RunHashes) -> tuple[np.ndarray, np.ndarray]:
             hashes = runs.of(starts, starts + length)
@@ -91,7 +93,7 @@ class Template:
 
         starts = _starts(self.owners[self._place_lasts], length, whole_texts)
         slots = self._slots_before[starts + length] - self._slots_before[starts]
-        hashes, places = choose(starts[(slots > 0) & (2 * slots <= length)], self._templated)
+        hashes, places = choose(starts[slots > 0], self._templated)
         yield Windows(hashes, self._place_firsts[places[:, 0]], self._place_lasts[places])
 
     def by_text(self, found: list[Windows]) -> pa.Array:
@@ -115,6 +117,7 @@ class Template:
             first=windows.firsts - origins,
             last=lasts - origins,
             text_words=self.text_words[owners],
+            literals_before=self._literals_before[windows.firsts] - self._literals_before[origins],
             slots=pa.ListArray.from_arrays(np.append(0, np.cumsum(is_slot.sum(axis=1))), slots),
         )
 

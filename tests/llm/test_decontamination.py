@@ -68,6 +68,26 @@ def test_copies_and_consistent_variants_are_found_and_lookalikes_are_not(spark,
     assert_rows(found, [(n, *leak, 1.0) for n, leak in enumerate(LEAKS.values())])
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    items = [
+        "Tom runs 12 km in 3 hours. Ann runs 15 km in 4 hours. Who is faster?",
+        "What is 12 plus 15 times 3?",
+        f"Find the mean of {list(range(20))} by hand.",
+        "2, 3, 5, 7, 11, 13",
+    ]
+    leaking = [
+        "Ivo runs 20 km in 5 hours. Mia runs 9 km in 2 hours. Who is faster?",
+        "What is 7 plus 8 times 9?",
+        f"Find the mean of {list(range(50, 70))} by hand.",
+    ]
+    clean = ["Ivo runs 20 km in 5 hours. Ivo runs 9 km in 2 hours. Who is faster?", f"a table of {list(range(50, 99))}"]
+    rows = documents(spark, enumerate(leaking + clean))
+    leaks = materialize(decontamination.find_leaks(rows, table(spark, BENCHMARK, enumerate(items))), "leaks")
+    found = leaks.select("document.doc_id", "item_id", "changed_slots", "coverage")
+    assert_rows(found, [(0, 0, 6, 1.0), (1, 1, 3, 1.0), (2, 2, 20, 1.0)])
+    assert_rows(decontamination.drop_contaminated(rows, leaks).select("text"), [(text,) for text in clean])
+
+
 def test_matched_words_equal_a_comparison_of_all_windows(spark, no_broadcast):
     rng = random.Random(0)
     items, texts = [prose(rng, rng.randint(9, 40), "bb").split() for _ in range(30)], []

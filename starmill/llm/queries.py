@@ -86,13 +86,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of equal row counts, with its size as a line and its checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    entries = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    )
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     # The shards balance rows. One more shard would deal all of them anew, so no row has a fixed shard to grow into.
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    placed = sharding.assign_shards(entries, shards=16)
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "row_number")
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
+    return placed.select("doc_id", size, checksum, law, "shard", "slot", grown_shard, "row_number")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmill.llm import queries
+from starmill.llm import queries, sharding
 from starmill.sources.parquet import read_table
 from starmill.sqltext import load_sql
 from tests.helpers import assert_matches_sql, assert_rows, data_folder, rows_of
@@ -85,6 +86,19 @@ def test_the_manifest_lists_every_document_in_gapless_shards(spark, folder, text
     assert_rows(manifest.select("slot", "shard"), [divmod(n, 16) for n in range(len(texts))])
 
 
+def test_the_manifest_measures_the_texts_that_come_out_of_the_shards(spark, folder, monkeypatch):
+    assign_shards = sharding.assign_shards
+
+    def damaging(rows, shards):
+        assert rows.columns == read_table(spark, folder, "documents").columns
+        # The damage is made up for the test.
+        return assign_shards(rows, shards).withColumn("text", F.lit("lost"))
+
+    monkeypatch.setattr(sharding, "assign_shards", damaging)
+    measures = queries.shard_manifest(spark, folder).select("size", "text_crc32").distinct()
+    assert_rows(measures, [(5, zlib.crc32(b"lost"))])
+
+
 def test_languages_agree_with_the_held_out_labels(spark, folder):
     labels = dict(rows_of(read_table(spark, folder, "documents").select("doc_id", "lang")))
     found = queries.predicted_languages(spark, folder).collect()

@@ -1,7 +1,7 @@
 """The license of every file in a set of repositories, with built-in Spark functions only.
 
 License files, and the headers of all files, are compared with templates by the cosine of their sparse TF-IDF
-vectors. A header is a paragraph or sentence that speaks of licensing, wherever in the text it stands. A term is
+vectors. A header is a paragraph or sentence that resembles a template, wherever in the text it stands. A term is
 the weightier the fewer templates have it, since that is what tells licenses apart; a file's result therefore
 does not depend on the rest of the corpus. A file that states no license inherits that of the nearest directory
 above it that holds a license file.
@@ -10,7 +10,8 @@ above it that holds a license file.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,11 @@ UNKNOWN = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)^((un)?licen[sc]e|copying)([-_][a-z0-9-]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache|gpl))?$"
 )
-LEGAL_WORDS = r"(?i)licen[sc]|rights reserved|public domain|permission |redistribut|creative commons|\bcc0\b"
+
+# A few terms of a template, like "general public" or "29 June 2007", also occur in ordinary text. A passage that has
+# neither all of them nor ``PHRASE_TERMS`` must therefore speak of licensing.
+PHRASE_TERMS = 4
+LEGAL_WORDS = r"(?i)licen[sc]|rights reserved|public domain|permission |redistribut|creative commons|\b(cc0?|under)\b"
 
 # The words around a license's name, which say nothing about which license it is.
 FILLER_WORDS = """a an and are article as available be code content copyright covered dataset details distributed
@@ -37,11 +42,48 @@ FILLER_WORDS = """a an and are article as available be code content copyright co
 
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"\n|(?<=[.!?;])\s+(?=\D)"
-_HOLDER = r"(copyright|©|\(c\))[ (c)©]*\d{4}[-, \d]*[^.,;\n]*"
+_HOLDER = r"(copyright|©|\(c\))[ (c)©]*\d{4}[-, \d]*[^.,;!?\n]*"
 _VERSION_SPELLING = r"v(?=\d)|(?<=\d)\.0\b"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
+class _Bounds:
+    """Tells from a passage's terms alone which templates it could match.
+
+    A term's share of a template is its squared weight in the unit vector. The squared cosine is at most the sum of
+    the shares that the passage holds, so nothing that reaches ``min_cosine`` is ruled out, in any part of it.
+    """
+
+    def __init__(self, index: DataFrame, min_cosine: float) -> None:
+        # Cosines are rounded to six places.
+        self._needed = max(min_cosine - 1e-6, 0) ** 2
+        postings = index.select("term", F.inline("postings")).withColumn("share", F.col("unit") ** 2)
+        listed = postings.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("share", "term")))).collect()
+        templates = [[part.asDict() for part in parts] for _, parts in listed]
+        self._templates = F.from_json(F.lit(json.dumps(templates)), "array<array<struct<share: double, term: string>>>")
+        self._vocabulary = sorted({part["term"] for parts in templates for part in parts})
+        self._keys = sorted({term for parts in templates for term in self._key_terms(parts)})
+
+    def reachable(self, terms: Column) -> Column:
+        """The templates, as arrays of ``share`` and ``term``, of which ``terms`` hold enough; or null if none can."""
+
+        def among_all(known: Column) -> Column:
+            has_key = F.exists(known, lambda term: term.isin(self._keys))
+            return F.when(has_key, F.filter(self._templates, lambda template: self.may_match(known, template)))
+
+        return _let(F.array_distinct(F.filter(terms, lambda term: term.isin(self._vocabulary))), among_all)
+
+    def may_match(self, terms: Column, template: Column) -> Column:
+        """Whether ``terms`` hold enough of one template."""
+        held = F.filter(template, lambda part: F.array_contains(terms, part["term"]))
+        return F.aggregate(held, F.lit(0.0), lambda total, part: total + part["share"]) >= self._needed
+
+    def _key_terms(self, lightest_first: list[dict]) -> list[str]:
+        """The terms of which a match needs at least one, because all the lighter ones together are too little."""
+        totals = accumulate(part["share"] for part in lightest_first)
+        return [part["term"] for part, total in zip(lightest_first, totals) if total >= self._needed]
+
+
 def scan_licenses(
     files: DataFrame, templates: Sequence[Template] | None = None, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
@@ -57,15 +99,19 @@ def scan_licenses(
     a null path inherits nothing, and a null repository is one of its own. Rows that agree in id, repository
     and path are one file and share its result. Other columns are ignored, and no rows give no rows.
     """
+    templates = builtin_templates() if templates is None else templates
+    index = materialize(_index_templates(files.sparkSession, templates), "templates")
+    bounds = _Bounds(index, min_cosine)
+
     is_license_file = F.coalesce(F.substring_index("path", "/", -1).rlike(LICENSE_FILE), F.lit(False))
     scanned = files.select(
         F.struct("doc_id", "repository", "path").alias("file"),
         _directory().alias("directory"),
         is_license_file.alias("is_license_file"),
-        _passages(F.col("text"), is_license_file).alias("passages"),
+        _passages(F.col("text"), is_license_file, bounds).alias("passages"),
     )
     scanned = materialize(scanned, "passages")
-    stated = _stated_licenses(scanned, builtin_templates() if templates is None else templates, min_cosine)
+    stated = _stated_licenses(scanned, index, len(templates), min_cosine)
 
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("header")
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
@@ -85,26 +131,42 @@ def _directory() -> Column:
     return F.when(F.col("path").isNotNull(), F.struct("repository", folders.alias("folders")))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _passages(text: Column, is_license_file: Column, bounds: _Bounds) -> Column:
     """What is compared with the templates, grouped by paragraph in order. A license file first offers itself whole."""
 
-    def legal(parts: Column) -> Column:
-        return F.array_distinct(F.filter(parts, lambda part: part.rlike(LEGAL_WORDS)))
+    def promising(parts: Column) -> Column:
+        return F.array_distinct(F.filter(parts, lambda part: F.size(bounds.reachable(_words(part))) > 0))
 
     def with_sentences(paragraph: Column) -> Column:
-        return F.array_union(F.array(paragraph), legal(F.split(paragraph, _SENTENCE_END)))
+        return F.array_union(F.array(paragraph), promising(F.split(paragraph, _SENTENCE_END)))
 
-    headers = F.transform(legal(F.split(text, _PARAGRAPH_END)), with_sentences)
+    headers = F.transform(promising(F.split(text, _PARAGRAPH_END)), with_sentences)
     return F.when(is_license_file, F.concat(F.array(F.array(text)), headers)).otherwise(headers)
 
 
-def _term_frequencies(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term`` of each ``text``, without copyright holders and filler words."""
-    plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(plain, f"{_HOLDER}|{_VERSION_SPELLING}", " ")
-    terms = texts.select(*key, F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
-    telling = terms.where(~F.col("term").isin(FILLER_WORDS))
-    return telling.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+def _plain(text: Column) -> Column:
+    """A text in lower case and one spelling, without copyright holders."""
+    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(plain, f"{_HOLDER}|{_VERSION_SPELLING}", " ")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_plain(text), F.lit(_TERM), 0)
+
+
+def _terms(text: Column) -> Column:
+    return F.filter(_words(text), lambda word: ~word.isin(FILLER_WORDS))
+
+
+def _term_frequencies(rows: DataFrame, terms: Column, key: Sequence[str]) -> DataFrame:
+    """The damped frequency ``tf`` of each ``term`` among the ``terms`` of each row."""
+    listed = rows.select(*key, F.explode(terms).alias("term"))
+    return listed.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _idf(holders: Column, templates: int) -> Column:
@@ -116,33 +178,37 @@ def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> Data
     listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     pairs = spark.range(1, numPartitions=1).select(listed.alias("template", "pair"))
     texts = pairs.select("template", F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
-    terms = _term_frequencies(texts, ["template", "license"])
+    terms = _term_frequencies(texts, _terms(F.col("text")), ["template", "license"])
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight = F.col("tf") * F.col("idf")
     terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-    return terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
+    terms = terms.withColumn("length", F.count("*").over(Window.partitionBy("template")))
+    posting = F.struct("template", "license", "length", "unit")
+    return terms.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _stated_licenses(scanned: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+def _stated_licenses(scanned: DataFrame, index: DataFrame, templates: int, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``file`` that states one. One shuffle of the passages serves all steps."""
     paragraphs = scanned.select("file", F.posexplode("passages").alias("paragraph", "texts"))
     passages = paragraphs.repartition("file", "paragraph").select("*", F.posexplode("texts").alias("passage", "text"))
-    passage = ["file", "paragraph", "passage"]
+    passages = passages.withColumns({"terms": _terms(F.col("text")), "legal": F.col("text").rlike(LEGAL_WORDS)})
+    passage = ["file", "paragraph", "passage", "legal"]
 
     # The templates are an argument, so their index is no larger than what the caller holds in memory.
-    index = F.broadcast(_index_templates(scanned.sparkSession, templates))
-    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
-    terms = _term_frequencies(passages, passage).join(index, "term", "left").withColumn("weight", weight)
-    vectors = terms.groupBy(*passage).agg(
+    index = F.broadcast(index)
+    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), templates))
+    terms = _term_frequencies(passages, F.col("terms"), passage).join(index, "term", "left")
+    vectors = terms.withColumn("weight", weight).groupBy(*passage).agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
         F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))).alias("known"),
     )
     products = vectors.select(*passage, "norm", F.inline("known")).join(index, "term").select("*", F.inline("postings"))
     # Rounded, equal sums stay equal in whatever order their terms were added.
     overlap = F.round(F.sum(F.col("weight") * F.col("unit")), 9)
-    matches = products.groupBy(*passage, "template", "license").agg(
-        overlap.alias("overlap"), F.round(overlap / F.max("norm"), 6).alias("cosine")
+    matches = products.groupBy(*passage, "template", "license", "length").agg(
+        overlap.alias("overlap"), F.round(overlap / F.max("norm"), 6).alias("cosine"), F.count("*").alias("shared")
     )
+    matches = matches.where(F.col("legal") | (F.col("shared") >= F.least("length", F.lit(PHRASE_TERMS))))
     only_reserves = F.col("license") == RESERVED
     order = F.struct(only_reserves, "paragraph", -F.col("overlap"), -F.col("cosine"), "license", "cosine")
     best = matches.where(F.col("cosine") >= min_cosine).groupBy("file").agg(F.min(order).alias("best"))

@@ -38,6 +38,26 @@ def test_headers_are_recognised_wherever_they_stand(spark):
     assert_rows(found.select("doc_id", "license"), enumerate(expected.values()))
 
 
+def assert_stated(spark, expected: dict[str, str | None]) -> None:
+    """Below an ISC license file, each text has the license that it states, or inherits where that is None."""
+    files = [(-1, "r", "LICENSE", "ISC License"), *((n, "r", f"{n}.txt", text) for n, text in enumerate(expected))]
+    found = licenses.scan_licenses(table(spark, FILES, files)).where("doc_id >= 0")
+    assert_rows(found.select("doc_id", "license"), enumerate(name or "ISC" for name in expected.values()))
+
+
+def test_headers_need_not_say_license(spark):
+    expected = {
+        "Released under GPLv3.": "GPL-3.0",
+        "This work is available under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Fast parsers. Distributed under the terms of the MPL-2.0. Have fun!": "MPL-2.0",
+        "code\n\n# AGPL-3.0": "AGPL-3.0",
+        "It is available to the general public.": None,
+        "This is new.": None,
+        "29 June 2007": None,
+    }
+    assert_stated(spark, expected)
+
+
 def test_cosines_equal_those_of_dense_vectors(spark, tmp_path):
     rng = random.Random(0)
     texts = {f"Orchard-{n}": prose(rng, 80, "cc").split() for n in range(4)}

@@ -5,6 +5,9 @@ vectors. A header is a paragraph or sentence that resembles a template, wherever
 the weightier the fewer templates have it, since that is what tells licenses apart; a file's result therefore
 does not depend on the rest of the corpus. A file that states no license inherits that of the nearest directory
 above it that holds a license file.
+
+Each template is also compared with every window of about its own length in a longer paragraph, so that the words
+around a statement, such as the name of a project, do not hide it.
 """
 
 from __future__ import annotations
@@ -29,11 +32,15 @@ LICENSE_FILE = (
     r"(?i)^((un)?licen[sc]e|copying)([-_][a-z0-9-]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache|gpl))?$"
 )
 
-# A few terms of a template, like "general public" or "29 June 2007", also occur in ordinary text. A passage that has
-# neither all of them nor ``PHRASE_TERMS`` must therefore speak of licensing.
+# A few terms of a template, like "general public" or the German "mit", also occur in ordinary text. Outside license
+# files, a passage with just one, or with neither all nor ``PHRASE_TERMS``, must therefore speak of licensing.
 PHRASE_TERMS = 4
 LEGAL_WORDS = r"(?i)licen[sc]|rights reserved|public domain|permission |redistribut|creative commons|\b(cc0?|under)\b"
 
+# Within other text, a name of fewer terms may mean something else, like "MIT" or "Apache 2". It must follow "under" or
+# stand beside "license".
+NAME_TERMS = 3
+
 # The words around a license's name, which say nothing about which license it is.
 FILLER_WORDS = """a an and are article as available be code content copyright covered dataset details distributed
     document file files for found governed identifier in information is it library license licensed licenses made more
@@ -45,6 +52,9 @@ _SENTENCE_END = r"\n|(?<=[.!?;])\s+(?=\D)"
 _HOLDER = r"(copyright|©|\(c\))[ (c)©]*\d{4}[-, \d]*[^.,;!?\n]*"
 _VERSION_SPELLING = r"v(?=\d)|(?<=\d)\.0\b"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
+_GAP = r"[^\p{L}\d.!?;]++"
+_AFTER_GRANT = rf"\b(?:licens(?:e[ds]?|ing)|under)(?:{_GAP}(?:{'|'.join(FILLER_WORDS)})\b)*+{_GAP}({_TERM})"
+_BEFORE_GRANT = rf"(?<![\p{{L}}\d])({_TERM}){_GAP}licens"
 
 
 class _Bounds:
@@ -58,14 +68,15 @@ class _Bounds:
         # Cosines are rounded to six places.
         self._needed = max(min_cosine - 1e-6, 0) ** 2
         postings = index.select("term", F.inline("postings")).withColumn("share", F.col("unit") ** 2)
-        listed = postings.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("share", "term")))).collect()
-        templates = [[part.asDict() for part in parts] for _, parts in listed]
-        self._templates = F.from_json(F.lit(json.dumps(templates)), "array<array<struct<share: double, term: string>>>")
-        self._vocabulary = sorted({part["term"] for parts in templates for part in parts})
-        self._keys = sorted({term for parts in templates for term in self._key_terms(parts)})
+        parts = F.sort_array(F.collect_list(F.struct("share", "term"))).alias("parts")
+        listed = postings.groupBy("template", "width").agg(parts)
+        templates = [template.asDict(recursive=True) for template in listed.collect()]
+        self._templates = F.from_json(F.lit(json.dumps(templates)), f"array<{listed.schema.simpleString()}>")
+        self._vocabulary = sorted({part["term"] for template in templates for part in template["parts"]})
+        self._keys = sorted({term for template in templates for term in self._key_terms(template["parts"])})
 
     def reachable(self, terms: Column) -> Column:
-        """The templates, as arrays of ``share`` and ``term``, of which ``terms`` hold enough; or null if none can."""
+        """The templates, each with the ``width`` of its windows, of which ``terms`` hold enough; may be null."""
 
         def among_all(known: Column) -> Column:
             has_key = F.exists(known, lambda term: term.isin(self._keys))
@@ -75,9 +86,20 @@ class _Bounds:
 
     def may_match(self, terms: Column, template: Column) -> Column:
         """Whether ``terms`` hold enough of one template."""
-        held = F.filter(template, lambda part: F.array_contains(terms, part["term"]))
+        held = F.filter(template["parts"], lambda part: F.array_contains(terms, part["term"]))
         return F.aggregate(held, F.lit(0.0), lambda total, part: total + part["share"]) >= self._needed
 
+    def may_match_whole(self, terms: Column) -> Column:
+        """Whether the terms of no template, which weigh the most, are few enough for a match."""
+        unknown = F.filter(terms, lambda term: ~term.isin(self._vocabulary))
+        # The square of a damped frequency is less than 1.5 times the frequency.
+        known = 1.5 * (F.size(terms) - F.size(unknown))
+        return known * (1 - self._needed) >= self._needed * F.size(F.array_distinct(unknown))
+
+    def anchors(self, terms: Column) -> Column:
+        """The places among ``terms``, counted from 1, of which every match includes one."""
+        return F.array_compact(F.transform(terms, lambda term, at: F.when(term.isin(self._keys), at + 1)))
+
     def _key_terms(self, lightest_first: list[dict]) -> list[str]:
         """The terms of which a match needs at least one, because all the lighter ones together are too little."""
         totals = accumulate(part["share"] for part in lightest_first)
@@ -111,7 +133,7 @@ def scan_licenses(
         _passages(F.col("text"), is_license_file, bounds).alias("passages"),
     )
     scanned = materialize(scanned, "passages")
-    stated = _stated_licenses(scanned, index, len(templates), min_cosine)
+    stated = _stated_licenses(_with_windows(scanned, bounds), index, len(templates), min_cosine)
 
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("header")
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
@@ -178,21 +200,59 @@ def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> Data
     listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     pairs = spark.range(1, numPartitions=1).select(listed.alias("template", "pair"))
     texts = pairs.select("template", F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
-    terms = _term_frequencies(texts, _terms(F.col("text")), ["template", "license"])
+    texts = texts.withColumn("terms", _terms(F.col("text")))
+    # A window has room for one inserted term in ten.
+    texts = texts.withColumn("width", (F.size("terms") * 11 / 10).cast("int"))
+    terms = _term_frequencies(texts, F.col("terms"), ["template", "license", "width"])
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight = F.col("tf") * F.col("idf")
     terms = terms.withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
     terms = terms.withColumn("length", F.count("*").over(Window.partitionBy("template")))
-    posting = F.struct("template", "license", "length", "unit")
+    posting = F.struct("template", "license", "length", "width", "unit")
     return terms.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _stated_licenses(scanned: DataFrame, index: DataFrame, templates: int, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``file`` that states one. One shuffle of the passages serves all steps."""
-    paragraphs = scanned.select("file", F.posexplode("passages").alias("paragraph", "texts"))
+def _with_windows(scanned: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``terms`` of each passage and of each ``window`` in it that may match, and whether they are ``legal``.
+
+    The window of a whole passage is null.
+    """
+    paragraphs = scanned.select("file", "is_license_file", F.posexplode("passages").alias("paragraph", "texts"))
     passages = paragraphs.repartition("file", "paragraph").select("*", F.posexplode("texts").alias("passage", "text"))
-    passages = passages.withColumns({"terms": _terms(F.col("text")), "legal": F.col("text").rlike(LEGAL_WORDS)})
-    passage = ["file", "paragraph", "passage", "legal"]
+    text, terms, window = F.col("text"), F.col("terms"), F.col("window")
+
+    def windows_for(template: Column) -> Column:
+        width = template["width"]
+        last = F.size(terms) - width + 1
+        around = F.transform("anchors", lambda at: F.sequence(F.greatest(at - width + 1, F.lit(1)), F.least(at, last)))
+        starts = F.when(last > 1, F.array_distinct(F.flatten(around)))
+        starts = F.filter(starts, lambda start: bounds.may_match(F.slice(terms, start, width), template))
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), width.alias("width")))
+
+    granted = F.array_union(*(F.regexp_extract_all(_plain(text), F.lit(at)) for at in (_AFTER_GRANT, _BEFORE_GRANT)))
+    may_grant = F.lower(text).contains("licen") | F.lower(text).contains("under")
+    is_legal = F.col("is_license_file") | text.rlike(LEGAL_WORDS)
+    steps = [
+        [_terms(text).alias("terms")],
+        [bounds.anchors(terms).alias("anchors"), bounds.may_match_whole(terms).alias("as_whole")],
+        [F.when(may_grant, granted).alias("granted"), (F.col("as_whole") & is_legal).alias("legal")],
+    ]
+    # Behind a generator, these are computed once per passage and not again for each window.
+    for columns in steps:
+        passages = passages.select("*", F.inline_outer(F.array(F.struct(*columns))))
+    windows = F.array_distinct(F.flatten(F.array_compact(F.transform(bounds.reachable(terms), windows_for))))
+    whole = F.array(F.lit(None).cast("struct<start: int, width: int>"))
+    # The first passage is the paragraph, whose windows include those of its sentences.
+    listed = F.coalesce(F.when(F.col("passage") == 0, F.concat(whole, windows)), whole)
+    inside = F.slice(terms, window["start"], window["width"])
+    legal = F.when(window.isNull(), F.col("legal")).otherwise(F.arrays_overlap(inside, "granted").eqNullSafe(True))
+    passages = passages.withColumn("window", F.explode_outer(listed)).where(window.isNotNull() | F.col("as_whole"))
+    return passages.withColumns({"terms": F.coalesce(inside, terms), "legal": legal})
+
+
+def _stated_licenses(passages: DataFrame, index: DataFrame, templates: int, min_cosine: float) -> DataFrame:
+    """The ``license`` and ``cosine`` of each ``file`` that states one. One shuffle of the passages serves all steps."""
+    passage, is_whole = ["file", "paragraph", "passage", "window", "legal"], F.col("window").isNull()
 
     # The templates are an argument, so their index is no larger than what the caller holds in memory.
     index = F.broadcast(index)
@@ -203,12 +263,16 @@ def _stated_licenses(scanned: DataFrame, index: DataFrame, templates: int, min_c
         F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "weight"))).alias("known"),
     )
     products = vectors.select(*passage, "norm", F.inline("known")).join(index, "term").select("*", F.inline("postings"))
+    products = products.where(is_whole | (F.col("window.width") == F.col("width")))
     # Rounded, equal sums stay equal in whatever order their terms were added.
     overlap = F.round(F.sum(F.col("weight") * F.col("unit")), 9)
     matches = products.groupBy(*passage, "template", "license", "length").agg(
         overlap.alias("overlap"), F.round(overlap / F.max("norm"), 6).alias("cosine"), F.count("*").alias("shared")
     )
-    matches = matches.where(F.col("legal") | (F.col("shared") >= F.least("length", F.lit(PHRASE_TERMS))))
+    legal, shared = F.col("legal"), F.col("shared")
+    is_phrase = shared >= F.least("length", F.lit(PHRASE_TERMS))
+    stands_out = (is_phrase & (legal | (shared >= NAME_TERMS))) | (legal & (shared >= NAME_TERMS))
+    matches = matches.where(F.when(is_whole, legal | (is_phrase & (shared > 1))).otherwise(stands_out))
     only_reserves = F.col("license") == RESERVED
     order = F.struct(only_reserves, "paragraph", -F.col("overlap"), -F.col("cosine"), "license", "cosine")
     best = matches.where(F.col("cosine") >= min_cosine).groupBy("file").agg(F.min(order).alias("best"))

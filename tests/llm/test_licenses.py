@@ -53,11 +53,29 @@ def test_headers_need_not_say_license(spark):
         "code\n\n# AGPL-3.0": "AGPL-3.0",
         "It is available to the general public.": None,
         "This is new.": None,
+        "Wir kommen alle\nmit.": None,
         "29 June 2007": None,
     }
     assert_stated(spark, expected)
 
 
+def test_headers_may_name_their_project(spark):
+    rng = random.Random(0)
+    expected = {
+        "Foo is licensed under the MIT License.": "MIT",
+        "Foo Bar is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Foo Bar, a tiny parser, is MIT-licensed": "MIT",
+        "Foo Bar is released under GPLv3 since last winter.": "GPL-3.0",
+        "Foo Bar photos are shared under CC BY-NC-SA 4.0 with thanks": "CC-BY-NC-SA-4.0",
+        "# Foo Bar uses the GNU Lesser General\n# Public License, version 2.1, throughout.": "LGPL-2.1",
+        f"{prose(rng, 500)} under the BSD 3-Clause License {prose(rng, 500)}": "BSD-3-Clause",
+        "She studied at MIT. The license for her boat came later.": None,
+        "Foo Bar runs on Apache 2 and needs no license key.": None,
+        "Foo Bar swims under the new bridge.": None,
+    }
+    assert_stated(spark, expected)
+
+
 def test_cosines_equal_those_of_dense_vectors(spark, tmp_path):
     rng = random.Random(0)
     texts = {f"Orchard-{n}": prose(rng, 80, "cc").split() for n in range(4)}

@@ -17,7 +17,7 @@ from starmill.functions.dates import month_index
 from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys, loads_to_silver
 from starmill.operators.drift import union_all
-from starmill.operators.joins import with_keys
+from starmill.operators.joins import HOT_KEYS, MIN_SLICE_ROWS, with_keys, without_keys
 from starmill.plans.gold import silver_table
 from starmill.quality.structure import has_columns
 from starmill.session import TIMESTAMP_STATISTICS, temporary_settings
@@ -39,10 +39,14 @@ def newest_versions(reviews: DataFrame, *last_resort: Column, per: Sequence[str]
     The order is total, so the winner does not depend on the order of arrival. Each task keeps only its own
     best row of an id before the shuffle, however often the id repeats.
     """
+    best_first = Window.partitionBy(*per).orderBy(*_newest_first(), *last_resort)
+    return reviews.withColumn("_age", F.row_number().over(best_first)).where(F.col("_age") == 1).drop("_age")
+
+
+def _newest_first() -> list[Column]:
     leading = ["ingestion_timestamp", "total_votes"]
     others = [name for name in schemas.SILVER.names if name not in (*leading, "review_id")]
-    best_first = Window.partitionBy(*per).orderBy(*map(F.desc_nulls_last, leading + others), *last_resort)
-    return reviews.withColumn("_age", F.row_number().over(best_first)).where(F.col("_age") == 1).drop("_age")
+    return [F.desc_nulls_last(name) for name in leading + others]
 
 
 def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = ()) -> None:
@@ -54,14 +58,13 @@ def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = (
     table = silver_table(reviews.sparkSession, silver_path)
     refuse_stream_target(table.spark, silver_path)
     offered = reviews.select(*schemas.SILVER.names)
-    if not table.exists():
-        winners = newest_versions(offered)
-    elif table.latest_version() == PLAIN:
-        winners = _first_winners(table.read(), offered)
-    else:
-        winners = _improvements(table.read(keys=offered), offered)
     with temporary_settings(table.spark, TIMESTAMP_STATISTICS):
-        table.upsert(winners, loads=loads)
+        if not table.exists():
+            table.upsert(newest_versions(offered), loads=loads)
+        elif table.latest_version() == PLAIN:
+            _first_merge(table, offered, loads)
+        else:
+            table.upsert(_improvements(table.read(keys=offered), offered), loads=loads)
         if not table.is_bucketed():
             table.fold()
 
@@ -75,13 +78,20 @@ def _load_ids(loads: DataFrame) -> set[int]:
     return {row.load_id for row in loads.select("load_id").distinct().collect()}
 
 
-def _first_winners(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The newest version of each review that is offered, or stored more than once."""
+def _first_merge(table: VersionedTable, offered: DataFrame, loads: Iterable[int]) -> None:
+    """Settle the reviews that are offered, or stored more than once, in the shuffle that fills the buckets."""
+    stored = table.read()
     if not has_columns(stored, schemas.SILVER):
         raise ValueError("only a table with the columns and types of Silver can be merged into")
-    repeated = stored.groupBy("review_id").count().where(F.col("count") > 1).select("review_id")
-    contested = repeated.union(offered.select("review_id")).distinct()
-    return newest_versions(union_all(with_keys(stored, materialize(contested, "contested"), ["review_id"]), offered))
+    versions = union_all(stored.withColumn("_offered", F.lit(False)), offered.withColumn("_offered", F.lit(True)))
+    counts = versions.groupBy(*table.key).agg(F.count("*").alias("count"), F.max("_offered").alias("offered"))
+    contested = materialize(counts.where(F.col("offered") | (F.col("count") > 1)), "contested")
+
+    # An id that repeats often enough to fill a task is settled beforehand.
+    common = contested.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count"), *table.key)
+    hot, versions = F.broadcast(common.limit(HOT_KEYS)), versions.drop("_offered")
+    rows = union_all(without_keys(versions, hot, table.key), newest_versions(with_keys(versions, hot, table.key)))
+    table.rewrite(rows, _newest_first(), contested, loads)
 
 
 def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,8 @@ _LOADS = "_LOADS"
 _KEY = "_key"
 _DELETED = "_deleted"
 
-_BUCKET_BYTES = 128 * 1024 * 1024
+# One task sorts a bucket, whose rows take about ten times their stored size in memory.
+_BUCKET_BYTES = 16 * 1024 * 1024
 
 
 class _Part(NamedTuple):
@@ -133,6 +134,20 @@ class VersionedTable:
         """Make ``rows`` the whole of the next version. They may be computed from the current one."""
         self._write_snapshot(rows, self.latest_version() + 1, self.loads())
 
+    def rewrite(self, rows: DataFrame, best_first: Sequence[Column], changed: DataFrame, loads: Iterable[int]) -> None:
+        """Make each key's first row in the order ``best_first`` the next version, as a bucketed snapshot.
+
+        This equals an upsert of the keys ``changed``, each given once, and a fold, but shuffles ``rows`` only once.
+        """
+        version, loads = self.latest_version() + 1, sorted({*self.loads(), *loads})
+        snapshot, changes = _Part(version, _SNAPSHOT), _Part(version, _CHANGES)
+        write_bucketed(self._keyed(rows), self._folder(snapshot), _KEY, self._buckets(), best_first)
+        winners = self._read_snapshot(snapshot).join(self._keyed(changed).select(_KEY), _KEY, "left_semi")
+        write_table(self._keyed(winners.drop(_KEY).withColumn(_DELETED, F.lit(False))), self._folder(changes))
+        # The changes come first, so that no version is in force without them.
+        self._commit(changes, loads)
+        self._commit(snapshot, loads)
+
     def fold(self) -> None:
         """Store the latest version as a bucketed snapshot, if it has changes."""
         if len(self._parts()) > 1:
@@ -167,6 +182,9 @@ class VersionedTable:
         # The folder of a plain table also holds its changes.
         return [2 * size - sum(sizes.values()) if part.version == PLAIN else size for part, size in sizes.items()]
 
+    def _buckets(self) -> int:
+        return math.ceil(sum(self._sizes(self._parts())) / _BUCKET_BYTES)
+
     def _is_worth_folding(self, snapshot: _Part, *changes: _Part) -> bool:
         if not changes or len(changes) % self.fold_every:
             return False
@@ -191,8 +209,8 @@ class VersionedTable:
         return aged.where(F.col("_age") == 1).drop("_folder", "_age")
 
     def _write_snapshot(self, rows: DataFrame, version: int, loads: list[int]) -> DataFrame:
-        part, buckets = _Part(version, _SNAPSHOT), math.ceil(sum(self._sizes(self._parts())) / _BUCKET_BYTES)
-        stored = write_bucketed(self._keyed(rows), self._folder(part), _KEY, buckets)
+        part = _Part(version, _SNAPSHOT)
+        stored = write_bucketed(self._keyed(rows), self._folder(part), _KEY, self._buckets())
         self._commit(part, loads)
         return stored
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starmill.session import build_session, temporary_settings
 from tests import samples
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,23 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The columns of each shuffle that is planned for a table written from here on."""
+    planned = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, *args, **options) -> None:
+            planned.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(writer._df)))
+            write(writer, *args, **options)
+
+        return record
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return planned
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder full of nulls, repeats, ties and extreme values."""

@@ -12,7 +12,7 @@ from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MONTHLY, PRODUCTS
 from starmill.plans import refresh
 from starmill.plans.compaction import compact_table
-from starmill.plans.gold import build_gold, read_silver, store_product_mart
+from starmill.plans.gold import build_gold, read_silver, silver_table, store_product_mart
 from starmill.plans.workflow import Layout
 from starmill.sources.gold import mart_table, read_mart, write_mart
 from starmill.sources.parquet import read_reviews, read_table, write_table
@@ -74,6 +74,36 @@ def test_reading_merged_silver_shuffles_only_the_changed_keys(spark, tmp_path, n
     assert_rows(merged.groupBy("star_rating").count(), [(2, 5), (5, 45)])
 
 
+def test_the_first_merge_shuffles_each_review_once(spark, tmp_path, no_broadcast, shuffles):
+    blanks = [{"review_id": "", "total_votes": votes} for votes in range(2_500)]
+    write_table(silver(spark, [{}, {}, {}, {"review_id": "r1", "total_votes": 4}, *blanks]), str(tmp_path))
+    shuffles.clear()
+    refresh.upsert_silver(silver(spark, [{"total_votes": 7}, {"review_id": "new"}]), str(tmp_path))
+    # One shuffle fills the buckets, and the other takes only each task's best row of a very common id.
+    assert sum("review_body" in columns for columns in shuffles) == 2
+    table, changed = silver_table(spark, str(tmp_path)), [("", 2_499), ("r0", 7), ("r1", 4), ("new", 0)]
+    assert_rows(table.read().select("review_id", "total_votes"), [*changed, ("r2", 0)])
+    assert_rows(table.changes_since(0).select("review_id", "total_votes"), changed)
+
+
+@pytest.mark.parametrize("commits, votes", [(0, 0), (1, 7)])
+def test_a_first_merge_that_stopped_leaves_a_whole_table(spark, tmp_path, monkeypatch, commits, votes):
+    allowed = [VersionedTable._commit] * commits
+
+    def commit(*args):
+        if not allowed:
+            raise OSError("made to fail")
+        allowed.pop()(*args)
+
+    write_table(silver(spark, [{}, {}]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(VersionedTable, "_commit", commit)
+        refresh.upsert_silver(silver(spark, [{"total_votes": 7}]), str(tmp_path))
+    assert_rows(read_silver(spark, str(tmp_path)).select("total_votes"), [(votes,), (0,)])
+    refresh.upsert_silver(silver(spark, [{"total_votes": 7}]), str(tmp_path))
+    assert_rows(read_silver(spark, str(tmp_path)).select("total_votes"), [(7,), (0,)])
+
+
 def test_months_that_a_stream_keeps_are_refused_before_anything_is_written(spark, tmp_path):
     reviews = silver(spark, [{}])
     mart_table(spark, str(tmp_path), MONTHLY).upsert(MONTHLY.compute(reviews))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys
@@ -49,11 +50,14 @@ def _touched_groups(silver: VersionedTable, since: int) -> DataFrame:
     changes = silver.changes_since(since)
     replaced = silver.read(since, keys=changes)
     old, new = (canonical_keys(rows).select("asin", "reviewerID", "review_date") for rows in (replaced, changes))
-    return old.union(new).distinct()
+    return old.union(new)
 
 
 def _replace_groups(table: VersionedTable, current: DataFrame, touched: DataFrame, loads: list[int]) -> None:
-    # Spark moves this filter below the aggregation if the keys can be broadcast, and else shuffles only totals.
-    keys = touched.select(*table.key).distinct()
-    rows = materialize(with_keys(current, keys, table.key), "groups")
+    (key,) = table.key
+    keys, is_null = materialize(touched.select(key).distinct(), "keys"), F.col(key).isNull()
+    # Spark moves the join below the aggregation if the keys can be broadcast, and else both share one shuffle.
+    # A null-safe join would shuffle all totals again, so the null group is picked on its own.
+    null_group = with_keys(current.where(is_null), F.broadcast(keys.where(is_null)), table.key)
+    rows = materialize(current.join(keys, key, "left_semi").unionByName(null_group), "groups")
     table.upsert(rows, deleted=without_keys(keys, rows, table.key), loads=loads)

@@ -13,7 +13,7 @@ from starmill.sources.scratch import materialize
 from tests.helpers import assert_rows, silver
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 4])
 def test_related_products_equal_a_comparison_of_all_pairs(spark, no_broadcast, min_shared):
     rng, readers = random.Random(0), defaultdict(set)
     readings = [(f"p{rng.randrange(40)}", f"c{int(rng.paretovariate(0.5))}") for _ in range(700)]
@@ -42,6 +42,24 @@ def test_a_reviewer_of_everything_proposes_no_pair(spark, monkeypatch):
     assert stored["pairs"].count() == 1_500
 
 
+def test_chance_meetings_are_shuffled_once_and_never_stored(spark, monkeypatch, no_broadcast, shuffles):
+    sift, counts = related._promising_pairs, []
+
+    def counting(proposals, *others):
+        pairs = sift(proposals, *others)
+        counts.append((proposals.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(related, "_promising_pairs", counting)
+    # Two places of a grid lie on at most one of its rows, columns and diagonals.
+    grid = {f"p{x}{y}": ("everything", f"a{x}", f"b{y}", f"c{(x + y) % 7}") for x in range(7) for y in range(7)}
+    reviews = silver(spark, [{"product_id": place, "customer_id": reader} for place in grid for reader in grid[place]])
+    assert_rows(related.related_products(reviews), [])
+    # The readers of 7 columns and 7 diagonals propose 21 pairs each.
+    assert counts == [(14 * 21, 0)]
+    assert sum(" b#" in columns and " border#" in columns for columns in shuffles) == 1
+
+
 def test_a_complaint_is_at_least_twice_as_common_in_rejections(spark):
     bodies = {1: ["DULL dull Été", "dull, slow", "slow", None], 5: ["dull slow", "slow", "été", ""]}
     rows = [{"star_rating": n, "review_headline": None, "review_body": body} for n in bodies for body in bodies[n]]

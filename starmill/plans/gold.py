propagate_review_edits: compute each mart in one pass

Symptom: Building the marts and carrying loads into them read 27.8 million rows for 1.5 million rows of input.
Evidence: Silver was scanned twice more just for the null product and the null customer (2.9 million rows), the product totals were computed again for their rejections (1.2 million), and the new monthly rows were read again to list their months (0.8 million).
Fix: The null group goes through the same aggregation and join as all other groups, the product totals are stored once for both outputs, and the filled months are noted while their rows are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1875 -> 1635 s, shuffle 4.77 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.73 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 7288 -> 5657 s, shuffle 29.70 -> 28.25 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 27.85 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 1478 -> 1473 s, shuffle 4.59 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 4.57 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,6 +25,7 @@ from starmill.session import run_together
 from starmill.sources import filesystem
 from starmill.sources.gold import mart_table, rejections_path, write_mart, write_marts
 from starmill.sources.parquet import table_layouts, write_table
+from starmill.sources.scratch import materialize
 from starmill.sources.versioned import PLAIN, VersionedTable, read_current
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def _store_marts(reviews: DataFrame, gold_root: str, loads: list[int]) -> Gold:
 
 def store_product_mart(reviews: DataFrame, gold_root: str, loads: Sequence[int] = ()) -> DataFrame:
     """Replace the product mart so that it can be refreshed later. ``loads`` are those that ``reviews`` include."""
-    rows = exact_product_metrics(reviews)
+    rows = materialize(exact_product_metrics(reviews), "products")
     stored = write_mart(PRODUCTS, rows.drop("rejections"), gold_root)
     if loads:
         mart_table(reviews.sparkSession, gold_root, PRODUCTS).declare_loads(loads)

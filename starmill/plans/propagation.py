@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys
-from starmill.operators.joins import with_keys, without_keys
+from starmill.operators.joins import without_keys
 from starmill.plans import refresh
 from starmill.plans.gold import note_silver_version, noted_silver_version, silver_table
 from starmill.session import run_together
@@ -37,8 +38,8 @@ def propagate_loads(loads: DataFrame, silver_path: str, gold_root: str) -> None:
     products, reviewers = refresh.product_table(spark, gold_root), mart_table(spark, gold_root, marts.REVIEWERS)
     run_together(
         spark,
-        lambda: _replace_groups(products, marts.exact_product_metrics(reviews), touched, silver.loads()),
-        lambda: _replace_groups(reviewers, marts.reviewer_metrics(reviews), touched, silver.loads()),
+        lambda: _replace_groups(products, marts.exact_product_metrics, reviews, touched, silver.loads()),
+        lambda: _replace_groups(reviewers, marts.reviewer_metrics, reviews, touched, silver.loads()),
         lambda: refresh.refresh_months(reviews, touched, gold_root),
     )
     note_silver_version(spark, gold_root, version)
@@ -53,11 +54,26 @@ def _touched_groups(silver: VersionedTable, since: int) -> DataFrame:
     return old.union(new)
 
 
-def _replace_groups(table: VersionedTable, current: DataFrame, touched: DataFrame, loads: list[int]) -> None:
+def _replace_groups(
+    table: VersionedTable,
+    compute: Callable[[DataFrame], DataFrame],
+    reviews: DataFrame,
+    touched: DataFrame,
+    loads: list[int],
+) -> None:
     (key,) = table.key
-    keys, is_null = materialize(touched.select(key).distinct(), "keys"), F.col(key).isNull()
+    keys = materialize(touched.select(key).distinct(), "keys")
     # Spark moves the join below the aggregation if the keys can be broadcast, and else both share one shuffle.
-    # A null-safe join would shuffle all totals again, so the null group is picked on its own.
-    null_group = with_keys(current.where(is_null), F.broadcast(keys.where(is_null)), table.key)
-    rows = materialize(current.join(keys, key, "left_semi").unionByName(null_group), "groups")
+    # A null-safe join would shuffle all totals again, so the null group takes part under a name.
+    current = compute(_name_null(canonical_keys(reviews), key))
+    rows = materialize(_restore_null(current.join(_name_null(keys, key), key, "left_semi"), key), "groups")
     table.upsert(rows, deleted=without_keys(keys, rows, table.key), loads=loads)
+
+
+def _name_null(rows: DataFrame, key: str) -> DataFrame:
+    """Turn a null id into the empty text. All other ids get a prefix, so that none can be mistaken for it."""
+    return rows.withColumn(key, F.coalesce(F.concat(F.lit("="), key), F.lit("")))
+
+
+def _restore_null(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(key, F.when(F.col(key) != "", F.substr(key, F.lit(2))))

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill import schemas
@@ -146,9 +146,11 @@ def refresh_months(silver: DataFrame, changed: DataFrame, gold_root: str) -> lis
         raise FileExistsError(f"{table.path} belongs to a stream, which would hide the refreshed months")
     months = _months_of(changed, F.col("review_date"))
     if months:
-        rows = materialize(marts.monthly_product_metrics(silver.where(_dated_in(months))), "months")
+        current, seen = marts.monthly_product_metrics(silver.where(_dated_in(months))), Observation()
+        filled = F.collect_set(month_index(F.make_date(*marts.MONTH_COLUMNS, F.lit(1)))).alias("months")
+        rows = materialize(current.observe(seen, filled), "months")
         write_mart(marts.MONTHLY, rows, gold_root, keep_other_folders=True)
-        for month in set(months).difference(_months_of(rows, F.make_date(*marts.MONTH_COLUMNS, F.lit(1)))):
+        for month in set(months).difference(seen.get["months"]):
             folder = f"{table.path}/review_year={month // 12}/review_month={month % 12 + 1}"
             if filesystem.exists(spark, folder):
                 write_table(rows.drop(*marts.MONTH_COLUMNS).limit(0), folder)

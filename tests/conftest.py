@@ -40,11 +40,21 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The columns of each shuffle that is planned for a table written from here on."""
+    return _found_in_plans(monkeypatch, r"\) Exchange\nInput \[\d+\]: (.*)")
+
+
+@pytest.fixture
+def scans(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
+    """The columns and the location of each scan that is planned for a table written from here on."""
+    return _found_in_plans(monkeypatch, r"\) Scan parquet.*\nOutput \[\d+\]: (.*)\n(?:.+\n)*?Location: (.*)")
+
+
+def _found_in_plans(monkeypatch: pytest.MonkeyPatch, pattern: str) -> list:
     planned = []
 
     def recording(write: Callable) -> Callable:
         def record(writer: DataFrameWriter, *args, **options) -> None:
-            planned.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(writer._df)))
+            planned.extend(re.findall(pattern, physical_plan(writer._df)))
             write(writer, *args, **options)
 
         return record

review_history: shuffle each delivery once

Symptom: Recording the history shuffled 778 MB for 0.06 GB of input.
Evidence: Whole reviews were shuffled by id and time (181 MB), by id with a second copy of their fields (274 MB) and into the buckets (200 MB). The loads went through the first two of these as well.
Fix: Rows are partitioned by id once, and choosing deliveries, numbering versions and filling buckets share that shuffle; the windows share one sort. Very common ids are still reduced beforehand, and are found by counting the id column. Every versioned table now adds its bucket key after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1151 -> 945 s, shuffle 7.84 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.55 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 436 -> 109 MB; at 6 GB of input CPU 3960 -> 3366 s, shuffle 47.08 -> 15.16 GB, spill 0.00 -> 0.00 GB, read 13.62 -> 18.18 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 893 -> 898 s, shuffle 7.67 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.48 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 109 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill import schemas
 from starmill.plans.gold import silver_table
-from starmill.plans.refresh import newest_versions
+from starmill.plans.refresh import newest_versions, settle_common_ids
 
 _DELIVERY = ("review_id", "ingestion_timestamp")
 
@@ -24,10 +24,11 @@ def record_history(reviews: DataFrame, history_path: str) -> None:
     Rows may come in any order and more than once: a late one takes its place between the others.
     """
     table = silver_table(reviews.sparkSession, history_path)
-    deliveries = reviews.select(*schemas.SILVER.names)
+    offered = reviews.select(*schemas.SILVER.names)
+    deliveries = settle_common_ids(offered, offered.groupBy(*table.key).count(), per=_DELIVERY)
     if table.exists():
-        deliveries = deliveries.unionByName(table.read(keys=deliveries).select(*schemas.SILVER.names))
-    table.upsert(_number_versions(newest_versions(deliveries, per=_DELIVERY)))
+        deliveries = deliveries.unionByName(table.read(keys=offered).select(*schemas.SILVER.names))
+    table.upsert(deliveries, settle=lambda rows: _number_versions(newest_versions(rows, per=_DELIVERY)))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -46,12 +47,11 @@ def reviews_as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
 def _number_versions(deliveries: DataFrame) -> DataFrame:
     """Add ``version_no`` and ``valid_to``. By now a review has at most one row per run, however often it came."""
     timeline, fields = Window.partitionBy("review_id").orderBy("ingestion_timestamp"), F.struct(*schemas.REVIEW_COLUMNS)
-    later = Window.partitionBy("review_id").orderBy(F.desc("ingestion_timestamp"))
     starts = F.col("starts")
-    next_start = F.min(F.when(starts, F.col("ingestion_timestamp")))
+    next_start = F.expr("lead(CASE WHEN starts THEN ingestion_timestamp END) IGNORE NULLS")
     return (
         deliveries.withColumn("starts", ~fields.eqNullSafe(F.lag(fields).over(timeline)))
         .withColumn("version_no", F.when(starts, F.count_if(starts).over(timeline).cast("int")))
-        .withColumn("valid_to", next_start.over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("valid_to", next_start.over(timeline))
         .drop("starts")
     )

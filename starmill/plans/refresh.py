@@ -18,7 +18,7 @@ from starmill.operators import marts
 from starmill.operators.cleaning import canonical_keys, loads_to_silver
 from starmill.operators.drift import union_all
 from starmill.operators.joins import HOT_KEYS, MIN_SLICE_ROWS, with_keys, without_keys
-from starmill.plans.gold import silver_table
+from starmill.plans.gold import SILVER_KEY, silver_table
 from starmill.quality.structure import has_columns
 from starmill.session import TIMESTAMP_STATISTICS, temporary_settings
 from starmill.sources import filesystem
@@ -49,6 +49,14 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in leading + others]
 
 
+def settle_common_ids(reviews: DataFrame, counts: DataFrame, per: Sequence[str] = SILVER_KEY) -> DataFrame:
+    """Keep only the :func:`newest_versions` of ids whose ``counts`` could fill a task, and all rows of the others."""
+    common = counts.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count"), *SILVER_KEY)
+    hot = F.broadcast(common.limit(HOT_KEYS))
+    settled = newest_versions(with_keys(reviews, hot, SILVER_KEY), per=per)
+    return union_all(without_keys(reviews, hot, SILVER_KEY), settled)
+
+
 def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = ()) -> None:
     """Merge Silver rows, those of ``loads``, into a Silver table, in which a ``review_id`` keeps its newest version.
 
@@ -86,12 +94,7 @@ def _first_merge(table: VersionedTable, offered: DataFrame, loads: Iterable[int]
     versions = union_all(stored.withColumn("_offered", F.lit(False)), offered.withColumn("_offered", F.lit(True)))
     counts = versions.groupBy(*table.key).agg(F.count("*").alias("count"), F.max("_offered").alias("offered"))
     contested = materialize(counts.where(F.col("offered") | (F.col("count") > 1)), "contested")
-
-    # An id that repeats often enough to fill a task is settled beforehand.
-    common = contested.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count"), *table.key)
-    hot, versions = F.broadcast(common.limit(HOT_KEYS)), versions.drop("_offered")
-    rows = union_all(without_keys(versions, hot, table.key), newest_versions(with_keys(versions, hot, table.key)))
-    table.rewrite(rows, _newest_first(), contested, loads)
+    table.rewrite(settle_common_ids(versions.drop("_offered"), contested), newest_versions, contested, loads)
 
 
 def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmill.functions.names import quoted
@@ -109,21 +108,14 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return unite_layouts(table_layouts(spark, path))
 
 
-def write_bucketed(
-    rows: DataFrame, path: str, by: str, min_buckets: int = 1, best_first: Sequence[Column] = ()
-) -> DataFrame:
-    """Replace a table with one file per hash bucket of the column ``by``, and return it as read back.
+def write_bucketed(rows: DataFrame, path: str, by: str, buckets: int) -> DataFrame:
+    """Replace a table with hash buckets of the column ``by``, and return it as read back.
 
-    With an order ``best_first``, each value of ``by`` keeps only its first row. That takes no further shuffle.
+    Each task writes a file for every bucket of which it has rows, so ``rows`` should be partitioned alike.
     """
     spark = rows.sparkSession
-    buckets = max(min_buckets, shuffle_partitions(spark))
-    dealt = rows.repartition(buckets, by)
-    if best_first:
-        place = F.row_number().over(Window.partitionBy(by).orderBy(*best_first))
-        dealt = dealt.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
     with _passing_table_name(spark) as name:
-        writer = dealt.write.bucketBy(buckets, by).option("compression", _BUCKET_COMPRESSION)
+        writer = rows.write.bucketBy(buckets, by).option("compression", _BUCKET_COMPRESSION)
         writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified(spark, path))
     filesystem.write_note(spark, f"{path}/{_BUCKETS}", json.dumps([buckets, rows.schema.toNullable().toDDL()]))
     return spark.read.schema(rows.schema).parquet(path)

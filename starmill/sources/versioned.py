@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill.operators.drift import union_all
+from starmill.session import shuffle_partitions
 from starmill.sources import filesystem
 from starmill.sources.parquet import VERSIONS, scan_bucketed, scan_parquet, scan_table, write_bucketed, write_table
 
@@ -31,6 +32,9 @@ _DELETED = "_deleted"
 # One task sorts a bucket, whose rows take about ten times their stored size in memory.
 _BUCKET_BYTES = 16 * 1024 * 1024
 
+# Turns rows that are partitioned by the key into the rows to store. Its windows over the key take no further shuffle.
+Settle = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     """A committed folder. A snapshot sorts after the changes of the same version, which it includes."""
@@ -110,8 +114,9 @@ class VersionedTable:
         version: int | None = None,
         deleted: DataFrame | None = None,
         loads: Iterable[int] = (),
+        settle: Settle | None = None,
     ) -> DataFrame:
-        """Put ``rows`` in place of all rows with their keys, and return them as stored.
+        """Put ``rows``, or what ``settle`` makes of them, in place of all rows with their keys; return them as stored.
 
         In the same step the keys ``deleted`` go, and ``loads`` count as included. A caller that numbers the
         versions itself can repeat the last upsert without applying it twice.
@@ -119,7 +124,9 @@ class VersionedTable:
         version = version or self.latest_version() + 1
         loads = sorted({*self.loads(version - 1), *loads})
         if not self._parts(version - 1):
-            return self._write_snapshot(rows, version, loads).drop(_KEY)
+            return self._write_snapshot(rows, version, loads, settle).drop(_KEY)
+        if settle:
+            rows = settle(rows.repartition(*self.key))
 
         part, changes = _Part(version, _CHANGES), rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
@@ -134,14 +141,14 @@ class VersionedTable:
         """Make ``rows`` the whole of the next version. They may be computed from the current one."""
         self._write_snapshot(rows, self.latest_version() + 1, self.loads())
 
-    def rewrite(self, rows: DataFrame, best_first: Sequence[Column], changed: DataFrame, loads: Iterable[int]) -> None:
-        """Make each key's first row in the order ``best_first`` the next version, as a bucketed snapshot.
+    def rewrite(self, rows: DataFrame, settle: Settle, changed: DataFrame, loads: Iterable[int]) -> None:
+        """Store what ``settle`` makes of ``rows`` as the next version, in a bucketed snapshot.
 
         This equals an upsert of the keys ``changed``, each given once, and a fold, but shuffles ``rows`` only once.
         """
         version, loads = self.latest_version() + 1, sorted({*self.loads(), *loads})
         snapshot, changes = _Part(version, _SNAPSHOT), _Part(version, _CHANGES)
-        write_bucketed(self._keyed(rows), self._folder(snapshot), _KEY, self._buckets(), best_first)
+        self._fill_buckets(rows, snapshot, settle)
         winners = self._read_snapshot(snapshot).join(self._keyed(changed).select(_KEY), _KEY, "left_semi")
         write_table(self._keyed(winners.drop(_KEY).withColumn(_DELETED, F.lit(False))), self._folder(changes))
         # The changes come first, so that no version is in force without them.
@@ -183,7 +190,7 @@ class VersionedTable:
         return [2 * size - sum(sizes.values()) if part.version == PLAIN else size for part, size in sizes.items()]
 
     def _buckets(self) -> int:
-        return math.ceil(sum(self._sizes(self._parts())) / _BUCKET_BYTES)
+        return max(math.ceil(sum(self._sizes(self._parts())) / _BUCKET_BYTES), shuffle_partitions(self.spark))
 
     def _is_worth_folding(self, snapshot: _Part, *changes: _Part) -> bool:
         if not changes or len(changes) % self.fold_every:
@@ -208,9 +215,17 @@ class VersionedTable:
         aged = changes.withColumn("_folder", folder).withColumn("_age", F.rank().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_folder", "_age")
 
-    def _write_snapshot(self, rows: DataFrame, version: int, loads: list[int]) -> DataFrame:
+    def _fill_buckets(self, rows: DataFrame, part: _Part, settle: Settle | None) -> DataFrame:
+        buckets = self._buckets()
+        # A struct hashes like its fields, so each task gets one bucket although the struct is only added afterwards.
+        dealt = rows.repartition(buckets, *self.key)
+        return write_bucketed(self._keyed(settle(dealt) if settle else dealt), self._folder(part), _KEY, buckets)
+
+    def _write_snapshot(
+        self, rows: DataFrame, version: int, loads: list[int], settle: Settle | None = None
+    ) -> DataFrame:
         part = _Part(version, _SNAPSHOT)
-        stored = write_bucketed(self._keyed(rows), self._folder(part), _KEY, self._buckets())
+        stored = self._fill_buckets(rows, part, settle)
         self._commit(part, loads)
         return stored
 

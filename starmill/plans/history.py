@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill import schemas
+from starmill.operators.joins import with_keys, without_keys
 from starmill.plans.gold import silver_table
-from starmill.plans.refresh import newest_versions, settle_common_ids
+from starmill.plans.refresh import common_ids, newest_versions
 
 _DELIVERY = ("review_id", "ingestion_timestamp")
 
@@ -25,7 +26,10 @@ def record_history(reviews: DataFrame, history_path: str) -> None:
     """
     table = silver_table(reviews.sparkSession, history_path)
     offered = reviews.select(*schemas.SILVER.names)
-    deliveries = settle_common_ids(offered, offered.groupBy(*table.key).count(), per=_DELIVERY)
+    # An id that repeats often enough to fill a task is reduced to one row per run beforehand.
+    hot = F.broadcast(common_ids(offered))
+    settled = newest_versions(with_keys(offered, hot, table.key), per=_DELIVERY)
+    deliveries = without_keys(offered, hot, table.key).unionByName(settled)
     if table.exists():
         deliveries = deliveries.unionByName(table.read(keys=offered).select(*schemas.SILVER.names))
     table.upsert(deliveries, settle=lambda rows: _number_versions(newest_versions(rows, per=_DELIVERY)))

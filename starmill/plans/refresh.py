@@ -25,7 +25,7 @@ from starmill.sources import filesystem
 from starmill.sources.gold import mart_table, rejections_path, write_mart
 from starmill.sources.parquet import refuse_stream_target, scan_parquet, write_table
 from starmill.sources.scratch import materialize
-from starmill.sources.versioned import PLAIN, VersionedTable
+from starmill.sources.versioned import CHANGED, PLAIN, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,10 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_last(name) for name in leading + others]
 
 
-def settle_common_ids(reviews: DataFrame, counts: DataFrame, per: Sequence[str] = SILVER_KEY) -> DataFrame:
-    """Keep only the :func:`newest_versions` of ids whose ``counts`` could fill a task, and all rows of the others."""
-    common = counts.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count"), *SILVER_KEY)
-    hot = F.broadcast(common.limit(HOT_KEYS))
-    settled = newest_versions(with_keys(reviews, hot, SILVER_KEY), per=per)
-    return union_all(without_keys(reviews, hot, SILVER_KEY), settled)
+def common_ids(reviews: DataFrame) -> DataFrame:
+    """The commonest of the ids that repeat often enough to fill a task: always few enough to broadcast."""
+    common = reviews.groupBy(*SILVER_KEY).count().where(F.col("count") > MIN_SLICE_ROWS)
+    return common.orderBy(F.desc("count"), *SILVER_KEY).limit(HOT_KEYS)
 
 
 def upsert_silver(reviews: DataFrame, silver_path: str, loads: Iterable[int] = ()) -> None:
@@ -91,10 +89,18 @@ def _first_merge(table: VersionedTable, offered: DataFrame, loads: Iterable[int]
     stored = table.read()
     if not has_columns(stored, schemas.SILVER):
         raise ValueError("only a table with the columns and types of Silver can be merged into")
-    versions = union_all(stored.withColumn("_offered", F.lit(False)), offered.withColumn("_offered", F.lit(True)))
-    counts = versions.groupBy(*table.key).agg(F.count("*").alias("count"), F.max("_offered").alias("offered"))
-    contested = materialize(counts.where(F.col("offered") | (F.col("count") > 1)), "contested")
-    table.rewrite(settle_common_ids(versions.drop("_offered"), contested), newest_versions, contested, loads)
+    versions = union_all(stored.withColumn(CHANGED, F.lit(False)), offered.withColumn(CHANGED, F.lit(True)))
+
+    # An id that repeats often enough to fill a task is settled beforehand.
+    hot = F.broadcast(materialize(common_ids(versions), "common"))
+    settled = newest_versions(with_keys(versions, hot, table.key)).withColumn(CHANGED, F.lit(True))
+    table.rewrite(union_all(without_keys(versions, hot, table.key), settled), _winners, loads)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """The newest version of each review, which counts as a change if it was offered or has displaced another."""
+    has_rival = F.lead(CHANGED).over(Window.partitionBy(*SILVER_KEY).orderBy(*_newest_first())).isNotNull()
+    return newest_versions(versions.withColumn(CHANGED, F.col(CHANGED) | has_rival))
 
 
 def _improvements(stored: DataFrame, offered: DataFrame) -> DataFrame:

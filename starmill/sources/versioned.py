@@ -20,6 +20,9 @@ from starmill.sources.parquet import VERSIONS, scan_bucketed, scan_parquet, scan
 # The version of a table as a batch job left it.
 PLAIN = 0
 
+# The column in which a rewrite is told which of its rows are changes.
+CHANGED = "_changed"
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _COMMITTED = "_COMMITTED"
@@ -141,16 +144,16 @@ class VersionedTable:
         """Make ``rows`` the whole of the next version. They may be computed from the current one."""
         self._write_snapshot(rows, self.latest_version() + 1, self.loads())
 
-    def rewrite(self, rows: DataFrame, settle: Settle, changed: DataFrame, loads: Iterable[int]) -> None:
+    def rewrite(self, rows: DataFrame, settle: Settle, loads: Iterable[int]) -> None:
         """Store what ``settle`` makes of ``rows`` as the next version, in a bucketed snapshot.
 
-        This equals an upsert of the keys ``changed``, each given once, and a fold, but shuffles ``rows`` only once.
+        This equals an upsert of the rows that it marks as ``CHANGED`` and a fold, but shuffles ``rows`` only once.
+        The snapshot keeps those rows in a folder of their own, so that only they are read to store the changes.
         """
         version, loads = self.latest_version() + 1, sorted({*self.loads(), *loads})
         snapshot, changes = _Part(version, _SNAPSHOT), _Part(version, _CHANGES)
-        self._fill_buckets(rows, snapshot, settle)
-        winners = self._read_snapshot(snapshot).join(self._keyed(changed).select(_KEY), _KEY, "left_semi")
-        write_table(self._keyed(winners.drop(_KEY).withColumn(_DELETED, F.lit(False))), self._folder(changes))
+        changed = self._fill_buckets(rows, snapshot, settle, CHANGED).where(F.col(CHANGED)).drop(_KEY, CHANGED)
+        write_table(self._keyed(changed.withColumn(_DELETED, F.lit(False))), self._folder(changes))
         # The changes come first, so that no version is in force without them.
         self._commit(changes, loads)
         self._commit(snapshot, loads)
@@ -215,11 +218,12 @@ class VersionedTable:
         aged = changes.withColumn("_folder", folder).withColumn("_age", F.rank().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_folder", "_age")
 
-    def _fill_buckets(self, rows: DataFrame, part: _Part, settle: Settle | None) -> DataFrame:
+    def _fill_buckets(self, rows: DataFrame, part: _Part, settle: Settle | None, *folders: str) -> DataFrame:
         buckets = self._buckets()
         # A struct hashes like its fields, so each task gets one bucket although the struct is only added afterwards.
         dealt = rows.repartition(buckets, *self.key)
-        return write_bucketed(self._keyed(settle(dealt) if settle else dealt), self._folder(part), _KEY, buckets)
+        settled = settle(dealt) if settle else dealt
+        return write_bucketed(self._keyed(settled), self._folder(part), _KEY, buckets, folders)
 
     def _write_snapshot(
         self, rows: DataFrame, version: int, loads: list[int], settle: Settle | None = None

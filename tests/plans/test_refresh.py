@@ -8,12 +8,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmill import schemas
 from starmill.operators.cleaning import loads_to_silver
 from starmill.operators.marts import MONTHLY, PRODUCTS
 from starmill.plans import refresh
 from starmill.plans.compaction import compact_table
 from starmill.plans.gold import build_gold, read_silver, silver_table, store_product_mart
 from starmill.plans.workflow import Layout
+from starmill.session import temporary_settings
+from starmill.sources import versioned
 from starmill.sources.gold import mart_table, read_mart, write_mart
 from starmill.sources.parquet import read_reviews, read_table, write_table
 from starmill.sources.versioned import VersionedTable
@@ -86,6 +89,54 @@ def test_the_first_merge_shuffles_each_review_once(spark, tmp_path, no_broadcast
     assert_rows(table.changes_since(0).select("review_id", "total_votes"), changed)
 
 
+def test_the_first_merge_reads_back_only_the_rows_that_changed(spark, tmp_path, monkeypatch):
+    written = []
+
+    def write(rows, path):
+        written.append(rows)
+        return write_table(rows, path)
+
+    write_table(silver(spark, [{}] * 200), str(tmp_path))
+    monkeypatch.setattr(versioned, "write_table", write)
+    refresh.upsert_silver(silver(spark, [{"total_votes": 7}, {"review_id": "new"}]), str(tmp_path))
+    (changes,) = written
+    assert "Join" not in physical_plan(changes)
+    files = [row[0] for row in changes.select(F.input_file_name()).distinct().collect()]
+    assert_rows(spark.read.parquet(*files).select("review_id"), [("r0",), ("new",)])
+
+
+@pytest.mark.parametrize(
+    "stored, offered, changed",
+    [
+        ([None, None, "", "twice", "twice", "kept", "stale"], ["stale", "new"], [None, "twice", "stale", "new"]),
+        ([None, "kept"], [], []),
+        ([], [None, "new", "new"], [None, "new"]),
+        ([], [], []),
+    ],
+)
+def test_the_changes_of_a_first_merge_are_the_offered_and_repeated_ids(spark, tmp_path, stored, offered, changed):
+    older = {"ingestion_timestamp": INGESTED - dt.timedelta(days=1), "review_body": "Older."}
+    write_table(silver(spark, [{"review_id": name, "review_body": None} for name in stored]), str(tmp_path))
+    refresh.upsert_silver(silver(spark, [older | {"review_id": name} for name in offered]), str(tmp_path))
+    table, texts = silver_table(spark, str(tmp_path)), dict.fromkeys(offered, "Older.") | dict.fromkeys(stored)
+    assert table.read().columns == table.changes_since(0).columns == schemas.SILVER.names
+    assert_rows(table.read().select("review_id", "review_body"), texts.items())
+    assert_rows(table.changes_since(0).select("review_id", "review_body"), [(name, texts[name]) for name in changed])
+
+
+def test_a_first_merge_keeps_nothing_of_one_that_stopped(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("made to fail")
+
+    write_table(silver(spark, [{}]), str(tmp_path))
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+            patch.setattr(VersionedTable, "_commit", stop)
+            refresh.upsert_silver(silver(spark, [{"review_id": "new"}]), str(tmp_path))
+        refresh.upsert_silver(silver(spark, [{"total_votes": 7}]), str(tmp_path))
+    assert_rows(read_silver(spark, str(tmp_path)).select("review_id", "total_votes"), [("r0", 7)])
+
+
 @pytest.mark.parametrize("commits, votes", [(0, 0), (1, 7)])
 def test_a_first_merge_that_stopped_leaves_a_whole_table(spark, tmp_path, monkeypatch, commits, votes):
     allowed = [VersionedTable._commit] * commits
